@@ -1,24 +1,27 @@
-"""Bayesian knowledge tracing (Corbett and Anderson, 1995), fitted per point by expectation-maximisation.
+"""Bayesian knowledge tracing with forgetting, fitted per point by expectation-maximisation.
 
-A user knows a point from the start (``p_init``) or acquires it after a practice day (``p_learn``) and
-then keeps it. Before that an answer is right by a guess (``p_guess``), afterwards wrong by a slip
-(``p_slip``). As nothing is forgotten, the only unknown of a history is its *turning day*, the first
-practice day with mastery. Each possible turning day is reduced once to counts of these four kinds
-of event; an iteration just weighs the turning days and adds the counts up.
+A user may know a point from the start (``p_init``). After each practice day they may acquire it
+(``p_learn``) or lose it (``p_forget``). Without mastery an answer is right by a guess (``p_guess``);
+with it, wrong by a slip (``p_slip``). See Corbett and Anderson (1995); without forgetting, every long
+history would end in certain mastery.
+
+Histories are spread over the tasks regardless of their point. A task smooths a whole batch of them
+at once and emits expected counts, which Spark adds up per point.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drillbook.functions.rates import ANSWERS, category_counts
+from drillbook.functions.rates import ANSWERS, category_counts, n_answers
 from drillbook.functions.times import day_of
 from drillbook.operators.joins import lookup
 from drillbook.sources.workspace import materialize
 
-_HISTORY = ["user_id", "point_id"]
-
 
 class _Prior(NamedTuple):
     """Where a probability starts and is pulled to, and the limit that keeps its meaning."""
@@ -27,102 +30,125 @@ class _Prior(NamedTuple):
     limit: float
 
 
-_PRIORS = {"init": _Prior(0.4, 0.99), "learn": _Prior(0.15, 0.99), "guess": _Prior(0.3, 0.49), "slip": _Prior(0.2, 0.49)}
+_PRIORS = {
+    "p_init": _Prior(0.4, 0.99),
+    "p_learn": _Prior(0.15, 0.99),
+    "p_forget": _Prior(0.1, 0.49),
+    "p_guess": _Prior(0.3, 0.49),
+    "p_slip": _Prior(0.2, 0.49),
+}
 _PRIOR_WEIGHT = 10
 
 
 def trace(mapped_answers: DataFrame, iterations: int = 8) -> DataFrame:
-    """Per user and point: ``p_mastery`` now, ``p_next_correct``, and the point's four probabilities."""
-    histories = materialize(turning_days(mapped_answers))
-    parameters = fit(histories, iterations)
-    p_mastery = 1 - F.element_at("chances", -1) * (1 - F.col("p_learn"))
-    return _weighed(histories, parameters).select(
-        *_HISTORY,
+    """Per user and point: ``p_mastery`` now, ``p_next_correct``, and the point's five probabilities."""
+    histories = materialize(daily_histories(mapped_answers))
+    known = lookup(histories, fit(histories, iterations), "point_id")
+    p_mastery = F.col("p_mastery")
+    return known.mapInArrow(_with_mastery, f"{known.schema.toDDL()}, p_mastery double").select(
+        "user_id",
+        "point_id",
         "n_answers",
-        p_mastery.alias("p_mastery"),
+        p_mastery,
         (p_mastery * (1 - F.col("p_slip")) + (1 - p_mastery) * F.col("p_guess")).alias("p_next_correct"),
-        *(f"p_{name}" for name in _PRIORS),
+        *_PRIORS,
     )
 
 
-def turning_days(mapped_answers: DataFrame) -> DataFrame:
-    """Per user and point, the array ``turns``: one entry per practice day, and a last one for 'not yet'.
+def daily_histories(mapped_answers: DataFrame) -> DataFrame:
+    """Per user and point, the arrays ``right`` and ``wrong`` with the answers of each practice day.
 
-    An entry says how often each of the four events then happened (``*_yes``) and did not (``*_no``).
-    Answers are counted per day first, so a history is bounded by the calendar. One without a time
-    counts on the day of its export.
+    A history is thus bounded by the calendar. An answer without a time counts on the day of its export.
     """
-    day = F.coalesce(day_of("saved_at"), "exported_on").alias("day")
-    in_time = Window.partitionBy(*_HISTORY).orderBy("day")
-    so_far = F.struct(*(F.sum(f"n_{name}").over(in_time).alias(name) for name in ANSWERS))
-    before_all = F.struct(*(F.lit(0).cast("long").alias(name) for name in ANSWERS))
-    total, n_days = F.col("total"), F.col("n_days")
-
-    def turn(before: Column, index: Column) -> Column:
-        counts = {
-            "init_yes": index == 0,
-            "init_no": index > 0,
-            "learn_yes": (index > 0) & (index < n_days),
-            "learn_no": F.greatest(index - 1, F.lit(0)),
-            "guess_yes": before["finish"],
-            "guess_no": before["wrong"],
-            "slip_yes": total["wrong"] - before["wrong"],
-            "slip_no": total["finish"] - before["finish"],
-        }
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-
+    days = F.sort_array(F.collect_list(F.struct("day", "n_finish", "n_wrong")))
     return (
-        mapped_answers.groupBy(*_HISTORY, day)
+        mapped_answers.groupBy("user_id", "point_id", F.coalesce(day_of("saved_at"), "exported_on").alias("day"))
         .agg(*category_counts(*ANSWERS))
-        .withColumn("so_far", so_far)
-        .groupBy(*_HISTORY)
-        .agg(F.sort_array(F.collect_list("so_far")).alias("days"), F.max("so_far").alias("total"), F.count("*").alias("n_days"))
-        .select(
-            *_HISTORY,
-            (total["finish"] + total["wrong"]).alias("n_answers"),
-            F.transform(F.array_prepend("days", before_all), turn).alias("turns"),
-        )
+        .groupBy("user_id", "point_id")
+        .agg(F.sum(n_answers()).alias("n_answers"), days["n_finish"].alias("right"), days["n_wrong"].alias("wrong"))
     )
 
 
 def fit(histories: DataFrame, iterations: int) -> DataFrame:
-    """The four probabilities of each point, from ``turning_days``. Equal histories are weighed once."""
-    distinct = materialize(histories.groupBy("point_id", "turns").count())
-    start = {f"p_{name}": F.lit(prior.mean) for name, prior in _PRIORS.items()}
+    """The five probabilities of each point, from ``daily_histories``. Equal histories are smoothed once."""
+    distinct = materialize(histories.groupBy("point_id", "right", "wrong").count())
+    start = {name: F.lit(prior.mean) for name, prior in _PRIORS.items()}
     parameters = distinct.select("point_id").distinct().withColumns(start)
+    counts = ", ".join(f"{name}_{part} double" for name in _PRIORS for part in ("events", "chances"))
     for _ in range(iterations):
         parameters = materialize(
-            _weighed(distinct, parameters)
-            .select("point_id", "count", F.inline_outer(F.arrays_zip("turns", "chances")))
+            lookup(distinct, parameters, "point_id")
+            .mapInArrow(_expected_counts, f"point_id long, {counts}")
             .groupBy("point_id")
             .agg(*(_estimate(name) for name in _PRIORS))
         )
     return parameters
 
 
-def _weighed(histories: DataFrame, parameters: DataFrame) -> DataFrame:
-    """Add ``chances``, the probability of each turning day given the answers."""
+def _estimate(name: str) -> Column:
+    prior = _PRIORS[name]
+    share = (F.sum(f"{name}_events") + _PRIOR_WEIGHT * prior.mean) / (F.sum(f"{name}_chances") + _PRIOR_WEIGHT)
+    return F.least(share, F.lit(prior.limit)).alias(name)
+
+
+class _Days:
+    """The practice days of a batch of histories, laid end to end, with the chance of mastery around each.
 
-    def log_likelihood(turn: Column) -> Column:
-        return sum(
-            turn[f"{name}_yes"] * F.log(f"p_{name}") + turn[f"{name}_no"] * F.log1p(-F.col(f"p_{name}"))
-            for name in _PRIORS
+    ``before`` and ``after`` a day's answers, and ``overnight``, each given only the answers so far.
+    """
+
+    def __init__(self, batch: pa.RecordBatch):
+        lengths = batch["right"].value_lengths().to_numpy()
+        self.first, self.last = np.cumsum(lengths) - lengths, np.cumsum(lengths) - 1
+        self.by_number = [self.first[lengths > number] + number for number in range(lengths.max(initial=0))]
+        self.right, self.wrong = (batch[name].flatten().to_numpy() for name in ("right", "wrong"))
+        self.before, self.learn, self.forget, guess, slip = (
+            np.repeat(batch[name].to_numpy(), lengths) for name in _PRIORS
         )
 
-    def add_in_logs(left: Column, right: Column) -> Column:
-        return F.greatest(left, right) + F.log1p(F.exp(-F.abs(left - right)))
+        evidence = self.right * np.log((1 - slip) / guess) + self.wrong * np.log(slip / (1 - guess))
+        self.after, self.overnight = np.zeros((2, len(evidence)))
+        for number, day in enumerate(self.by_number):
+            if number:
+                self.before[day] = self.overnight[day - 1]
+            log_odds = np.log(self.before[day] / (1 - self.before[day])) + evidence[day]
+            after = self.after[day] = (1 + np.tanh(log_odds / 2)) / 2
+            self.overnight[day] = after * (1 - self.forget[day]) + (1 - after) * self.learn[day]
+
+    def expected_counts(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Per probability and day, given all answers: how often its event happened, and how often it could."""
+        knows = self.after.copy()
+        is_first, goes_on, learns, forgets = np.zeros((4, len(knows)))
+        is_first[self.first] = 1
+        for next_day in reversed(self.by_number[1:]):
+            day, foreseen, seen = next_day - 1, self.before[next_day], knows[next_day]
+            goes_on[day] = 1
+            learns[day] = (1 - self.after[day]) * self.learn[day] * seen / foreseen
+            forgets[day] = self.after[day] * self.forget[day] * (1 - seen) / (1 - foreseen)
+            knows[day] = seen - learns[day] + forgets[day]
+        answers = self.right + self.wrong
+        return {
+            "p_init": (knows * is_first, is_first),
+            "p_learn": (learns, (1 - knows) * goes_on),
+            "p_forget": (forgets, knows * goes_on),
+            "p_guess": ((1 - knows) * self.right, (1 - knows) * answers),
+            "p_slip": (knows * self.wrong, knows * answers),
+        }
 
-    def normalised(total: Column) -> Column:
-        return F.transform("logs", lambda log: F.exp(log - total))
 
-    return (
-        lookup(histories, parameters, "point_id")
-        .withColumn("logs", F.transform("turns", log_likelihood))
-        .withColumn("chances", F.aggregate("logs", F.lit(float("-inf")), add_in_logs, normalised))
-    )
+def _expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        days, copies = _Days(batch), batch["count"].to_numpy()
+        points, point_numbers = np.unique(batch["point_id"].to_numpy(), return_inverse=True)
+        totals = {
+            f"{name}_{part}": np.bincount(point_numbers, copies * np.add.reduceat(per_day, days.first))
+            for name, counts in days.expected_counts().items()
+            for part, per_day in zip(("events", "chances"), counts)
+        }
+        yield pa.record_batch({"point_id": points, **totals})
 
 
-def _estimate(name: str) -> Column:
-    prior, weight = _PRIORS[name], F.col("count") * F.col("chances")
-    yes, no = (F.sum(weight * F.col(f"turns.{name}_{outcome}")) for outcome in ("yes", "no"))
-    return F.least((yes + _PRIOR_WEIGHT * prior.mean) / (yes + no + _PRIOR_WEIGHT), F.lit(prior.limit)).alias(f"p_{name}")
+def _with_mastery(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        days = _Days(batch)
+        yield batch.append_column("p_mastery", pa.array(days.overnight[days.last]))

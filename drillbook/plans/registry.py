@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 import re
 from collections.abc import Callable
+from functools import cache
 from graphlib import TopologicalSorter
 from importlib import import_module, resources
 from types import ModuleType
@@ -31,19 +32,14 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def sql_definitions() -> dict[str, str]:
     """For each query that has one, a DuckDB statement over the input tables that gives the same rows.
 
-    The statements are written for clarity, not for speed. A file may select from other files by name
-    if it lists them in a line ``-- uses: a, b``.
+    The statements are written for clarity, not for speed.
     """
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for area in _areas()
-        for file in resources.files(area).iterdir()
-        if file.name.endswith(".sql")
-    }
-    return {name: _statement(name, texts) for name in named_queries() if name in texts}
+    return {name: sql_statement(name) for name in named_queries() if name in _sql_files()}
 
 
-def _statement(name: str, texts: dict[str, str]) -> str:
+def sql_statement(name: str) -> str:
+    """The file ``<name>.sql`` as one statement, with the files that its line ``-- uses: a, b`` names."""
+    texts = _sql_files()
     uses, pending = {}, [name]
     while pending:
         part = pending.pop()
@@ -52,3 +48,13 @@ def _statement(name: str, texts: dict[str, str]) -> str:
         pending += uses[part]
     parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(uses).static_order())
     return f"WITH {parts}\nSELECT * FROM {name}"
+
+
+@cache
+def _sql_files() -> dict[str, str]:
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for area in _areas()
+        for file in resources.files(area).iterdir()
+        if file.name.endswith(".sql")
+    }

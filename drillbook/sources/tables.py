@@ -47,7 +47,7 @@ class Table:
     """A table that is replaced as a whole or appended to.
 
     A write may carry a label, such as the number of its batch. A second write with the same label
-    is skipped, which makes a restarted job safe.
+    is skipped, which makes a restarted job safe. The ``partition_by`` columns must not be null.
     """
 
     spark: SparkSession
@@ -109,7 +109,9 @@ class Table:
         written = json.loads(folders.read_text(self.spark, f"{commits[-1].folder}/{_SCHEMA}"))
         schema = StructType.fromJson(written).add(_COMMIT, StringType())
         paths = [commit.folder for commit in commits]
-        return self.spark.read.load(paths, self.format, schema, basePath=self.path).select(*schema.names)
+        rows = self.spark.read.load(paths, self.format, schema, basePath=self.path).select(*schema.names)
+        # Spark files an empty text under the same folder name as a null, and reads both back as null.
+        return rows.fillna("", list(self.partition_by))
 
 
 @dataclass(frozen=True, kw_only=True)
