@@ -59,13 +59,12 @@ def events(lines: DataFrame) -> DataFrame:
 def line_sets(lines: DataFrame, questions: DataFrame) -> DataFrame:
     """The distinct questions of each line, by ``LINE_ID``, with their ``point_id`` or null."""
     members = _exploded(lines, F.array_distinct(parse_integer_list(_id_field())))
-    points = catalogue.question_points(questions)
-    return lookup(members, points, "question_id", "left").select(*LINE_ID, "question_id", "point_id")
+    return catalogue.with_points(members, questions, "left").select(*LINE_ID, "question_id", "point_id")
 
 
 def mapped_events(lines: DataFrame, questions: DataFrame) -> DataFrame:
     """The events whose question has a point, with the parts of that point's key."""
-    return lookup(events(lines), catalogue.question_points(questions).drop("point_key"), "question_id")
+    return catalogue.with_points(events(lines), questions)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -75,10 +74,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def volume(lines: DataFrame, questions: DataFrame) -> DataFrame:
     """Control totals of each list. A record is a line's events on one point, or all its unmapped ones."""
-    points = catalogue.question_points(questions)
     is_mapped = F.col("point_id").isNotNull()
     of_events = (
-        lookup(events(lines), points, "question_id", "left")
+        catalogue.with_points(events(lines), questions, "left")
         .groupBy("category", "user_id", *LINE_ID, *POINT)
         .count()
         .groupBy("category")
@@ -105,7 +103,7 @@ def unmapped_questions(lines: DataFrame, questions: DataFrame) -> DataFrame:
     known = questions.groupBy("question_id").agg(F.bool_or(catalogue.is_valid()).alias("is_mapped"))
     reason = F.when(F.col("is_mapped").isNull(), "unknown").when(~F.col("is_mapped"), "invalid")
     return (
-        lookup(events(lines), known, "question_id", "left")
+        lookup(events(lines), known, "question_id", "left", at_most=questions.count())
         .withColumn("reason", reason)
         .dropna(subset="reason")
         .groupBy("question_id", "reason")

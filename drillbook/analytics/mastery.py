@@ -11,6 +11,7 @@ from drillbook.functions.keys import POINT, point_key
 from drillbook.functions.numbers import rate_text
 from drillbook.functions.rates import COUNTS, WEAK_THRESHOLD, category_counts, is_weak, n_answers, wrong_rate
 from drillbook.operators.joins import lookup
+from drillbook.sources.workspace import materialize
 from drillbook.store.layout import WEAK_POINTS
 
 PAIR = ["user_id", *POINT]
@@ -65,7 +66,8 @@ def weak_profiles(rates: DataFrame, threshold: float = WEAK_THRESHOLD) -> DataFr
 
 def rollup(lines: DataFrame, questions: DataFrame, threshold: float = WEAK_THRESHOLD) -> DataFrame:
     """Counts, rate and label of each user at every level of the point tree, across years and areas."""
-    filed = lookup(behaviour.events(lines), catalogue.question_ancestry(questions), "question_id")
+    ancestry = materialize(catalogue.question_ancestry(questions))
+    filed = lookup(behaviour.events(lines), ancestry, "question_id", at_most=ancestry.count())
     counts = filed.groupBy("user_id", "point_id").agg(*category_counts())
     return rated(counts).withColumn("is_weak", is_weak(threshold).cast("int"))
 

@@ -8,12 +8,14 @@ LONG_MAX = 2**63 - 1
 
 # Control characters that are not white space. Spark's cast would trim them off a number as if they were.
 _CONTROL_CHARACTERS = r"[\x00-\x08\x0E-\x1F\x7F]"
+_PRINTABLE_ASCII = r"\A[ -~]*\z"
 _DECIMAL_NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _FILLED_TOKEN = r"[^,\s][^,]*"
 
 
 def _without_controls(text: Column) -> Column:
-    return F.regexp_replace(text, _CONTROL_CHARACTERS, "?")
+    # Nearly all text passes the test, which is cheaper than a replacement that finds nothing.
+    return F.when(text.rlike(_PRINTABLE_ASCII), text).otherwise(F.regexp_replace(text, _CONTROL_CHARACTERS, "?"))
 
 
 def parse_integer(text: Column) -> Column:

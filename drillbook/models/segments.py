@@ -16,17 +16,17 @@ def segment_users(
     wrong_lines: DataFrame, questions: DataFrame, n_segments: int = 8, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Each user's ``segment_no``, and the centres as the mean ``share`` of each ``root_id`` in a segment."""
-    roots = catalogue.question_roots(questions)
-    axes = with_position(roots.select("root_id").distinct(), [], ["root_id"])
-    mistakes = lookup(behaviour.events(wrong_lines), roots, "question_id").groupBy("user_id", "root_id").count()
+    axes = with_position(catalogue.valid_questions(questions).select("root_id").distinct(), [], ["root_id"])
+    n_roots = axes.count()
+    mistakes = catalogue.with_roots(behaviour.events(wrong_lines), questions).groupBy("user_id", "root_id").count()
     users = materialize(
-        lookup(mistakes, axes, "root_id")
+        lookup(mistakes, axes, "root_id", at_most=n_roots)
         .groupBy("user_id")
         .agg(
             F.sum("count").alias("n_wrong"),
             F.sort_array(F.collect_list(F.struct("position", "root_id", "count"))).alias("roots"),
         )
-        .withColumn("features", _shares_vector(axes.count()))
+        .withColumn("features", _shares_vector(n_roots))
     )
 
     if users.isEmpty():

@@ -29,7 +29,7 @@ _MIN_CHANCE = 1e-6
 def attempts(answer_lines: DataFrame, questions: DataFrame) -> DataFrame:
     """The answers of each user to each question, with its ``root_id`` or null."""
     counts = behaviour.events(answer_lines).groupBy("user_id", "question_id").agg(*category_counts(*ANSWERS))
-    return lookup(counts, catalogue.question_roots(questions), "question_id", "left")
+    return catalogue.with_roots(counts, questions, "left")
 
 
 @dataclass(frozen=True)

@@ -8,26 +8,39 @@ from pyspark.sql.types import IntegralType
 
 from drillbook.session import parallelism
 
+# A row of a few numbers takes about 50 bytes, so a broadcast stays near 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
 _STRETCH = 4096
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def fits_broadcast(n_rows: int | None) -> bool:
+    """Whether a table of a few numeric columns is known to be small enough to copy to every executor."""
+    return n_rows is not None and n_rows <= MAX_BROADCAST_ROWS
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner", at_most: int | None = None
+) -> DataFrame:
     """Join ``table`` to ``rows`` on equal ``keys``, as an inner, left, semi or anti join.
 
-    Nothing is forced to be broadcast: Spark does so when the size allows it and shuffles otherwise.
-    Adaptive execution then splits the partition of a hot key, but only if neither an aggregation
-    before the join nor one after it shares the join's partitioning. Comparing an equivalent
-    expression in place of the first key rules that out.
+    ``at_most`` is a counted bound on the rows of ``table``. If it is small, the table is broadcast and
+    ``rows`` stay where they are. Otherwise both sides are shuffled, and adaptive execution either
+    broadcasts a side that it measures as small or splits the partition of a hot key. It cannot split
+    a side that comes straight from an aggregation on the same keys; comparing an equivalent expression
+    in place of the first key gives the join a shuffle of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     renamed = {key: f"_table_{key}" for key in keys}
+    table = table.withColumnsRenamed(renamed)
     sides = [(F.col(key), F.col(other)) for key, other in renamed.items()]
-    if isinstance(rows.schema[keys[0]].dataType, IntegralType):
+    if fits_broadcast(at_most):
+        table = F.broadcast(table)
+    elif isinstance(rows.schema[keys[0]].dataType, IntegralType):
         sides[0] = tuple(F.bitwise_not(side) for side in sides[0])
     else:
         sides.append(tuple(F.hash(side) for side in sides[0]))
-    joined = rows.join(table.withColumnsRenamed(renamed), [left == right for left, right in sides], how)
-    return joined.drop(*renamed.values())
+    return rows.join(table, [left == right for left, right in sides], how).drop(*renamed.values())
 
 
 def spread(rows: DataFrame, *columns: str | Column) -> DataFrame:

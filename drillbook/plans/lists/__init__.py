@@ -27,7 +27,7 @@ def behaviour_rejects(spark: SparkSession, data_dir: str, output: str | None = N
 def behaviour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of each list: lines, events, users, mapped events and records."""
     data = Dataset(spark, data_dir)
-    return behaviour.volume(data.lines(), data.questions())
+    return behaviour.volume(data.numbered_lines(), data.questions())
 
 
 def unmapped_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def unmapped_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per point within each single line, before any summing per user."""
     data = Dataset(spark, data_dir)
-    return behaviour.line_records(data.lines(), data.questions())
+    return behaviour.line_records(data.numbered_lines(), data.questions())
 
 
 def user_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def user_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_pair_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """How per-line finish and wrong counts multiply when they are joined before they are summed."""
     data = Dataset(spark, data_dir)
-    return behaviour.record_pairs(behaviour.line_records(data.lines(*ANSWERS), data.questions()))
+    return behaviour.record_pairs(behaviour.line_records(data.numbered_lines(*ANSWERS), data.questions()))
 
 
 def list_rate(spark: SparkSession, data_dir: str) -> DataFrame:

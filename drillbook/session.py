@@ -1,23 +1,48 @@
-"""Spark session defaults for the library's jobs."""
+"""Spark sessions with the settings that the library's jobs are built for."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+JOIN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # Spark takes the events of a list to be no larger than its compressed lines, and on that estimate
+    # would broadcast them. A side is broadcast only once it has been measured or counted.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("drillbook").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("drillbook").config(map={**_START_SETTINGS, **(settings or {})})
+    return configure((builder.master(master) if master else builder).getOrCreate())
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Give a running session those of the ``JOIN_SETTINGS`` that its owner has not chosen."""
+    for name, value in not_yet_set(spark, JOIN_SETTINGS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """The ``settings`` for which the session still has Spark's default."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Readers for the question collections, the list exports and the store's tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from drillbook.functions.rates import CATEGORIES
+from drillbook.session import configure
 from drillbook.sources import schemas
 
 log = logging.getLogger(__name__)
@@ -73,11 +74,17 @@ def offer_view(rows: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds the product's tables as ``<name>.parquet``."""
+    """A folder that holds the product's tables as ``<name>.parquet``.
+
+    Opening one applies ``session.configure``, so that a session started elsewhere joins them safely too.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        configure(self.spark)
+
     def source(self, table: str) -> Source:
         """Where one table lies."""
         return Source(f"{self.folder}/{table}.parquet")
@@ -96,8 +103,13 @@ class Dataset:
         return self._read("legacy_questions")
 
     def lines(self, *categories: str) -> DataFrame:
-        """The lines of the given lists, or of all three, with their ``category`` and ``LINE_ID``."""
-        return by_category({category: self._list(category) for category in categories or CATEGORIES})
+        """The lines of the given lists, or of all three, with their ``category``."""
+        return self._lists(categories, "*")
+
+    def numbered_lines(self, *categories: str) -> DataFrame:
+        """``lines`` with their ``LINE_ID``, for calculations that keep equal lines apart."""
+        position = ["xxhash64(_metadata.file_path) AS file_id", "_metadata.row_index AS line_no"]
+        return self._lists(categories, "*", *position)
 
     def cells(self) -> DataFrame:
         """Every stored version of every cell."""
@@ -114,8 +126,6 @@ class Dataset:
     def _read(self, table: str) -> DataFrame:
         return self.source(table).read(self.spark, schemas.BY_TABLE[table])
 
-    def _list(self, category: str) -> DataFrame:
-        lines = self._read(f"{category}_lines")
-        return lines.selectExpr(
-            "*", "xxhash64(_metadata.file_path) AS file_id", "_metadata.row_index AS line_no"
-        )
+    def _lists(self, categories: Sequence[str], *columns: str) -> DataFrame:
+        names = categories or CATEGORIES
+        return by_category({name: self._read(f"{name}_lines").selectExpr(*columns) for name in names})

@@ -8,13 +8,12 @@ from pyspark.sql.types import StructType
 
 from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.rates import CATEGORIES
-from drillbook.session import parallelism, temporary_settings
+from drillbook.operators.joins import fits_broadcast
+from drillbook.session import not_yet_set, parallelism, temporary_settings
 from drillbook.sources import folders, schemas
 from drillbook.sources.readers import ListFolders, by_category
 from drillbook.sources.workspace import materialize
 
-# A question's point takes about 50 bytes, so a broadcast catalogue stays near 100 MB.
-MAX_BROADCAST_QUESTIONS = 2_000_000
 _SALTS = 16
 
 _STATE_SETTINGS = {
@@ -45,7 +44,7 @@ def mapped_events(lines: DataFrame, questions: DataFrame) -> DataFrame:
     """
     events = behaviour.events(lines)
     points = catalogue.question_points(questions).drop("point_key")
-    if questions.count() <= MAX_BROADCAST_QUESTIONS:
+    if fits_broadcast(questions.count()):
         return events.join(F.broadcast(points), "question_id")
     salt = F.pmod(F.hash("user_id", "saved_at"), F.lit(_SALTS))
     copies = materialize(points).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
@@ -65,9 +64,8 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str],
 
     # State is split into as many parts as there are shuffle partitions when a job first runs.
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
-    with temporary_settings(spark, unset):
+    with temporary_settings(spark, not_yet_set(spark, defaults)):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

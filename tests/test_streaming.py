@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from drillbook.functions.rates import CATEGORIES
+from drillbook.operators import joins
 from drillbook.plans import streams
 from drillbook.sources import schemas
 from drillbook.sources.exports import list_folders
 from drillbook.sources.readers import Dataset
 from drillbook.sources.tables import Table
-from drillbook.streaming import activity, indexes, ingest, runtime, store, weak_points
+from drillbook.streaming import activity, indexes, ingest, store, weak_points
 from tests.odd_rows import odd_tables
 from tests.support import arrow_table, assert_same, defined, sql, stopping_at
 
@@ -127,7 +128,7 @@ def test_store_mirror(spark, data, tmp_path_factory, output):
 
 
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_result(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_QUESTIONS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert_same(streams.stream_weak_points(spark, odd_dir), defined(odd_dir, "stream_weak_points"))
 
 

@@ -99,4 +99,4 @@ def test_documents_can_come_from_json(spark, tmp_path):
 
 def test_equal_lines_have_different_ids(spark, dataset):
     data = Dataset(spark, dataset(finish_lines=[line(1, [1])] * 2, wrong_lines=[line(1, [1])]))
-    assert data.lines().drop("category").distinct().count() == 3
+    assert data.numbered_lines().drop("category").distinct().count() == 3
