@@ -9,56 +9,86 @@ from pyspark.sql import functions as F
 
 from drillbook.analytics import catalogue
 from drillbook.functions.keys import POINT, point_key
-from drillbook.functions.numbers import list_length, parse_integer, parse_integer_list
+from drillbook.functions.numbers import list_length, parse_integer, parse_integer_list, without_controls
 from drillbook.functions.rates import ANSWERS, CATEGORIES, category_counts, n_answers, sums
 from drillbook.operators.id_lists import paged_lists
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.sources.readers import LINE_ID
 
+# Nearly all lines have this form, in which every token is an integer and none needs a closer look.
+_PLAIN_LINE = r"\A[0-9]{1,18}+_[^_]*+_[0-9]{1,18}+(?:,[0-9]{1,18}+)*+\z"
 
-def line_user() -> Column:
-    """The user of a line, or null if its first field is no integer."""
-    return parse_integer(F.substring_index("line", "_", 1))
+
+def _is_plain() -> Column:
+    return F.col("line").rlike(_PLAIN_LINE)
+
+
+def _user_field() -> Column:
+    return F.substring_index("line", "_", 1)
 
 
 def _id_field() -> Column:
-    return F.get(F.split("line", "_", 4), 2)
+    """The third field of a line, empty if there is none."""
+    return F.substring_index(F.substring_index(F.concat("line", F.lit("__")), "_", 3), "_", -1)
+
+
+def _tokens() -> Column:
+    return F.split(_id_field(), ",")
+
+
+def _line_length() -> Column:
+    return F.when(_is_plain(), F.size(_tokens())).otherwise(list_length(_id_field()))
+
+
+def line_user() -> Column:
+    """The user of a line, or null if its first field is no integer."""
+    return parse_integer(_user_field())
 
 
 def line_events() -> Column:
     """The number of events in a line."""
-    n_ids = F.array_size(F.array_compact(parse_integer_list(_id_field())))
-    return F.coalesce(F.when(line_user().isNotNull(), n_ids), F.lit(0))
+    n_integers = F.size(F.array_compact(parse_integer_list(_id_field())))
+    return F.when(_is_plain(), F.size(_tokens())).when(line_user().isNotNull(), n_integers).otherwise(0)
 
 
 def line_fault() -> Column:
     """Why a line belongs in quarantine, or null. Its readable ids still load."""
     n_tokens = list_length(_id_field())
     return (
-        F.when(line_user().isNull(), "bad_user_id")
+        F.when(_is_plain(), None)
+        .when(line_user().isNull(), "bad_user_id")
         .when(n_tokens == 0, "missing_ids")
         .when(n_tokens > line_events(), "bad_question_id")
     )
 
 
-def _exploded(lines: DataFrame, ids: Column) -> DataFrame:
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Each line as ``user_id`` and the array ``ids``, which has a null for every token that is no integer.
+
+    Both are null if the user is no integer. Leaving such lines to the explode that follows is cheaper
+    than a filter, for which Spark would parse every line a second time.
+    """
     return (
-        lines.withColumn("user_id", line_user())
-        .where(F.col("user_id").isNotNull())
-        .withColumn("question_id", F.explode(ids))
-        .where(F.col("question_id").isNotNull())
+        lines.withColumn("line", without_controls(F.col("line")))
+        .withColumn("user_id", _user_field().try_cast("long"))
+        .withColumn("ids", F.when(F.col("user_id").isNotNull(), _tokens().try_cast("array<long>")))
         .drop("line")
     )
 
 
+def _exploded(parsed: DataFrame) -> DataFrame:
+    # A plain explode would add a filter on the array's size, and with it the second parse.
+    return parsed.withColumn("question_id", F.explode_outer("ids")).where(F.col("question_id").isNotNull()).drop("ids")
+
+
 def events(lines: DataFrame) -> DataFrame:
     """One row per event: ``user_id``, ``question_id`` and the other columns of its line."""
-    return _exploded(lines, parse_integer_list(_id_field()))
+    return _exploded(parsed_lines(lines))
 
 
 def line_sets(lines: DataFrame, questions: DataFrame) -> DataFrame:
     """The distinct questions of each line, by ``LINE_ID``, with their ``point_id`` or null."""
-    members = _exploded(lines, F.array_distinct(parse_integer_list(_id_field())))
+    members = _exploded(parsed_lines(lines).withColumn("ids", F.array_distinct("ids")))
     return catalogue.with_points(members, questions, "left").select(*LINE_ID, "question_id", "point_id")
 
 
@@ -103,7 +133,7 @@ def unmapped_questions(lines: DataFrame, questions: DataFrame) -> DataFrame:
     known = questions.groupBy("question_id").agg(F.bool_or(catalogue.is_valid()).alias("is_mapped"))
     reason = F.when(F.col("is_mapped").isNull(), "unknown").when(~F.col("is_mapped"), "invalid")
     return (
-        lookup(events(lines), known, "question_id", "left", at_most=questions.count())
+        lookup(events(lines), broadcast_if_small(known, source=questions), "question_id", "left")
         .withColumn("reason", reason)
         .dropna(subset="reason")
         .groupBy("question_id", "reason")
@@ -147,7 +177,7 @@ def list_rates(lines: DataFrame) -> DataFrame:
         for category in ANSWERS
     ]
     return (
-        lines.select("category", line_user().alias("user_id"), list_length(_id_field()).alias("length"))
+        lines.select("category", line_user().alias("user_id"), _line_length().alias("length"))
         .dropna(subset="user_id")
         .groupBy("user_id")
         .agg(*totals)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from drillbook.functions.keys import POINT, point_key
 from drillbook.functions.numbers import truncate
 from drillbook.operators.graphs import shortest_hops
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.operators.ranking import greatest_per_key
 
 MIN_PATH_LENGTH = 3
@@ -57,13 +57,13 @@ def question_points(questions: DataFrame) -> DataFrame:
 def with_points(rows: DataFrame, questions: DataFrame, how: str = "inner") -> DataFrame:
     """Add to rows with a ``question_id`` the parts of that question's point key."""
     points = question_points(questions).drop("point_key")
-    return lookup(rows, points, "question_id", how, at_most=questions.count())
+    return lookup(rows, broadcast_if_small(points, source=questions), "question_id", how)
 
 
 def with_roots(rows: DataFrame, questions: DataFrame, how: str = "inner") -> DataFrame:
     """Add to rows with a ``question_id`` its ``root_id``, the smallest among its usable documents."""
     roots = valid_questions(questions).groupBy("question_id").agg(F.min("root_id").alias("root_id"))
-    return lookup(rows, roots, "question_id", how, at_most=questions.count())
+    return lookup(rows, broadcast_if_small(roots, source=questions), "question_id", how)
 
 
 def question_ancestry(questions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.keys import POINT, POOL, TRACK
 from drillbook.functions.rates import ANSWERS, WEAK_THRESHOLD, category_counts, is_weak
-from drillbook.operators.joins import explode_range, lookup
+from drillbook.operators.joins import broadcast_if_small, explode_range, lookup
 from drillbook.operators.ranking import top_n
 from drillbook.operators.running import with_position
 
@@ -28,11 +28,16 @@ def pools(narrowed: DataFrame) -> DataFrame:
     return narrowed.select(*POOL, "question_id").distinct()
 
 
+def _with_pools(rows: DataFrame, narrowed: DataFrame) -> DataFrame:
+    """Rows with a ``question_id``, once for each pool that holds the question."""
+    return lookup(rows, broadcast_if_small(pools(narrowed), source=narrowed), "question_id")
+
+
 def weak_pools(rates: DataFrame, questions: DataFrame, threshold: float = WEAK_THRESHOLD) -> DataFrame:
     """The pools that each user's weak pairs lie under, with the greatest ``wrong_rate`` among those pairs."""
     topics = catalogue.valid_questions(questions).select(*POINT, "topic_id").distinct()
     return (
-        lookup(rates.where(is_weak(threshold)), topics, POINT)
+        lookup(rates.where(is_weak(threshold)), broadcast_if_small(topics, source=questions), POINT)
         .groupBy("user_id", *TRACK, F.col("topic_id").alias("point_id"))
         .agg(F.max("wrong_rate").alias("wrong_rate"))
     )
@@ -44,6 +49,7 @@ def first_unseen(demand: DataFrame, ranked: DataFrame, seen: DataFrame, pool: Se
     ``ranked`` numbers the questions of each pool by ``position``. A user who has seen k of them finds
     n new ones among the first n + k, so only those are fetched, never the whole pool.
     """
+    ranked = broadcast_if_small(ranked)
     seen_in_pool = lookup(seen, ranked.select("question_id", *pool), "question_id")
     n_seen = seen_in_pool.groupBy("user_id", *pool).agg(F.count("*").alias("n_seen"))
     wanted = demand.join(n_seen, ["user_id", *pool], "left")
@@ -62,9 +68,8 @@ def practice_lists(demand: DataFrame, narrowed: DataFrame, seen: DataFrame, leng
 
 def supply_gaps(demand: DataFrame, narrowed: DataFrame, seen: DataFrame) -> DataFrame:
     """Per pool of ``weak_pools``: its weak users, its questions, and the users who have answered them all."""
-    supply = pools(narrowed)
-    sizes = supply.groupBy(*POOL).agg(F.count("*").alias("n_questions"))
-    n_seen = lookup(seen, supply, "question_id").groupBy("user_id", *POOL).agg(F.count("*").alias("n_seen"))
+    sizes = pools(narrowed).groupBy(*POOL).agg(F.count("*").alias("n_questions"))
+    n_seen = _with_pools(seen, narrowed).groupBy("user_id", *POOL).agg(F.count("*").alias("n_seen"))
     progress = demand.join(n_seen, ["user_id", *POOL], "left").groupBy(*POOL, "n_seen").count()
     is_exhausted = F.col("n_seen").eqNullSafe(F.col("n_questions"))
     return (
@@ -120,7 +125,7 @@ def syllabus_coverage(answer_lines: DataFrame, narrowed: DataFrame) -> DataFrame
             F.lead("point_id").over(of_track.orderBy("point_id")).alias("following_id"),
         )
     )
-    practised = lookup(behaviour.events(answer_lines), pools(narrowed), "question_id").select("user_id", *POOL)
+    practised = _with_pools(behaviour.events(answer_lines), narrowed).select("user_id", *POOL)
     keys = ["user_id", *TRACK, "n_points"]
     n_practised = F.count_if("is_practised")
     return (

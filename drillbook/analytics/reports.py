@@ -20,8 +20,8 @@ from drillbook.functions.rates import (
     sums,
     wrong_rate,
 )
-from drillbook.functions.times import moment, week_of
-from drillbook.operators.joins import lookup
+from drillbook.functions.times import day_of, moment, week_of
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.operators.ranking import top_n
 from drillbook.operators.running import running_sum, with_position
 from drillbook.sources.workspace import materialize
@@ -103,6 +103,56 @@ def hardest_questions(answer_lines: DataFrame, questions: DataFrame, n: int = 5,
     return hardest.select("subject", "point_id", "place", "question_id", "n_users", "n_answers", "wrong_share")
 
 
+def question_discrimination(answer_events: DataFrame, min_users: int = 5) -> DataFrame:
+    """How much more often strong users than others get a question right. Below zero, suspect its answer key.
+
+    For each question, a user is strong if over half of their answers to all other questions are right;
+    users without other answers are in neither group. Both groups must have ``min_users``.
+    """
+    attempts = materialize(answer_events.groupBy("user_id", "question_id").agg(*category_counts(*ANSWERS)))
+    users = attempts.groupBy("user_id").agg(*(F.sum(f"n_{name}").alias(f"all_{name}") for name in ANSWERS))
+    other_right, other_wrong = (F.col(f"all_{name}") - F.col(f"n_{name}") for name in ANSWERS)
+    groups = {"strong": other_right > other_wrong, "other": other_right <= other_wrong}
+    sizes = [F.count_if(is_member).alias(f"n_{name}_users") for name, is_member in groups.items()]
+    shares = [
+        F.try_divide(F.sum(F.when(is_member, F.col("n_finish"))), F.sum(F.when(is_member, n_answers())))
+        for is_member in groups.values()
+    ]
+    return (
+        lookup(attempts, broadcast_if_small(materialize(users)), "user_id")
+        .where(other_right + other_wrong > 0)
+        .groupBy("question_id")
+        .agg(*sizes, *(share.alias(f"{name}_right_share") for name, share in zip(groups, shares)))
+        .where(F.least("n_strong_users", "n_other_users") >= min_users)
+        .withColumn("discrimination", F.col("strong_right_share") - F.col("other_right_share"))
+    )
+
+
+def recall_by_gap(mapped_answers: DataFrame, threshold: float = WEAK_THRESHOLD) -> DataFrame:
+    """How users do when they return to a point, by subject, length of the break and how the last day went.
+
+    Breaks are grouped by doubling lengths, of ``min_gap_days`` up to twice that. ``was_weak`` is 1 if the
+    share of wrong answers on the last day was above the threshold. The window sees one row per day.
+    """
+    in_time = Window.partitionBy("user_id", "subject", "point_id").orderBy("day")
+    gap = F.datediff("day", F.lag("day").over(in_time))
+    min_gap = F.pow(2, F.length(F.bin(gap)) - 1).cast("int")
+    was_weak = F.lag(is_weak(threshold, F.col("n_wrong") / n_answers()).cast("int")).over(in_time)
+    return (
+        mapped_answers.where(F.col("saved_at").isNotNull())
+        .groupBy("user_id", "subject", "point_id", day_of("saved_at").alias("day"))
+        .agg(*category_counts(*ANSWERS))
+        .withColumns({"min_gap_days": min_gap, "was_weak": was_weak})
+        .dropna(subset="min_gap_days")
+        .groupBy("subject", "was_weak", "min_gap_days")
+        .agg(
+            F.count("*").alias("n_returns"),
+            F.sum(n_answers()).alias("n_answers"),
+            (F.sum("n_wrong") / F.sum(n_answers())).alias("wrong_share"),
+        )
+    )
+
+
 def mastery_cube(rates: DataFrame, threshold: float = WEAK_THRESHOLD) -> DataFrame:
     """Weakness over every subset of subject, exam year and area; a column left out is null.
 

@@ -11,76 +11,175 @@ from drillbook.functions.rates import CATEGORIES, WEAK_THRESHOLD
 from drillbook.jobs import indexes, refresh, store, weak_points
 from drillbook.plans.registry import named_queries
 from drillbook.session import build_session
+from drillbook.sources import schemas
 from drillbook.sources.readers import Dataset, ListFolders, Source
-from drillbook.sources.tables import publish
-from drillbook.store.layout import MAX_VERSIONS
+from drillbook.sources.tables import open_table, publish
+from drillbook.store import reads
+from drillbook.store.layout import MAX_VERSIONS, Family
+from drillbook.streaming import activity, ingest
+from drillbook.streaming import indexes as index_stream
+from drillbook.streaming import store as store_stream
+from drillbook.streaming import weak_points as weak_point_streams
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_LIST_STREAMS = {
+    "ingest": ingest.ingest,
+    "weak-points": weak_point_streams.keep_current,
+    "counts": weak_point_streams.load_new_exports,
+    "alerts": weak_point_streams.raise_alerts,
+    "daily-practice": activity.count_daily_practice,
+    "sessions": activity.track_sessions,
+    "corrections": activity.track_corrections,
+}
+
+
+def _takes(function: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(function).parameters
+
+
+def _source(args: argparse.Namespace, path: str) -> Source:
+    return Source(path or None, args.format, dict(args.option), dict(args.column))
+
+
+def _lists(args: argparse.Namespace) -> ListFolders:
+    return ListFolders(args.finish, args.wrong, args.collect, args.list_format)
+
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a data folder."""
     query = named_queries()[args.name]
-    writes_tables = "output" in inspect.signature(query).parameters
-    result = query(spark, args.data, args.output) if writes_tables else query(spark, args.data)
+    result = query(spark, args.data, args.output) if _takes(query, "output") else query(spark, args.data)
     return publish(result, args.output, "result") if args.output else result
 
 
 def _weak_points(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Find each user's weak points from three folders of text lists."""
-    lists = ListFolders(args.finish, args.wrong, args.collect)
-    return weak_points.run(spark, Source(args.questions, args.format), lists, args.output, args.threshold)
+    """Find each user's weak points from three folders of lists."""
+    return weak_points.run(spark, _source(args, args.questions), _lists(args), args.output, args.threshold)
 
 
 def _question_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the index of questions per subject, area and point."""
-    return indexes.build_question_index(spark, Source(args.questions, args.format), args.output)
+    return indexes.build_question_index(spark, _source(args, args.questions), args.output)
 
 
 def _point_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the index of points per subject and area."""
-    return indexes.build_point_index(spark, Source(args.questions, args.format), args.output)
+    return indexes.build_point_index(spark, _source(args, args.questions), args.output)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refresh the weak points and both indexes as new versions of the store."""
+    return refresh.run(Dataset(spark, args.data), args.output, args.threshold)
 
 
 def _apply_mutations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply puts and row deletes to an export of the store."""
-    cells, mutations = Source(args.store, args.format), Source(args.mutations, args.format)
+    cells, mutations = _source(args, args.store), _source(args, args.mutations)
     return store.apply_mutations(spark, cells, mutations, args.output, args.max_versions)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Refresh the weak points and both indexes as new versions of the store."""
-    return refresh.run(Dataset(spark, args.data), args.output, args.threshold)
+def _stored_cells(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _source(args, args.store).read_checked(spark, schemas.CELLS)
+
+
+def _get(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the current cells of one row of the store."""
+    return reads.get(_stored_cells(spark, args), args.table, args.row)
+
+
+def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the current cells of one family in a range of rows."""
+    family = Family(args.table, args.family, args.qualifier)
+    return reads.scan(_stored_cells(spark, args), family, args.start, args.stop).orderBy("row_key", "qualifier")
+
+
+def _follow_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Let a streaming job take in the list files that have arrived since its last run."""
+    job = _LIST_STREAMS[args.job]
+    extras = {"threshold": args.threshold} if _takes(job, "threshold") else {}
+    if _takes(job, "questions"):
+        if args.questions is None:
+            raise SystemExit(f"The job '{args.job}' needs --questions.")
+        extras["questions"] = _source(args, args.questions).read_checked(spark, schemas.QUESTIONS)
+    return job(spark, _lists(args), output=args.output, **extras)
+
+
+def _follow_questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the question documents that have arrived to both indexes."""
+    return index_stream.keep_current(spark, args.landing, args.output)
+
+
+def _follow_mutations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply the mutations that have arrived to a current copy of the store."""
+    return store_stream.mirror(spark, _stored_cells(spark, args), args.landing, args.output)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a job's table to a new folder of plain files, or append it through an installed connector."""
+    rows = open_table(spark, args.table).read()
+    rows.write.save(args.to, args.format, "errorifexists" if args.to else "append", **dict(args.option))
+    return rows
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+def _shared_options() -> dict[str, argparse.ArgumentParser]:
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("format", "columns", "lists", "threshold")}
+    repeated = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    groups["format"].add_argument("--format", default="parquet", help="file format or connector (default: parquet)")
+    groups["format"].add_argument("--option", help="an option of that format or connector", **repeated)
+    groups["columns"].add_argument("--column", help="a declared column and the input's name for it", **repeated)
+    groups["lists"].add_argument("--list-format", default="text", help="format of the list files (default: text)")
+    for category in CATEGORIES:
+        groups["lists"].add_argument(f"--{category}", required=True, metavar="PATH", help="a folder or a glob")
+    groups["threshold"].add_argument("--threshold", type=float, default=WEAK_THRESHOLD, help="higher rates are weak")
+    return groups
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="drillbook", description="Exam-practice analytics on Apache Spark.")
-    parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
+    parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print; 0 for none")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
+    shared, sources = _shared_options(), ("format", "columns")
 
-    def add(name: str, run: Command, *paths: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Command, required: Sequence[str], *groups: str) -> argparse.ArgumentParser:
+        parents = [shared[group] for group in groups]
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         command.set_defaults(run=run)
-        for path in paths:
-            command.add_argument(f"--{path}", required=True, metavar="PATH")
+        for option in required:
+            command.add_argument(f"--{option}", required=True)
         return command
 
-    query = add("query", _query, "data")
+    query = add("query", _query, ["data"])
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see the command 'list'")
-    query.add_argument("--output", metavar="PATH", help="where to keep the result and the query's own tables")
-
-    weak = add("weak-points", _weak_points, "questions", *CATEGORIES, "output")
-    question_index = add("question-index", _question_index, "questions", "output")
-    point_index = add("point-index", _point_index, "questions", "output")
-    mutations = add("apply-mutations", _apply_mutations, "store", "mutations", "output")
-    nightly = add("refresh", _refresh, "data", "output")
-
-    for command in (weak, question_index, point_index, mutations):
-        command.add_argument("--format", default="parquet", help="format of the input tables (default: parquet)")
-    for command in (weak, nightly):
-        command.add_argument("--threshold", type=float, default=WEAK_THRESHOLD, help="a higher wrong rate is weak")
+    query.add_argument("--output", help="where to keep the result and the query's own tables")
+
+    add("weak-points", _weak_points, ["questions", "output"], *sources, "lists", "threshold")
+    add("question-index", _question_index, ["questions", "output"], *sources)
+    add("point-index", _point_index, ["questions", "output"], *sources)
+    add("refresh", _refresh, ["data", "output"], "threshold")
+
+    mutations = add("apply-mutations", _apply_mutations, ["store", "mutations", "output"], *sources)
     mutations.add_argument("--max-versions", type=int, default=MAX_VERSIONS, help="versions to keep per cell")
+    add("get", _get, ["store", "table", "row"], *sources)
+    scan = add("scan", _scan, ["store", "table", "family", "start"], *sources)
+    scan.add_argument("--stop", help="the first row key that is left out")
+    scan.add_argument("--qualifier", help="show only this column")
+
+    follow = add("follow-lists", _follow_lists, ["output"], *sources, "lists", "threshold")
+    follow.add_argument("job", choices=_LIST_STREAMS)
+    follow.add_argument("--questions", help="for the jobs that need each question's point")
+    add("follow-questions", _follow_questions, ["landing", "output"])
+    add("follow-mutations", _follow_mutations, ["store", "landing", "output"], *sources)
+
+    add("export", _export, ["table"], "format").add_argument("--to", help="the new folder, for a file format")
     return parser
 
 
@@ -93,4 +192,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("drillbook").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args).show(args.show, truncate=60)
+    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    if args.show:
+        result.show(args.show, truncate=60)

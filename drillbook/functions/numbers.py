@@ -13,19 +13,20 @@ _DECIMAL_NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\
 _FILLED_TOKEN = r"[^,\s][^,]*"
 
 
-def _without_controls(text: Column) -> Column:
+def without_controls(text: Column) -> Column:
+    """The text with a '?' for each control character, after which a cast reads its integers strictly."""
     # Nearly all text passes the test, which is cheaper than a replacement that finds nothing.
     return F.when(text.rlike(_PRINTABLE_ASCII), text).otherwise(F.regexp_replace(text, _CONTROL_CHARACTERS, "?"))
 
 
 def parse_integer(text: Column) -> Column:
     """An optional sign and ASCII digits that fit 64 bits, white space trimmed; otherwise null."""
-    return _without_controls(text).try_cast("long")
+    return without_controls(text).try_cast("long")
 
 
 def parse_integer_list(text: Column) -> Column:
     """The tokens of a comma list as by ``parse_integer``, with a null for every other token."""
-    return F.split(_without_controls(text), ",").try_cast("array<long>")
+    return F.split(without_controls(text), ",").try_cast("array<long>")
 
 
 def list_length(text: Column) -> Column:

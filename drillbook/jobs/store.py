@@ -8,7 +8,7 @@ from drillbook.sources import schemas
 from drillbook.sources.readers import Source
 from drillbook.sources.tables import KeyedTable, Table
 from drillbook.store import mutations, ranges, versions
-from drillbook.store.layout import CELL, COLUMN, MAX_VERSIONS
+from drillbook.store.layout import CELL, CELL_KEY, COLUMN, MAX_VERSIONS
 
 BULK_LOAD_RANGES = 339
 
@@ -33,9 +33,10 @@ def upsert_puts(cells: DataFrame, pending: DataFrame, output: str) -> DataFrame:
 
     The highest ``mutation_id`` wins across runs as well, so an old put that comes again does no harm.
     """
-    current = KeyedTable(cells.sparkSession, f"{output}/current_cells", keys=CELL, precedence=["mutation_id"])
+    current = KeyedTable(cells.sparkSession, f"{output}/current_cells", keys=CELL_KEY, precedence=["mutation_id"])
     if not current.exists():
-        current.replace(versions.latest(cells).select(*CELL, "cell_value", F.lit(None).cast("long").alias("mutation_id")))
+        stored = versions.latest(cells).select(*CELL, "cell_value")
+        current.replace(stored.withColumn("mutation_id", F.lit(None).cast("long")))
     current.merge(mutations.last_puts(pending))
     return current.read()
 
@@ -57,6 +58,6 @@ def export_for_bulk_load(cells: DataFrame, table: str, output: str, n_ranges: in
     splits = Table(spark, f"{output}/split_keys").replace(ranges.split_keys(rows, n_ranges))
     keys = [split.split_key for split in sorted(splits.collect())]
     order = ["range_no", "row_key", *COLUMN, F.desc("version_ts")]
-    in_order = ranges.with_range_no(rows, keys).repartitionByRange(parallelism(spark), *order).sortWithinPartitions(*order)
-    Table(spark, f"{output}/ranges", partition_by=["range_no"]).replace(in_order)
+    in_ranges = ranges.with_range_no(rows, keys).repartitionByRange(parallelism(spark), *order)
+    Table(spark, f"{output}/ranges", partition_by=["range_no"]).replace(in_ranges.sortWithinPartitions(*order))
     return splits

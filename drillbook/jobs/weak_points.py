@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from drillbook.analytics import behaviour, catalogue, mastery
 from drillbook.functions.rates import CATEGORIES, WEAK_THRESHOLD
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.sources import schemas
 from drillbook.sources.readers import ListFolders, Source
 from drillbook.sources.tables import KeyedTable, Table
@@ -75,6 +75,6 @@ def remove_stale(stored: DataFrame, rates: DataFrame, output: str, threshold: fl
     served = versions.latest(stored.where(WEAK_POINTS.holds()))
     stale = Table(spark, f"{output}/stale_cells").replace(mastery.stale_cells(served, rates, threshold))
     table = stored.where(F.col("store_table") == WEAK_POINTS.table)
-    stale_keys = stale.withColumn("col_family", F.lit(WEAK_POINTS.name)).select(*_CELL_IN_TABLE)
+    stale_keys = broadcast_if_small(stale.withColumn("col_family", F.lit(WEAK_POINTS.name)).select(*_CELL_IN_TABLE))
     Table(spark, f"{output}/{WEAK_POINTS.table}").replace(lookup(table, stale_keys, _CELL_IN_TABLE, "left_anti"))
     return stale

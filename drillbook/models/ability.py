@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drillbook.functions.rates import category_counts, sums
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import fits_broadcast, lookup
 from drillbook.sources.workspace import materialize
 
 # How a wrong answer moves a score: a question gets harder, a user less able.
@@ -71,10 +71,12 @@ def _newton_step(answers: DataFrame, scores: dict[str, _Scores], entity: str) ->
     """One side's improved scores, and the ``error`` that each had before."""
     for name in sorted(scores, key=lambda name: name == entity):
         side = scores[name].rows().drop("n_answers").toDF(f"{name}_id", name)
+        side = F.broadcast(side) if fits_broadcast(side, scores[name].size) else side
         answers = lookup(answers, side, f"{name}_id")
     p_wrong, n_answers, score = F.col("p_wrong"), F.col("n_answers"), F.col(entity)
     slope = _DIRECTION[entity] * F.col("surprise") - score
     step = F.greatest(F.least(slope / F.col("curvature"), F.lit(_MAX_STEP)), F.lit(-_MAX_STEP))
+    error = F.abs(slope) / (1 + n_answers)
     return (
         answers.withColumn("p_wrong", 1 / (1 + F.exp(F.col("user") - F.col("question"))))
         .groupBy(F.col(f"{entity}_id").alias("entity_id"))
@@ -84,7 +86,7 @@ def _newton_step(answers: DataFrame, scores: dict[str, _Scores], entity: str) ->
             F.sum(F.col("n_wrong") - n_answers * p_wrong).alias("surprise"),
             (1 + F.sum(n_answers * p_wrong * (1 - p_wrong))).alias("curvature"),
         )
-        .select("entity_id", "n_answers", (score + step).alias("score"), (F.abs(slope) / (1 + n_answers)).alias("error"))
+        .select("entity_id", "n_answers", (score + step).alias("score"), error.alias("error"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from drillbook.analytics import behaviour, catalogue
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.operators.running import with_position
 from drillbook.sources.workspace import materialize
 
@@ -20,7 +20,7 @@ def segment_users(
     n_roots = axes.count()
     mistakes = catalogue.with_roots(behaviour.events(wrong_lines), questions).groupBy("user_id", "root_id").count()
     users = materialize(
-        lookup(mistakes, axes, "root_id", at_most=n_roots)
+        lookup(mistakes, broadcast_if_small(axes), "root_id")
         .groupBy("user_id")
         .agg(
             F.sum("count").alias("n_wrong"),

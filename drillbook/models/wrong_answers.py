@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.rates import ANSWERS, category_counts
 from drillbook.functions.times import moment
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.sources.tables import Table
 from drillbook.sources.workspace import materialize
 
@@ -59,8 +59,8 @@ class WrongAnswerModel:
         spark = self.histories["user"].sparkSession
         for name, history in self.histories.items():
             Table(spark, f"{folder}/{name}").replace(history)
-        weights = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in self.weights.items()))
-        Table(spark, f"{folder}/weights").replace(weights)
+        weights = [F.lit(value).alias(name) for name, value in self.weights.items()]
+        Table(spark, f"{folder}/weights").replace(spark.range(1, numPartitions=1).select(*weights))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WrongAnswerModel":
@@ -84,7 +84,7 @@ def _history(training: DataFrame, feature: str) -> DataFrame:
 
 def _with_histories(rows: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
     for name, keys in _FEATURES.items():
-        rows = lookup(rows, histories[name], keys, "left")
+        rows = lookup(rows, broadcast_if_small(histories[name]), keys, "left")
     return rows
 
 

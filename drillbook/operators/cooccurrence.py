@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drillbook.operators.joins import lookup, spread
+from drillbook.operators.joins import broadcast_if_small, lookup, spread
 from drillbook.sources.workspace import materialize
 
 _PAIR = ["item", "other", "support", "other_support"]
@@ -63,8 +63,9 @@ def pair_counts(
 def _distinct_sets(members: DataFrame, set_id: Sequence[str], min_together: int) -> DataFrame:
     """Sets as arrays of their frequent items; equal sets become one row with a ``weight``."""
     supports = members.groupBy("item").agg(F.count("*").alias("support"))
+    frequent = materialize(supports.where(F.col("support") >= min_together))
     return (
-        lookup(members, supports.where(F.col("support") >= min_together), "item")
+        lookup(members, broadcast_if_small(frequent), "item")
         .groupBy(*set_id, "group")
         .agg(F.sort_array(F.collect_list(F.struct("item", "support"))).alias("members"))
         .where(F.size("members") > 1)
@@ -76,21 +77,20 @@ def _distinct_sets(members: DataFrame, set_id: Sequence[str], min_together: int)
 def _tiles(sets: DataFrame, tile_size: int) -> DataFrame:
     """Each set once per shard that owns one of its items; ``owned`` marks those items."""
     cells = F.least(F.sum("size"), F.pow(F.approx_count_distinct("item"), 2))
-    shard_counts = (
+    shard_counts = materialize(
         sets.select("group", F.size("items").cast("double").alias("size"), F.explode("items").alias("item"))
         .groupBy("group")
         .agg(F.ceil(cells / tile_size).alias("n_shards"))
     )
     owners = F.transform("items", lambda item: F.pmod(F.hash(F.shiftright(item, _NEIGHBOUR_BITS)), "n_shards"))
     copies = (
-        lookup(sets, shard_counts, "group")
+        lookup(sets, broadcast_if_small(shard_counts), "group")
         .withColumn("owners", owners)
         .withColumn("shard", F.explode(F.array_distinct("owners")))
     )
-    slice_counts = copies.groupBy("group", "shard").agg(
-        F.ceil(F.sum(F.size("items")) / (2 * tile_size)).alias("n_slices")
-    )
-    return lookup(copies, slice_counts, ["group", "shard"]).select(
+    n_slices = F.ceil(F.sum(F.size("items")) / (2 * tile_size))
+    slice_counts = materialize(copies.groupBy("group", "shard").agg(n_slices.alias("n_slices")))
+    return lookup(copies, broadcast_if_small(slice_counts), ["group", "shard"]).select(
         "group",
         "shard",
         F.pmod(F.xxhash64("items"), "n_slices").alias("slice"),

@@ -8,39 +8,53 @@ from pyspark.sql.types import IntegralType
 
 from drillbook.session import parallelism
 
-# A row of a few numbers takes about 50 bytes, so a broadcast stays near 100 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
+
+# What a row takes in a broadcast hash table, apart from its texts.
+_BYTES_PER_ROW = 24
+_BYTES_PER_COLUMN = 8
 
 _STRETCH = 4096
 
 
-def fits_broadcast(n_rows: int | None) -> bool:
-    """Whether a table of a few numeric columns is known to be small enough to copy to every executor."""
-    return n_rows is not None and n_rows <= MAX_BROADCAST_ROWS
+def fits_broadcast(table: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
+    """Whether a table of numbers, times and texts can be copied to every executor, given its counted size."""
+    return n_rows * (_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)) + text_bytes <= MAX_BROADCAST_BYTES
+
+
+def is_small(table: DataFrame, source: DataFrame | None = None) -> bool:
+    """Measure a table and tell whether it ``fits_broadcast``.
+
+    If the table reduces a ``source`` (it has no more rows, and no other texts), that is measured in
+    its place, which saves computing the table twice.
+    """
+    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    n_rows, *text_bytes = (table if source is None else source).agg(F.count("*"), *texts).first()
+    return fits_broadcast(table, n_rows, sum(filter(None, text_bytes)))
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner", at_most: int | None = None
-) -> DataFrame:
-    """Join ``table`` to ``rows`` on equal ``keys``, as an inner, left, semi or anti join.
+def broadcast_if_small(table: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Mark a table that ``is_small`` for broadcast, so that the rows it is joined to are not shuffled."""
+    return F.broadcast(table) if is_small(table, source) else table
 
-    ``at_most`` is a counted bound on the rows of ``table``. If it is small, the table is broadcast and
-    ``rows`` stay where they are. Otherwise both sides are shuffled, and adaptive execution either
-    broadcasts a side that it measures as small or splits the partition of a hot key. It cannot split
-    a side that comes straight from an aggregation on the same keys; comparing an equivalent expression
+
+def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``table`` to ``rows``, of which one key may hold many, as an inner, left, semi or anti join.
+
+    Unless the table is marked for broadcast, both sides are shuffled, and adaptive execution either
+    broadcasts a side that turns out small or splits the partition of a hot key. It cannot split a
+    side that comes straight from an aggregation on the same keys; comparing an equivalent expression
     in place of the first key gives the join a shuffle of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     renamed = {key: f"_table_{key}" for key in keys}
-    table = table.withColumnsRenamed(renamed)
     sides = [(F.col(key), F.col(other)) for key, other in renamed.items()]
-    if fits_broadcast(at_most):
-        table = F.broadcast(table)
-    elif isinstance(rows.schema[keys[0]].dataType, IntegralType):
+    if isinstance(rows.schema[keys[0]].dataType, IntegralType):
         sides[0] = tuple(F.bitwise_not(side) for side in sides[0])
     else:
         sides.append(tuple(F.hash(side) for side in sides[0]))
-    return rows.join(table, [left == right for left, right in sides], how).drop(*renamed.values())
+    condition = [left == right for left, right in sides]
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def spread(rows: DataFrame, *columns: str | Column) -> DataFrame:
@@ -48,6 +62,12 @@ def spread(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *columns)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that would leave most cores idle, as a few gzip files do; else do nothing."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+
+
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every integer ``name`` from ``first`` to ``last``; an empty range drops it.
 

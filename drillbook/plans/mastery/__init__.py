@@ -12,6 +12,7 @@ from drillbook.sources.exports import write_text_lists
 from drillbook.sources.readers import Dataset
 from drillbook.sources.tables import publish
 from drillbook.sources.workspace import new_folder, output_folder
+from drillbook.store.mutations import as_puts
 
 
 def user_point_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,13 @@ def weak_points_job(spark: SparkSession, data_dir: str, output: str | None = Non
     return job.run(spark, data.source("questions"), lists, output_folder(spark, output))
 
 
+def weak_point_puts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the weak points as the store takes them: a put per user, of at most 1,000 columns each."""
+    puts = publish(as_puts(mastery.weak_cells(pair_rates(spark, data_dir))), output, "weak_point_puts")
+    entries = F.transform("cells", lambda cell: F.concat_ws("=", cell["qualifier"], cell["cell_value"]))
+    return puts.select("row_key", "put_no", F.size("cells").alias("n_cells"), F.array_join(entries, ",").alias("cells"))
+
+
 def weak_points_upsert_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert today's weak points into those of earlier runs, deleting nothing, and tell what became of each."""
     fresh = mastery.weak_cells(pair_rates(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drillbook.analytics import reports
+from drillbook.analytics import behaviour, reports
 from drillbook.functions.rates import ANSWERS
 from drillbook.plans.inputs import HOLDOUT_START, mapped_events, pair_rates
 from drillbook.sources.readers import Dataset
@@ -29,6 +29,16 @@ def hardest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hardest_questions(data.lines(*ANSWERS), data.questions())
 
 
+def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each question tells strong users from others, to find faulty questions and answer keys."""
+    return reports.question_discrimination(behaviour.events(Dataset(spark, data_dir).lines(*ANSWERS)))
+
+
+def recall_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the length of a break changes users' results on a point, to time review reminders."""
+    return reports.recall_by_gap(mapped_events(spark, data_dir, *ANSWERS))
+
+
 def mastery_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakness over every combination of subject, exam year and area."""
     return reports.mastery_cube(pair_rates(spark, data_dir))

@@ -21,7 +21,7 @@ def _backfill_lists(
     lines: DataFrame, output: str, job: Callable[[ListFolders], DataFrame], subfolders: Sequence[str] = ()
 ) -> DataFrame:
     landing = f"{output}/landing"
-    lists = list_folders(lines.sparkSession, landing)
+    lists = list_folders(lines.sparkSession, landing, "parquet")
     rows = lines.select("category", *schemas.LINES.names)
     return backfill(rows, F.unix_date("exported_on"), landing, lambda: job(lists), ["category", *subfolders])
 

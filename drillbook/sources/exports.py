@@ -10,9 +10,9 @@ from drillbook.sources import folders
 from drillbook.sources.readers import ListFolders
 
 
-def list_folders(spark: SparkSession, root: str) -> ListFolders:
+def list_folders(spark: SparkSession, root: str, format: str) -> ListFolders:
     """The three list folders under ``root``, created so that an empty list has one as well."""
-    lists = ListFolders.under(root)
+    lists = ListFolders.under(root, format)
     for category in CATEGORIES:
         folders.make(spark, getattr(lists, category))
     return lists
@@ -21,7 +21,7 @@ def list_folders(spark: SparkSession, root: str) -> ListFolders:
 def write_text_lists(lines: DataFrame, root: str) -> ListFolders:
     """Write lines as text files, one folder per category, under the new folder ``root``."""
     lines.select("category", "line").write.partitionBy("category").text(root)
-    return list_folders(lines.sparkSession, root)
+    return list_folders(lines.sparkSession, root, "text")
 
 
 def backfill(
@@ -43,6 +43,9 @@ def backfill(
     span = (high - low) // n_deliveries + 1
     for first in range(low, high + 1, span):
         due = rows.where(order.between(first, min(first + span - 1, high)))
+        if len(partition_by) > 1:
+            # Otherwise every task would write a small file into each of the many folders.
+            due = due.hint("rebalance", *partition_by)
         due.write.parquet(landing, mode="append", partitionBy=list(partition_by))
         result = job()
     return result

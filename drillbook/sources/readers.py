@@ -1,4 +1,7 @@
-"""Readers for the question collections, the list exports and the store's tables."""
+"""Readers for the question collections, the list exports and the store's tables.
+
+Reading a source applies ``session.configure``, so that a session started elsewhere joins it safely too.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -7,11 +10,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from drillbook.functions.rates import CATEGORIES
+from drillbook.operators.joins import on_all_cores
 from drillbook.session import configure
 from drillbook.sources import schemas
+from drillbook.sources.tables import Table, open_table
 
 log = logging.getLogger(__name__)
 
@@ -23,40 +28,62 @@ _TYPED_FORMATS = ("parquet", "orc")
 
 @dataclass(frozen=True)
 class Source:
-    """An input: a path in some file format, or an installed connector with its options."""
+    """An input: a path in some file format, or an installed connector with its options.
+
+    ``columns`` gives the input's own names where they differ from the declared ones, as in
+    ``{"question_id": "_id"}``.
+    """
 
     path: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The declared columns of the input."""
-        return spark.read.load(self.path, self.format, schema, **self.options)
+        stored = self._as_stored(schema)
+        rows = configure(spark).read.load(self.path, self.format, stored, **self.options)
+        return rows.select(stored.names).toDF(*schema.names)
 
     def read_checked(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """Like ``read``, but fail at once on a missing column, which would otherwise read as nulls."""
+        """Like ``read``, but fail at once on a missing column, which would otherwise read as nulls.
+
+        The path may also be that of a table which another job has written.
+        """
+        if self.path and Table(spark, self.path).exists():
+            rows = open_table(configure(spark), self.path).read()
+            schemas.require_columns(rows.schema, schema, self.path)
+            return rows.select(schema.names)
         if self.format in _TYPED_FORMATS:
             found = spark.read.load(self.path, self.format, **self.options).schema
-            schemas.require_columns(found, schema, self.path)
+            schemas.require_columns(found, self._as_stored(schema), self.path)
         return self.read(spark, schema)
 
+    def _as_stored(self, schema: StructType) -> StructType:
+        return StructType([StructField(self.columns.get(item.name, item.name), item.dataType) for item in schema])
+
 
 @dataclass(frozen=True)
 class ListFolders:
-    """The folders, or globs, that hold the files of the three lists."""
+    """The folders, or globs, that hold the files of the three lists.
+
+    Text files hold only the lines. Files of any other ``format`` have the columns of ``schemas.LINES``.
+    """
 
     finish: str
     wrong: str
     collect: str
+    format: str = "text"
 
     @classmethod
-    def under(cls, root: str) -> "ListFolders":
+    def under(cls, root: str, format: str = "text") -> "ListFolders":
         """The subfolders of a table that is divided by category."""
-        return cls(*(f"{root}/category={category}" for category in CATEGORIES))
+        return cls(*(f"{root}/category={category}" for category in CATEGORIES), format)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Text files as the columns ``category`` and ``line``."""
-        return by_category({name: spark.read.text(getattr(self, name)).toDF("line") for name in CATEGORIES})
+        """All files as the columns ``category`` and ``line``."""
+        lists = {name: spark.read.load(getattr(self, name), self.format, "line string") for name in CATEGORIES}
+        return on_all_cores(by_category({name: lines.select("line") for name, lines in lists.items()}))
 
 
 def by_category(lists: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,17 +101,11 @@ def offer_view(rows: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds the product's tables as ``<name>.parquet``.
-
-    Opening one applies ``session.configure``, so that a session started elsewhere joins them safely too.
-    """
+    """A folder that holds the product's tables as ``<name>.parquet``."""
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        configure(self.spark)
-
     def source(self, table: str) -> Source:
         """Where one table lies."""
         return Source(f"{self.folder}/{table}.parquet")
@@ -127,5 +148,5 @@ class Dataset:
         return self.source(table).read(self.spark, schemas.BY_TABLE[table])
 
     def _lists(self, categories: Sequence[str], *columns: str) -> DataFrame:
-        names = categories or CATEGORIES
-        return by_category({name: self._read(f"{name}_lines").selectExpr(*columns) for name in names})
+        lists = {name: self._read(f"{name}_lines").selectExpr(*columns) for name in categories or CATEGORIES}
+        return on_all_cores(by_category(lists))

@@ -82,13 +82,24 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
+def _fits(found: DataType | None, declared: DataType) -> bool:
+    if isinstance(found, ArrayType) and isinstance(declared, ArrayType):
+        return _fits(found.elementType, declared.elementType)
+    is_widened = (found, declared) == (IntegerType(), LongType())
+    return is_widened or (found is not None and found.simpleString() == declared.simpleString())
+
+
 def require_columns(found: StructType, declared: StructType, source: str) -> None:
-    """Raise ``SchemaMismatch`` unless ``found`` has every declared column; extra columns are fine."""
-    types = {field.name: field.dataType.simpleString() for field in found}
+    """Raise ``SchemaMismatch`` unless ``found`` has every declared column.
+
+    Extra columns are fine, and so are 32-bit integers in place of 64-bit ones.
+    """
+    types = {field.name: field.dataType for field in found}
+    names = {name: data_type.simpleString() for name, data_type in types.items()}
     faults = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'missing')}"
+        f"{field.name} should be {field.dataType.simpleString()} but is {names.get(field.name, 'missing')}"
         for field in declared
-        if types.get(field.name) != field.dataType.simpleString()
+        if not _fits(types.get(field.name), field.dataType)
     ]
     if faults:
         raise SchemaMismatch(f"{source}: {'; '.join(faults)}")

@@ -9,14 +9,14 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.operators.ranking import greatest_per_key
 from drillbook.sources import folders
 from drillbook.sources.workspace import output_folder
@@ -24,7 +24,7 @@ from drillbook.sources.workspace import output_folder
 _COMMIT = "commit"
 _DELETED = "_deleted"
 _MARKER = "_COMMITTED"
-_SCHEMA = "_schema.json"
+_DESCRIPTION = "_table.json"
 
 
 class Commit(NamedTuple):
@@ -98,16 +98,17 @@ class Table:
             number = commits[-1].number + 1 if commits else 0
             folder = f"{self.path}/{_COMMIT}={number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
             rows.write.save(folder, self.format, partitionBy=list(self.partition_by))
-            folders.write_text(self.spark, f"{folder}/{_SCHEMA}", rows.schema.json())
+            folders.write_text(self.spark, f"{folder}/{_DESCRIPTION}", self._describe(rows.schema))
             folders.write_text(self.spark, f"{folder}/{_MARKER}", "")
             written = [Commit.at(folder)]
         return self._scan(written).drop(_COMMIT, _DELETED)
 
+    def _describe(self, schema: StructType) -> str:
+        layout = {item.name: getattr(self, item.name) for item in fields(self) if item.name not in ("spark", "path")}
+        return json.dumps({"layout": layout, "schema": schema.jsonValue()})
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"No finished write in {self.path}")
-        written = json.loads(folders.read_text(self.spark, f"{commits[-1].folder}/{_SCHEMA}"))
-        schema = StructType.fromJson(written).add(_COMMIT, StringType())
+        schema = StructType.fromJson(_description(self, commits)["schema"]).add(_COMMIT, StringType())
         paths = [commit.folder for commit in commits]
         rows = self.spark.read.load(paths, self.format, schema, basePath=self.path).select(*schema.names)
         # Spark files an empty text under the same folder name as a null, and reads both back as null.
@@ -133,7 +134,8 @@ class KeyedTable(Table):
         rows = self._scan(commits)
         columns = [name for name in rows.columns if name not in (_COMMIT, _DELETED)]
         if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+            wanted = broadcast_if_small(matching.distinct(), source=matching)
+            rows = lookup(rows, wanted, matching.columns, "left_semi")
         if commits[-1].kind == "delta":
             order = [*self.precedence, _COMMIT, ~F.col(_DELETED)]
             rows = greatest_per_key(rows.fillna({_DELETED: False}), self.keys, order).where(~F.col(_DELETED))
@@ -158,6 +160,19 @@ class KeyedTable(Table):
         return self._write(changes, "delta", label)
 
 
+def _description(table: Table, commits: Sequence[Commit]) -> dict:
+    if not commits:
+        raise FileNotFoundError(f"No finished write in {table.path}")
+    return json.loads(folders.read_text(table.spark, f"{commits[-1].folder}/{_DESCRIPTION}"))
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table that a job has written at ``path``, with the format, folders and keys that it was given."""
+    found = Table(spark, path)
+    layout = _description(found, found.commits())["layout"]
+    return (KeyedTable if "keys" in layout else Table)(spark, path, **layout)
+
+
 def publish(rows: DataFrame, output: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the table ``<output>/<name>``, and return them as written."""
     spark = rows.sparkSession

@@ -9,6 +9,9 @@ ROW = ["store_table", "row_key"]
 COLUMN = ["col_family", "qualifier"]
 CELL = [*ROW, *COLUMN]
 
+# The same columns for grouping. Spark's sorts are fastest when the first column tells most rows apart.
+CELL_KEY = ["row_key", "qualifier", "col_family", "store_table"]
+
 MAX_VERSIONS = 10
 
 

@@ -7,10 +7,12 @@ a mutation twice never changes the outcome.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drillbook.operators.joins import lookup
+from drillbook.functions.numbers import quotient
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.operators.ranking import greatest_per_key
+from drillbook.operators.running import with_position
 from drillbook.store import versions
-from drillbook.store.layout import CELL, COLUMN, MAX_VERSIONS, ROW
+from drillbook.store.layout import CELL, CELL_KEY, COLUMN, MAX_VERSIONS, ROW
 
 # Of two writes to a cell, the later mutation wins, and within one put the later entry.
 WRITE_ORDER = ["mutation_id", "entry_no"]
@@ -31,6 +33,18 @@ def put_entries(mutations: DataFrame) -> DataFrame:
     return _all_entries(mutations).where(_is_complete())
 
 
+def as_puts(cells: DataFrame, max_entries: int = 1000) -> DataFrame:
+    """New cells of one store table as wide rows: ``row_key``, ``put_no`` from 0 and the array ``cells``.
+
+    A row with more than ``max_entries`` columns is written by several puts, in column order.
+    """
+    return (
+        with_position(cells, ["row_key"], COLUMN)
+        .groupBy("row_key", quotient(F.col("position") - 1, max_entries).alias("put_no"))
+        .agg(F.sort_array(F.collect_list(F.struct(*COLUMN, "cell_value"))).alias("cells"))
+    )
+
+
 def ignored(mutations: DataFrame) -> DataFrame:
     """What cannot be applied, with a ``reason``: 'incomplete_entry' or 'unknown_op'."""
     entries = _all_entries(mutations).where(~_is_complete()).withColumn("reason", F.lit("incomplete_entry"))
@@ -46,12 +60,12 @@ def ignored(mutations: DataFrame) -> DataFrame:
 def last_puts(mutations: DataFrame) -> DataFrame:
     """The last value put into each cell, by order of issue and whatever its version."""
     entries = put_entries(mutations).drop("version_ts")
-    return greatest_per_key(entries, CELL, WRITE_ORDER).drop("entry_no")
+    return greatest_per_key(entries, CELL_KEY, WRITE_ORDER).drop("entry_no")
 
 
 def newest_puts(mutations: DataFrame) -> DataFrame:
     """The newest version put into each cell; of equally new ones, the last issued."""
-    return greatest_per_key(put_entries(mutations), CELL, ["version_ts", *WRITE_ORDER]).drop("entry_no")
+    return greatest_per_key(put_entries(mutations), CELL_KEY, ["version_ts", *WRITE_ORDER]).drop("entry_no")
 
 
 def deletes(mutations: DataFrame) -> DataFrame:
@@ -62,25 +76,30 @@ def deletes(mutations: DataFrame) -> DataFrame:
 def surviving(cells: DataFrame, row_deletes: DataFrame) -> DataFrame:
     """The versions that are newer than every delete of their row."""
     is_newer = F.col("deleted_through").isNull() | (F.col("version_ts") > F.col("deleted_through"))
-    return lookup(cells, row_deletes, ROW, "left").where(is_newer).drop("deleted_through")
+    return lookup(cells, broadcast_if_small(row_deletes), ROW, "left").where(is_newer).drop("deleted_through")
 
 
 def apply(cells: DataFrame, mutations: DataFrame, max_versions: int = MAX_VERSIONS) -> DataFrame:
     """The versioned store after all mutations. At an equal version, a put beats the stored value."""
     written = cells.unionByName(put_entries(mutations), allowMissingColumns=True)
-    settled = greatest_per_key(surviving(written, deletes(mutations)), [*CELL, "version_ts"], WRITE_ORDER)
+    settled = greatest_per_key(surviving(written, deletes(mutations)), [*CELL_KEY, "version_ts"], WRITE_ORDER)
     return versions.newest(settled, max_versions).drop("version_no")
 
 
+def _deleted_rows(mutations: DataFrame) -> DataFrame:
+    named = mutations.where(F.col("op") == "delete").select(*ROW)
+    return broadcast_if_small(named.distinct(), source=named)
+
+
 def purge(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     """The store without copies and without any version, old or new, of the rows that a delete names."""
-    return lookup(cells, deletes(mutations), ROW, "left_anti").distinct()
+    return lookup(cells, _deleted_rows(mutations), ROW, "left_anti").distinct()
 
 
 def purge_report(before: DataFrame, after: DataFrame, mutations: DataFrame) -> DataFrame:
     """Per row that was stored or named: its deletes, and how many versions went and how many are left."""
     requests = mutations.where(F.col("op") == "delete").select(*ROW, "mutation_id").distinct()
-    removed = lookup(before, deletes(mutations), ROW, "left_semi").select(*CELL, "version_ts").distinct()
+    removed = lookup(before, _deleted_rows(mutations), ROW, "left_semi").select(*CELL, "version_ts").distinct()
     counted = {"n_deletes": requests, "n_removed": removed, "n_left": after}
     requests, removed, left = (rows.select(*ROW, F.lit(name).alias("counter")) for name, rows in counted.items())
     counts = [F.count_if(F.col("counter") == name).alias(name) for name in counted]

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drillbook.operators.joins import explode_range, lookup
+from drillbook.operators.joins import broadcast_if_small, explode_range, lookup
 from drillbook.operators.running import carry_forward, running_sum
-from drillbook.store.layout import CELL, ROW, Family
+from drillbook.store.layout import CELL_KEY, ROW, Family
 from drillbook.store.versions import latest
 
 
@@ -25,7 +25,8 @@ def scan(cells: DataFrame, family: Family, start: str, stop: str | None = None)
 
 def answer_gets(cells: DataFrame, reads: DataFrame) -> DataFrame:
     """The current cells of every row that a 'get' asks for, with the number of such requests."""
-    requested = reads.where(F.col("op") == "get").groupBy(*ROW).agg(F.count("*").alias("n_reads"))
+    gets = reads.where(F.col("op") == "get")
+    requested = broadcast_if_small(gets.groupBy(*ROW).agg(F.count("*").alias("n_reads")), source=gets)
     return latest(lookup(cells, requested, ROW), F.max("n_reads").alias("n_reads")).drop("version_ts")
 
 
@@ -60,7 +61,7 @@ def answer_scans(cells: DataFrame, reads: DataFrame) -> DataFrame:
     stored_keys = marks.where("is_stored = 1").select("key_no", *family, "row_key")
     numbers = explode_range(ranges, F.col("start_no"), F.col("stop_no") - 1, "key_no")
     covered = lookup(numbers, stored_keys, ["key_no", *family])
-    return lookup(covered, latest(cells), CELL, "left").select("read_id", "row_key", "cell_value")
+    return lookup(covered, latest(cells), CELL_KEY, "left").select("read_id", "row_key", "cell_value")
 
 
 def answer_gets_as_of(cells: DataFrame, reads: DataFrame, column: Family) -> DataFrame:

@@ -4,18 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drillbook.operators.ranking import top_n
-from drillbook.store.layout import CELL, MAX_VERSIONS
+from drillbook.store.layout import CELL, CELL_KEY, MAX_VERSIONS
 
 
 def latest(cells: DataFrame, *aggregates: Column) -> DataFrame:
     """The newest version of every cell, and any further ``aggregates`` over its versions."""
     value = F.max_by("cell_value", "version_ts").alias("cell_value")
-    return cells.groupBy(*CELL).agg(value, F.max("version_ts").alias("version_ts"), *aggregates)
+    current = cells.groupBy(*CELL_KEY).agg(value, F.max("version_ts").alias("version_ts"), *aggregates)
+    return current.select(*CELL, *current.columns[len(CELL) :])
 
 
 def newest(versions: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
     """Of ``versions`` without copies, the ``n`` newest of every cell; the newest has ``version_no`` 1."""
-    kept = top_n(versions, CELL, [F.desc("version_ts")], n, "version_no")
+    kept = top_n(versions, CELL_KEY, [F.desc("version_ts")], n, "version_no")
     return kept.select(*CELL, "version_ts", "version_no", "cell_value")
 
 

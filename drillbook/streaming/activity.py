@@ -13,10 +13,11 @@ from drillbook.analytics import behaviour
 from drillbook.analytics.practice import ATTEMPT
 from drillbook.functions.rates import ANSWERS, category_counts, n_answers, sums
 from drillbook.functions.times import day_of, moment, slot_of
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import broadcast_if_small, is_small, lookup
 from drillbook.operators.running import carry_forward
 from drillbook.sources.readers import ListFolders
 from drillbook.sources.tables import KeyedTable, Table
+from drillbook.sources.workspace import materialize
 from drillbook.streaming import runtime
 
 
@@ -40,7 +41,7 @@ def count_daily_practice(
         .groupBy(*keys)
         .agg(*category_counts(), *category_counts("late"))
     )
-    runtime.drain(counts, f"{output}/progress/daily_practice", daily.merge)
+    runtime.drain_stateful(counts, f"{output}/progress/daily_practice", daily.merge)
     runtime.drain(
         behaviour.mapped_events(lines.where(is_late), questions), f"{output}/progress/late_events", late_events.append
     )
@@ -54,26 +55,36 @@ def track_sessions(
     sessions = KeyedTable(spark, f"{output}/sessions", keys=["user_id", "started_at", "ended_at"])
 
     def extend(lines: DataFrame, label: str) -> None:
-        # Answers within one slot of the gap's length always share a session, so a user's rows are
-        # bounded by the calendar before they meet in a window.
-        pieces = lines.groupBy("user_id", slot_of("started_at", gap)).agg(*_session_totals()).select(*lines.columns)
+        pieces = materialize(_session_pieces(lines, gap))
         nearby = pieces.limit(0)
         if sessions.exists():
-            first, last = _span(lines, "started_at", gap)
-            of_users = sessions.read(matching=lines.select("user_id"))
+            first, last = _span(pieces, "started_at", "ended_at", gap)
+            of_users = sessions.read(matching=pieces.select("user_id"))
             nearby = of_users.where((F.col("ended_at") >= first) & (F.col("started_at") <= last))
         joined = _joined_sessions(pieces.unionByName(nearby), gap).withColumn("is_replaced", F.lit(False))
         sessions.merge(joined.unionByName(nearby.withColumn("is_replaced", F.lit(True))), label, "is_replaced")
 
-    counts = [
-        F.when(F.col("category") == name, behaviour.line_events()).otherwise(0).alias(f"n_{name}") for name in ANSWERS
-    ]
-    times = [F.col("saved_at").alias(name) for name in ("started_at", "ended_at")]
-    lines = runtime.follow_lists(spark, lists, *ANSWERS).select(behaviour.line_user().alias("user_id"), *times, *counts)
-    runtime.drain(lines.where(F.col("started_at").isNotNull() & (n_answers() > 0)), f"{output}/progress", extend)
+    runtime.drain(runtime.follow_lists(spark, lists, *ANSWERS).dropna(subset="saved_at"), f"{output}/progress", extend)
     return sessions.read()
 
 
+def _session_pieces(lines: DataFrame, gap: timedelta) -> DataFrame:
+    """Each user's answers per time slot of the gap's length, within which they always share a session.
+
+    The calendar thus bounds a user's rows before they meet in a window.
+    """
+    counts = {f"n_{name}": F.when(F.col("category") == name, behaviour.line_events()).otherwise(0) for name in ANSWERS}
+    answered_at = F.when(n_answers() > 0, F.col("saved_at"))
+    return (
+        lines.withColumns(counts)
+        .withColumns({"started_at": answered_at, "ended_at": answered_at})
+        .groupBy(behaviour.line_user().alias("user_id"), slot_of("saved_at", gap).alias("slot"))
+        .agg(*_session_totals())
+        .where(n_answers() > 0)
+        .drop("slot")
+    )
+
+
 def _session_totals() -> list[Column]:
     return [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *sums("n_finish", "n_wrong")]
 
@@ -102,10 +113,13 @@ def track_corrections(
     corrections = KeyedTable(spark, f"{output}/corrections", keys=[*ATTEMPT, "wrong_at"])
 
     def match(events: DataFrame, label: str) -> None:
-        added = answers.append(events.distinct(), label)
-        nearby = answers.read().where(F.col("saved_at").between(*_span(added, "saved_at", within)))
-        touched = lookup(nearby, added.select(*ATTEMPT).distinct(), ATTEMPT, "left_semi")
-        corrections.merge(_corrections(touched.distinct(), within), label)
+        added = answers.append(events, label)
+        nearby = answers.read().where(F.col("saved_at").between(*_span(added, "saved_at", "saved_at", within)))
+        # Untouched pairs would only yield their corrections again; they are left out where that needs no shuffle.
+        if is_small(touched := added.select(*ATTEMPT)):
+            nearby = nearby.join(F.broadcast(touched.distinct()), ATTEMPT, "left_semi")
+        retries = lookup(nearby, broadcast_if_small(materialize(_retried(nearby))), ATTEMPT, "left_semi")
+        corrections.merge(_corrections(retries.distinct(), within), label)
 
     events = behaviour.events(runtime.follow_lists(spark, lists, *ANSWERS)).dropna(subset="saved_at")
     is_wrong = (F.col("category") == "wrong").alias("is_wrong")
@@ -113,6 +127,13 @@ def track_corrections(
     return corrections.read()
 
 
+def _retried(answers: DataFrame) -> DataFrame:
+    """The few users and questions with any right answer after a wrong one."""
+    is_wrong, saved_at = F.col("is_wrong"), F.col("saved_at")
+    is_retried = F.min(F.when(is_wrong, saved_at)) < F.max(F.when(~is_wrong, saved_at))
+    return answers.groupBy(*ATTEMPT).agg(is_retried.alias("is_retried")).where("is_retried").select(*ATTEMPT)
+
+
 def _corrections(answers: DataFrame, within: timedelta) -> DataFrame:
     # At equal times the mistake comes first in the scan, so only a strictly later answer reaches it.
     latest_first = [F.desc("saved_at"), F.desc("is_wrong")]
@@ -124,7 +145,7 @@ def _corrections(answers: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def _span(rows: DataFrame, column: str, margin: timedelta) -> tuple[Column, Column]:
+def _span(rows: DataFrame, start: str, end: str, margin: timedelta) -> tuple[Column, Column]:
     """The times from which to which ``rows`` have an effect, as literals that let a scan skip old files."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
+    first, last = rows.agg(F.min(start), F.max(end)).first()
     return moment(first) - F.lit(margin), moment(last) + F.lit(margin)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from drillbook.analytics import catalogue, indexes
 from drillbook.functions.keys import POOL, TRACK
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.sources import schemas
 from drillbook.sources.tables import KeyedTable, Table
 from drillbook.store.layout import POINT_INDEX, QUESTION_INDEX, ROW
@@ -24,7 +24,8 @@ def keep_current(spark: SparkSession, landing: str, output: str) -> DataFrame:
     def update(narrowed: DataFrame, label: str) -> None:
         added = entries.append(narrowed, label)
         of_pools, of_tracks = (
-            lookup(entries.read(), added.select(*keys).distinct(), keys, "left_semi") for keys in (POOL, TRACK)
+            lookup(entries.read(), broadcast_if_small(added.select(*keys).distinct()), keys, "left_semi")
+            for keys in (POOL, TRACK)
         )
         questions = indexes.question_index(of_pools).withColumn("store_table", F.lit(QUESTION_INDEX.table))
         points = indexes.point_index(of_tracks).withColumn("store_table", F.lit(POINT_INDEX.table))

@@ -36,7 +36,7 @@ def ingest(spark: SparkSession, lists: ListFolders, output: str) -> DataFrame:
         .dropDuplicates(["category", "saved_at", "digest"])
         .drop("digest")
     )
-    runtime.drain(first_deliveries, f"{output}/progress", store)
+    runtime.drain_stateful(first_deliveries, f"{output}/progress", store)
     return totals.read().groupBy("category", "saved_on").agg(*sums("n_lines", "n_rejected", "n_events"))
 
 

@@ -8,12 +8,15 @@ from pyspark.sql.types import StructType
 
 from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.rates import CATEGORIES
-from drillbook.operators.joins import fits_broadcast
-from drillbook.session import not_yet_set, parallelism, temporary_settings
+from drillbook.functions.times import moment
+from drillbook.operators.joins import is_small
+from drillbook.session import configure, not_yet_set, parallelism, temporary_settings
 from drillbook.sources import folders, schemas
 from drillbook.sources.readers import ListFolders, by_category
 from drillbook.sources.workspace import materialize
 
+Handler = Callable[[DataFrame, str], object]
+
 _SALTS = 16
 
 _STATE_SETTINGS = {
@@ -26,14 +29,24 @@ _STATE_SETTINGS = {
 }
 
 
-def follow(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(folder)
+def follow(spark: SparkSession, folder: str, schema: StructType | str, format: str = "parquet") -> DataFrame:
+    """The files that arrive in a folder, as a stream."""
+    return configure(spark).readStream.load(folder, format, schema)
 
 
 def follow_lists(spark: SparkSession, lists: ListFolders, *categories: str) -> DataFrame:
-    """The lines of the given lists, or of all three, as one stream with the column ``category``."""
-    return by_category({name: follow(spark, getattr(lists, name), schemas.LINES) for name in categories or CATEGORIES})
+    """The lines of the given lists, or of all three, as one stream with the column ``category``.
+
+    Text files must arrive in daily folders, ``exported_on=<date>``; their lines have no ``saved_at``.
+    """
+
+    def lines(folder: str) -> DataFrame:
+        if lists.format != "text":
+            return follow(spark, folder, schemas.LINES, lists.format)
+        texts = follow(spark, folder, "line string, exported_on date", "text")
+        return texts.withColumn("saved_at", moment(None))
+
+    return by_category({name: lines(getattr(lists, name)) for name in categories or CATEGORIES})
 
 
 def mapped_events(lines: DataFrame, questions: DataFrame) -> DataFrame:
@@ -44,29 +57,22 @@ def mapped_events(lines: DataFrame, questions: DataFrame) -> DataFrame:
     """
     events = behaviour.events(lines)
     points = catalogue.question_points(questions).drop("point_key")
-    if fits_broadcast(questions.count()):
+    if is_small(points, source=questions):
         return events.join(F.broadcast(points), "question_id")
     salt = F.pmod(F.hash("user_id", "saved_at"), F.lit(_SALTS))
     copies = materialize(points).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return events.withColumn("salt", salt).join(copies, ["question_id", "salt"]).drop("salt")
 
 
-def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object]) -> None:
-    """Pass every batch that is due, or for an aggregation its changed rows, to ``handle`` with a label.
-
-    The batch is computed exactly once beforehand. State therefore advances even if ``handle`` finds
-    its writes already done, and ``handle`` works on a plain table, with adaptive execution.
-    """
+def drain(stream: DataFrame, checkpoint: str, handle: Handler) -> None:
+    """Pass every batch that is due to ``handle``, with the label under which to write its results."""
     spark = stream.sparkSession
-
-    def on_batch(batch: DataFrame, number: int) -> None:
-        handle(materialize(batch, spark), f"batch-{number}")
-
-    # State is split into as many parts as there are shuffle partitions when a job first runs.
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
-    with temporary_settings(spark, not_yet_set(spark, defaults)):
-        query = writer.start(checkpointLocation=checkpoint)
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+        .trigger(availableNow=True)
+        .start(checkpointLocation=checkpoint)
+    )
     try:
         query.awaitTermination()
     finally:
@@ -74,3 +80,16 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str],
     if not folders.matching(spark, f"{checkpoint}/commits/*"):
         # Nothing has arrived yet. An empty batch creates the job's tables.
         handle(spark.createDataFrame([], stream.schema).limit(0), "start")
+
+
+def drain_stateful(stream: DataFrame, checkpoint: str, handle: Handler) -> None:
+    """``drain`` for a stream with state, which is kept on disk; a batch holds the rows that it changed.
+
+    The batch is computed exactly once beforehand. State therefore advances even if ``handle`` finds
+    its writes already done, and ``handle`` works on a plain table, with adaptive execution.
+    """
+    spark = stream.sparkSession
+    # State is split into as many parts as there are shuffle partitions when a job first runs.
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    with temporary_settings(spark, not_yet_set(spark, defaults)):
+        drain(stream, checkpoint, lambda batch, label: handle(materialize(batch, spark), label))

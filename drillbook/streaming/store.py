@@ -7,7 +7,7 @@ from drillbook.operators.joins import lookup
 from drillbook.sources import schemas
 from drillbook.sources.tables import KeyedTable
 from drillbook.store import mutations, versions
-from drillbook.store.layout import CELL, ROW
+from drillbook.store.layout import CELL_KEY, ROW
 from drillbook.streaming import runtime
 
 
@@ -17,7 +17,7 @@ def mirror(spark: SparkSession, stored: DataFrame, landing: str, output: str) ->
     The copy starts from ``stored``. Versions decide, not arrival: deletes are remembered in
     ``<output>/row_deletes`` and also hide older puts that arrive after them.
     """
-    cells = KeyedTable(spark, f"{output}/cells", keys=CELL, precedence=["version_ts", "mutation_id"])
+    cells = KeyedTable(spark, f"{output}/cells", keys=CELL_KEY, precedence=["version_ts", "mutation_id"])
     row_deletes = KeyedTable(spark, f"{output}/row_deletes", keys=ROW, precedence=["deleted_through"])
     if not cells.exists():
         cells.replace(versions.latest(stored).withColumn("mutation_id", F.lit(None).cast("long")))

@@ -1,6 +1,6 @@
 """Keeping weak points current as list lines arrive, without going over old lines again."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drillbook.analytics import behaviour, mastery
@@ -9,6 +9,7 @@ from drillbook.functions.keys import point_key
 from drillbook.functions.rates import COUNTS, WEAK_THRESHOLD, category_counts, is_weak, sums, wrong_rate
 from drillbook.sources.readers import ListFolders
 from drillbook.sources.tables import KeyedTable, Table
+from drillbook.sources.workspace import materialize
 from drillbook.streaming import runtime
 
 _SERVED_PAIR = ["user_id", "point_key"]
@@ -28,7 +29,7 @@ def keep_current(
         served.merge(pairs, label, delete_if=~is_weak(threshold))
 
     events = runtime.mapped_events(runtime.follow_lists(spark, lists), questions)
-    runtime.drain(mastery.pair_counts(events), f"{output}/progress", serve)
+    runtime.drain_stateful(mastery.pair_counts(events), f"{output}/progress", serve)
     return served.read()
 
 
@@ -44,10 +45,10 @@ def load_new_exports(
     served = KeyedTable(spark, f"{output}/weak_points", keys=_SERVED_PAIR)
 
     def load(lines: DataFrame, label: str) -> None:
-        added = (
+        added = materialize(
             behaviour.mapped_events(lines, questions)
             .groupBy(*PAIR)
-            .agg(*category_counts("wrong"), F.count("*").alias("n_events"), F.max("exported_on").alias("last_exported_on"))
+            .agg(*_wrong_and_all(), F.max("exported_on").alias("last_exported_on"))
             .select("user_id", point_key(), "n_wrong", "n_events", "last_exported_on")
         )
         if counts.exists():
@@ -79,14 +80,18 @@ def raise_alerts(
         .withColumn("day", midnight)
         .withWatermark("day", "1 day")
         .groupBy(*PAIR, "exported_on", "day")
-        .agg(*category_counts("wrong"), F.count("*").alias("n_events"))
+        .agg(*_wrong_and_all())
     )
-    runtime.drain(
+    runtime.drain_stateful(
         counts, f"{output}/progress", lambda changed, label: alerts.append(_state_changes(changed, threshold), label)
     )
     return alerts.read()
 
 
+def _wrong_and_all() -> list[Column]:
+    return [*category_counts("wrong"), F.count("*").alias("n_events")]
+
+
 def _state_changes(counts: DataFrame, threshold: float) -> DataFrame:
     """Walk back from each pair's new total over the batch's days, and keep the days that change its state."""
     backwards = Window.partitionBy(*PAIR).orderBy(F.desc_nulls_first("exported_on"))

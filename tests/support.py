@@ -92,7 +92,7 @@ def _is_close(left, right) -> bool:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan after the query has run, with the choices of adaptive execution."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 @contextmanager

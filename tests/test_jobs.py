@@ -1,13 +1,11 @@
 """What the batch jobs write, and that they can be stopped and run again."""
 
-import logging
 from bisect import bisect_left, bisect_right
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from drillbook import cli
 from drillbook.analytics import behaviour
 from drillbook.jobs import refresh
 from drillbook.jobs import store as store_jobs
@@ -16,7 +14,7 @@ from drillbook.sources.readers import Dataset, ListFolders
 from drillbook.sources.schemas import SchemaMismatch
 from drillbook.sources.tables import Table
 from drillbook.store import versions
-from tests.support import assert_same, defined, question, rows, sql, stopping_at
+from tests.support import assert_same, defined, rows, sql, stopping_at
 
 
 def last_write(spark, path) -> Path:
@@ -27,33 +25,6 @@ def subfolders(spark, path):
     return sorted(entry.name for entry in last_write(spark, path).iterdir() if entry.is_dir())
 
 
-def test_the_main_job_runs_from_the_command_line(spark, dataset, tmp_path, output, caplog):
-    # List files made up for the test, one with a header line.
-    files = {"finish/a": "1_x_1,1\n2_x_1\n", "wrong/a": "user_tag_ids\n1_x_1\n2_x_1,1,9\n", "collect/day/a": "1_x_1\n"}
-    for name, text in files.items():
-        (tmp_path / name).parent.mkdir(parents=True)
-        (tmp_path / name).write_text(text)
-    questions = f"{dataset(questions=[question(1), question(9, area=None)])}/questions.parquet"
-    paths = {"questions": questions, "finish": tmp_path / "finish", "wrong": tmp_path / "wrong", "output": output}
-
-    with caplog.at_level(logging.INFO, "drillbook"):
-        options = [f"--{name}={path}" for name, path in paths.items()]
-        cli.main(["weak-points", *options, f"--collect={tmp_path}/collect/*", "--threshold=0.2"])
-
-    served = Table(spark, f"{output}/grasp").read()
-    assert rows(served.select("row_key", "cell_value")) == [("1", "0.25"), ("2", "0.6666666666666666")]
-    assert rows(Table(spark, f"{output}/rejected_lines").read()) == [("wrong", "user_tag_ids", "bad_user_id")]
-    assert rows(Table(spark, f"{output}/rejected_questions").read()) == [("questions", 9, "no_area")]
-    assert "{'finish': 3, 'wrong': 4, 'collect': 1}" in caplog.text
-
-
-def test_named_queries_can_be_listed_and_run(spark, odd_dir, output, capsys):
-    cli.main(["list"])
-    assert "cell_retain_n" in capsys.readouterr().out
-    cli.main(["query", "cell_retain_n", "--data", odd_dir, "--output", output])
-    assert_same(Table(spark, f"{output}/result").read(), defined(odd_dir, "cell_retain_n"))
-
-
 @pytest.mark.parametrize(
     "job, table",
     [

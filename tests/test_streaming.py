@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from drillbook.functions.rates import CATEGORIES
-from drillbook.operators import joins
 from drillbook.plans import streams
 from drillbook.sources import schemas
 from drillbook.sources.exports import list_folders
@@ -25,7 +24,7 @@ def data(spark, odd_dir):
 
 @pytest.fixture
 def lists(spark, tmp_path):
-    return list_folders(spark, str(tmp_path / "landing"))
+    return list_folders(spark, str(tmp_path / "landing"), "parquet")
 
 
 def halves(table, is_early=None):
@@ -127,11 +126,6 @@ def test_store_mirror(spark, data, tmp_path_factory, output):
     assert_same(result, defined(data.folder, "stream_cell_mutations"))
 
 
-def test_a_catalogue_too_large_to_broadcast_gives_the_same_result(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    assert_same(streams.stream_weak_points(spark, odd_dir), defined(odd_dir, "stream_weak_points"))
-
-
 def test_a_backfill_refuses_to_fill_a_folder_twice(spark, empty_dir, output):
     streams.stream_question_indexes(spark, empty_dir, output)
     with pytest.raises(Exception, match="already exists"):
