@@ -15,6 +15,7 @@ from drillbook.sources.workspace import materialize
 from drillbook.store.layout import WEAK_POINTS
 
 PAIR = ["user_id", *POINT]
+SERVED_PAIR = ["user_id", "point_key"]
 
 
 def pair_counts(mapped_events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from drillbook.functions.rates import CATEGORIES, WEAK_THRESHOLD
-from drillbook.jobs import indexes, refresh, store, weak_points
+from drillbook.jobs import incremental, indexes, refresh, store, weak_points
 from drillbook.plans.registry import named_queries
 from drillbook.session import build_session
 from drillbook.sources import schemas
@@ -26,7 +26,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 _LIST_STREAMS = {
     "ingest": ingest.ingest,
     "weak-points": weak_point_streams.keep_current,
-    "counts": weak_point_streams.load_new_exports,
+    "counts": incremental.load_new_exports,
     "alerts": weak_point_streams.raise_alerts,
     "daily-practice": activity.count_daily_practice,
     "sessions": activity.track_sessions,
@@ -95,7 +95,7 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _follow_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Let a streaming job take in the list files that have arrived since its last run."""
+    """Let a job take in the list files that have arrived since its last run."""
     job = _LIST_STREAMS[args.job]
     extras = {"threshold": args.threshold} if _takes(job, "threshold") else {}
     if _takes(job, "questions"):

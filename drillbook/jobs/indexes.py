@@ -1,28 +1,35 @@
 """The index jobs: from the legacy question collection to the two lookup tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from drillbook.analytics import catalogue, indexes
+from drillbook.session import side_by_side
 from drillbook.sources import schemas
 from drillbook.sources.readers import Source
-from drillbook.sources.tables import Table
+from drillbook.sources.tables import publish
 from drillbook.store.layout import POINT_INDEX, QUESTION_INDEX
 
 
 def build_question_index(spark: SparkSession, legacy_questions: Source, output: str) -> DataFrame:
     """Replace ``<output>/point_question`` with the questions of each subject, area and point; return it."""
-    cells = indexes.question_index(_validated(spark, legacy_questions, output))
-    return Table(spark, f"{output}/{QUESTION_INDEX.table}").replace(cells)
+    return _build(spark, legacy_questions, output, QUESTION_INDEX.table, indexes.question_index)
 
 
 def build_point_index(spark: SparkSession, legacy_questions: Source, output: str) -> DataFrame:
     """Replace ``<output>/subject_point`` with the points of each subject and area; return it."""
-    cells = indexes.point_index(_validated(spark, legacy_questions, output))
-    return Table(spark, f"{output}/{POINT_INDEX.table}").replace(cells)
+    return _build(spark, legacy_questions, output, POINT_INDEX.table, indexes.point_index)
 
 
-def _validated(spark: SparkSession, legacy_questions: Source, output: str) -> DataFrame:
-    """The usable documents as integers; the others go to ``<output>/rejected_legacy_questions``."""
+def _build(
+    spark: SparkSession, legacy_questions: Source, output: str, table: str, index: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Index the usable documents; the others go to ``<output>/rejected_legacy_questions``."""
     documents = legacy_questions.read_checked(spark, schemas.LEGACY_QUESTIONS)
-    Table(spark, f"{output}/rejected_legacy_questions").replace(catalogue.rejected_legacy_questions(documents))
-    return catalogue.narrow(documents)
+    cells, _ = side_by_side(
+        spark,
+        lambda: publish(index(catalogue.narrow(documents)), output, table),
+        lambda: publish(catalogue.rejected_legacy_questions(documents), output, "rejected_legacy_questions"),
+    )
+    return cells

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillbook.session import parallelism
+from drillbook.session import parallelism, side_by_side
 from drillbook.sources import schemas
 from drillbook.sources.readers import Source
 from drillbook.sources.tables import KeyedTable, Table
@@ -24,8 +24,12 @@ def apply_mutations(
     """Write and return the store after all puts and deletes; the rest goes to ``<output>/ignored_mutations``."""
     cells = store.read_checked(spark, schemas.CELLS)
     pending = mutation_log.read_checked(spark, schemas.MUTATIONS)
-    Table(spark, f"{output}/ignored_mutations").replace(mutations.ignored(pending))
-    return store_at(spark, output).replace(mutations.apply(cells, pending, max_versions))
+    applied, _ = side_by_side(
+        spark,
+        lambda: store_at(spark, output).replace(mutations.apply(cells, pending, max_versions)),
+        lambda: Table(spark, f"{output}/ignored_mutations").replace(mutations.ignored(pending)),
+    )
+    return applied
 
 
 def upsert_puts(cells: DataFrame, pending: DataFrame, output: str) -> DataFrame:

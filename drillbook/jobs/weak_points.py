@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from drillbook.analytics import behaviour, catalogue, mastery
 from drillbook.functions.rates import CATEGORIES, WEAK_THRESHOLD
 from drillbook.operators.joins import broadcast_if_small, lookup
+from drillbook.session import side_by_side
 from drillbook.sources import schemas
 from drillbook.sources.readers import ListFolders, Source
-from drillbook.sources.tables import KeyedTable, Table
+from drillbook.sources.tables import KeyedTable, Table, publish
 from drillbook.sources.workspace import materialize
 from drillbook.store import versions
 from drillbook.store.layout import COLUMN, WEAK_POINTS
@@ -29,10 +30,15 @@ def run(
     """
     documents = questions.read_checked(spark, schemas.QUESTIONS)
     lines = lists.read(spark)
-    Table(spark, f"{output}/rejected_questions").replace(catalogue.rejected_questions(documents))
-    log.info("Events per list: %s", quarantine_lines(lines, Table(spark, f"{output}/rejected_lines")))
     cells = mastery.weak_cells(mastery.pair_rates(lines, documents), threshold)
-    return Table(spark, f"{output}/{WEAK_POINTS.table}").replace(cells)
+    served, n_events, _ = side_by_side(
+        spark,
+        lambda: publish(cells, output, WEAK_POINTS.table),
+        lambda: quarantine_lines(lines, Table(spark, f"{output}/rejected_lines")),
+        lambda: publish(catalogue.rejected_questions(documents), output, "rejected_questions"),
+    )
+    log.info("Events per list: %s", n_events)
+    return served
 
 
 def quarantine_lines(lines: DataFrame, quarantine: Table) -> dict[str, int]:

@@ -1,4 +1,4 @@
-"""Backfills of the streaming jobs.
+"""Backfills of the streaming and incremental jobs.
 
 The archived rows land unchanged in three deliveries, and the job is restarted after each of them,
 just as it runs on a schedule. Each query returns the job's table at the end.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillbook.functions.rates import ANSWERS
+from drillbook.jobs import incremental
 from drillbook.sources import schemas
 from drillbook.sources.exports import backfill, list_folders
 from drillbook.sources.readers import Dataset, ListFolders
@@ -29,14 +30,14 @@ def _backfill_lists(
 def stream_behaviour_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest list files as they land: drop redelivered lines, quarantine bad ones, append events once."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
-    return _backfill_lists(data.lines(), output, lambda lists: ingest.ingest(spark, lists, output))
+    return _backfill_lists(data.stored_lines(), output, lambda lists: ingest.ingest(spark, lists, output))
 
 
 def stream_weak_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the served weak points current while list lines stream in."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
     return _backfill_lists(
-        data.lines(), output, lambda lists: weak_points.keep_current(spark, lists, data.questions(), output)
+        data.stored_lines(), output, lambda lists: weak_points.keep_current(spark, lists, data.questions(), output)
     )
 
 
@@ -44,9 +45,9 @@ def weak_points_incremental(spark: SparkSession, data_dir: str, output: str | No
     """Keep a count table and the weak points up to date from newly exported daily folders only."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
     return _backfill_lists(
-        data.lines(),
+        data.stored_lines(),
         output,
-        lambda lists: weak_points.load_new_exports(spark, lists, data.questions(), output),
+        lambda lists: incremental.load_new_exports(spark, lists, data.questions(), output),
         subfolders=["exported_on"],
     )
 
@@ -55,7 +56,7 @@ def stream_mastery_alerts(spark: SparkSession, data_dir: str, output: str | None
     """Raise an alert whenever a day's export turns a user's point weak or makes it mastered again."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
     return _backfill_lists(
-        data.lines(), output, lambda lists: weak_points.raise_alerts(spark, lists, data.questions(), output)
+        data.stored_lines(), output, lambda lists: weak_points.raise_alerts(spark, lists, data.questions(), output)
     )
 
 
@@ -63,20 +64,22 @@ def stream_point_activity(spark: SparkSession, data_dir: str, output: str | None
     """Count daily practice per point in event time, and keep late lines apart from the daily figures."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
     return _backfill_lists(
-        data.lines(), output, lambda lists: activity.count_daily_practice(spark, lists, data.questions(), output)
+        data.stored_lines(), output, lambda lists: activity.count_daily_practice(spark, lists, data.questions(), output)
     )
 
 
 def stream_practice_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each user's streamed answers into practice sessions."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
-    return _backfill_lists(data.lines(*ANSWERS), output, lambda lists: activity.track_sessions(spark, lists, output))
+    lines = data.stored_lines(*ANSWERS)
+    return _backfill_lists(lines, output, lambda lists: activity.track_sessions(spark, lists, output))
 
 
 def stream_corrected_mistakes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match the wrong stream with the finish stream to report mistakes that are put right within a week."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
-    return _backfill_lists(data.lines(*ANSWERS), output, lambda lists: activity.track_corrections(spark, lists, output))
+    lines = data.stored_lines(*ANSWERS)
+    return _backfill_lists(lines, output, lambda lists: activity.track_corrections(spark, lists, output))
 
 
 def stream_question_indexes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

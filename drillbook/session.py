@@ -1,8 +1,10 @@
 """Spark sessions with the settings that the library's jobs are built for."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 JOIN_SETTINGS = {
@@ -11,10 +13,13 @@ JOIN_SETTINGS = {
     # would broadcast them. A side is broadcast only once it has been measured or counted.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # Skew is judged by compressed size, and the rows of a hot key compress to a byte or two each.
+    # With Spark's own limits, one task can be left with a hundred million of them.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -64,3 +69,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def parallelism(spark: SparkSession) -> int:
     """Number of tasks for work whose cost Spark cannot tell from its input size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that the short ones use cores that the long ones leave idle.
+
+    Returns their results in order. If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from drillbook.functions.rates import CATEGORIES
 from drillbook.operators.joins import on_all_cores
 from drillbook.session import configure
-from drillbook.sources import schemas
+from drillbook.sources import folders, schemas
 from drillbook.sources.tables import Table, open_table
 
 log = logging.getLogger(__name__)
@@ -85,6 +85,27 @@ class ListFolders:
         lists = {name: spark.read.load(getattr(self, name), self.format, "line string") for name in CATEGORIES}
         return on_all_cores(by_category({name: lines.select("line") for name, lines in lists.items()}))
 
+    def days(self, spark: SparkSession) -> list[tuple[str, str]]:
+        """The category and date of every daily folder, ``exported_on=<date>``."""
+        found = {name: folders.matching(spark, f"{getattr(self, name)}/exported_on=*") for name in CATEGORIES}
+        return [(name, path.rpartition("=")[2]) for name, paths in found.items() for path in paths]
+
+    def read_days(self, spark: SparkSession, days: Sequence[tuple[str, str]]) -> DataFrame:
+        """The lines of some of the ``days``, with ``category`` and ``exported_on``. No other folder is listed."""
+
+        def lines(name: str) -> DataFrame:
+            root = getattr(self, name)
+            paths = [f"{root}/exported_on={day}" for category, day in days if category == name]
+            if not paths:
+                return spark.createDataFrame([], self.daily_schema()).limit(0)
+            return spark.read.load(paths, self.format, self.daily_schema(), basePath=root)
+
+        return by_category({name: lines(name) for name in CATEGORIES})
+
+    def daily_schema(self) -> StructType:
+        """The columns that files of this format have when they lie in daily folders."""
+        return schemas.TEXT_LINES if self.format == "text" else schemas.LINES
+
 
 def by_category(lists: Mapping[str, DataFrame]) -> DataFrame:
     """Several lists as one table whose column ``category`` tells them apart."""
@@ -123,14 +144,18 @@ class Dataset:
         """The older question documents, whose numbers are all doubles."""
         return self._read("legacy_questions")
 
-    def lines(self, *categories: str) -> DataFrame:
+    def stored_lines(self, *categories: str) -> DataFrame:
         """The lines of the given lists, or of all three, with their ``category``."""
         return self._lists(categories, "*")
 
+    def lines(self, *categories: str) -> DataFrame:
+        """``stored_lines``, divided so that all cores share in parsing them."""
+        return on_all_cores(self.stored_lines(*categories))
+
     def numbered_lines(self, *categories: str) -> DataFrame:
         """``lines`` with their ``LINE_ID``, for calculations that keep equal lines apart."""
         position = ["xxhash64(_metadata.file_path) AS file_id", "_metadata.row_index AS line_no"]
-        return self._lists(categories, "*", *position)
+        return on_all_cores(self._lists(categories, "*", *position))
 
     def cells(self) -> DataFrame:
         """Every stored version of every cell."""
@@ -148,5 +173,5 @@ class Dataset:
         return self.source(table).read(self.spark, schemas.BY_TABLE[table])
 
     def _lists(self, categories: Sequence[str], *columns: str) -> DataFrame:
-        lists = {name: self._read(f"{name}_lines").selectExpr(*columns) for name in categories or CATEGORIES}
-        return on_all_cores(by_category(lists))
+        names = categories or CATEGORIES
+        return by_category({name: self._read(f"{name}_lines").selectExpr(*columns) for name in names})

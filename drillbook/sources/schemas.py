@@ -37,6 +37,9 @@ LEGACY_QUESTIONS = _record(
 
 LINES = _record(line=StringType(), saved_at=TimestampNTZType(), exported_on=DateType())
 
+# Text files in daily folders, whose names supply the date.
+TEXT_LINES = _record(line=StringType(), exported_on=DateType())
+
 CELLS = _record(
     store_table=StringType(),
     row_key=StringType(),

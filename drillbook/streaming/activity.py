@@ -15,6 +15,7 @@ from drillbook.functions.rates import ANSWERS, category_counts, n_answers, sums
 from drillbook.functions.times import day_of, moment, slot_of
 from drillbook.operators.joins import broadcast_if_small, is_small, lookup
 from drillbook.operators.running import carry_forward
+from drillbook.session import side_by_side
 from drillbook.sources.readers import ListFolders
 from drillbook.sources.tables import KeyedTable, Table
 from drillbook.sources.workspace import materialize
@@ -41,9 +42,11 @@ def count_daily_practice(
         .groupBy(*keys)
         .agg(*category_counts(), *category_counts("late"))
     )
-    runtime.drain_stateful(counts, f"{output}/progress/daily_practice", daily.merge)
-    runtime.drain(
-        behaviour.mapped_events(lines.where(is_late), questions), f"{output}/progress/late_events", late_events.append
+    late = behaviour.mapped_events(lines.where(is_late), questions)
+    side_by_side(
+        spark,
+        lambda: runtime.drain_stateful(counts, f"{output}/progress/daily_practice", daily.merge),
+        lambda: runtime.drain(late, f"{output}/progress/late_events", late_events.append),
     )
     return daily.read()
 

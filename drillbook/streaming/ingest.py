@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from drillbook.analytics import behaviour
 from drillbook.functions.rates import sums
 from drillbook.functions.times import day_of
+from drillbook.session import side_by_side
 from drillbook.sources.readers import ListFolders
 from drillbook.sources.tables import Table
 from drillbook.streaming import runtime
@@ -25,9 +26,12 @@ def ingest(spark: SparkSession, lists: ListFolders, output: str) -> DataFrame:
     totals = Table(spark, f"{output}/totals")
 
     def store(lines: DataFrame, label: str) -> None:
-        events.append(behaviour.events(lines), label)
-        quarantine.append(behaviour.rejected_lines(lines), label)
-        totals.append(_daily_totals(lines), label)
+        side_by_side(
+            spark,
+            lambda: events.append(behaviour.events(lines), label),
+            lambda: quarantine.append(behaviour.rejected_lines(lines), label),
+            lambda: totals.append(_daily_totals(lines), label),
+        )
 
     lines = runtime.follow_lists(spark, lists)
     first_deliveries = (

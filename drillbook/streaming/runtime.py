@@ -1,6 +1,6 @@
 """What all streaming jobs share: their sources, the catalogue lookup and the batch loop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ Handler = Callable[[DataFrame, str], object]
 
 _SALTS = 16
 
+# By default a stream skips files that are dated a week before its newest, as moved-in folders may be.
+_ANY_AGE = "36500d"
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,9 +32,9 @@ _STATE_SETTINGS = {
 }
 
 
-def follow(spark: SparkSession, folder: str, schema: StructType | str, format: str = "parquet") -> DataFrame:
+def follow(spark: SparkSession, folder: str, schema: StructType, format: str = "parquet") -> DataFrame:
     """The files that arrive in a folder, as a stream."""
-    return configure(spark).readStream.load(folder, format, schema)
+    return configure(spark).readStream.load(folder, format, schema, maxFileAge=_ANY_AGE)
 
 
 def follow_lists(spark: SparkSession, lists: ListFolders, *categories: str) -> DataFrame:
@@ -39,14 +42,9 @@ def follow_lists(spark: SparkSession, lists: ListFolders, *categories: str) -> D
 
     Text files must arrive in daily folders, ``exported_on=<date>``; their lines have no ``saved_at``.
     """
-
-    def lines(folder: str) -> DataFrame:
-        if lists.format != "text":
-            return follow(spark, folder, schemas.LINES, lists.format)
-        texts = follow(spark, folder, "line string, exported_on date", "text")
-        return texts.withColumn("saved_at", moment(None))
-
-    return by_category({name: lines(getattr(lists, name)) for name in categories or CATEGORIES})
+    names, schema = categories or CATEGORIES, lists.daily_schema()
+    lines = by_category({name: follow(spark, getattr(lists, name), schema, lists.format) for name in names})
+    return lines if "saved_at" in schema.names else lines.withColumn("saved_at", moment(None))
 
 
 def mapped_events(lines: DataFrame, questions: DataFrame) -> DataFrame:
@@ -64,15 +62,12 @@ def mapped_events(lines: DataFrame, questions: DataFrame) -> DataFrame:
     return events.withColumn("salt", salt).join(copies, ["question_id", "salt"]).drop("salt")
 
 
-def drain(stream: DataFrame, checkpoint: str, handle: Handler) -> None:
+def drain(stream: DataFrame, checkpoint: str, handle: Handler, settings: Mapping[str, str] | None = None) -> None:
     """Pass every batch that is due to ``handle``, with the label under which to write its results."""
     spark = stream.sparkSession
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-        .trigger(availableNow=True)
-        .start(checkpointLocation=checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+    with temporary_settings(spark, settings or {}):
+        query = writer.outputMode("update").trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -91,5 +86,5 @@ def drain_stateful(stream: DataFrame, checkpoint: str, handle: Handler) -> None:
     spark = stream.sparkSession
     # State is split into as many parts as there are shuffle partitions when a job first runs.
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    with temporary_settings(spark, not_yet_set(spark, defaults)):
-        drain(stream, checkpoint, lambda batch, label: handle(materialize(batch, spark), label))
+    settings = not_yet_set(spark, defaults)
+    drain(stream, checkpoint, lambda batch, label: handle(materialize(batch, spark), label), settings)

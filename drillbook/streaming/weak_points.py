@@ -1,19 +1,16 @@
 """Keeping weak points current as list lines arrive, without going over old lines again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from drillbook.analytics import behaviour, mastery
-from drillbook.analytics.mastery import PAIR
+from drillbook.analytics import mastery
+from drillbook.analytics.mastery import PAIR, SERVED_PAIR
 from drillbook.functions.keys import point_key
-from drillbook.functions.rates import COUNTS, WEAK_THRESHOLD, category_counts, is_weak, sums, wrong_rate
+from drillbook.functions.rates import COUNTS, WEAK_THRESHOLD, category_counts, is_weak, wrong_rate
 from drillbook.sources.readers import ListFolders
 from drillbook.sources.tables import KeyedTable, Table
-from drillbook.sources.workspace import materialize
 from drillbook.streaming import runtime
 
-_SERVED_PAIR = ["user_id", "point_key"]
-
 
 def keep_current(
     spark: SparkSession, lists: ListFolders, questions: DataFrame, output: str, threshold: float = WEAK_THRESHOLD
@@ -22,7 +19,7 @@ def keep_current(
 
     A batch costs as much as the pairs that it touches: weak ones are upserted, mastered ones deleted.
     """
-    served = KeyedTable(spark, f"{output}/weak_points", keys=_SERVED_PAIR)
+    served = KeyedTable(spark, f"{output}/weak_points", keys=SERVED_PAIR)
 
     def serve(counts: DataFrame, label: str) -> None:
         pairs = counts.select("user_id", point_key(), *COUNTS, wrong_rate().alias("wrong_rate"))
@@ -33,37 +30,6 @@ def keep_current(
     return served.read()
 
 
-def load_new_exports(
-    spark: SparkSession, lists: ListFolders, questions: DataFrame, output: str, threshold: float = WEAK_THRESHOLD
-) -> DataFrame:
-    """Add the daily folders (``exported_on=<date>``) not yet loaded to ``<output>/counts``.
-
-    Unlike in ``keep_current``, the counts are a table that other jobs can read. The weak pairs among
-    them are kept in ``<output>/weak_points``, which is returned.
-    """
-    counts = KeyedTable(spark, f"{output}/counts", keys=_SERVED_PAIR)
-    served = KeyedTable(spark, f"{output}/weak_points", keys=_SERVED_PAIR)
-
-    def load(lines: DataFrame, label: str) -> None:
-        added = materialize(
-            behaviour.mapped_events(lines, questions)
-            .groupBy(*PAIR)
-            .agg(*_wrong_and_all(), F.max("exported_on").alias("last_exported_on"))
-            .select("user_id", point_key(), "n_wrong", "n_events", "last_exported_on")
-        )
-        if counts.exists():
-            added = added.unionByName(counts.read(matching=added.select(*_SERVED_PAIR)).drop("wrong_rate"))
-        totals = added.groupBy(*_SERVED_PAIR).agg(
-            *sums("n_wrong", "n_events"),
-            (F.sum("n_wrong") / F.sum("n_events")).alias("wrong_rate"),
-            F.max("last_exported_on").alias("last_exported_on"),
-        )
-        served.merge(counts.merge(totals, label), label, delete_if=~is_weak(threshold))
-
-    runtime.drain(runtime.follow_lists(spark, lists), f"{output}/progress", load)
-    return served.read()
-
-
 def raise_alerts(
     spark: SparkSession, lists: ListFolders, questions: DataFrame, output: str, threshold: float = WEAK_THRESHOLD
 ) -> DataFrame:
@@ -80,7 +46,7 @@ def raise_alerts(
         .withColumn("day", midnight)
         .withWatermark("day", "1 day")
         .groupBy(*PAIR, "exported_on", "day")
-        .agg(*_wrong_and_all())
+        .agg(*category_counts("wrong"), F.count("*").alias("n_events"))
     )
     runtime.drain_stateful(
         counts, f"{output}/progress", lambda changed, label: alerts.append(_state_changes(changed, threshold), label)
@@ -88,10 +54,6 @@ def raise_alerts(
     return alerts.read()
 
 
-def _wrong_and_all() -> list[Column]:
-    return [*category_counts("wrong"), F.count("*").alias("n_events")]
-
-
 def _state_changes(counts: DataFrame, threshold: float) -> DataFrame:
     """Walk back from each pair's new total over the batch's days, and keep the days that change its state."""
     backwards = Window.partitionBy(*PAIR).orderBy(F.desc_nulls_first("exported_on"))

@@ -1,12 +1,15 @@
 """The streaming jobs give their defined results when rows arrive in another order and a run dies in a batch."""
 
+import os
 import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from drillbook.functions.rates import CATEGORIES
+from drillbook.jobs import incremental
 from drillbook.plans import streams
 from drillbook.sources import schemas
 from drillbook.sources.exports import list_folders
@@ -16,6 +19,8 @@ from drillbook.streaming import activity, indexes, ingest, store, weak_points
 from tests.odd_rows import odd_tables
 from tests.support import arrow_table, assert_same, defined, sql, stopping_at
 
+SECONDS_PER_YEAR = 365 * 86_400
+
 
 @pytest.fixture
 def data(spark, odd_dir):
@@ -43,11 +48,16 @@ def list_halves(lists, is_early=None):
 
 
 def interrupted(job, deliveries, table):
-    """Run ``job`` on two deliveries. On the second it dies before, and then after, its write to ``table``."""
+    """Run ``job`` on two deliveries, the second with older file dates.
+
+    On the second it dies before, and then after, its write to ``table``.
+    """
 
     def deliver(number):
         for folder, parts in deliveries.items():
-            pq.write_table(parts[number], Path(folder, f"delivery-{number}.parquet"))
+            file = Path(folder, f"delivery-{number}.parquet")
+            pq.write_table(parts[number], file)
+            os.utime(file, (0, file.stat().st_mtime - number * SECONDS_PER_YEAR))
 
     deliver(0)
     job()
@@ -77,11 +87,28 @@ def test_weak_points_from_state(spark, data, lists, output):
     assert_same(interrupted(job, list_halves(lists), "weak_points"), defined(data.folder, "stream_weak_points"))
 
 
-def test_weak_points_from_the_count_table(spark, data, lists, output):
+@pytest.mark.parametrize("table", ["loaded_folders", "counts", "weak_points"])
+def test_weak_points_from_daily_folders_that_keep_arriving_between_stops(spark, data, lists, output, table):
     def job():
-        return weak_points.load_new_exports(spark, lists, data.questions(), output)
+        return incremental.load_new_exports(spark, lists, data.questions(), output)
+
+    def deliver(number):
+        due = data.stored_lines().where(F.pmod(F.hash("category", "exported_on"), 4) == number)
+        due.write.parquet(str(Path(lists.finish).parent), mode="append", partitionBy=["category", "exported_on"])
+
+    deliver(0)
+    job()
+    for after_commit in (False, True):
+        deliver(1 + after_commit)
+        with stopping_at(table, after_commit):
+            job()
+    deliver(3)
+    assert_same(job(), defined(data.folder, "weak_points_incremental"))
 
-    assert_same(interrupted(job, list_halves(lists), "counts"), defined(data.folder, "weak_points_incremental"))
+    # Text made up for the test; a run that opened a loaded folder again would fail on it.
+    for file in Path(lists.wrong).glob("*/*.parquet"):
+        file.write_text("not Parquet")
+    assert_same(job(), defined(data.folder, "weak_points_incremental"))
 
 
 def test_alerts(spark, data, lists, output):
