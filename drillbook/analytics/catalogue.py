@@ -89,19 +89,22 @@ def rejected_documents(questions: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def rejected_questions(questions: DataFrame) -> DataFrame:
-    """The unusable current documents: ``source_table``, ``question_id`` and ``reason``."""
+    """The unusable current documents: ``source_table``, ``question_id``, ``reason`` and the ``document`` as JSON."""
     return _rejected(questions, "questions", F.col("question_id"), needs_subject=True)
 
 
 def rejected_legacy_questions(legacy: DataFrame) -> DataFrame:
-    """The unusable legacy documents: ``source_table``, ``question_id`` and ``reason``."""
+    """The unusable legacy documents, in the form of ``rejected_questions``."""
     return _rejected(legacy, "legacy_questions", truncate(F.col("question_id")), needs_subject=False)
 
 
 def _rejected(documents: DataFrame, table: str, question_id: Column, needs_subject: bool) -> DataFrame:
     reason = F.coalesce(*(F.when(fault, name) for name, fault in _faults(needs_subject).items()))
     return documents.where(~is_valid(needs_subject)).select(
-        F.lit(table).alias("source_table"), question_id.alias("question_id"), reason.alias("reason")
+        F.lit(table).alias("source_table"),
+        question_id.alias("question_id"),
+        reason.alias("reason"),
+        F.to_json(F.struct(*documents.columns)).alias("document"),
     )
 
 

@@ -26,28 +26,32 @@ def run(
 ) -> DataFrame:
     """Replace the table ``<output>/grasp`` with the current weak points, and return it.
 
-    Unusable input goes to ``<output>/rejected_questions`` and ``<output>/rejected_lines``.
+    Unusable input goes to ``<output>/rejected_questions`` and ``<output>/rejected_lines``. The number of
+    events in each list is logged and kept in ``<output>/event_counts``.
     """
     documents = questions.read_checked(spark, schemas.QUESTIONS)
     lines = lists.read(spark)
     cells = mastery.weak_cells(mastery.pair_rates(lines, documents), threshold)
-    served, n_events, _ = side_by_side(
+    served, *_ = side_by_side(
         spark,
         lambda: publish(cells, output, WEAK_POINTS.table),
-        lambda: quarantine_lines(lines, Table(spark, f"{output}/rejected_lines")),
+        lambda: _check_lines(lines, output),
         lambda: publish(catalogue.rejected_questions(documents), output, "rejected_questions"),
     )
-    log.info("Events per list: %s", n_events)
     return served
 
 
-def quarantine_lines(lines: DataFrame, quarantine: Table) -> dict[str, int]:
-    """Write the faulty lines, and count the events of each list in the same pass."""
+def _check_lines(lines: DataFrame, output: str) -> None:
+    """Quarantine the faulty lines, and count the events of each list in the same pass."""
     observation = Observation()
-    counts = [F.sum(F.when(F.col("category") == name, F.col("n_events"))).alias(name) for name in CATEGORIES]
-    observed = lines.withColumn("n_events", behaviour.line_events()).observe(observation, *counts)
-    quarantine.replace(behaviour.rejected_lines(observed))
-    return {name: observation.get.get(name) or 0 for name in CATEGORIES}
+    totals = [F.sum(F.when(F.col("category") == name, F.col("n_events"))).alias(name) for name in CATEGORIES]
+    observed = lines.withColumn("n_events", behaviour.line_events()).observe(observation, *totals)
+    publish(behaviour.rejected_lines(observed), output, "rejected_lines")
+
+    counts = {name: observation.get.get(name) or 0 for name in CATEGORIES}
+    log.info("Events per list: %s", counts)
+    columns = [F.lit(count).cast("long").alias(f"n_{name}") for name, count in counts.items()]
+    publish(lines.sparkSession.range(1, numPartitions=1).select(*columns), output, "event_counts")
 
 
 def upsert(stored: DataFrame, fresh: DataFrame, output: str) -> DataFrame:

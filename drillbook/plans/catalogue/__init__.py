@@ -27,7 +27,8 @@ def question_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the documents of both collections that the jobs leave out, with the reason."""
     data = Dataset(spark, data_dir)
-    return publish(catalogue.rejected_documents(data.questions(), data.legacy_questions()), output, "rejected_documents")
+    rejected = catalogue.rejected_documents(data.questions(), data.legacy_questions())
+    return publish(rejected, output, "rejected_documents").drop("document")
 
 
 def catalogue_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their sources, the catalogue lookup and the batch loop."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from drillbook.sources import folders, schemas
 from drillbook.sources.readers import ListFolders, by_category
 from drillbook.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 Handler = Callable[[DataFrame, str], object]
 
 _SALTS = 16
@@ -72,6 +75,10 @@ def drain(stream: DataFrame, checkpoint: str, handle: Handler, settings: Mapping
         query.awaitTermination()
     finally:
         query.stop()
+    for batch in query.recentProgress:
+        log.info("%s: batch %d took %d ms", checkpoint, batch.batchId, batch.batchDuration)
+        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            log.warning("%s: batch %d holds rows that arrived out of order", checkpoint, batch.batchId)
     if not folders.matching(spark, f"{checkpoint}/commits/*"):
         # Nothing has arrived yet. An empty batch creates the job's tables.
         handle(spark.createDataFrame([], stream.schema).limit(0), "start")

@@ -35,8 +35,9 @@ def raise_alerts(
 ) -> DataFrame:
     """Append to ``<output>/alerts`` whenever a day's export turns a pair weak or mastered; return the table.
 
-    Exports must arrive as whole days, in order. Each event is counted under its day and under a null
-    day, the pair's total. The watermark expires the days, so only the totals stay in the state.
+    Each event is counted under its day and under a null day, the pair's total. The watermark expires
+    the days, so only the totals stay in the state. Exports must arrive as whole days, in order. A day
+    that comes after it has expired is logged as a warning; it counts toward later rates but raises no alert.
     """
     alerts = Table(spark, f"{output}/alerts")
     midnight = F.timestamp_seconds(F.unix_date("exported_on").cast("long") * 86_400)

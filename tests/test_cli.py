@@ -51,7 +51,9 @@ def test_the_main_job_reads_plain_and_gzip_lists(dataset, tmp_path, lists, outpu
 
     assert rows(written("grasp").select("row_key", "cell_value")) == [("1", "0.25"), ("2", "0.6666666666666666")]
     assert rows(written("rejected_lines")) == [("wrong", "user_tag_ids", "bad_user_id")]
-    assert rows(written("rejected_questions")) == [("questions", 9, "no_area")]
+    document = '{"question_id":9,"points":[1,2,3],"exam_year":2020,"subject":1}'
+    assert rows(written("rejected_questions")) == [("questions", 9, "no_area", document)]
+    assert rows(written("event_counts")) == [(3, 4, 1)]
     assert "{'finish': 3, 'wrong': 4, 'collect': 1}" in caplog.text
 
 

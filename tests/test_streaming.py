@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from drillbook.sources.readers import Dataset
 from drillbook.sources.tables import Table
 from drillbook.streaming import activity, indexes, ingest, store, weak_points
 from tests.odd_rows import odd_tables
-from tests.support import arrow_table, assert_same, defined, sql, stopping_at
+from tests.support import arrow_table, assert_same, defined, line, question, rows, sql, stopping_at
 
 SECONDS_PER_YEAR = 365 * 86_400
 
@@ -115,10 +116,21 @@ def test_alerts(spark, data, lists, output):
     def job():
         return weak_points.raise_alerts(spark, lists, data.questions(), output)
 
-    by_day = list_halves(lists, lambda line: line[2].isoformat() <= "2024-03-10")
+    by_day = list_halves(lists, lambda record: record[2] <= date(2024, 3, 10))
     assert_same(interrupted(job, by_day, "alerts"), defined(data.folder, "stream_mastery_alerts"))
 
 
+def test_a_day_out_of_order_is_reported_and_still_counts_toward_later_alerts(spark, dataset, lists, output, caplog):
+    questions = Dataset(spark, dataset(questions=[question(1)])).questions()
+    arrivals = [(lists.wrong, 10), (lists.finish, 11), (lists.finish, 1), (lists.finish, 12)]
+    for folder, day in arrivals:
+        lines = arrow_table([line(7, [1], exported_on=date(2024, 3, day))], schemas.LINES)
+        pq.write_table(lines, Path(folder, f"{day}.parquet"))
+        alerts = weak_points.raise_alerts(spark, lists, questions, output)
+    assert rows(alerts.select("exported_on", "wrong_rate")) == [(date(2024, 3, 10), 1.0), (date(2024, 3, 12), 0.25)]
+    assert caplog.text.count("out of order") == 1
+
+
 def test_daily_practice_and_its_late_events(spark, data, lists, output):
     def job():
         return activity.count_daily_practice(spark, lists, data.questions(), output)
