@@ -11,9 +11,10 @@ from drillbook.analytics import catalogue
 from drillbook.functions.keys import POINT, point_key
 from drillbook.functions.numbers import list_length, parse_integer, parse_integer_list, without_controls
 from drillbook.functions.rates import ANSWERS, CATEGORIES, category_counts, n_answers, sums
-from drillbook.operators.id_lists import paged_lists
+from drillbook.operators.id_lists import paged_arrays, paged_lists
 from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.sources.readers import LINE_ID
+from drillbook.sources.workspace import materialize
 
 # Nearly all lines have this form, in which every token is an integer and none needs a closer look.
 _PLAIN_LINE = r"\A[0-9]{1,18}+_[^_]*+_[0-9]{1,18}+(?:,[0-9]{1,18}+)*+\z"
@@ -186,7 +187,21 @@ def list_rates(lines: DataFrame) -> DataFrame:
     )
 
 
-def compacted_lines(lines: DataFrame, ids_per_line: int = 1000) -> DataFrame:
-    """Each user's lists as few clean lines of sorted ids; the tag field numbers them from 0."""
-    pages = paged_lists(events(lines), ["category", "user_id"], "question_id", ids_per_line)
+def compacted_lines(lines: DataFrame, ids_per_line: int = 1000, heavy_above: int = 2**20) -> DataFrame:
+    """Each user's lists as few clean lines of sorted ids; the tag field numbers them from 0.
+
+    A list of at most ``heavy_above`` bytes is sorted as one array. A heavier one is paged across tasks.
+    """
+    keys = ["category", "user_id"]
+    lines = lines.withColumn("user_id", line_user()).dropna(subset="user_id")
+    sizes = lines.groupBy(*keys).agg(F.sum(F.octet_length("line")).alias("n_bytes"))
+    heavy = broadcast_if_small(materialize(sizes.where(F.col("n_bytes") > heavy_above)))
+
+    light_lists = (
+        parsed_lines(lookup(lines, heavy, keys, "left_anti"))
+        .groupBy(*keys)
+        .agg(F.array_compact(F.flatten(F.collect_list("ids"))).alias("ids"))
+    )
+    heavy_pages = paged_lists(events(lookup(lines, heavy, keys, "left_semi")), keys, "question_id", ids_per_line)
+    pages = paged_arrays(light_lists, "ids", ids_per_line).unionByName(heavy_pages)
     return pages.select("category", F.concat_ws("_", "user_id", "page_no", "ids").alias("line"))

@@ -5,6 +5,7 @@ enters the folders that it is going to load in a ledger and labels its writes al
 stopped is finished with exactly the same folders, whatever has arrived since.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from drillbook.sources.readers import ListFolders
 from drillbook.sources.tables import KeyedTable, Table
 from drillbook.sources.workspace import materialize
 
+_LEDGER = pa.schema({"category": pa.string(), "day": pa.string(), "run": pa.string()})
+
 
 def load_new_exports(
     spark: SparkSession, lists: ListFolders, questions: DataFrame, output: str, threshold: float = WEAK_THRESHOLD
@@ -38,8 +41,8 @@ def load_new_exports(
     new_days = [day for day in lists.days(spark) if day not in loaded]
     if new_days or not runs:
         label = f"run-{len(runs)}"
-        entries = spark.createDataFrame([(*day, label) for day in new_days], "category string, day string, run string")
-        ledger.append(entries, label)
+        entries = [{"category": category, "day": day, "run": label} for category, day in new_days]
+        ledger.append(spark.createDataFrame(pa.Table.from_pylist(entries, _LEDGER)), label)
         load(new_days, label)
     return served.read()
 

@@ -6,6 +6,7 @@ user within the question's root point. A logistic regression weighs them.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +17,8 @@ from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.rates import ANSWERS, category_counts
 from drillbook.functions.times import moment
 from drillbook.operators.joins import broadcast_if_small, lookup
-from drillbook.sources.tables import Table
+from drillbook.session import side_by_side
+from drillbook.sources.tables import Table, publish
 from drillbook.sources.workspace import materialize
 
 _FEATURES = {"user": ["user_id"], "question": ["question_id"], "user_root": ["user_id", "root_id"]}
@@ -43,7 +45,8 @@ class WrongAnswerModel:
     def fit(cls, training: DataFrame) -> "WrongAnswerModel":
         """Learn from ``attempts``. A row's own answers are left out of its features, as they will be in use."""
         training = materialize(training)
-        histories = {name: materialize(_history(training, name)) for name in _FEATURES}
+        writes = [partial(materialize, _history(training, name)) for name in _FEATURES]
+        histories = dict(zip(_FEATURES, side_by_side(training.sparkSession, *writes)))
         regression = _regression(_with_histories(training, histories))
         weights = dict(zip(_FEATURES, map(float, regression.coefficients)), intercept=regression.intercept)
         return cls(histories, weights)
@@ -57,10 +60,9 @@ class WrongAnswerModel:
     def save(self, folder: str) -> None:
         """Write the model as tables, the weights last."""
         spark = self.histories["user"].sparkSession
-        for name, history in self.histories.items():
-            Table(spark, f"{folder}/{name}").replace(history)
+        side_by_side(spark, *(partial(publish, history, folder, name) for name, history in self.histories.items()))
         weights = [F.lit(value).alias(name) for name, value in self.weights.items()]
-        Table(spark, f"{folder}/weights").replace(spark.range(1, numPartitions=1).select(*weights))
+        publish(spark.range(1, numPartitions=1).select(*weights), folder, "weights")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WrongAnswerModel":

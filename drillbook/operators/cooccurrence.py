@@ -27,6 +27,9 @@ _COLUMNS = [*_PAIR, "n_together"]
 # Neighbouring ids tend to share sets, so ids that differ only in this many low bits share a shard.
 _NEIGHBOUR_BITS = 4
 
+# A slice emits all its cells, which pays off only if it has added up this many products for each.
+_PRODUCTS_PER_CELL = 20
+
 Prune = Callable[[pd.DataFrame], pd.DataFrame]
 
 
@@ -49,7 +52,7 @@ def pair_counts(
     sets = materialize(_distinct_sets(members, set_id, min_together))
     tile = ["group", "shard", "slice"]
     counts = (
-        spread(_tiles(sets, tile_size), *tile)
+        spread(_tiles(_shards(sets, tile_size), tile_size), *tile)
         .groupBy(*tile)
         .applyInArrow(
             lambda table: _count_tile(table, min_together, prune, tile_size),
@@ -74,23 +77,31 @@ def _distinct_sets(members: DataFrame, set_id: Sequence[str], min_together: int)
     )
 
 
-def _tiles(sets: DataFrame, tile_size: int) -> DataFrame:
-    """Each set once per shard that owns one of its items; ``owned`` marks those items."""
+def _shards(sets: DataFrame, tile_size: int) -> DataFrame:
+    """Each set once per ``shard`` that owns one of its items, with about how many ``cells`` that shard fills."""
     cells = F.least(F.sum("size"), F.pow(F.approx_count_distinct("item"), 2))
+    n_shards = F.ceil(cells / tile_size)
     shard_counts = materialize(
         sets.select("group", F.size("items").cast("double").alias("size"), F.explode("items").alias("item"))
         .groupBy("group")
-        .agg(F.ceil(cells / tile_size).alias("n_shards"))
+        .agg(n_shards.alias("n_shards"), (cells / n_shards).alias("cells"))
     )
     owners = F.transform("items", lambda item: F.pmod(F.hash(F.shiftright(item, _NEIGHBOUR_BITS)), "n_shards"))
-    copies = (
+    return (
         lookup(sets, broadcast_if_small(shard_counts), "group")
         .withColumn("owners", owners)
         .withColumn("shard", F.explode(F.array_distinct("owners")))
     )
-    n_slices = F.ceil(F.sum(F.size("items")) / (2 * tile_size))
-    slice_counts = materialize(copies.groupBy("group", "shard").agg(n_slices.alias("n_slices")))
-    return lookup(copies, broadcast_if_small(slice_counts), ["group", "shard"]).select(
+
+
+def _tiles(shards: DataFrame, tile_size: int) -> DataFrame:
+    """Give each set of a shard its ``slice``; ``owned`` marks the shard's items."""
+    size = F.size("items").cast("double")
+    products = F.sum(size * (size - F.size(F.array_remove("owners", F.col("shard")))))
+    for_memory = F.ceil(F.sum(size) / (2 * tile_size))
+    for_time = F.floor(products / F.greatest(_PRODUCTS_PER_CELL * F.max("cells"), F.lit(tile_size)))
+    slice_counts = materialize(shards.groupBy("group", "shard").agg(F.greatest(for_memory, for_time).alias("n_slices")))
+    return lookup(shards, broadcast_if_small(slice_counts), ["group", "shard"]).select(
         "group",
         "shard",
         F.pmod(F.xxhash64("items"), "n_slices").alias("slice"),

@@ -65,3 +65,15 @@ def paged_lists(rows: DataFrame, keys: Sequence[str], column: str, page_size: in
             _without_first_comma(_joined_in_order(column, _repeated(column, on_page))).alias("ids"),
         )
     )
+
+
+def paged_arrays(rows: DataFrame, column: str, page_size: int) -> DataFrame:
+    """``paged_lists`` for lists that are known to be small, and are therefore held as arrays."""
+    keys = [name for name in rows.columns if name != column]
+    page = F.slice("_sorted", F.col("page_no") * page_size + 1, page_size)
+    return (
+        rows.withColumn("_sorted", F.sort_array(column))
+        .withColumn("page_no", F.explode(F.sequence(F.lit(0), quotient(F.size("_sorted") - 1, page_size))))
+        .select(*keys, "page_no", F.size(page).alias("n_ids"), F.array_join(page, ",").alias("ids"))
+        .where(F.col("n_ids") > 0)
+    )

@@ -9,6 +9,9 @@ from drillbook.functions.rates import CATEGORIES
 from drillbook.sources import folders
 from drillbook.sources.readers import ListFolders
 
+# Rows cost far more to parse than to read, so several tasks should be able to share one file.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def list_folders(spark: SparkSession, root: str, format: str) -> ListFolders:
     """The three list folders under ``root``, created so that an empty list has one as well."""
@@ -46,6 +49,6 @@ def backfill(
         if len(partition_by) > 1:
             # Otherwise every task would write a small file into each of the many folders.
             due = due.hint("rebalance", *partition_by)
-        due.write.parquet(landing, mode="append", partitionBy=list(partition_by))
+        due.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing, "append", list(partition_by))
         result = job()
     return result

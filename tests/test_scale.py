@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from drillbook.analytics import behaviour
 from drillbook.operators import joins
 from drillbook.operators.ranking import top_n
 from drillbook.plans.registry import named_queries
@@ -12,7 +13,7 @@ from drillbook.session import JOIN_SETTINGS, configure, temporary_settings
 from drillbook.sources.readers import Dataset
 from drillbook.store import reads
 from drillbook.store.layout import ACCURACY
-from tests.support import assert_same, defined, executed_plan
+from tests.support import assert_same, defined, executed_plan, frame, rows
 
 QUERIES = named_queries()
 
@@ -51,6 +52,21 @@ def test_results_are_the_same_when_no_table_can_be_broadcast(spark, odd_dir, not
     assert_same(QUERIES[name](spark, odd_dir), defined(odd_dir, name))
 
 
+@pytest.mark.parametrize("heavy_above", [0, 300])
+def test_heavy_lists_are_compacted_like_light_ones(spark, odd_dir, heavy_above):
+    compacted = behaviour.compacted_lines(Dataset(spark, odd_dir).lines(), heavy_above=heavy_above)
+    assert_same(compacted, defined(odd_dir, "list_compaction").select(["category", "line"]))
+
+
+def test_a_very_long_line_is_checked_to_its_end(spark):
+    # Lines made up for the test, one damaged in its last token.
+    text = "7_0_" + ",".join(["123456"] * 300_000)
+    lines = frame(spark, [(text,), (f"{text}x",)], "line string")
+    checked = lines.select(behaviour.line_events().alias("n_events"), behaviour.line_fault().alias("reason"))
+    assert rows(checked) == [(299_999, "bad_question_id"), (300_000, None)]
+    assert behaviour.events(lines).count() == 599_999
+
+
 def test_a_large_catalogue_is_not_broadcast(spark, small_dir, nothing_is_small):
     assert "Broadcast" not in executed_plan(QUERIES["weak_points"](spark, small_dir))
 
@@ -64,14 +80,14 @@ def test_few_rows_with_long_texts_are_not_small(spark, monkeypatch):
 @pytest.mark.parametrize("key_type", ["long", "string"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_split_when_it_is_joined_to_its_own_totals(spark, skewed, nothing_is_small, how, key_type):
-    rows = skewed.withColumn("key", F.col("key").cast(key_type))
+    keyed = skewed.withColumn("key", F.col("key").cast(key_type))
     limits = {
         "spark.sql.shuffle.partitions": "24",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
     with temporary_settings(spark, limits):
-        assert "skew=true" in executed_plan(joins.lookup(rows, rows.groupBy("key").count(), "key", how))
+        assert "skew=true" in executed_plan(joins.lookup(keyed, keyed.groupBy("key").count(), "key", how))
 
 
 def test_top_rows_are_chosen_before_the_shuffle(skewed):
