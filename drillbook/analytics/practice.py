@@ -5,7 +5,7 @@ A *pool* is the indexed questions of one subject, area and topic.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drillbook.analytics import behaviour, catalogue
@@ -43,24 +43,38 @@ def weak_pools(rates: DataFrame, questions: DataFrame, threshold: float = WEAK_T
     )
 
 
-def first_unseen(demand: DataFrame, ranked: DataFrame, seen: DataFrame, pool: Sequence[str], n: int) -> DataFrame:
-    """For each user and pool in ``demand``, at least the first ``n`` of its questions that are not ``seen``.
+def best_unseen(
+    demand: DataFrame, ranked: DataFrame, seen: DataFrame, pool: Sequence[str], merit: Column, n: int
+) -> DataFrame:
+    """Questions not ``seen`` from each user's pools in ``demand``, among them always the user's best ``n``.
 
-    ``ranked`` numbers the questions of each pool by ``position``. A user who has seen k of them finds
-    n new ones among the first n + k, so only those are fetched, never the whole pool.
+    Best means greatest ``merit``, then lowest id, and ``ranked`` numbers each pool in that order by
+    ``position``. A user who has seen k questions of a pool finds n new ones among its first n + k, so
+    no pool is read any further, and nothing worse than the last of those is needed from the others.
     """
     ranked = broadcast_if_small(ranked)
+    priority = F.struct(merit.alias("merit"), F.bitwise_not("question_id").alias("low_id"))
+
+    def with_questions(positions: DataFrame, how: str = "inner") -> DataFrame:
+        return lookup(positions, ranked, ["position", *pool], how)
+
     seen_in_pool = lookup(seen, ranked.select("question_id", *pool), "question_id")
     n_seen = seen_in_pool.groupBy("user_id", *pool).agg(F.count("*").alias("n_seen"))
-    wanted = demand.join(n_seen, ["user_id", *pool], "left")
-    positions = explode_range(wanted, F.lit(1), F.zeroifnull("n_seen") + n, "position").drop("n_seen")
-    return lookup(positions, ranked, ["position", *pool]).join(seen, ATTEMPT, "left_anti")
+    depths = demand.join(n_seen, ["user_id", *pool], "left").withColumn("position", F.zeroifnull("n_seen") + n)
+    # This window sees one row per pool. The bar is null if none of the user's pools has n new questions.
+    bar = F.max(F.when(F.col("question_id").isNotNull(), priority)).over(Window.partitionBy("user_id"))
+    wanted = with_questions(depths, "left").select(*demand.columns, F.col("position").alias("depth"), bar.alias("bar"))
+
+    reaches_bar = F.col("bar").isNull() | (priority >= F.col("bar"))
+    useful = with_questions(wanted.withColumn("position", F.lit(1))).where(reaches_bar).select(wanted.columns)
+    offers = with_questions(explode_range(useful, F.lit(1), F.col("depth"), "position")).where(reaches_bar)
+    return offers.join(seen, ATTEMPT, "left_anti")
 
 
 def practice_lists(demand: DataFrame, narrowed: DataFrame, seen: DataFrame, length: int = 10) -> DataFrame:
     """For each user, new questions from the pools of ``weak_pools``: worst rate first, then lowest id."""
     ranked = with_position(pools(narrowed), POOL, ["question_id"])
-    offers = first_unseen(demand, ranked, seen, POOL, length)
+    offers = best_unseen(demand, ranked, seen, POOL, F.col("wrong_rate"), length)
     best = offers.groupBy(*ATTEMPT).agg(F.max("wrong_rate").alias("wrong_rate"))
     lists = top_n(best, ["user_id"], [F.desc("wrong_rate"), "question_id"], length)
     return lists.select("user_id", "place", "question_id", "wrong_rate")

@@ -40,7 +40,8 @@ def fit(answer_events: DataFrame, tolerance: float = 0.001, max_steps: int = 400
     The fit ends when every partial derivative is within ``tolerance * (1 + n_answers)`` of zero.
     """
     counts = [F.count("*").alias("n_answers"), *category_counts("wrong")]
-    answers = materialize(answer_events.groupBy("user_id", "question_id").agg(*counts))
+    answers = answer_events.groupBy("user_id", "question_id").agg(*counts)
+    answers = materialize(answers.sortWithinPartitions("question_id"))
     scores = {entity: _written(_first_guess(answers, entity))[0] for entity in _DIRECTION}
 
     # A side that is within the tolerance is left as it is, so two such sides in a row prove the result.

@@ -7,7 +7,7 @@ the user's share of its track times the part of all users who have practised it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drillbook.analytics.practice import ATTEMPT, first_unseen
+from drillbook.analytics.practice import ATTEMPT, best_unseen
 from drillbook.functions.keys import TRACK
 from drillbook.operators.joins import explode_range, lookup
 from drillbook.operators.ranking import top_n
@@ -32,16 +32,19 @@ def recommend(mapped_events: DataFrame, length: int = 10, max_audience: float =
     interests = lookup(history.groupBy("user_id", *TRACK).count(), users, "user_id").select(
         "user_id", *TRACK, (F.col("count") / F.col("n_practised")).alias("share")
     )
+    score = F.col("share") * F.col("popularity")
     # Twice the length, so that there is a next choice when a question has reached its audience.
-    offers = first_unseen(interests, ranked, history.select(*ATTEMPT), TRACK, 2 * length)
-    offers = materialize(_best(offers.withColumn("score", F.col("share") * F.col("popularity")), 2 * length))
+    offers = best_unseen(interests, ranked, history.select(*ATTEMPT), TRACK, score, 2 * length)
+    offers = materialize(_best(offers.withColumn("score", score), 2 * length))
 
     audience = max(1, int(max_audience * n_users))
     crowded = materialize(offers.groupBy("question_id").count().where(F.col("count") > audience).drop("count"))
     lists = materialize(_best(_within_audience(offers, crowded, audience), length))
 
-    served = lists.where(F.col("place") == length)
-    fillers = _fillers(users.join(served, "user_id", "left_anti"), ranked, crowded, length)
+    short_of_offers = materialize(users.join(lists.where(F.col("place") == length), "user_id", "left_anti"))
+    if short_of_offers.isEmpty():
+        return lists
+    fillers = _fillers(short_of_offers, ranked, crowded, length)
     fillers = fillers.join(history, ATTEMPT, "left_anti").join(lists, ATTEMPT, "left_anti")
     return _best(lists.select(*_OFFER).unionByName(fillers), length)
 

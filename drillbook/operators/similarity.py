@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.operators.running import with_position
 from drillbook.sources.workspace import materialize
 
@@ -35,14 +35,20 @@ def similar_sets(
     threshold = Fraction(str(min_jaccard))
     members = materialize(members.select("set_id", "item").distinct())
     buckets = materialize(_band_buckets(members, min_size, bands, band_width))
-    crowded = materialize(buckets.groupBy("bucket").count().where(F.col("count") > crowded_above))
+    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
+    buckets = lookup(buckets, broadcast_if_small(shared), "bucket")
 
-    candidates = _meeting(lookup(buckets, crowded, "bucket", "left_anti"), buckets, "bucket", threshold)
-    candidates = candidates.select(*_PAIR)
-    if not crowded.isEmpty():
-        crowd = lookup(buckets, crowded, "bucket", "left_semi").select("set_id", "size").distinct()
-        candidates = candidates.unionByName(_prefix_candidates(lookup(members, crowd, "set_id"), threshold))
-    return _verified(candidates.distinct(), members, threshold)
+    is_crowded = F.col("count") > crowded_above
+    sparse = buckets.where(~is_crowded)
+    candidates = _meeting(sparse, sparse, "bucket", threshold).select(*_PAIR)
+    if not shared.where(is_crowded).isEmpty():
+        crowd = _members_of(buckets.where(is_crowded).select("set_id", "size"), members)
+        candidates = candidates.unionByName(_prefix_candidates(crowd, threshold))
+    return _verified(materialize(candidates.distinct()), members, threshold)
+
+
+def _members_of(sets: DataFrame, members: DataFrame) -> DataFrame:
+    return materialize(lookup(members, broadcast_if_small(sets.distinct(), source=sets), "set_id"))
 
 
 def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
@@ -89,6 +95,7 @@ def _prefix_candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    members = _members_of(candidates.select(F.explode(F.array("set_id", "other_set_id")).alias("set_id")), members)
     other_members = members.withColumnRenamed("set_id", "other_set_id")
     shared = lookup(candidates, members, "set_id").join(other_members, ["other_set_id", "item"], "left_semi")
     n_either = F.col("size") + F.col("other_size") - F.col("n_shared")
