@@ -12,7 +12,7 @@ from drillbook.jobs import incremental, indexes, refresh, store, weak_points
 from drillbook.plans.registry import named_queries
 from drillbook.session import build_session
 from drillbook.sources import schemas
-from drillbook.sources.readers import Dataset, ListFolders, Source
+from drillbook.sources.readers import ListFolders, Source
 from drillbook.sources.tables import open_table, publish
 from drillbook.store import reads
 from drillbook.store.layout import MAX_VERSIONS, Family
@@ -70,7 +70,8 @@ def _point_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the weak points and both indexes as new versions of the store."""
-    return refresh.run(Dataset(spark, args.data), args.output, args.threshold)
+    questions, legacy, cells = (_source(args, path) for path in (args.questions, args.legacy_questions, args.store))
+    return refresh.run(spark, questions, legacy, _lists(args), cells, args.output, args.threshold)
 
 
 def _apply_mutations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -164,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     add("weak-points", _weak_points, ["questions", "output"], *sources, "lists", "threshold")
     add("question-index", _question_index, ["questions", "output"], *sources)
     add("point-index", _point_index, ["questions", "output"], *sources)
-    add("refresh", _refresh, ["data", "output"], "threshold")
+    add("refresh", _refresh, ["questions", "legacy-questions", "store", "output"], *sources, "lists", "threshold")
 
     mutations = add("apply-mutations", _apply_mutations, ["store", "mutations", "output"], *sources)
     mutations.add_argument("--max-versions", type=int, default=MAX_VERSIONS, help="versions to keep per cell")

@@ -1,55 +1,60 @@
 """The nightly refresh: the main job and both index jobs, written as new versions of the serving store."""
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillbook.analytics import catalogue, indexes, mastery
 from drillbook.functions.rates import WEAK_THRESHOLD
 from drillbook.functions.times import moment
-from drillbook.sources.readers import Dataset
+from drillbook.sources import schemas
+from drillbook.sources.readers import ListFolders, Source
 from drillbook.sources.tables import Table
 from drillbook.store import versions
 from drillbook.store.layout import POINT_INDEX, QUESTION_INDEX, WEAK_POINTS
 
 log = logging.getLogger(__name__)
 
-TABLES = (WEAK_POINTS.table, QUESTION_INDEX.table, POINT_INDEX.table)
-
-_INPUTS = ("questions", "legacy_questions", "finish_lines", "wrong_lines", "collect_lines", "store_cells")
 _BEFORE_ANY_VERSION = datetime(1970, 1, 1)
 
 
-def run(data: Dataset, output: str, threshold: float = WEAK_THRESHOLD, tables: Sequence[str] = TABLES) -> DataFrame:
-    """Write ``<output>/<table>``: the stored versions and a fresh one on top, at most ten per cell.
+def run(
+    spark: SparkSession,
+    questions: Source,
+    legacy_questions: Source,
+    lists: ListFolders,
+    store: Source,
+    output: str,
+    threshold: float = WEAK_THRESHOLD,
+) -> DataFrame:
+    """Write ``<output>/<table>`` for all three: the stored versions and a fresh one, at most ten per cell.
 
     The run's version follows from the store's export, and each table records the runs that it has
     taken in. A restart on the same export therefore skips the finished tables and adds no version
     twice. Returns the newest version of each cell and its ``n_versions``.
     """
-    data.check(*_INPUTS)
-    stored = data.cells()
-    version = (stored.agg(F.max("version_ts")).first()[0] or _BEFORE_ANY_VERSION) + timedelta(seconds=1)
-    label = f"refresh-{version:%Y%m%dT%H%M%S%f}"
-
-    narrowed = catalogue.narrow(data.legacy_questions())
+    stored = store.read_checked(spark, schemas.CELLS)
+    narrowed = catalogue.narrow(legacy_questions.read_checked(spark, schemas.LEGACY_QUESTIONS))
+    rates = mastery.pair_rates(lists.read(spark), questions.read_checked(spark, schemas.QUESTIONS))
     fresh_cells = {
-        WEAK_POINTS.table: mastery.weak_cells(mastery.pair_rates(data.lines(), data.questions()), threshold),
+        WEAK_POINTS.table: mastery.weak_cells(rates, threshold),
         QUESTION_INDEX.table: indexes.question_index(narrowed),
         POINT_INDEX.table: indexes.point_index(narrowed),
     }
-    targets = {name: Table(data.spark, f"{output}/{name}") for name in tables}
-    for name, target in targets.items():
-        if target.has(label):
-            log.info("Skipping %s, which already holds %s", name, label)
-            continue
-        fresh = fresh_cells[name].withColumns({"store_table": F.lit(name), "version_ts": moment(version)})
-        combined = stored.where(F.col("store_table") == name).unionByName(fresh)
-        target.replace(versions.compact(combined).drop("version_no"), label)
-
-    refreshed = reduce(DataFrame.unionByName, (target.read() for target in targets.values()))
-    return versions.latest(refreshed, F.count("*").alias("n_versions"))
+
+    version = (stored.agg(F.max("version_ts")).first()[0] or _BEFORE_ANY_VERSION) + timedelta(seconds=1)
+    refreshed = [_add_version(stored, name, fresh, version, output) for name, fresh in fresh_cells.items()]
+    return versions.latest(reduce(DataFrame.unionByName, refreshed), F.count("*").alias("n_versions"))
+
+
+def _add_version(stored: DataFrame, name: str, fresh: DataFrame, version: datetime, output: str) -> DataFrame:
+    target, label = Table(stored.sparkSession, f"{output}/{name}"), f"refresh-{version:%Y%m%dT%H%M%S%f}"
+    if target.has(label):
+        log.info("Skipping %s, which already holds %s", name, label)
+        return target.read()
+    fresh = fresh.withColumns({"store_table": F.lit(name), "version_ts": moment(version)})
+    combined = stored.where(F.col("store_table") == name).unionByName(fresh)
+    return target.replace(versions.compact(combined).drop("version_no"), label)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drillbook.analytics import behaviour, mastery
 from drillbook.sources.readers import Dataset
 
-# Rules and models learn from what was saved before this day and are judged on the rest.
+# Rules and models learn from what was saved before this day and are tested on the rest.
 HOLDOUT_START = date(2024, 4, 1)
 
 

@@ -35,7 +35,7 @@ def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recall_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the length of a break changes users' results on a point, to time review reminders."""
+    """How the length of a break changes users' results on a point, to time practice reminders."""
     return reports.recall_by_gap(mapped_events(spark, data_dir, *ANSWERS))
 
 

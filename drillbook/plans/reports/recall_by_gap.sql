@@ -1,6 +1,8 @@
 -- uses: mapped_events
 WITH days AS (
-    SELECT user_id, subject, point_id, saved_at::DATE AS day, count(*) AS n, count(*) FILTER (category = 'wrong') AS n_wrong
+    SELECT
+        user_id, subject, point_id, saved_at::DATE AS day,
+        count(*) AS n, count(*) FILTER (category = 'wrong') AS n_wrong
     FROM mapped_events
     WHERE category <> 'collect' AND saved_at IS NOT NULL
     GROUP BY ALL

@@ -77,7 +77,9 @@ def cell_store_apply_job(spark: SparkSession, data_dir: str, output: str | None
 
 def serving_store_refresh_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job and both index jobs as one restartable refresh of the versioned store."""
-    return refresh.run(Dataset(spark, data_dir), output_folder(spark, output))
+    data = Dataset(spark, data_dir)
+    questions, legacy, store = map(data.source, ("questions", "legacy_questions", "store_cells"))
+    return refresh.run(spark, questions, legacy, data.lists(), store, output_folder(spark, output))
 
 
 def store_bulk_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

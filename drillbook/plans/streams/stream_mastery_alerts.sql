@@ -9,4 +9,5 @@ FROM (
     FROM mapped_events
     WINDOW so_far AS (PARTITION BY user_id, point_key ORDER BY exported_on)
 )
-QUALIFY (wrong_rate > 0.3) <> lag(wrong_rate > 0.3, 1, false) OVER (PARTITION BY user_id, point_key ORDER BY exported_on)
+QUALIFY
+    (wrong_rate > 0.3) <> lag(wrong_rate > 0.3, 1, false) OVER (PARTITION BY user_id, point_key ORDER BY exported_on)

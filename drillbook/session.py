@@ -14,7 +14,7 @@ JOIN_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
-    # Skew is judged by compressed size, and the rows of a hot key compress to a byte or two each.
+    # Skew is found by compressed size, and the rows of a hot key compress to a byte or two each.
     # With Spark's own limits, one task can be left with a hundred million of them.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",

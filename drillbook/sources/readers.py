@@ -82,8 +82,9 @@ class ListFolders:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All files as the columns ``category`` and ``line``."""
-        lists = {name: spark.read.load(getattr(self, name), self.format, "line string") for name in CATEGORIES}
-        return on_all_cores(by_category({name: lines.select("line") for name, lines in lists.items()}))
+        only_text = StructType([schemas.LINES["line"]])
+        lists = {name: Source(getattr(self, name), self.format).read_checked(spark, only_text) for name in CATEGORIES}
+        return on_all_cores(by_category(lists))
 
     def days(self, spark: SparkSession) -> list[tuple[str, str]]:
         """The category and date of every daily folder, ``exported_on=<date>``."""
@@ -131,10 +132,9 @@ class Dataset:
         """Where one table lies."""
         return Source(f"{self.folder}/{table}.parquet")
 
-    def check(self, *tables: str) -> None:
-        """Raise ``SchemaMismatch`` unless the given tables have their declared columns."""
-        for table in tables:
-            self.source(table).read_checked(self.spark, schemas.BY_TABLE[table])
+    def lists(self) -> ListFolders:
+        """Where the three lists lie."""
+        return ListFolders(*(self.source(f"{category}_lines").path for category in CATEGORIES), "parquet")
 
     def questions(self) -> DataFrame:
         """The current question documents."""
@@ -146,7 +146,7 @@ class Dataset:
 
     def stored_lines(self, *categories: str) -> DataFrame:
         """The lines of the given lists, or of all three, with their ``category``."""
-        return self._lists(categories, "*")
+        return self._read_lists(categories, "*")
 
     def lines(self, *categories: str) -> DataFrame:
         """``stored_lines``, divided so that all cores share in parsing them."""
@@ -155,7 +155,7 @@ class Dataset:
     def numbered_lines(self, *categories: str) -> DataFrame:
         """``lines`` with their ``LINE_ID``, for calculations that keep equal lines apart."""
         position = ["xxhash64(_metadata.file_path) AS file_id", "_metadata.row_index AS line_no"]
-        return on_all_cores(self._lists(categories, "*", *position))
+        return on_all_cores(self._read_lists(categories, "*", *position))
 
     def cells(self) -> DataFrame:
         """Every stored version of every cell."""
@@ -172,6 +172,6 @@ class Dataset:
     def _read(self, table: str) -> DataFrame:
         return self.source(table).read(self.spark, schemas.BY_TABLE[table])
 
-    def _lists(self, categories: Sequence[str], *columns: str) -> DataFrame:
+    def _read_lists(self, categories: Sequence[str], *columns: str) -> DataFrame:
         names = categories or CATEGORIES
         return by_category({name: self._read(f"{name}_lines").selectExpr(*columns) for name in names})

@@ -17,6 +17,7 @@ def spark():
         # A zone whose clocks change within the data's weeks; no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

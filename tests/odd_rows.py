@@ -53,8 +53,8 @@ VALUES = [
 ]
 
 
-def odd_tables() -> dict[str, list[tuple]]:
-    draw = random.Random(1)
+def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
+    draw = random.Random(seed)
     return {
         "questions": _questions(draw),
         "legacy_questions": _legacy_questions(draw),
@@ -178,6 +178,7 @@ def _reads(draw):
         table = draw.choice([*COLUMNS, "accuracy", "accuracy"])
         family, qualifier = (part if draw.random() < 0.9 else None for part in draw.choice(COLUMNS[table]))
         keys = draw.choice([*ROW_KEYS, "absent"]), draw.choice([*ROW_KEYS, None, "a"])
-        return number, table, draw.choice(["get", "get", "scan", "scan", "GET"]), *keys, family, qualifier, _version(draw)
+        op = draw.choice(["get", "get", "scan", "scan", "GET"])
+        return number, table, op, *keys, family, qualifier, _version(draw)
 
     return [read(number) for number in range(400)]

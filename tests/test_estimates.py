@@ -15,7 +15,7 @@ from drillbook.plans import estimates
 from drillbook.plans.practice import mock_paper_sample
 from drillbook.sources.readers import Dataset
 from drillbook.sources.tables import Table
-from tests.support import NOON, rows, sql
+from tests.support import NOON, defined, rows, sql
 
 
 def assert_close_counts(estimated, exact, n_estimates=1):
@@ -67,7 +67,7 @@ def test_active_users_beyond_the_sketch_size_do_not_depend_on_repeats_or_order(s
 
 def test_rate_quantiles_are_within_one_percent_in_rank(spark, data_dir):
     groups = defaultdict(list)
-    for subject, area, rate in rows(sql(data_dir, "SELECT subject, area, wrong_rate FROM user_point_rates", "user_point_rates")):
+    for subject, area, rate in rows(defined(data_dir, "user_point_rates").select(["subject", "area", "wrong_rate"])):
         groups[subject, area].append(rate)
     quantiles = rows(estimates.approx_rate_quantiles(spark, data_dir))
 
@@ -117,7 +117,8 @@ def test_mock_papers_draw_evenly_and_repeatably(spark, data_dir):
 
     assert all(list(papers[key].values()) == [1, 2, 3][: len(pool)] for key, pool in pools.items())
     large = {key: len(pool) for key, pool in pools.items() if len(pool) > 3}
-    assert len(large) < 100 or 0.45 < mean((rank + 0.5) / size for key, size in large.items() for rank in papers[key]) < 0.55
+    relative_ranks = [(rank + 0.5) / size for key, size in large.items() for rank in papers[key]]
+    assert len(large) < 100 or 0.45 < mean(relative_ranks) < 0.55
 
     narrowed = catalogue.narrow(Dataset(spark, data_dir).legacy_questions())
     assert rows(practice.mock_papers(narrowed.union(narrowed).repartition(3))) == drawn

@@ -70,7 +70,8 @@ def test_doubles_are_cut_toward_zero(spark):
 
 def test_rate_text_is_the_shortest_plain_decimal(spark):
     draw = random.Random(0)
-    rates = [0.0, 1.0, 0.5, 0.001, 0.0005] + [draw.randint(1, 9) / draw.randint(9, 10**digits) for digits in range(1, 9)]
+    rates = [0.0, 1.0, 0.5, 0.001, 0.0005]
+    rates += [draw.randint(1, 9) / draw.randint(9, 10**digits) for digits in range(1, 9)]
     expected = [np.format_float_positional(rate, trim="0") for rate in rates]
     assert applied(spark, numbers.rate_text, rates, "double") == expected
 

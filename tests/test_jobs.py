@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from drillbook.analytics import behaviour
-from drillbook.jobs import refresh
 from drillbook.jobs import store as store_jobs
 from drillbook.plans import indexes, lists, mastery, store
 from drillbook.sources.readers import Dataset, ListFolders
@@ -57,11 +56,12 @@ def test_upserting_weak_points_twice_changes_no_value(spark, odd_dir, output):
 
 
 def test_a_restarted_refresh_skips_finished_tables(spark, odd_dir, output):
-    for table in refresh.TABLES:
+    tables = ["grasp", "point_question", "subject_point"]
+    for table in tables:
         with stopping_at(table, after_commit=True):
             store.serving_store_refresh_job(spark, odd_dir, output)
     assert_same(store.serving_store_refresh_job(spark, odd_dir, output), defined(odd_dir, "serving_store_refresh_job"))
-    assert [len(Table(spark, f"{output}/{table}").commits()) for table in refresh.TABLES] == [1, 1, 1]
+    assert [len(Table(spark, f"{output}/{table}").commits()) for table in tables] == [1, 1, 1]
 
 
 def test_the_refresh_writes_nothing_if_an_input_has_the_wrong_schema(spark, dataset, output):

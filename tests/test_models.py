@@ -38,7 +38,7 @@ def flipped_dir(dataset):
 
 
 def log_loss(outcomes):
-    return -sum(n_finish * math.log(1 - p_wrong) + n_wrong * math.log(p_wrong) for n_finish, n_wrong, p_wrong in outcomes)
+    return -sum(right * math.log(1 - p_wrong) + wrong * math.log(p_wrong) for right, wrong, p_wrong in outcomes)
 
 
 def test_abilities_and_difficulties_are_at_the_optimum(spark, data_dir):
@@ -57,7 +57,8 @@ def test_abilities_and_difficulties_are_at_the_optimum(spark, data_dir):
 
 def test_the_wrong_answer_model_beats_the_overall_share(spark, medium_dir):
     scored = rows(models.wrong_answer_model(spark, medium_dir))
-    ((n_finish, n_wrong),) = rows(sql(medium_dir, f"SELECT {OUTCOMES} FROM behaviour_events WHERE NOT {IS_LATER}", "behaviour_events"))
+    training = f"SELECT {OUTCOMES} FROM behaviour_events WHERE NOT {IS_LATER}"
+    ((n_finish, n_wrong),) = rows(sql(medium_dir, training, "behaviour_events"))
     constant = [(*row[2:4], n_wrong / (n_finish + n_wrong)) for row in scored]
     assert log_loss(row[2:] for row in scored) <= 0.96 * log_loss(constant)
 
@@ -77,7 +78,9 @@ def test_without_training_answers_the_odds_are_even(spark, dataset):
 
 def first_encounters(data_dir):
     statement = f"""
-        WITH answers AS (SELECT *, (category = 'wrong')::INT AS is_wrong FROM mapped_events WHERE category <> 'collect'),
+        WITH answers AS (
+            SELECT *, (category = 'wrong')::INT AS is_wrong FROM mapped_events WHERE category <> 'collect'
+        ),
         training AS (SELECT * FROM answers WHERE NOT {IS_LATER})
         SELECT user_id, point_id, avg(is_wrong) AS actual_rate, point_rate
         FROM answers
@@ -93,7 +96,8 @@ def test_the_forecast_beats_the_rate_of_the_point(spark, medium_dir):
     def distance(records):
         return math.dist(*zip(*(record[2:] for record in records)))
 
-    assert distance(rows(models.unseen_point_forecast(spark, medium_dir))) <= 0.98 * distance(first_encounters(medium_dir))
+    forecast = rows(models.unseen_point_forecast(spark, medium_dir))
+    assert distance(forecast) <= 0.98 * distance(first_encounters(medium_dir))
 
 
 def test_the_forecast_covers_first_encounters_without_seeing_them(spark, odd_dir, flipped_dir):
@@ -177,7 +181,8 @@ def test_segments_are_tight_and_their_centres_are_written(spark, data_dir, outpu
 
 
 def test_a_single_user_forms_a_segment(spark, dataset):
-    assert rows(models.user_segments(spark, dataset(questions=[question(1)], wrong_lines=[line(7, [1, 1])]))) == [(7, 2, 0)]
+    data_dir = dataset(questions=[question(1)], wrong_lines=[line(7, [1, 1])])
+    assert rows(models.user_segments(spark, data_dir)) == [(7, 2, 0)]
 
 
 def test_tracing_matches_a_day_by_day_update(spark, odd_dir):
@@ -214,13 +219,15 @@ def test_tracing_recovers_the_probabilities_of_simulated_learners(spark):
             answers += [(user_id, 1, outcome, NOON + timedelta(days=day), None) for outcome in outcomes]
             knows = draw.random() < (1 - truth["p_forget"] if knows else truth["p_learn"])
     schema = "user_id long, point_id long, category string, saved_at timestamp_ntz, exported_on date"
-    assert tracing.trace(frame(spark, answers, schema)).select(*truth).first().asDict() == pytest.approx(truth, abs=0.03)
+    fitted = tracing.trace(frame(spark, answers, schema)).select(*truth).first()
+    assert fitted.asDict() == pytest.approx(truth, abs=0.03)
 
 
 def test_tracing_predicts_later_answers(spark, medium_dir):
     earlier = mapped_events(spark, medium_dir, *ANSWERS).where(F.col("saved_at") < moment(HOLDOUT_START))
     p_wrong = {row[:2]: 1 - row.p_next_correct for row in tracing.trace(earlier).collect()}
-    later = sql(medium_dir, f"SELECT user_id, point_id, {OUTCOMES} FROM mapped_events WHERE {IS_LATER} GROUP BY ALL", "mapped_events")
+    by_pair = f"SELECT user_id, point_id, {OUTCOMES} FROM mapped_events WHERE {IS_LATER} GROUP BY ALL"
+    later = sql(medium_dir, by_pair, "mapped_events")
     outcomes = np.array([(*row[2:], p_wrong[row[:2]]) for row in rows(later) if row[:2] in p_wrong])
     n_finish, n_wrong, _ = outcomes.sum(axis=0)
     assert log_loss(outcomes) < 0.99 * log_loss([(n_finish, n_wrong, n_wrong / (n_finish + n_wrong))])

@@ -151,7 +151,7 @@ def test_spanning_forest_keeps_the_components_with_the_fewest_edges(edges):
 def test_page_rank_matches_the_power_method(spark, more_edges):
     edges = [(0, 1), (1, 2), (2, 0), (0, 2), *more_edges]
     size, degree = max(map(max, edges)) + 1, Counter(source for source, _ in edges)
-    moves = np.array([[((a, b) in edges) / degree[a] if degree[a] else 1 / size for b in range(size)] for a in range(size)])
+    moves = [[((a, b) in edges) / degree[a] if degree[a] else 1 / size for b in range(size)] for a in range(size)]
     scores = np.full(size, 1 / size)
     for _ in range(7):
         scores = 0.15 / size + 0.85 * scores @ moves

@@ -89,7 +89,8 @@ def test_merging_the_legacy_collection_again_changes_nothing(spark, odd_dir):
 
 
 def test_an_older_version_does_not_stand_in_for_an_unreadable_field(spark, dataset):
-    values = [("correct", "138", NOON), ("error", "113", NOON), ("error", "n/a", NOON + SECOND), ("accuracy", "0.55", NOON)]
+    values = [("correct", "138", NOON), ("error", "113", NOON), ("accuracy", "0.55", NOON)]
+    values.append(("error", "n/a", NOON + SECOND))
     cells = [("accuracy", "101", "accuracy_result", *value) for value in values]
     data_dir = dataset(store_cells=[*cells, ("accuracy", "101", "info", "sum", "251", NOON)])
     assert rows(store.cell_typed_record(spark, data_dir)) == [("101", 138, None, None, 0.55, None, None)]

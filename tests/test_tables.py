@@ -87,7 +87,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_checked_read_names_the_columns_that_do_not_fit(spark, empty_dir):
-    with pytest.raises(schemas.SchemaMismatch, match="question_id should be double but is bigint.*points_name.*missing"):
+    message = "question_id should be double but is bigint.*points_name.*missing"
+    with pytest.raises(schemas.SchemaMismatch, match=message):
         Dataset(spark, empty_dir).source("questions").read_checked(spark, schemas.LEGACY_QUESTIONS)
 
 
