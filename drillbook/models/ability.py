@@ -5,10 +5,10 @@ log loss plus half the sum of their squares. Given the difficulties, each user i
 problem, and the other way about, so the fit alternates Newton steps that are plain aggregations.
 """
 
-from itertools import cycle, islice
+from itertools import cycle
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drillbook.functions.rates import category_counts, sums
@@ -21,6 +21,12 @@ _DIRECTION = {"question": 1, "user": -1}
 # A Newton step on the log loss is sure to descend while it is shorter than about 1.79.
 _MAX_STEP = 1.5
 
+# A user and a question that have most of their answers in common hold each other back. A fit that is
+# not done after a few plain steps therefore overshoots by a growing share of each (over-relaxation).
+_PLAIN_STEPS = 8
+_MAX_OVERSHOOT_SHARE = 0.9
+_MAX_OVERSHOOT = 0.05
+
 
 class _Scores(NamedTuple):
     """The written scores of all users or all questions, and an ``offset`` that is still to be added."""
@@ -46,8 +52,9 @@ def fit(answer_events: DataFrame, tolerance: float = 0.001, max_steps: int = 400
 
     # A side that is within the tolerance is left as it is, so two such sides in a row prove the result.
     n_settled = 0
-    for entity in islice(cycle(_DIRECTION), max_steps):
-        stepped, error = _written(_newton_step(answers, scores, entity))
+    for step_no, entity in zip(range(1, max_steps + 1), cycle(_DIRECTION)):
+        overshoot = min(max(1 - _PLAIN_STEPS / step_no, 0), _MAX_OVERSHOOT_SHARE)
+        stepped, error = _written(_newton_step(answers, scores, entity, overshoot))
         if error >= tolerance:
             scores, n_settled = _centred({**scores, entity: stepped}), 0
         elif (n_settled := n_settled + 1) == len(scores):
@@ -68,7 +75,11 @@ def _first_guess(answers: DataFrame, entity: str) -> DataFrame:
     return totals.withColumns({"score": _DIRECTION[entity] * log_odds, "error": F.lit(float("inf"))})
 
 
-def _newton_step(answers: DataFrame, scores: dict[str, _Scores], entity: str) -> DataFrame:
+def _within(value: Column, limit: float) -> Column:
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+
+
+def _newton_step(answers: DataFrame, scores: dict[str, _Scores], entity: str, overshoot: float) -> DataFrame:
     """One side's improved scores, and the ``error`` that each had before."""
     for name in sorted(scores, key=lambda name: name == entity):
         side = scores[name].rows().drop("n_answers").toDF(f"{name}_id", name)
@@ -76,7 +87,8 @@ def _newton_step(answers: DataFrame, scores: dict[str, _Scores], entity: str) ->
         answers = lookup(answers, side, f"{name}_id")
     p_wrong, n_answers, score = F.col("p_wrong"), F.col("n_answers"), F.col(entity)
     slope = _DIRECTION[entity] * F.col("surprise") - score
-    step = F.greatest(F.least(slope / F.col("curvature"), F.lit(_MAX_STEP)), F.lit(-_MAX_STEP))
+    step = _within(slope / F.col("curvature"), _MAX_STEP)
+    step += _within(overshoot * step, _MAX_OVERSHOOT)
     error = F.abs(slope) / (1 + n_answers)
     return (
         answers.withColumn("p_wrong", 1 / (1 + F.exp(F.col("user") - F.col("question"))))
