@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from drillbook.session import parallelism
+from drillbook.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
@@ -57,6 +58,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, sample: DataFrame) -> DataFrame:
+    """An inner ``lookup`` for rows that come straight from files in a plan without adaptive execution.
+
+    Each key gets a share of the tasks like its share of a ``sample`` of the rows. The sample affects
+    only the balance, not the result. The salt is the number of the file split, which spreads equal
+    rows too and is the same when a task is run again.
+    """
+    counts = materialize(sample.groupBy(key).count())
+    n_sampled = counts.agg(F.sum("count")).first()[0] or 1
+    shares = counts.select(key, F.ceil(F.col("count") * parallelism(rows.sparkSession) / n_sampled).alias("_n_salts"))
+    # There are fewer keys with more than one task's share than there are tasks.
+    hot = F.broadcast(shares.where(F.col("_n_salts") > 1))
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    salted = rows.withColumn("_salt", F.spark_partition_id()).join(hot, key, "left")
+    salted = salted.withColumn("_salt", F.col("_salt") % n_salts).drop("_n_salts")
+    copies = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies.drop("_n_salts"), [key, "_salt"]).drop("_salt")
+
+
 def spread(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Shuffle rows that are small but about to cause much work, so that Spark does not merge their tasks."""
     return rows.repartition(parallelism(rows.sparkSession), *columns)

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system the cluster has configured."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def last_change(spark: SparkSession, pattern: str) -> datetime | None:
+    """When the newest file that matches a glob was written."""
+    file_system, glob = _resolve(spark, pattern)
+    times = [status.getModificationTime() for status in file_system.globStatus(glob) or []]
+    return datetime.fromtimestamp(max(times) // 1000, timezone.utc) if times else None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file; an existing one is an error."""
     file_system, file = _resolve(spark, path)

@@ -6,6 +6,7 @@ Reading a source applies ``session.configure``, so that a session started elsewh
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 # Where a line stands in its export. Unlike a generated id, this is the same when a task is run again.
 LINE_ID = ["file_id", "line_no"]
 
+_LINE = StructType([schemas.LINES["line"]])
 _TYPED_FORMATS = ("parquet", "orc")
 
 
@@ -82,10 +84,15 @@ class ListFolders:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All files as the columns ``category`` and ``line``."""
-        only_text = StructType([schemas.LINES["line"]])
-        lists = {name: Source(getattr(self, name), self.format).read_checked(spark, only_text) for name in CATEGORIES}
+        lists = {name: Source(getattr(self, name), self.format).read_checked(spark, _LINE) for name in CATEGORIES}
         return on_all_cores(by_category(lists))
 
+    def read_since(self, spark: SparkSession, time: datetime | None) -> DataFrame:
+        """Like ``read``, but only the files written after a UTC ``time``, if there is one."""
+        options = {"modifiedAfter": f"{time:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"} if time else {}
+        lists = {name: Source(getattr(self, name), self.format, options).read(spark, _LINE) for name in CATEGORIES}
+        return by_category(lists)
+
     def days(self, spark: SparkSession) -> list[tuple[str, str]]:
         """The category and date of every daily folder, ``exported_on=<date>``."""
         found = {name: folders.matching(spark, f"{getattr(self, name)}/exported_on=*") for name in CATEGORIES}

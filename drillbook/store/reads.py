@@ -51,7 +51,7 @@ def answer_scans(cells: DataFrame, reads: DataFrame) -> DataFrame:
         .agg(F.max("is_stored").alias("is_stored"))
     )
     marks = running_sum(marks, family, ["is_open", "row_key"], F.col("is_stored"), "key_no")
-    marks = marks.withColumn("key_no", F.col("key_no") - F.col("is_stored"))
+    marks = broadcast_if_small(marks.withColumn("key_no", F.col("key_no") - F.col("is_stored")))
 
     starts = marks.where(~F.col("is_open")).select(*family, "row_key", F.col("key_no").alias("start_no"))
     stops = marks.select(*family, "is_open", F.col("row_key").alias("stop_key"), F.col("key_no").alias("stop_no"))

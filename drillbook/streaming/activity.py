@@ -34,19 +34,24 @@ def count_daily_practice(
     daily = KeyedTable(spark, f"{output}/daily_practice", keys=keys)
     late_events = Table(spark, f"{output}/late_events")
 
-    lines = runtime.follow_lists(spark, lists).withColumn("saved_on", day_of("saved_at")).dropna(subset="saved_on")
-    is_late = F.datediff("exported_on", "saved_on") > late_after_days
+    progress = f"{output}/progress/daily_practice"
+    is_late = F.datediff("exported_on", day_of("saved_at")) > late_after_days
     counts = (
-        runtime.mapped_events(lines, questions)
-        .withColumn("category", F.when(is_late, "late").otherwise(F.col("category")))
+        runtime.mapped_events(spark, lists, questions, progress)
+        .dropna(subset="saved_at")
+        .withColumns({"saved_on": day_of("saved_at"), "category": F.when(is_late, "late").otherwise(F.col("category"))})
         .groupBy(*keys)
         .agg(*category_counts(), *category_counts("late"))
     )
-    late = behaviour.mapped_events(lines.where(is_late), questions)
+    late_lines = runtime.follow_lists(spark, lists).where(is_late)
+
+    def set_aside(lines: DataFrame, label: str) -> None:
+        late_events.append(behaviour.mapped_events(lines, questions), label)
+
     side_by_side(
         spark,
-        lambda: runtime.drain_stateful(counts, f"{output}/progress/daily_practice", daily.merge),
-        lambda: runtime.drain(late, f"{output}/progress/late_events", late_events.append),
+        lambda: runtime.drain_stateful(counts, progress, daily.merge),
+        lambda: runtime.drain(late_lines, f"{output}/progress/late_events", set_aside),
     )
     return daily.read()
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.rates import CATEGORIES
 from drillbook.functions.times import moment
-from drillbook.operators.joins import is_small
+from drillbook.operators.joins import is_small, salted_lookup
 from drillbook.session import configure, not_yet_set, parallelism, temporary_settings
 from drillbook.sources import folders
 from drillbook.sources.readers import ListFolders, by_category
@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 
 Handler = Callable[[DataFrame, str], object]
 
-_SALTS = 16
+# The share of lines that is parsed beforehand to find the hot questions.
+_SAMPLE_SHARE = 0.01
 
 # By default a stream skips files that are dated a week before its newest, as moved-in folders may be.
 _ANY_AGE = "36500d"
@@ -50,19 +51,18 @@ def follow_lists(spark: SparkSession, lists: ListFolders, *categories: str) -> D
     return lines if "saved_at" in schema.names else lines.withColumn("saved_at", moment(None))
 
 
-def mapped_events(lines: DataFrame, questions: DataFrame) -> DataFrame:
-    """``behaviour.mapped_events`` for a stream that goes on into a stateful operator.
+def mapped_events(spark: SparkSession, lists: ListFolders, questions: DataFrame, checkpoint: str) -> DataFrame:
+    """``behaviour.mapped_events`` as a stream that goes on into a stateful operator with that ``checkpoint``.
 
-    Such a stream runs without adaptive execution, so nothing would split a hot question. A catalogue
-    that is counted and found small is broadcast; a larger one is joined on salted ids.
+    Such a stream runs without adaptive execution, so nothing would split a hot question. A small
+    catalogue is broadcast. With a larger one, the questions that are hot in the new files are salted.
     """
-    events = behaviour.events(lines)
+    events = behaviour.events(follow_lists(spark, lists))
     points = catalogue.question_points(questions).drop("point_key")
     if is_small(points, source=questions):
         return events.join(F.broadcast(points), "question_id")
-    salt = F.pmod(F.hash("user_id", "saved_at"), F.lit(_SALTS))
-    copies = materialize(points).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return events.withColumn("salt", salt).join(copies, ["question_id", "salt"]).drop("salt")
+    new_lines = lists.read_since(spark, folders.last_change(spark, f"{checkpoint}/commits/*"))
+    return salted_lookup(events, points, "question_id", behaviour.events(new_lines.sample(_SAMPLE_SHARE, seed=0)))
 
 
 def drain(stream: DataFrame, checkpoint: str, handle: Handler, settings: Mapping[str, str] | None = None) -> None:

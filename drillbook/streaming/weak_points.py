@@ -25,8 +25,9 @@ def keep_current(
         pairs = counts.select("user_id", point_key(), *COUNTS, wrong_rate().alias("wrong_rate"))
         served.merge(pairs, label, delete_if=~is_weak(threshold))
 
-    events = runtime.mapped_events(runtime.follow_lists(spark, lists), questions)
-    runtime.drain_stateful(mastery.pair_counts(events), f"{output}/progress", serve)
+    progress = f"{output}/progress"
+    events = runtime.mapped_events(spark, lists, questions, progress)
+    runtime.drain_stateful(mastery.pair_counts(events), progress, serve)
     return served.read()
 
 
@@ -39,10 +40,10 @@ def raise_alerts(
     the days, so only the totals stay in the state. Exports must arrive as whole days, in order. A day
     that comes after it has expired is logged as a warning; it counts toward later rates but raises no alert.
     """
-    alerts = Table(spark, f"{output}/alerts")
+    alerts, progress = Table(spark, f"{output}/alerts"), f"{output}/progress"
     midnight = F.timestamp_seconds(F.unix_date("exported_on").cast("long") * 86_400)
     counts = (
-        runtime.mapped_events(runtime.follow_lists(spark, lists), questions)
+        runtime.mapped_events(spark, lists, questions, progress)
         .withColumn("exported_on", F.explode(F.array("exported_on", F.lit(None))))
         .withColumn("day", midnight)
         .withWatermark("day", "1 day")
@@ -50,7 +51,7 @@ def raise_alerts(
         .agg(*category_counts("wrong"), F.count("*").alias("n_events"))
     )
     runtime.drain_stateful(
-        counts, f"{output}/progress", lambda changed, label: alerts.append(_state_changes(changed, threshold), label)
+        counts, progress, lambda changed, label: alerts.append(_state_changes(changed, threshold), label)
     )
     return alerts.read()
 

@@ -41,9 +41,11 @@ def skewed(spark):
         "syllabus_coverage",
         "related_questions",
         "cell_point_get",
+        "cell_range_scan",
         "cell_delete",
         "cell_store_apply_job",
         "stream_weak_points",
+        "stream_mastery_alerts",
         "stream_corrected_mistakes",
         "stream_cell_mutations",
     ],
@@ -90,6 +92,15 @@ def test_a_hot_key_is_split_when_it_is_joined_to_its_own_totals(spark, skewed, n
         assert "skew=true" in executed_plan(joins.lookup(keyed, keyed.groupBy("key").count(), "key", how))
 
 
+def test_salting_spreads_equal_rows_of_a_hot_key_and_loses_none(spark, skewed, nothing_is_small):
+    keys, table = skewed.select("key"), spark.range(60_000).toDF("key")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}):
+        joined = joins.salted_lookup(keys, table, "key", keys.sample(0.05, seed=0))
+        per_task = [n_rows for _, n_rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert rows(joined) == rows(keys)
+    assert max(per_task) < sum(per_task) / 5
+
+
 def test_top_rows_are_chosen_before_the_shuffle(skewed):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(top_n(skewed, ["key"], ["id"], 3).where("key = 0")))
 

@@ -1,13 +1,15 @@
 """Output tables, the workspace and the readers."""
 
 import json
+import os
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from drillbook.sources import schemas, workspace
+from drillbook.sources import folders, schemas, workspace
+from drillbook.sources.exports import list_folders
 from drillbook.sources.readers import Dataset, Source
 from drillbook.sources.tables import KeyedTable, Table
 from tests.support import frame, line, rows, stopping_at
@@ -98,6 +100,15 @@ def test_documents_can_come_from_json(spark, tmp_path):
     assert [tuple(row) for row in documents.collect()] == [(1, [1, 2, 3], None, None, None)]
 
 
+def test_lists_can_be_read_from_a_point_in_time(spark, tmp_path):
+    lists = list_folders(spark, str(tmp_path), "text")
+    for seconds, name in enumerate(["old", "mark", "new"]):
+        Path(lists.wrong, name).write_text(name)
+        os.utime(Path(lists.wrong, name), (0, 1_700_000_000 + seconds))
+    assert rows(lists.read_since(spark, folders.last_change(spark, f"{lists.wrong}/m*"))) == [("wrong", "new")]
+    assert lists.read_since(spark, folders.last_change(spark, f"{tmp_path}/absent/*")).count() == 3
+
+
 def test_equal_lines_have_different_ids(spark, dataset):
     data = Dataset(spark, dataset(finish_lines=[line(1, [1])] * 2, wrong_lines=[line(1, [1])]))
     assert data.numbered_lines().drop("category").distinct().count() == 3
