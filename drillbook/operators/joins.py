@@ -9,7 +9,8 @@ from pyspark.sql.types import IntegralType
 from drillbook.session import parallelism
 from drillbook.sources.workspace import materialize
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+BROADCAST_LIMIT = "spark.drillbook.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 # What a row takes in a broadcast hash table, apart from its texts.
 _BYTES_PER_ROW = 24
@@ -20,7 +21,8 @@ _STRETCH = 4096
 
 def fits_broadcast(table: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
     """Whether a table of numbers, times and texts can be copied to every executor, given its counted size."""
-    return n_rows * (_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)) + text_bytes <= MAX_BROADCAST_BYTES
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    return n_rows * (_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)) + text_bytes <= limit
 
 
 def is_small(table: DataFrame, source: DataFrame | None = None) -> bool:

@@ -19,9 +19,8 @@ QUERIES = named_queries()
 
 
 @pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    with temporary_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+def nothing_is_small(spark):
+    with temporary_settings(spark, {joins.BROADCAST_LIMIT: "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -73,10 +72,10 @@ def test_a_large_catalogue_is_not_broadcast(spark, small_dir, nothing_is_small):
     assert "Broadcast" not in executed_plan(QUERIES["weak_points"](spark, small_dir))
 
 
-def test_few_rows_with_long_texts_are_not_small(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
-    assert joins.is_small(spark.range(10).withColumn("text", F.lit("x")))
-    assert not joins.is_small(spark.range(10).withColumn("text", F.lit("x" * 100)))
+def test_few_rows_with_long_texts_are_not_small(spark):
+    with temporary_settings(spark, {joins.BROADCAST_LIMIT: "1000"}):
+        assert joins.is_small(spark.range(10).withColumn("text", F.lit("x")))
+        assert not joins.is_small(spark.range(10).withColumn("text", F.lit("x" * 100)))
 
 
 @pytest.mark.parametrize("key_type", ["long", "string"])
