@@ -5,10 +5,24 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<na
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillbook.llm import decontamination, mixing, near_duplicates, quality_rules, token_files
+from drillbook.llm import (
+    decontamination,
+    licences,
+    mixing,
+    near_duplicates,
+    personal_data,
+    personal_patterns,
+    quality_model,
+    quality_rules,
+    token_files,
+    toxicity,
+    warc,
+)
+from drillbook.llm.fitting import is_held_out
+from drillbook.llm.personal_examples import corpus_examples, generated_examples
 from drillbook.operators.joins import on_all_cores
 from drillbook.session import configure
 from drillbook.sources.workspace import output_folder
@@ -25,6 +39,62 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(_table(spark, data_dir, "documents"))
 
 
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _listed(spans: str, *fields: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, from a field that has not seen the held-out labels."""
+    annotated = toxicity.infer_spans(_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+    return toxicity.score(_documents(spark, data_dir), toxicity.fit(annotated)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _listed("spans", "start", "end").alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, as counts and a digest, and all its spans of personal data."""
+
+    def n_matches(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    examples = corpus_examples(_table(spark, data_dir, "documents")).union(generated_examples(spark))
+    return personal_data.find_spans(_documents(spark, data_dir), personal_data.fit(examples)).select(
+        "doc_id",
+        *map(n_matches, personal_patterns.KINDS),
+        F.sha2(_listed("pattern_spans", "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("spans", "kind", "start", "end").alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, storing a repeated payload once, and account for each page from the archives."""
+    files = warc.write_pages(_table(spark, data_dir, "pages"), output_folder(spark, output))
+    damage = F.raise_error(F.format_string("%s at byte %d of %s", "error", "offset", "path"))
+    return warc.read_records(files, with_payload=False).select(
+        F.when(F.col("error").isNull(), warc.page_id_of("record_id")).otherwise(damage).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade (0 poor, 1 well written but toxic, 2 good), and its chance of not being poor."""
+    grade = F.expr("CASE quality WHEN 0 THEN 0 WHEN 1 THEN IF(toxic = 1, 1, 2) END AS grade")
+    ratings = _training_labels(spark, data_dir).select("doc_id", grade)
+    model = quality_model.fit(_table(spark, data_dir, "documents"), ratings, n_grades=3)
+    return quality_model.grade(_documents(spark, data_dir), model).withColumn("held_out", is_held_out())
+
+
 def export_tokens(documents: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents' token files, and return each document's place, length and checksum as read from them.
 
@@ -59,6 +129,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
+def licence_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and how much they restrict its reuse."""
+    labels = [F.array_join(name, ",").alias(name) for name in ("base_labels", "labels")]
+    terms = licences.scan(_documents(spark, data_dir))
+    return terms.select("doc_id", "n_words", "n_base", "first_word", "last_word", *labels, "score", "expression")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and those of its language and source."""
     verdicts = quality_rules.judge(_documents(spark, data_dir))
