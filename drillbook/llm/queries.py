@@ -4,6 +4,7 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<na
 """
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ from drillbook.sources.workspace import output_folder
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
+# What ``archived_pages`` returns, as a DuckDB statement over the table ``pages``.
+ARCHIVED_PAGES_SQL = resources.files(__package__).joinpath("archived_pages.sql").read_text(encoding="utf-8")
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
