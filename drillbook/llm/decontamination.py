@@ -214,7 +214,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
 
 def flag(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Whether each document is ``contaminated``, with its ``n_items`` and the best match of ``find_items``, if any."""
-    best = F.min_by(F.struct("item_id", "start", "end", "similarity"), F.struct(-F.col("similarity"), "item_id", "start"))
+    rank = F.struct(-F.col("similarity"), "item_id", "start")
+    best = F.min_by(F.struct("item_id", "start", "end", "similarity"), rank)
     per_document = find_items(documents, benchmark, search).groupBy(F.col("doc_id").alias("found_id"), "row_hash")
     found = per_document.agg(F.size(F.collect_set(F.struct("item_id"))).alias("n_items"), best.alias("best"))
     found = materialize(found.select("found_id", F.col("row_hash").alias("found_hash"), "n_items", "best.*"))

@@ -17,9 +17,14 @@ from drillbook.operators.joins import broadcast_if_small
 _SLICE_BYTES = 2**19
 
 
+def text_or_empty(name: str) -> Column:
+    """A column as text, with the empty text for null."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
 def whole_text(name: str = "text") -> Column:
-    """A text column as valid UTF-8, with the empty text for null."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
+    """``text_or_empty`` as valid UTF-8, which tasks can rely on."""
+    return F.make_valid_utf8(text_or_empty(name)).alias(name)
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -79,7 +84,7 @@ def per_text(values: np.ndarray | pa.Array, owners: np.ndarray, n_texts: int) ->
 
 def row_hash(*columns: str) -> Column:
     """Tells apart rows that share an id or have none, by the text columns on which a decision rests."""
-    return F.xxhash64(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns)).alias("row_hash")
+    return F.xxhash64(*(text_or_empty(name) for name in columns)).alias("row_hash")
 
 
 def filter_rows(documents: DataFrame, listed: DataFrame, hashed: Sequence[str], how: str) -> DataFrame:

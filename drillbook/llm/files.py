@@ -54,7 +54,8 @@ def write_files(
             file_system.create_dir(root)
             with file_system.open_output_stream(f"{root}/{name}", compression=None, buffer_size=2**20) as stream:
                 n_rows, size = write(stream, first, pending)
-            yield pa.record_batch({"name": [name], "task": [task], "number": [number], "n_rows": [n_rows], "size": [size]})
+            entry = {"name": name, "task": task, "number": number, "n_rows": n_rows, "size": size}
+            yield pa.RecordBatch.from_pylist([entry])
 
     rows.mapInArrow(written, _MANIFEST).write.parquet(f"{folder}/manifest")
 

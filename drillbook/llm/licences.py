@@ -110,7 +110,8 @@ class _Scanner:
             else:
                 clauses.append(" ".join(stated.decode().split()))
                 tagged_words.update(range(tag.stop_word, tag.stop_word + len(_WORD.findall(stated))))
-        return clauses + self._notice_clauses(words, [place for place in places if place.first_word not in tagged_words])
+        outside_tags = [place for place in places if place.first_word not in tagged_words]
+        return clauses + self._notice_clauses(words, outside_tags)
 
     def scan(self, text: bytes) -> tuple:
         text = text.lower()
@@ -144,4 +145,8 @@ def scan(
         "n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
         "labels array<string>, expression string, score double"
     )
-    return annotate(documents, lambda texts: list(zip(*map(scanner.scan, texts.cast(pa.binary()).to_pylist()))), columns)
+
+    def describe(texts: pa.StringArray) -> list:
+        return list(zip(*map(scanner.scan, texts.cast(pa.binary()).to_pylist())))
+
+    return annotate(documents, describe, columns)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drillbook.llm.documents import filter_rows, row_hash
+from drillbook.llm.documents import filter_rows, row_hash, text_or_empty
 from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.sources.workspace import materialize
 
@@ -23,7 +23,7 @@ DIMENSIONS = ["topic", "lang", "source"]
 
 _ROUNDS_PER_WRITE = 6
 _MAX_WEIGHT = 1e12
-_CONTENT_WORD_BYTES = 6
+_LONG_WORD_BYTES = 6
 
 Target = Mapping[str, float] | float
 
@@ -58,15 +58,15 @@ class Mixture:
 
 def _profiles(documents: DataFrame, mixture: Mixture, *carried: Column) -> DataFrame:
     """Each document's cell, its ``n_tokens`` (words between white space) and its ``draw`` from [0, 1)."""
-    text = F.coalesce("text", F.lit(""))
+    text = text_or_empty("text")
     names = {"source": "source", "lang": "lang", "topic": mixture.topic_column}
-    given = [F.coalesce(F.col(column).cast("string"), F.lit("")).alias(name) for name, column in names.items() if column]
+    given = [text_or_empty(column).alias(name) for name, column in names.items() if column]
     identity = F.coalesce(F.col("doc_id"), F.xxhash64(text))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), identity), 11) / 2.0**53
     words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
     rows = documents.select(*carried, "doc_id", *given, draw.alias("draw"), words.alias("words"))
     if not mixture.topic_column:
-        hashes = F.transform("words", lambda word: F.when(F.octet_length(word) >= _CONTENT_WORD_BYTES, F.xxhash64(word)))
+        hashes = F.expr(f"transform(words, word -> IF(octet_length(word) >= {_LONG_WORD_BYTES}, xxhash64(word), NULL))")
         topic = F.pmod(F.array_min(hashes), F.lit(mixture.n_topics)).cast("string")
         rows = rows.withColumn("topic", F.coalesce(topic, F.lit("")))
     return rows.withColumn("n_tokens", F.size("words").cast("long")).drop("words")

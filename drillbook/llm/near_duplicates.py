@@ -130,7 +130,9 @@ def _colliding_pairs(group: pa.Table, masks: dict[int, list[np.ndarray]], max_di
     return pa.table({"source": prints[sources[needed]], "target": prints[targets[needed]]})
 
 
-def find_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def find_groups(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Each document's ``fingerprint``, its ``component_id``, the ``n_documents`` there, and whether it ``is_first``.
 
     A component is all that chains of links connect, and its id is its smallest ``doc_id``, null only if all
@@ -146,7 +148,8 @@ def find_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
     components = members.groupBy("component").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
     shared = lookup(members.select("fingerprint", "component"), components, "component")
-    shared = materialize(shared.selectExpr("fingerprint", "n", "first.doc_id AS first_id", "first.row_hash AS first_hash"))
+    first = ["first.doc_id AS first_id", "first.row_hash AS first_hash"]
+    shared = materialize(shared.selectExpr("fingerprint", "n", *first))
     return lookup(prints, broadcast_if_small(shared), "fingerprint", "left").selectExpr(
         "doc_id",
         "row_hash",
@@ -168,5 +171,6 @@ def keep_one_of_each(
     if (repeated := surplus.where("is_first")).isEmpty():
         return kept
     repeats = filter_rows(documents, repeated, ["text"], "semi").select(F.struct("*").alias("row"))
-    chosen = repeats.groupBy("row.doc_id", row_hash("row.text")).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    smallest = F.min_by("row", F.col("row").cast("string")).alias("row")
+    chosen = repeats.groupBy("row.doc_id", row_hash("row.text")).agg(smallest)
     return kept.union(chosen.select("row.*"))

@@ -29,7 +29,10 @@ _FORMS = {
     "email": ["&@&.&", "&.&@&.&", "&.##@&#.&.&", "&_&#@&-&.&", "& [at] & [dot] &", "&.& (at) &.&", "&[at]&[dot]&"],
     "ip": ["%.%.%.%", "%.%.%.%", ":".join(["~~~~"] * 8), "2001:~~~:~~~~::~~~~:~~~"],
     "card": ["#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "####.####.####.####"],
-    "phone": ["+# (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####", "###-###-####", "###.###.####"],
+    "phone": [
+        *["+# (###) ###-####", "+## ## #### ####", "+###########"],
+        *["(###) ###-####", "###-###-####", "###.###.####"],
+    ],
     "secret": ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32],
 }
 _SECRET_NAMES = ["password", "passwd", "pwd", "token", "secret", "api_key", "key"]

@@ -84,7 +84,12 @@ def fit(
     sample = labelled_sample(documents, rated, F.col("grade"), max_documents)
     rows = annotate(sample, describe, "slots array<int>, values array<float>", ["label"]).where("size(slots) > 0")
     table = bounded_sample(rows, max_features, F.size("slots")).toArrow()
-    (slots, lengths), values, grades = flattened(table["slots"]), flattened(table["values"])[0], table["label"].to_numpy()
+    return _fit_grades(table, n_grades, penalty)
+
+
+def _fit_grades(sample: pa.Table, n_grades: int, penalty: float) -> GradeModel:
+    (slots, lengths), (values, _) = flattened(sample["slots"]), flattened(sample["values"])
+    grades = sample["label"].to_numpy()
     slots, starts = slots.astype(np.intp), np.cumsum(lengths) - lengths
     n_cuts = n_grades - 1
 

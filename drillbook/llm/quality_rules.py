@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drillbook.llm.documents import annotate, filter_rows, row_hash
+from drillbook.llm.documents import annotate, filter_rows, row_hash, text_or_empty
 from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.sources.workspace import materialize
 
@@ -67,7 +67,7 @@ def measure(documents: DataFrame) -> DataFrame:
     word (``n_lines``) and those of them that equal an earlier line, the words in any three-word window that
     occurs twice or more, and the words in capitals. A null ``lang`` or ``source`` becomes the empty name.
     """
-    group = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _GROUP]
+    group = [text_or_empty(name).alias(name) for name in _GROUP]
     columns = ", ".join(f"{name} long" for name in [*COUNTS, "n_lines"])
     return annotate(documents, _count, columns, ["doc_id", row_hash("text", *_GROUP), *group])
 
@@ -165,7 +165,8 @@ def judge(documents: DataFrame, rules: Sequence[Rule] = RULES, min_documents: in
     """
     measures = materialize(measure(documents))
     limits = thresholds(sketch(measures, rules), rules, min_documents)
-    sides = [F.col("fences")[rule.name][side].alias(f"{side}_{rule.name}") for rule in rules for side in ("low", "high")]
+    names = [rule.name for rule in rules]
+    sides = [F.col("fences")[name][side].alias(f"{side}_{name}") for name in names for side in ("low", "high")]
     joined = lookup(measures, broadcast_if_small(materialize(limits.select(*_GROUP, *sides))), _GROUP, "left")
 
     def name_if_broken(rule: Rule) -> Column:

@@ -75,7 +75,7 @@ def _slots(words: Words) -> np.ndarray:
 
 
 def infer_spans(documents: DataFrame, labels: DataFrame, max_documents: int = 8000) -> DataFrame:
-    """The ``text`` and toxic ``spans`` of a sample of at most ``max_documents``, from ``doc_id`` and ``toxic`` (0 or 1).
+    """The ``text`` and toxic ``spans`` of at most ``max_documents``, from labels of ``doc_id`` and ``toxic`` (0 or 1).
 
     A word or beginning is a cue if it is several times as frequent in toxic documents as in others. In a
     toxic document, the words with its strongest cues are marked; weaker cues there are taken for chance.
@@ -86,24 +86,35 @@ def infer_spans(documents: DataFrame, labels: DataFrame, max_documents: int = 80
     keyed = annotate(sample, _family_keys, "family long", ["doc_id", "label"])
     chosen = keyed.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
     sample = materialize(sample.join(F.broadcast(chosen), "doc_id", "semi"))
-    n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    annotated = sample.join(_strongest_cues(sample.where("label = 1"), _cues(sample)), "doc_id", "left")
+    return materialize(annotated.where("label = 0 OR spans IS NOT NULL").select("text", "spans"))
+
 
+def _cues(sample: DataFrame) -> DataFrame:
+    """Each ``stem`` that points to toxic documents, with the log likelihood ratio as its ``strength``."""
+    n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     stems = annotate(sample, _distinct_stems, "stems array<long>", ["label"])
-    counts = stems.select("label", F.explode("stems").alias("stem")).groupBy("stem")
-    counts = counts.agg(F.sum("label").alias("toxic"), (F.sum(1 - F.col("label")) + 0.5).alias("clean"))
-    in_toxic, in_clean = F.col("toxic") / (n_toxic + 1), F.col("clean") / (n_clean + 1)
-    in_all = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean + 2)
-    log_likelihood_ratio = F.col("toxic") * F.log(in_toxic / in_all) + F.col("clean") * F.log(in_clean / in_all)
-    cues = counts.where((F.col("toxic") >= _MIN_CUE_DOCUMENTS) & (in_toxic >= _MIN_CUE_LIFT * in_clean))
-    cues = materialize(cues.select("stem", log_likelihood_ratio.alias("strength")))
-
-    words = annotate(sample.where("label = 1"), _located_stems, "words array<struct<start: long, end: long, stem: long>>")
-    marked = lookup(words.select("doc_id", F.inline("words")), broadcast_if_small(cues), "stem").groupBy("doc_id")
-    marked = marked.agg(F.collect_list(F.struct("start", "end", "strength")).alias("cues"), F.max("strength").alias("best"))
+    toxic, clean = F.col("toxic"), F.col("clean") + 0.5
+    in_toxic, in_clean, in_all = toxic / (n_toxic + 1), clean / (n_clean + 1), (toxic + clean) / (n_toxic + n_clean + 2)
+    return materialize(
+        stems.select("label", F.explode("stems").alias("stem"))
+        .groupBy("stem")
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .where((toxic >= _MIN_CUE_DOCUMENTS) & (in_toxic >= _MIN_CUE_LIFT * in_clean))
+        .select("stem", (toxic * F.log(in_toxic / in_all) + clean * F.log(in_clean / in_all)).alias("strength"))
+    )
+
+
+def _strongest_cues(documents: DataFrame, cues: DataFrame) -> DataFrame:
+    words = annotate(documents, _located_stems, "words array<struct<start: long, end: long, stem: long>>")
     strong = F.filter("cues", lambda cue: cue["strength"] >= _MIN_SHARE_OF_BEST_CUE * F.col("best"))
     spans = F.array_sort(F.array_distinct(F.transform(strong, lambda cue: cue.dropFields("strength"))))
-    annotated = sample.join(marked.select("doc_id", spans.alias("spans")), "doc_id", "left")
-    return materialize(annotated.where("label = 0 OR spans IS NOT NULL").select("text", "spans"))
+    return (
+        lookup(words.select("doc_id", F.inline("words")), broadcast_if_small(cues), "stem")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end", "strength")).alias("cues"), F.max("strength").alias("best"))
+        .select("doc_id", spans.alias("spans"))
+    )
 
 
 def _family_keys(texts: pa.StringArray) -> list:
@@ -136,7 +147,8 @@ def fit(annotated: DataFrame, max_passages: int = 12_000, max_documents: int = 8
     rows = annotated.select(whole_text(), "spans")
     passages = materialize(rows.mapInArrow(_passages, "slots array<int>, tags array<boolean>"))
     has_toxic = F.array_contains("tags", True)
-    chosen = pa.concat_tables(bounded_sample(passages.where(kind), max_passages).toArrow() for kind in (has_toxic, ~has_toxic))
+    kinds = passages.where(has_toxic), passages.where(~has_toxic)
+    chosen = pa.concat_tables(bounded_sample(kind, max_passages).toArrow() for kind in kinds)
     model = _fit_field(chosen)
 
     carried = [F.xxhash64("text").alias("key"), F.expr("coalesce(size(spans) > 0, false) AS toxic")]

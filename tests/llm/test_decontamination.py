@@ -57,7 +57,8 @@ def test_matches_are_those_of_comparing_every_window(spark, benchmark):
     expected = [row for row in similarities if row[2] >= 0.8]
     assert any(row[2] < 1 for row in expected)
     for search in (Search(), replace(Search(), skip_hopeless=False), replace(Search(), part_bytes=30_000)):
-        assert rows(decontamination.find_items(table, benchmark, search).select("doc_id", "item_id", "similarity")) == expected
+        found = decontamination.find_items(table, benchmark, search)
+        assert rows(found.select("doc_id", "item_id", "similarity")) == expected
 
 
 def test_exactly_the_documents_with_a_passage_are_flagged(spark, medium_dir):

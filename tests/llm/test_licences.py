@@ -17,7 +17,8 @@ NOTICES = [
 
 
 def plain_base(text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
     places = [
         (start, label)
         for phrase, label in licences.BASE_NOTICES.items()
@@ -39,8 +40,9 @@ def test_base_phrases_are_found_at_all_their_places(spark, corpus, mixed_texts):
 def test_tags_and_notices_become_one_expression(spark):
     cases = {
         "/* SPDX-License-Identifier: (MIT OR GPL-2.0+) */": (["gpl-2.0+", "mit"], "(mit or gpl-2.0+)", 0.1),
-        "é SPDX-License-Identifier: CC-BY-NC-4.0 OR MIT -->": (["cc-by", "cc-by-nc-4.0", "mit"], "cc-by-nc-4.0 or mit", 0.1),
-        "SPDX-License-Identifier: MIT OR ISC\nAll rights reserved.": (["isc", "mit", "reserved"], "(mit or isc) and reserved", 1),
+        "é SPDX-License-Identifier: CC-BY-ND OR MIT -->": (["cc-by", "cc-by-nd", "mit"], "cc-by-nd or mit", 0.1),
+        "SPDX-License-Identifier: MIT OR ISC\nCC BY": (["cc-by", "isc", "mit"], "cc-by and (mit or isc)", 0.2),
+        "The MIT License. All rights reserved.": (["mit", "reserved"], "mit and reserved", 1),
         "SPDX-License-Identifier: (MIT AND": (["malformed-tag"], "malformed-tag", 0.9),
         "spdx license identifier": (["malformed-tag"], "malformed-tag", 0.9),
         "Licensed under CC BY-NC 4.0.": (["cc-by", "cc-by-nc"], "cc-by-nc", 0.8),
@@ -55,7 +57,8 @@ def test_tags_and_notices_become_one_expression(spark):
 def test_every_row_is_scanned_whatever_its_id(spark):
     records = [(None, "cc by", None, None), (1, None, None, None), (1, None, None, None)]
     found = licences.scan(documents(spark, records)).orderBy("doc_id").collect()
-    assert found == [(None, 2, 1, 0, 0, ["cc-by"], ["cc-by"], "cc-by", 0.2), *[(1, 0, 0, None, None, [], [], None, 0)] * 2]
+    assert found[0] == (None, 2, 1, 0, 0, ["cc-by"], ["cc-by"], "cc-by", 0.2)
+    assert found[1:] == [(1, 0, 0, None, None, [], [], None, 0)] * 2
     assert licences.scan(documents(spark, [])).isEmpty()
 
 
@@ -79,7 +82,8 @@ def test_an_exception_is_no_licence():
 
 
 @pytest.mark.parametrize(
-    "expression", ["", "a b", "a or", "and a", "(a", "a)", "()", "a with (b)", "(a or b) with c", "a with b with c", "a/b"]
+    "expression",
+    ["", "a b", "a or", "and a", "(a", "a)", "()", "a with (b)", "(a or b) with c", "a with b with c", "a/b"],
 )
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(ValueError):

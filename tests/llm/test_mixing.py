@@ -57,7 +57,8 @@ def test_the_sample_has_the_target_shares_of_tokens_whatever_the_partitions(spar
         "IF(id % 3 = 0, NULL, 'en') AS lang",
         "id % 7 AS subject",
     )
-    mixture = Mixture(source={"books": 1, "web": 1}, lang=0, topic={0: 1, 1: 3}, token_share=0.05, topic_column="subject")
+    targets = {"source": {"books": 1, "web": 1}, "lang": 0, "topic": {0: 1, 1: 3}}
+    mixture = Mixture(**targets, token_share=0.05, topic_column="subject")
     chosen = mixing.sample(table, mixture).withColumn("n", F.length("text") / 5).toPandas()
     assert chosen.n.sum() == pytest.approx(0.05 * 360_000, rel=0.06)
     for is_counted, share in ((chosen.source == "books", 0.5), (chosen.lang.isna(), 0.5), (chosen.subject == 1, 0.75)):

@@ -36,7 +36,8 @@ def test_groups_match_a_comparison_of_all_pairs(spark, mixed_dir, mixed_texts):
     prints = [plain_fingerprint(text) for text in mixed_texts]
     ids = range(len(prints))
     expected = components(ids, [(a, b) for a, b in combinations(ids, 2) if distance(prints[a], prints[b]) <= 3])
-    assert by_id(queries.near_duplicate_groups(spark, mixed_dir)) == {n: (n, f"{prints[n]:016x}", expected[n]) for n in ids}
+    found = by_id(queries.near_duplicate_groups(spark, mixed_dir))
+    assert found == {n: (n, f"{prints[n]:016x}", expected[n]) for n in ids}
 
 
 @pytest.mark.parametrize("max_distance, group_variants", [(1, 2**22), (3, 2**22), (4, 2**22), (3, 5000), (2, 1)])

@@ -63,6 +63,6 @@ def test_merged_sketches_give_the_quartiles_of_all_values(spark):
 
 
 def test_rows_that_share_an_id_or_lack_one_are_judged_apart(spark):
-    good = [(1, prose(1), "en", "web"), (1, prose(1), "en", "web"), (None, prose(2), None, None), (2, prose(3, 50), "", "")]
+    good = [*[(1, prose(1), "en", "web")] * 2, (None, prose(2), None, None), (2, prose(3, 50), "", "")]
     bad = [(1, None, "en", "web"), (None, "", None, None), (3, prose(3, 49), "en", "web")]
     assert kept_records(quality_rules.keep_passing(documents(spark, good + bad))) == sorted(good, key=repr)
