@@ -1,81 +1,89 @@
-"""New questions for each user, learned from what users with the same interests practise.
+"""New questions for each user, learned from what similar users practise.
 
-A user's interests are the shares of their questions by *track* (subject and area). A question scores
-the user's share of its track times the part of all users who have practised it.
+Users fall into *circles*: those whose practised questions have the same MinHash, which two users have
+the more likely the more questions they share (Das et al., "Google News Personalization", 2007). This finds
+similar users without pairing users or questions, so the work is linear even if one user has practised
+everything. The users of a subject and area form a wider circle, and all users the widest.
+
+In a circle, a question scores the share of members who have practised it, times the part of the user's
+practice that the circle stands for. Its best score counts, so every candidate has one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drillbook.analytics.practice import ATTEMPT, best_unseen
+from drillbook.analytics.practice import ATTEMPT
 from drillbook.functions.keys import TRACK
-from drillbook.operators.joins import explode_range, lookup
+from drillbook.operators.joins import broadcast_if_small, explode_range, lookup
 from drillbook.operators.ranking import top_n
 from drillbook.operators.running import with_position
 from drillbook.sources.workspace import materialize
 
-_OFFER = [*ATTEMPT, "score"]
+# A small circle proves little: shares are taken as if it had further members, and one member's vote counts less.
+_PRIOR_MEMBERS = 10
+_FIRST_VOTE = 0.1
+_WEIGHT_OF_ALL_USERS = 0.01
 
 
-def recommend(mapped_events: DataFrame, length: int = 10, max_audience: float = 0.45) -> DataFrame:
+def recommend(
+    mapped_events: DataFrame, length: int = 10, n_hashes: int = 3, max_audience: float = 0.5, min_questions: int = 1000
+) -> DataFrame:
     """For each user, ``length`` questions that others have practised and they have not, best first.
 
-    No question is chosen for more than ``max_audience`` of the users. Users who have used up their
-    tracks get questions from elsewhere, with negative scores, for as long as any are left.
+    If there are ``min_questions`` to choose from, none goes to more than ``max_audience`` of the users.
+    Whoever loses a question that way gets their next best, and keeps it only if they have no other.
     """
     history = materialize(mapped_events.select(*ATTEMPT, *TRACK).distinct())
-    users = materialize(history.groupBy("user_id").agg(F.count("*").alias("n_practised")))
-    n_users = users.count()
-    popularity = history.groupBy(*TRACK, "question_id").agg((F.count("*") / n_users).alias("popularity"))
-    ranked = with_position(popularity, TRACK, [F.desc("popularity"), "question_id"])
-
-    interests = lookup(history.groupBy("user_id", *TRACK).count(), users, "user_id").select(
-        "user_id", *TRACK, (F.col("count") / F.col("n_practised")).alias("share")
-    )
-    score = F.col("share") * F.col("popularity")
-    # Twice the length, so that there is a next choice when a question has reached its audience.
-    offers = best_unseen(interests, ranked, history.select(*ATTEMPT), TRACK, score, 2 * length)
-    offers = materialize(_best(offers.withColumn("score", score), 2 * length))
-
-    audience = max(1, int(max_audience * n_users))
-    crowded = materialize(offers.groupBy("question_id").count().where(F.col("count") > audience).drop("count"))
-    lists = materialize(_best(_within_audience(offers, crowded, audience), length))
-
-    short_of_offers = materialize(users.join(lists.where(F.col("place") == length), "user_id", "left_anti"))
-    if short_of_offers.isEmpty():
-        return lists
-    fillers = _fillers(short_of_offers, ranked, crowded, length)
-    fillers = fillers.join(history, ATTEMPT, "left_anti").join(lists, ATTEMPT, "left_anti")
-    return _best(lists.select(*_OFFER).unionByName(fillers), length)
-
-
-def _best(offers: DataFrame, length: int) -> DataFrame:
-    best = top_n(offers.select(*_OFFER), ["user_id"], [F.desc("score"), "question_id"], length)
-    return best.select("user_id", "place", "question_id", "score")
-
-
-def _within_audience(offers: DataFrame, crowded: DataFrame, audience: int) -> DataFrame:
-    """Leave each ``crowded`` question to the users for whom it ranks highest."""
-    if crowded.isEmpty():
-        return offers
-    contested = lookup(offers, crowded, "question_id", "left_semi")
-    queue = with_position(contested, ["question_id"], ["place", F.desc("score"), "user_id"])
-    granted = queue.where(F.col("position") <= audience).drop("position")
-    return lookup(offers, crowded, "question_id", "left_anti").unionByName(granted)
-
-
-def _fillers(users: DataFrame, questions: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
-    """For each user, a stretch of all questions that is long enough to hold ``length`` unpractised ones.
-
-    Each stretch starts somewhere else, which spreads the offers evenly. Crowded questions come last.
+    n_users, n_questions = history.agg(*map(F.count_distinct, ATTEMPT)).first()
+    audience = max(1, int(max_audience * n_users) if n_questions >= min_questions else n_users)
+    # All lists together can fill no more than this many audiences, so nobody can lose more questions.
+    most_lost = length * n_users // audience
+    lists = _within_audience(materialize(_best_offers(history, n_hashes, length + most_lost)), audience, length)
+    return top_n(lists, ["user_id"], ["choice"], length).select("user_id", "place", "question_id", "score")
+
+
+def _circle_votes(history: DataFrame, n_hashes: int) -> DataFrame:
+    """Each practised question once for every ``circle`` in which it counts, with its ``part`` in the user's weight."""
+    minima = [F.min(F.xxhash64(F.lit(seed), "question_id")) for seed in range(n_hashes)]
+    users = history.groupBy("user_id").agg(F.count("*").alias("n_practised"), F.array(*minima).alias("minima"))
+    circles = F.concat(F.array(F.lit(0).cast("long"), F.xxhash64(*TRACK)), "minima")
+    votes = lookup(history, users, "user_id").select("*", F.posexplode(circles).alias("kind", "circle"))
+    weight = F.when(F.col("kind") == 0, _WEIGHT_OF_ALL_USERS).otherwise(1.0)
+    return materialize(votes.select(*ATTEMPT, "circle", (weight / F.col("n_practised")).alias("part")))
+
+
+def _best_offers(history: DataFrame, n_hashes: int, n: int) -> DataFrame:
+    """Each user's ``n`` best of all candidates, numbered by ``choice``.
+
+    A user who has practised k of a circle's questions finds n new ones among its first n + k.
     """
-    numbered = with_position(questions.select("question_id"), [], ["question_id"])
-    n_questions = numbered.count()
-    stretch = F.least(F.col("n_practised") + length + crowded.count(), F.lit(n_questions))
-    steps = explode_range(users, F.lit(1), stretch, "step")
-    steps = steps.withColumn("position", F.pmod(F.hash("user_id") + F.col("step"), F.lit(n_questions)) + 1)
-    penalties = crowded.withColumn("penalty", F.lit(1))
-    score = -F.col("step") / n_questions - F.zeroifnull("penalty")
-    return lookup(lookup(steps, numbered, "position"), penalties, "question_id", "left").select(
-        *ATTEMPT, score.alias("score")
-    )
+    votes = _circle_votes(history, n_hashes)
+    weight = (F.count("*") * F.max("part")).alias("weight")
+    members = materialize(votes.groupBy("user_id", "circle").agg(F.count("*").alias("n_seen"), weight))
+    sizes = members.groupBy("circle").agg(F.count("*").alias("n_members"))
+    ranked = with_position(votes.groupBy("circle", "question_id").count(), ["circle"], [F.desc("count"), "question_id"])
+
+    wanted = explode_range(lookup(members, sizes, "circle"), F.lit(1), F.col("n_seen") + n, "position")
+    score = F.col("weight") * (F.col("count") - 1 + _FIRST_VOTE) / (F.col("n_members") + _PRIOR_MEMBERS)
+    offers = lookup(wanted, broadcast_if_small(ranked), ["position", "circle"]).groupBy(*ATTEMPT)
+    offers = offers.agg(F.max(score).alias("score")).join(history, ATTEMPT, "left_anti")
+    best = top_n(offers, ["user_id"], [F.desc("score"), "question_id"], n, "choice")
+    return best.withColumn("n_choices", F.max("choice").over(Window.partitionBy("user_id")))
+
+
+def _within_audience(offers: DataFrame, audience: int, length: int) -> DataFrame:
+    """Let all users pick, give each overrun question to those who need it most, and let the others pick again."""
+    offers = offers.withColumn("is_lost", F.lit(False))
+    while True:
+        lists = materialize(top_n(offers, ["user_id"], ["is_lost", "choice"], length))
+        picked = lists.where("NOT is_lost")
+        # Fewer questions are overrun than audiences can be filled, which is a small multiple of the length.
+        demand = picked.groupBy("question_id").count()
+        overrun = [row.question_id for row in demand.where(F.col("count") > audience).collect()]
+        if not overrun:
+            return lists
+        is_overrun = F.col("question_id").isin(overrun)
+        queue = with_position(picked.where(is_overrun), ["question_id"], ["n_choices", F.desc("score"), "user_id"])
+        granted = queue.where(F.col("position") <= audience).select(*ATTEMPT, "position")
+        is_lost = F.col("is_lost") | (is_overrun & F.col("position").isNull())
+        offers = materialize(offers.join(granted, ATTEMPT, "left").withColumn("is_lost", is_lost).drop("position"))

@@ -5,21 +5,22 @@ A user may know a point from the start (``p_init``). After each practice day the
 with it, wrong by a slip (``p_slip``). See Corbett and Anderson (1995); without forgetting, every long
 history would end in certain mastery.
 
-Histories are spread over the tasks regardless of their point. A task smooths a whole batch of them
-at once and emits expected counts, which Spark adds up per point.
+Every point is fitted until its probabilities settle. Points with few histories do so inside one task.
+The histories of the others are spread over the tasks, which emit expected counts for Spark to add up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drillbook.functions.rates import ANSWERS, category_counts, n_answers
+from drillbook.functions.rates import ANSWERS, category_counts, n_answers, sums
 from drillbook.functions.times import day_of
-from drillbook.operators.joins import lookup
+from drillbook.operators.joins import lookup, spread
+from drillbook.session import parallelism
 from drillbook.sources.workspace import materialize
 
 
@@ -38,12 +39,15 @@ _PRIORS = {
     "p_slip": _Prior(0.2, 0.49),
 }
 _PRIOR_WEIGHT = 10
+_MEANS, _LIMITS = np.array(list(_PRIORS.values())).T
+_TOTALS = [*(f"{name}_{part}" for part in ("events", "chances") for name in _PRIORS), "log_likelihood"]
+_MAX_CYCLES = 1000
 
 
-def trace(mapped_answers: DataFrame, iterations: int = 8) -> DataFrame:
+def trace(mapped_answers: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Per user and point: ``p_mastery`` now, ``p_next_correct``, and the point's five probabilities."""
     histories = materialize(daily_histories(mapped_answers))
-    known = lookup(histories, fit(histories, iterations), "point_id")
+    known = lookup(histories, fit(histories, tolerance), "point_id")
     p_mastery = F.col("p_mastery")
     return known.mapInArrow(_with_mastery, f"{known.schema.toDDL()}, p_mastery double").select(
         "user_id",
@@ -69,26 +73,69 @@ def daily_histories(mapped_answers: DataFrame) -> DataFrame:
     )
 
 
-def fit(histories: DataFrame, iterations: int) -> DataFrame:
-    """The five probabilities of each point, from ``daily_histories``. Equal histories are smoothed once."""
+def fit(histories: DataFrame, tolerance: float = 1e-6, task_histories: int = 100_000) -> DataFrame:
+    """The five probabilities of each point, from ``daily_histories``. Equal histories are smoothed once.
+
+    A point has settled when a round moves none of them by more than ``tolerance``; if one never does, the
+    fit fails. ``task_histories`` is the most that a point may have to be fitted in one task, with the same result.
+    """
+    spark = histories.sparkSession
     distinct = materialize(histories.groupBy("point_id", "right", "wrong").count())
-    start = {name: F.lit(prior.mean) for name, prior in _PRIORS.items()}
-    parameters = distinct.select("point_id").distinct().withColumns(start)
-    counts = ", ".join(f"{name}_{part} double" for name in _PRIORS for part in ("events", "chances"))
-    for _ in range(iterations):
-        parameters = materialize(
-            lookup(distinct, parameters, "point_id")
-            .mapInArrow(_expected_counts, f"point_id long, {counts}")
-            .groupBy("point_id")
-            .agg(*(_estimate(name) for name in _PRIORS))
-        )
-    return parameters
+    sizes = distinct.groupBy("point_id").count()
+    large = sorted(row.point_id for row in sizes.where(F.col("count") > task_histories).collect())
+
+    def in_one_task(table: pa.Table) -> pa.Table:
+        (batch,) = table.combine_chunks().to_batches()
+        return _settle(np.unique(batch["point_id"]), lambda *current: _expected_totals(batch, *current), tolerance)
+
+    def in_all_tasks(points: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+        def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                totals = _expected_totals(batch, points, probabilities)
+                yield pa.record_batch([points, *totals.T], ["point_id", *_TOTALS])
+
+        schema = ", ".join(["point_id long", *(f"{name} double" for name in _TOTALS)])
+        parts = distinct.where(F.col("point_id").isin(points.tolist())).mapInArrow(partial_totals, schema)
+        return np.array([row[1:] for row in sorted(parts.groupBy("point_id").agg(*sums(*_TOTALS)).collect())])
 
+    n_groups = parallelism(spark) + distinct.count() // max(task_histories, 1)
+    small = distinct.where(~F.col("point_id").isin(large)).withColumn("group", F.pmod(F.xxhash64("point_id"), n_groups))
+    schema = ", ".join(["point_id long", *(f"{name} double" for name in _PRIORS)])
+    fitted = spread(small, "group").groupBy("group").applyInArrow(in_one_task, schema)
+    if large:
+        fitted = fitted.union(spark.createDataFrame(_settle(np.array(large), in_all_tasks, tolerance)))
+    return materialize(fitted)
 
-def _estimate(name: str) -> Column:
-    prior = _PRIORS[name]
-    share = (F.sum(f"{name}_events") + _PRIOR_WEIGHT * prior.mean) / (F.sum(f"{name}_chances") + _PRIOR_WEIGHT)
-    return F.least(share, F.lit(prior.limit)).alias(name)
+
+def _settle(points: np.ndarray, totals: Callable[[np.ndarray, np.ndarray], np.ndarray], tolerance: float) -> pa.Table:
+    """Iterate for each point until it settles, given a way to get the ``_TOTALS`` of some of the points.
+
+    After every two rounds, the fit leaps ahead along their path unless that makes the data less likely
+    (Varadhan and Roland, 2008). Plain rounds would take hundreds of passes.
+    """
+
+    def one_round(unsettled: np.ndarray, current: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        events, chances, likelihood = np.split(totals(points[unsettled], current), [len(_PRIORS), -1], axis=1)
+        prior = _PRIOR_WEIGHT * (_MEANS * np.log(current) + (1 - _MEANS) * np.log1p(-current))
+        estimates = (events + _PRIOR_WEIGHT * _MEANS) / (chances + _PRIOR_WEIGHT)
+        return np.minimum(estimates, _LIMITS), likelihood + prior.sum(axis=1, keepdims=True)
+
+    fitted, longest_leap = np.tile(_MEANS, (len(points), 1)), np.ones((len(points), 1))
+    unsettled = np.arange(len(points))
+    for _ in range(_MAX_CYCLES):
+        start = fitted[unsettled]
+        once, _ = one_round(unsettled, start)
+        twice, merit = one_round(unsettled, once)
+        step, bend = once - start, twice - 2 * once + start
+        step_size, bend_size = np.linalg.norm([step, bend], axis=2, keepdims=True)
+        leap = np.clip(step_size / np.maximum(bend_size, 1e-30), 1, longest_leap[unsettled])
+        landed, new_merit = one_round(unsettled, np.clip(start + 2 * leap * step + leap**2 * bend, twice / 2, _LIMITS))
+        fitted[unsettled] = np.where(new_merit >= merit, landed, twice)
+        longest_leap[unsettled] = np.where(new_merit >= merit, np.maximum(4 * leap, longest_leap[unsettled]), leap**0.5)
+        unsettled = unsettled[np.abs(step).max(axis=1) > tolerance]
+        if not unsettled.size:
+            return pa.table([points, *fitted.T], ["point_id", *_PRIORS])
+    raise RuntimeError(f"Knowledge tracing did not settle for the points {points[unsettled].tolist()}")
 
 
 class _Days:
@@ -114,6 +161,8 @@ class _Days:
             log_odds = np.log(self.before[day] / (1 - self.before[day])) + evidence[day]
             after = self.after[day] = (1 + np.tanh(log_odds / 2)) / 2
             self.overnight[day] = after * (1 - self.forget[day]) + (1 - after) * self.learn[day]
+        by_guessing = self.right * np.log(guess) + self.wrong * np.log1p(-guess)
+        self.log_likelihood = by_guessing + np.logaddexp(np.log(self.before) + evidence, np.log1p(-self.before))
 
     def expected_counts(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """Per probability and day, given all answers: how often its event happened, and how often it could."""
@@ -136,16 +185,14 @@ class _Days:
         }
 
 
-def _expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        days, copies = _Days(batch), batch["count"].to_numpy()
-        points, point_numbers = np.unique(batch["point_id"].to_numpy(), return_inverse=True)
-        totals = {
-            f"{name}_{part}": np.bincount(point_numbers, copies * np.add.reduceat(per_day, days.first))
-            for name, counts in days.expected_counts().items()
-            for part, per_day in zip(("events", "chances"), counts)
-        }
-        yield pa.record_batch({"point_id": points, **totals})
+def _expected_totals(batch: pa.RecordBatch, points: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    """The ``_TOTALS`` of the ascending ``points`` in a batch of distinct histories, under their ``probabilities``."""
+    batch = batch.filter(np.isin(batch["point_id"], points))
+    numbers, copies = np.searchsorted(points, batch["point_id"]), batch["count"].to_numpy()
+    days = _Days(pa.record_batch([*batch.columns, *probabilities[numbers].T], [*batch.schema.names, *_PRIORS]))
+    events, chances = zip(*days.expected_counts().values())
+    per_history = (np.add.reduceat(per_day, days.first) for per_day in (*events, *chances, days.log_likelihood))
+    return np.column_stack([np.bincount(numbers, copies * values, len(points)) for values in per_history])
 
 
 def _with_mastery(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

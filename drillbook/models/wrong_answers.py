@@ -99,16 +99,16 @@ def _log_odds(feature: str, without_own: bool = False) -> Column:
 
 
 def _regression(training: DataFrame) -> LogisticRegressionModel:
-    """Fit on features cut to a grid, so that the iterations see a table whose size does not grow."""
-    grid = F.array(*(F.rint(_log_odds(name, without_own=True) * 10) / 10 for name in _FEATURES))
+    """Fit on the exact features; rows with equal ones become one weighted example per outcome."""
+    odds = F.array(*(_log_odds(name, without_own=True) for name in _FEATURES))
     # One right and one wrong answer at even odds keep the fit defined when an outcome never occurs.
     prior = training.sparkSession.range(1).select(F.lit([0.0] * len(_FEATURES)), F.lit(1), F.lit(1))
     examples = (
-        training.select(grid.alias("grid"), "n_finish", "n_wrong")
+        training.select(odds.alias("odds"), "n_finish", "n_wrong")
         .union(prior)
-        .groupBy("grid")
+        .groupBy("odds")
         .agg(F.array(F.sum("n_finish"), F.sum("n_wrong")).alias("outcomes"))
-        .select("grid", F.posexplode("outcomes").alias("label", "weight"))
+        .select("odds", F.posexplode("outcomes").alias("label", "weight"))
     )
-    examples = materialize(examples.where("weight > 0")).withColumn("features", array_to_vector("grid"))
+    examples = materialize(examples.where("weight > 0")).withColumn("features", array_to_vector("odds"))
     return LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-8).fit(examples)

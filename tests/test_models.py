@@ -147,12 +147,31 @@ def test_learned_lists_are_full_on_odd_rows(spark, odd_dir):
     assert_full_lists_of_new_questions(offers, practised(odd_dir, f"NOT {IS_LATER}"))
 
 
+def in_one_track(spark, events):
+    return frame(spark, events, "user_id long, question_id long").withColumns({"subject": F.lit(1), "area": F.lit(1)})
+
+
 def test_no_question_goes_to_most_users_even_if_all_share_one_track(spark):
     events = [(user, item) for user in range(100) for item in (user % 5, *range(10 * user + 5, 10 * user + 15))]
-    table = frame(spark, events, "user_id long, question_id long").withColumns({"subject": F.lit(1), "area": F.lit(1)})
-    offers = rows(recommender.recommend(table))
+    offers = rows(recommender.recommend(in_one_track(spark, events)))
+    audiences = Counter(offer[2] for offer in offers)
+    assert_full_lists_of_new_questions(offers, questions_by_user(events))
+    assert max(audiences.values()) <= 50
+
+    # Whatever a user would have liked better than their last offer has gone to half of the users.
+    offered, last = {(user, item) for user, _, item, _ in offers}, {row[0]: (-row[3], row[2]) for row in offers}
+    unlimited = rows(recommender.recommend(in_one_track(spark, events), length=100, max_audience=1))
+    preferred = {(user, item) for user, _, item, score in unlimited if (-score, item) < last[user]}
+    passed_over = {item for _, item in preferred - offered}
+    assert {audiences[item] for item in passed_over} == {50}
+
+
+def test_offers_come_from_similar_users_within_a_track(spark):
+    draw = random.Random(0)
+    events = [(user, 60 * (user // 30) + item) for user in range(600) for item in draw.sample(range(60), 25)]
+    offers = rows(recommender.recommend(in_one_track(spark, events)))
     assert_full_lists_of_new_questions(offers, questions_by_user(events))
-    assert max(Counter(offer[2] for offer in offers).values()) <= 50
+    assert sum(item // 60 == user // 30 for user, _, item, _ in offers) >= 0.9 * len(offers)
 
 
 def test_segments_are_tight_and_their_centres_are_written(spark, data_dir, output):
@@ -223,6 +242,20 @@ def test_tracing_recovers_the_probabilities_of_simulated_learners(spark):
     assert fitted.asDict() == pytest.approx(truth, abs=0.03)
 
 
+def test_further_rounds_of_tracing_move_no_mastery(spark, medium_dir):
+    answers = mapped_events(spark, medium_dir, *ANSWERS)
+    settled, further = (rows(traced) for traced in (tracing.trace(answers), tracing.trace(answers, tolerance=1e-11)))
+    assert [row[3] for row in settled] == pytest.approx([row[3] for row in further], abs=0.01)
+
+
+def test_a_point_gets_the_same_fit_in_one_task_and_in_many(spark):
+    draw = random.Random(0)
+    histories = [(min(n % 10, 1), draw.choices([0, 6], k=3)) for n in range(60)]
+    histories = [(point, right, [6 - n for n in right]) for point, right in histories]
+    table = frame(spark, histories, "point_id long, right array<long>, wrong array<long>")
+    assert np.allclose(rows(tracing.fit(table, task_histories=6)), rows(tracing.fit(table)))
+
+
 def test_tracing_predicts_later_answers(spark, medium_dir):
     earlier = mapped_events(spark, medium_dir, *ANSWERS).where(F.col("saved_at") < moment(HOLDOUT_START))
     p_wrong = {row[:2]: 1 - row.p_next_correct for row in tracing.trace(earlier).collect()}
