@@ -12,7 +12,7 @@ from drillbook.analytics import behaviour
 from drillbook.functions.rates import WEAK_THRESHOLD, is_weak, sums
 from drillbook.operators.cooccurrence import Prune, pair_counts
 from drillbook.operators.graphs import connected_components, spanning_forest
-from drillbook.operators.joins import lookup, spread
+from drillbook.operators.joins import broadcast_if_small, lookup, spread
 from drillbook.operators.ranking import greatest_per_key, top_n
 from drillbook.operators.similarity import similar_sets
 from drillbook.sources.readers import LINE_ID
@@ -25,18 +25,23 @@ def weak_sets(rates: DataFrame, threshold: float = WEAK_THRESHOLD) -> DataFrame:
 
 
 def weak_point_rules(weak: DataFrame, min_users: int = 5) -> DataFrame:
-    """From ``weak_sets``: 'users weak in this point are also weak in that one', with confidence and lift."""
-    weak = materialize(weak)
-    n_users = weak.select("user_id").distinct().count()
-    members = weak.select("user_id", F.lit(0).alias("group"), F.col("point_id").alias("item"))
-    confidence = F.col("n_together") / F.col("support")
-    expected = F.col("support").cast("double") * F.col("other_support") / n_users
-    return pair_counts(members, ["user_id"], min_users).select(
-        F.col("item").alias("point_id"),
-        F.col("other").alias("other_point_id"),
-        F.col("n_together").alias("n_both"),
-        confidence.alias("confidence"),
-        (F.col("n_together") / expected).alias("lift"),
+    """From ``weak_sets``: 'users weak in this point are also weak in that one', with confidence and lift.
+
+    The syllabus bounds a weak set, so its pairs can be written out; they are counted before the shuffle.
+    """
+    sets = materialize(weak.groupBy("user_id").agg(F.collect_list("point_id").alias("points")))
+    members = spread(sets, "user_id").select(F.explode("points").alias("point_id"), "points")
+    pairs = members.select("point_id", F.explode("points").alias("other_point_id"))
+    counts = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n_both"))
+    counts = materialize(counts.where(F.col("n_both") >= min_users))
+    supports = broadcast_if_small(counts.where("point_id = other_point_id").select("point_id", "n_both"))
+
+    rules = lookup(counts.where("point_id != other_point_id"), supports.toDF("point_id", "support"), "point_id")
+    expected = F.col("support").cast("double") * F.col("other_support") / sets.count()
+    return lookup(rules, supports.toDF("other_point_id", "other_support"), "other_point_id").select(
+        *counts.columns,
+        (F.col("n_both") / F.col("support")).alias("confidence"),
+        (F.col("n_both") / expected).alias("lift"),
     )
 
 

@@ -1,10 +1,9 @@
 """Pairs of sets with a high Jaccard similarity.
 
-MinHash bands propose candidates, and every candidate is verified exactly. A few popular items can
-put very many dissimilar sets into one band bucket; such a bucket is not paired up. Its sets go
-through prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
-2008), which looks only at their rarest items and misses no pair. Sets stay rows throughout, so
-they can be of any size.
+Equal sets are searched once. MinHash bands propose candidates, and a bucket of any size is paired in
+blocks of bounded size, spread over the tasks. A bitmap of each set rules out most false candidates on
+the spot, and never a true one (Sandes et al., "Bitmap Filter", 2020); the rest are verified exactly.
+Sets stay rows throughout, so they can be of any size.
 """
 
 from fractions import Fraction
@@ -12,39 +11,32 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drillbook.operators.joins import broadcast_if_small, lookup
-from drillbook.operators.running import with_position
+from drillbook.operators.joins import broadcast_if_small, lookup, spread
 from drillbook.sources.workspace import materialize
 
 _PAIR = ["set_id", "size", "other_set_id", "other_size"]
+_BITMAP = [f"bits_{number}" for number in range(4)]
 
 
 def similar_sets(
     members: DataFrame,
     min_jaccard: float,
     min_size: int = 1,
-    bands: int = 24,
-    band_width: int = 4,
-    crowded_above: int = 32,
+    bands: int = 40,
+    band_width: int = 5,
+    block_size: int = 256,
 ) -> DataFrame:
     """Pairs ``set_id`` < ``other_set_id`` with their exact ``n_shared`` and ``jaccard``.
 
     ``members`` has ``set_id`` and ``item``; repeats count once. A pair of similarity ``j`` is missed
-    with probability ``(1 - j ** band_width) ** bands``: by default 3.6% at 0.6 and 0.1% at 0.7.
+    with probability ``(1 - j ** band_width) ** bands``: by default 3.9% at 0.6 and 0.1% at 0.7.
     """
     threshold = Fraction(str(min_jaccard))
     members = materialize(members.select("set_id", "item").distinct())
-    buckets = materialize(_band_buckets(members, min_size, bands, band_width))
-    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
-    buckets = lookup(buckets, broadcast_if_small(shared), "bucket")
-
-    is_crowded = F.col("count") > crowded_above
-    sparse = buckets.where(~is_crowded)
-    candidates = _meeting(sparse, sparse, "bucket", threshold).select(*_PAIR)
-    if not shared.where(is_crowded).isEmpty():
-        crowd = _members_of(buckets.where(is_crowded).select("set_id", "size"), members)
-        candidates = candidates.unionByName(_prefix_candidates(crowd, threshold))
-    return _verified(materialize(candidates.distinct()), members, threshold)
+    sets = materialize(_with_originals(members, min_size))
+    members = _members_of(sets.where("set_id = original_id").select("set_id"), members)
+    proposed = candidates(band_buckets(members, bands, band_width), threshold, block_size)
+    return _with_copies(_verified(materialize(proposed), members, threshold), sets)
 
 
 def _members_of(sets: DataFrame, members: DataFrame) -> DataFrame:
@@ -55,58 +47,83 @@ def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _band_buckets(members: DataFrame, min_size: int, bands: int, band_width: int) -> DataFrame:
+def _with_originals(members: DataFrame, min_size: int) -> DataFrame:
+    """Each large enough set with the smallest id among the sets of the same size and 128-bit digest."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in ("low", "high")))
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), digest.alias("digest"))
+    sets = sets.where(F.col("size") >= min_size)
+    originals = sets.groupBy("size", "digest").agg(F.min("set_id").alias("original_id"))
+    return lookup(sets, originals, ["size", "digest"]).drop("digest")
+
+
+def band_buckets(members: DataFrame, bands: int, band_width: int) -> DataFrame:
     """One row per set and band; sets that agree in all minimum hashes of a band share its ``bucket``."""
-    minima = [
-        ", ".join(f"min(xxhash64({band * band_width + offset}, item))" for offset in range(band_width))
-        for band in range(bands)
+    minima = [F.min(F.xxhash64("item", "band", F.lit(number))) for number in range(band_width)]
+    place = f"pmod(hash(item), {64 * len(_BITMAP)})"
+    bitmap = [
+        F.expr(f"bit_or(IF({place} DIV 64 = {number}, shiftleft(1L, {place} % 64), 0)) AS {name}")
+        for number, name in enumerate(_BITMAP)
     ]
-    signature = F.array(*(F.expr(f"xxhash64({band})") for band in minima))
-    return (
-        members.groupBy("set_id")
-        .agg(F.count("*").alias("size"), signature.alias("buckets"))
-        .where(F.col("size") >= min_size)
-        .select("set_id", "size", F.explode_outer("buckets").alias("bucket"))
-    )
+    # Sorted, a set's rows follow each other, and combine before the shuffle whatever the number of sets.
+    banded = members.sortWithinPartitions("set_id").withColumn("band", F.explode(F.lit(list(range(bands)))))
+    bucket = F.xxhash64(*minima).alias("bucket")
+    buckets = banded.groupBy("set_id", "band").agg(F.count("*").alias("size"), bucket, *bitmap)
+    return materialize(buckets.drop("band"))
 
 
-def _meeting(smaller: DataFrame, larger: DataFrame, key: str, threshold: Fraction) -> DataFrame:
-    """Sets that meet on ``key`` and whose sizes allow the threshold, the smaller set first."""
-    others = larger.withColumnsRenamed({name: f"other_{name}" for name in larger.columns if name != key})
+def candidates(buckets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+    """The pairs that share one of the ``band_buckets`` and may reach the threshold, the smaller set first."""
+    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
+    n_blocks = F.ceil(F.col("count") / block_size)
+    rows = lookup(buckets, broadcast_if_small(shared), "bucket").select(
+        *buckets.columns,
+        F.pmod(F.xxhash64("set_id"), n_blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other_block"),
+    )
+    other_names = [name if name == "bucket" else f"other_{name}" for name in buckets.columns]
+    others = rows.toDF(*other_names, "other_block", "block")
+    tile = ["bucket", "block", "other_block"]
+
+    # Every bit in which the bitmaps differ stands for an item that only one of the sets has.
+    n_apart = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAP)
+    n_apart, total = F.greatest(n_apart, F.col("other_size") - F.col("size")), F.col("size") + F.col("other_size")
     return (
-        smaller.join(others, key)
+        spread(rows, *tile)
+        .join(spread(others, *tile), tile)
         .where(F.struct("size", "set_id") < F.struct("other_size", "other_set_id"))
-        .where(_at_least(F.col("size"), F.col("other_size"), threshold))
+        .where(_at_least(total - n_apart, total + n_apart, threshold))
+        .select(*_PAIR)
+        .distinct()
     )
 
 
-def _prefix_candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs whose rarest shared item leaves both sets enough further items to reach the threshold."""
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    commonest_first = [F.desc("frequency"), F.desc("item")]
-    ranked = with_position(lookup(members, frequencies, "item"), ["set_id"], commonest_first, "remaining")
-
-    remaining, size = F.col("remaining"), F.col("size")
-    overlap_share = threshold / (1 + threshold)
-    as_smaller = ranked.where(_at_least(remaining, 2 * size, overlap_share))
-    as_larger = ranked.where(_at_least(remaining, size, threshold))
-    reachable = _at_least(F.least("remaining", "other_remaining"), size + F.col("other_size"), overlap_share)
-    return _meeting(as_smaller, as_larger, "item", threshold).where(reachable).select(*_PAIR)
-
-
-def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    members = _members_of(candidates.select(F.explode(F.array("set_id", "other_set_id")).alias("set_id")), members)
+def _verified(proposed: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    members = _members_of(proposed.select(F.explode(F.array("set_id", "other_set_id")).alias("set_id")), members)
     other_members = members.withColumnRenamed("set_id", "other_set_id")
-    shared = lookup(candidates, members, "set_id").join(other_members, ["other_set_id", "item"], "left_semi")
+    shared = lookup(proposed, members, "set_id").join(other_members, ["other_set_id", "item"], "left_semi")
     n_either = F.col("size") + F.col("other_size") - F.col("n_shared")
     return (
         shared.groupBy(*_PAIR)
         .agg(F.count("*").alias("n_shared"))
         .where(_at_least(F.col("n_shared"), n_either, threshold))
+        .select("set_id", "other_set_id", "n_shared", (F.col("n_shared") / n_either).alias("jaccard"))
+    )
+
+
+def _with_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Turn pairs of originals into the pairs of all their copies, and pair the copies of one original."""
+    copied = sets.where("set_id != original_id").select("original_id", "size").distinct()
+    copied = copied.select("original_id", F.col("original_id").alias("other"), "size", F.lit(1.0))
+    pairs = pairs.union(copied).toDF("original_id", "other_original_id", "n_shared", "jaccard")
+    copies = broadcast_if_small(sets.select("original_id", "set_id"))
+    half = spread(lookup(pairs, copies, "original_id"), "set_id", "other_original_id")
+    return (
+        lookup(half, copies.toDF("other_original_id", "other_set_id"), "other_original_id")
+        .where("original_id != other_original_id OR set_id < other_set_id")
         .select(
             F.least("set_id", "other_set_id").alias("set_id"),
             F.greatest("set_id", "other_set_id").alias("other_set_id"),
             "n_shared",
-            (F.col("n_shared") / n_either).alias("jaccard"),
+            "jaccard",
         )
     )

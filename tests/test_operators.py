@@ -1,14 +1,16 @@
 """The general operators against brute force, with sizes that make them split their work."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import accumulate, combinations, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from drillbook.operators import graphs, id_lists, running
+from drillbook.operators import graphs, id_lists, running, similarity
 from drillbook.operators.cooccurrence import pair_counts
 from drillbook.operators.joins import explode_range, lookup
 from drillbook.operators.similarity import similar_sets
@@ -93,17 +95,31 @@ def test_pair_counts_prune_a_huge_set_before_its_pairs_leave_a_task(spark):
     assert pair_counts(members, ["id"], 2, lambda pairs: pairs.groupby("item").head(1)).count() == 3000
 
 
-@pytest.mark.parametrize("crowded_above", [0, 2, 1000])
-def test_similar_sets_finds_the_pairs_with_and_without_crowded_buckets(spark, draw, crowded_above):
+@pytest.mark.parametrize("block_size", [2, 1000])
+def test_similar_sets_finds_the_pairs_in_whole_and_in_divided_buckets(spark, draw, block_size):
     popular = set(range(8))
     sets = [popular | set(draw.sample(range(8, 24), draw.randint(0, 9))) for _ in range(60)] + [set(range(500))]
+    sets += sets[:6] * 2
     members = frame(spark, [(n, item) for n, items in enumerate(sets) for item in items] * 2, "set_id long, item long")
     expected = {
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if min(len(x), len(y)) >= 10 and 5 * len(x & y) >= 3 * len(x | y)
     }
-    assert rows(similar_sets(members, 0.6, 10, bands=32, band_width=2, crowded_above=crowded_above)) == sorted(expected)
+    assert rows(similar_sets(members, 0.6, 10, bands=32, band_width=2, block_size=block_size)) == sorted(expected)
+
+
+def test_similar_sets_pairs_few_of_many_sets_that_draw_on_few_items(spark, draw):
+    sets = [draw.sample(range(80), 30) for _ in range(3800)]
+    sets += [items[:23] + draw.sample(sorted(set(range(80)) - set(items)), 7) for items in sets[:200]]
+    members = frame(spark, [(n, item) for n, items in enumerate(sets) for item in items], "set_id long, item long")
+
+    buckets = similarity.band_buckets(members, 40, 5)
+    grouped = buckets.groupBy("bucket").agg(F.sort_array(F.collect_list("set_id"))).collect()
+    proposed = {pair for _, ids in grouped for pair in combinations(ids, 2)}
+    candidates = rows(similarity.candidates(buckets, Fraction(3, 5), 32).select("set_id", "other_set_id"))
+    assert set(candidates) <= proposed and len(proposed) < 0.05 * math.comb(4000, 2) and len(candidates) < 10_000
+    assert len({pair[:2] for pair in rows(similar_sets(members, 0.6))} & {(n, 3800 + n) for n in range(200)}) >= 180
 
 
 def hops_by_search(edges):
