@@ -26,7 +26,7 @@ def _build(
     spark: SparkSession, legacy_questions: Source, output: str, table: str, index: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Index the usable documents; the others go to ``<output>/rejected_legacy_questions``."""
-    documents = legacy_questions.read_checked(spark, schemas.LEGACY_QUESTIONS)
+    documents = legacy_questions.read_checked(spark, schemas.LEGACY_QUESTIONS, keep_unreadable=True)
     cells, _ = side_by_side(
         spark,
         lambda: publish(index(catalogue.narrow(documents)), output, table),

@@ -29,7 +29,7 @@ def run(
     Unusable input goes to ``<output>/rejected_questions`` and ``<output>/rejected_lines``. The number of
     events in each list is logged and kept in ``<output>/event_counts``.
     """
-    documents = questions.read_checked(spark, schemas.QUESTIONS)
+    documents = questions.read_checked(spark, schemas.QUESTIONS, keep_unreadable=True)
     lines = lists.read(spark)
     cells = mastery.weak_cells(mastery.pair_rates(lines, documents), threshold)
     served, *_ = side_by_side(
@@ -68,12 +68,15 @@ def upsert(stored: DataFrame, fresh: DataFrame, output: str) -> DataFrame:
     old = target.read().withColumnRenamed("cell_value", "old_value")
     outcome = (
         F.when(F.col("old_value").isNull(), "inserted")
+        .when(F.col("cell_value").isNull(), "kept")
         .when(F.col("old_value") == F.col("cell_value"), "unchanged")
         .otherwise("updated")
     )
-    compared = materialize(fresh.join(old, _CELL_IN_TABLE, "left").withColumn("outcome", outcome).drop("old_value"))
-    target.merge(compared.where(F.col("outcome") != "unchanged").drop("outcome"))
-    return target.read().join(compared.drop("cell_value"), _CELL_IN_TABLE, "left").fillna({"outcome": "kept"})
+    value = F.coalesce("cell_value", "old_value").alias("cell_value")
+    compared = fresh.join(old, _CELL_IN_TABLE, "full")
+    merged = materialize(compared.select(*_CELL_IN_TABLE, value, outcome.alias("outcome")))
+    target.merge(merged.where(F.col("outcome").isin("inserted", "updated")).drop("outcome"))
+    return merged
 
 
 def remove_stale(stored: DataFrame, rates: DataFrame, output: str, threshold: float = WEAK_THRESHOLD) -> DataFrame:

@@ -4,51 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillbook.analytics import catalogue
-from drillbook.sources.readers import Dataset, offer_view
+from drillbook.plans.inputs import dataset
+from drillbook.sources.readers import offer_view
 from drillbook.sources.tables import publish
 
 
 def question_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable document of the current collection, repeats included, with the depth of its path."""
-    usable = Dataset(spark, data_dir).questions().where(catalogue.is_valid())
+    usable = dataset(spark, data_dir).questions().where(catalogue.is_valid())
     return usable.select("question_id", "subject", "exam_year", "area", F.size("points").alias("n_points"))
 
 
 def question_point_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable question one point key; the collection is also offered to SQL as 'questions'."""
-    return catalogue.question_points(offer_view(Dataset(spark, data_dir).questions(), "questions"))
+    return catalogue.question_points(offer_view(dataset(spark, data_dir).questions(), "questions"))
 
 
 def question_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable documents of the double-typed legacy collection, as integers."""
-    return catalogue.narrow(Dataset(spark, data_dir).legacy_questions())
+    return catalogue.narrow(dataset(spark, data_dir).legacy_questions())
 
 
 def question_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the documents of both collections that the jobs leave out, with the reason."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     rejected = catalogue.rejected_documents(data.questions(), data.legacy_questions())
     return publish(rejected, output, "rejected_documents").drop("document")
 
 
 def catalogue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two collections disagree; rates come from one of them and the indexes from the other."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return catalogue.differences(data.questions(), data.legacy_questions())
 
 
 def catalogue_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one collection in which legacy documents fill the gaps of the current one."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     merged = publish(catalogue.merged(data.questions(), data.legacy_questions()), output, "merged_questions")
     return merged.select("question_id", "origin", "point_key", "point_path")
 
 
 def point_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A display name for every point, by majority among the names that the questions carry."""
-    return catalogue.point_names(Dataset(spark, data_dir).legacy_questions())
+    return catalogue.point_names(dataset(spark, data_dir).legacy_questions())
 
 
 def point_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point hierarchy rebuilt from the question paths, with the cycles that misfiling has left."""
-    return catalogue.point_ancestors(Dataset(spark, data_dir).questions())
+    return catalogue.point_ancestors(dataset(spark, data_dir).questions())

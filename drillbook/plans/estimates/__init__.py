@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from drillbook.analytics import associations, estimates
-from drillbook.plans.inputs import mapped_events, pair_rates
-from drillbook.sources.readers import Dataset
+from drillbook.plans.inputs import dataset, mapped_events, pair_rates
 from drillbook.sources.tables import publish
 
 
@@ -26,10 +25,10 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The questions that each account for at least 0.1% of their subject's mistakes."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return estimates.frequent_mistakes(data.lines("wrong"), data.questions())
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users with nearly the same mistakes: study peers, or duplicate accounts."""
-    return associations.similar_users(Dataset(spark, data_dir).lines("wrong"))
+    return associations.similar_users(dataset(spark, data_dir).lines("wrong"))

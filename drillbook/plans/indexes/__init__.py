@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drillbook.analytics import catalogue, indexes
 from drillbook.jobs import indexes as jobs
-from drillbook.sources.readers import Dataset
+from drillbook.plans.inputs import dataset
 from drillbook.sources.tables import publish
 from drillbook.sources.workspace import output_folder
 from drillbook.store import versions
@@ -12,18 +12,18 @@ from drillbook.store.layout import QUESTION_INDEX
 
 
 def _narrowed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.narrow(Dataset(spark, data_dir).legacy_questions())
+    return catalogue.narrow(dataset(spark, data_dir).legacy_questions())
 
 
 def point_questions_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the question index job: write the question ids of each subject, area and third-level point."""
-    legacy = Dataset(spark, data_dir).source("legacy_questions")
+    legacy = dataset(spark, data_dir).source("legacy_questions")
     return jobs.build_question_index(spark, legacy, output_folder(spark, output))
 
 
 def subject_points_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the point index job: write the distinct third-level points of each subject and area."""
-    legacy = Dataset(spark, data_dir).source("legacy_questions")
+    legacy = dataset(spark, data_dir).source("legacy_questions")
     return jobs.build_point_index(spark, legacy, output_folder(spark, output))
 
 
@@ -46,5 +46,5 @@ def point_question_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the served question index with a fresh build: what each row lacks or should not hold."""
-    served = versions.latest(Dataset(spark, data_dir).cells().where(QUESTION_INDEX.holds()))
+    served = versions.latest(dataset(spark, data_dir).cells().where(QUESTION_INDEX.holds()))
     return indexes.drift(served, _narrowed(spark, data_dir))

@@ -5,19 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from drillbook.analytics import behaviour, mastery
+from drillbook.session import configure
 from drillbook.sources.readers import Dataset
 
 # Rules and models learn from what was saved before this day and are tested on the rest.
 HOLDOUT_START = date(2024, 4, 1)
 
 
+def dataset(spark: SparkSession, data_dir: str) -> Dataset:
+    """The tables of a named query. Such a query is an entry point, so it applies ``session.configure``."""
+    return Dataset(configure(spark), data_dir)
+
+
 def mapped_events(spark: SparkSession, data_dir: str, *categories: str) -> DataFrame:
     """The events of the given lists, or of all three, whose question has a point."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return behaviour.mapped_events(data.lines(*categories), data.questions())
 
 
 def pair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and wrong rate of every user and practised point."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return mastery.pair_rates(data.lines(), data.questions())

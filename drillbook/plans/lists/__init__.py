@@ -7,62 +7,62 @@ from drillbook.analytics import behaviour
 from drillbook.analytics.mastery import PAIR
 from drillbook.functions.keys import point_key
 from drillbook.functions.rates import ANSWERS
-from drillbook.sources.readers import Dataset
+from drillbook.plans.inputs import dataset
 from drillbook.sources.tables import Table, publish
 from drillbook.sources.workspace import output_folder
 
 
 def behaviour_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the three lists into one typed table, divided by category, with a row per listed question."""
-    events = behaviour.events(Dataset(spark, data_dir).lines())
+    events = behaviour.events(dataset(spark, data_dir).lines())
     columns = ["category", "user_id", "question_id", "saved_at", "exported_on"]
     return publish(events.select(*columns), output, "events", partition_by=["category"])
 
 
 def behaviour_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine malformed list lines with a reason, so that they do not fail a run."""
-    return publish(behaviour.rejected_lines(Dataset(spark, data_dir).lines()), output, "rejected_lines")
+    return publish(behaviour.rejected_lines(dataset(spark, data_dir).lines()), output, "rejected_lines")
 
 
 def behaviour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of each list: lines, events, users, mapped events and records."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return behaviour.volume(data.numbered_lines(), data.questions())
 
 
 def unmapped_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed questions that no rate takes in because they have no point, why, and their activity."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return behaviour.unmapped_questions(data.lines(), data.questions())
 
 
 def record_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per point within each single line, before any summing per user."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return behaviour.line_records(data.numbered_lines(), data.questions())
 
 
 def user_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per list, user and point over all lines, including points that were only bookmarked."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     counts = behaviour.mapped_events(data.lines(), data.questions()).groupBy("category", *PAIR).count()
     return counts.select("category", "user_id", point_key(), F.col("count").alias("n_events"))
 
 
 def record_pair_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """How per-line finish and wrong counts multiply when they are joined before they are summed."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return behaviour.record_pairs(behaviour.line_records(data.numbered_lines(*ANSWERS), data.questions()))
 
 
 def list_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's overall wrong rate straight from the lengths of their finish and wrong lists."""
-    return behaviour.list_rates(Dataset(spark, data_dir).lines(*ANSWERS))
+    return behaviour.list_rates(dataset(spark, data_dir).lines(*ANSWERS))
 
 
 def list_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite each user's many small lines as few clean ones: text files, one folder per category."""
-    compacted = behaviour.compacted_lines(Dataset(spark, data_dir).lines())
+    compacted = behaviour.compacted_lines(dataset(spark, data_dir).lines())
     files = Table(spark, f"{output_folder(spark, output)}/lists", partition_by=["category"], format="text")
     chunk_no = F.get(F.split("line", "_", 3), 1).cast("int")
     return files.replace(compacted).select(

@@ -7,27 +7,26 @@ from drillbook.analytics import behaviour
 from drillbook.functions.rates import ANSWERS
 from drillbook.functions.times import moment
 from drillbook.models import ability, forecast, recommender, segments, tracing, wrong_answers
-from drillbook.plans.inputs import HOLDOUT_START, mapped_events
-from drillbook.sources.readers import Dataset
+from drillbook.plans.inputs import HOLDOUT_START, dataset, mapped_events
 from drillbook.sources.tables import publish
 from drillbook.sources.workspace import output_folder
 
 
 def ability_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit user ability and question difficulty together, so that hard questions do not make users look weak."""
-    return ability.fit(behaviour.events(Dataset(spark, data_dir).lines(*ANSWERS)))
+    return ability.fit(behaviour.events(dataset(spark, data_dir).lines(*ANSWERS)))
 
 
 def wrong_answer_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a model of wrong answers, and score the held-out weeks with the saved model."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     folder = f"{output_folder(spark, output)}/wrong_answer_model"
     return wrong_answers.score_later_answers(data.lines(*ANSWERS), data.questions(), HOLDOUT_START, folder)
 
 
 def unseen_point_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each user's wrong rate in the points that they first practise in the held-out weeks."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return forecast.unseen_point_rates(data.lines(*ANSWERS), data.questions(), HOLDOUT_START)
 
 
@@ -38,7 +37,7 @@ def learned_practice_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster users into eight segments by where their mistakes fall, and write the segments' centres."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     users, centres = segments.segment_users(data.lines("wrong"), data.questions())
     publish(centres, output, "segment_centres")
     return users

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drillbook.analytics import associations, paths
 from drillbook.functions.rates import ANSWERS
-from drillbook.plans.inputs import mapped_events, pair_rates
-from drillbook.sources.readers import Dataset
+from drillbook.plans.inputs import dataset, mapped_events, pair_rates
 
 
 def weak_point_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,19 +19,19 @@ def weak_point_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question, the five others on its point that are most often failed together with it."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return associations.related_questions(data.numbered_lines("wrong"), data.questions())
 
 
 def mistake_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group questions that are failed together into clusters that can be served as drill sets."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return associations.mistake_clusters(data.numbered_lines("wrong"), data.questions())
 
 
 def untagged_question_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a point for every unmapped question from the questions that are practised with it."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return associations.proposed_points(data.numbered_lines(), data.questions())
 
 

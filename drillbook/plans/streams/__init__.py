@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from drillbook.functions.rates import ANSWERS
 from drillbook.jobs import incremental
+from drillbook.plans.inputs import dataset
 from drillbook.sources import schemas
 from drillbook.sources.exports import backfill, list_folders
-from drillbook.sources.readers import Dataset, ListFolders
+from drillbook.sources.readers import ListFolders
 from drillbook.sources.workspace import output_folder
 from drillbook.streaming import activity, indexes, ingest, store, weak_points
 
@@ -29,13 +30,13 @@ def _backfill_lists(
 
 def stream_behaviour_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest list files as they land: drop redelivered lines, quarantine bad ones, append events once."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = dataset(spark, data_dir), output_folder(spark, output)
     return _backfill_lists(data.stored_lines(), output, lambda lists: ingest.ingest(spark, lists, output))
 
 
 def stream_weak_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the served weak points current while list lines stream in."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = dataset(spark, data_dir), output_folder(spark, output)
     return _backfill_lists(
         data.stored_lines(), output, lambda lists: weak_points.keep_current(spark, lists, data.questions(), output)
     )
@@ -43,7 +44,7 @@ def stream_weak_points(spark: SparkSession, data_dir: str, output: str | None =
 
 def weak_points_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a count table and the weak points up to date from newly exported daily folders only."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = dataset(spark, data_dir), output_folder(spark, output)
     return _backfill_lists(
         data.stored_lines(),
         output,
@@ -54,7 +55,7 @@ def weak_points_incremental(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_mastery_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert whenever a day's export turns a user's point weak or makes it mastered again."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = dataset(spark, data_dir), output_folder(spark, output)
     return _backfill_lists(
         data.stored_lines(), output, lambda lists: weak_points.raise_alerts(spark, lists, data.questions(), output)
     )
@@ -62,7 +63,7 @@ def stream_mastery_alerts(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_point_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count daily practice per point in event time, and keep late lines apart from the daily figures."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = dataset(spark, data_dir), output_folder(spark, output)
     return _backfill_lists(
         data.stored_lines(), output, lambda lists: activity.count_daily_practice(spark, lists, data.questions(), output)
     )
@@ -70,21 +71,21 @@ def stream_point_activity(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_practice_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each user's streamed answers into practice sessions."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = dataset(spark, data_dir), output_folder(spark, output)
     lines = data.stored_lines(*ANSWERS)
     return _backfill_lists(lines, output, lambda lists: activity.track_sessions(spark, lists, output))
 
 
 def stream_corrected_mistakes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match the wrong stream with the finish stream to report mistakes that are put right within a week."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = dataset(spark, data_dir), output_folder(spark, output)
     lines = data.stored_lines(*ANSWERS)
     return _backfill_lists(lines, output, lambda lists: activity.track_corrections(spark, lists, output))
 
 
 def stream_question_indexes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain both serving indexes while question documents stream in."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = dataset(spark, data_dir), output_folder(spark, output)
     landing = f"{output}/landing"
     # Documents carry no time of arrival, so any order will do.
     order = F.hash("question_id")
@@ -93,7 +94,7 @@ def stream_question_indexes(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_cell_mutations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a current copy of the store from its stream of puts and deletes, which come late and repeated."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = dataset(spark, data_dir), output_folder(spark, output)
     landing = f"{output}/landing"
     order = F.col("mutation_id")
     return backfill(data.mutations(), order, landing, lambda: store.mirror(spark, data.cells(), landing, output))

@@ -1,8 +1,11 @@
 """The few file operations that jobs need, on whichever file system the cluster has configured."""
 
+import hashlib
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -29,6 +32,25 @@ def last_change(spark: SparkSession, pattern: str) -> datetime | None:
     return datetime.fromtimestamp(max(times) // 1000, timezone.utc) if times else None
 
 
+def run_id(spark: SparkSession, inputs: Sequence[str | None], output: str, *settings: object) -> str:
+    """An id for a run, which changes with its settings and with the name, size or time of any input file.
+
+    Inputs that lie within ``output`` do not count, since the run itself changes them.
+    """
+    if not all(inputs):
+        raise ValueError("A run needs an id of its own if one of its inputs is not made of files.")
+
+    def in_full(path: str) -> str:
+        file_system, folder = _resolve(spark, path)
+        return f"{file_system.makeQualified(folder).toString()}/"
+
+    state = None
+    if outside := [path for path in inputs if not in_full(path).startswith(in_full(output))]:
+        files = spark.read.load(outside, "binaryFile", recursiveFileLookup=True)
+        (state,) = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
+    return hashlib.sha256(repr((state, *settings)).encode()).hexdigest()[:16]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file; an existing one is an error."""
     file_system, file = _resolve(spark, path)

@@ -1,7 +1,4 @@
-"""Readers for the question collections, the list exports and the store's tables.
-
-Reading a source applies ``session.configure``, so that a session started elsewhere joins it safely too.
-"""
+"""Readers for the question collections, the list exports and the store's tables."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -11,13 +8,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from drillbook.functions.rates import CATEGORIES
 from drillbook.operators.joins import on_all_cores
-from drillbook.session import configure
 from drillbook.sources import folders, schemas
-from drillbook.sources.tables import Table, open_table
+from drillbook.sources.tables import tables_in
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +22,8 @@ LINE_ID = ["file_id", "line_no"]
 
 _LINE = StructType([schemas.LINES["line"]])
 _TYPED_FORMATS = ("parquet", "orc")
+_PARSED_FORMATS = ("json", "csv")
+_UNREADABLE = StructField("_corrupt_record", StringType())
 
 
 @dataclass(frozen=True)
@@ -44,22 +42,27 @@ class Source:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The declared columns of the input."""
         stored = self._as_stored(schema)
-        rows = configure(spark).read.load(self.path, self.format, stored, **self.options)
+        rows = spark.read.load(self.path, self.format, stored, **self.options)
         return rows.select(stored.names).toDF(*schema.names)
 
-    def read_checked(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read_checked(self, spark: SparkSession, schema: StructType, keep_unreadable: bool = False) -> DataFrame:
         """Like ``read``, but fail at once on a missing column, which would otherwise read as nulls.
 
-        The path may also be that of a table which another job has written.
+        In a format without a schema, a column is missing if no record has a readable value for it. There,
+        ``keep_unreadable`` adds a column with the text of each record that does not parse. The path may also
+        be that of a table which another job has written, or of a folder of such tables.
         """
-        if self.path and Table(spark, self.path).exists():
-            rows = open_table(configure(spark), self.path).read()
-            schemas.require_columns(rows.schema, schema, self.path)
-            return rows.select(schema.names)
+        if written := [table.read() for table in tables_in(spark, self.path)] if self.path else []:
+            for rows in written:
+                schemas.require_columns(rows.schema, schema, self.path)
+            return reduce(DataFrame.union, (rows.select(schema.names) for rows in written))
         if self.format in _TYPED_FORMATS:
             found = spark.read.load(self.path, self.format, **self.options).schema
             schemas.require_columns(found, self._as_stored(schema), self.path)
-        return self.read(spark, schema)
+        elif self.format != "text":
+            schemas.require_values(self.read(spark, schema), schema, self.path or self.format)
+        keeps_text = keep_unreadable and self.format in _PARSED_FORMATS
+        return self.read(spark, StructType([*schema, _UNREADABLE]) if keeps_text else schema)
 
     def _as_stored(self, schema: StructType) -> StructType:
         return StructType([StructField(self.columns.get(item.name, item.name), item.dataType) for item in schema])
@@ -82,11 +85,20 @@ class ListFolders:
         """The subfolders of a table that is divided by category."""
         return cls(*(f"{root}/category={category}" for category in CATEGORIES), format)
 
+    def paths(self) -> list[str]:
+        """Where the three lists lie."""
+        return [getattr(self, name) for name in CATEGORIES]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All files as the columns ``category`` and ``line``."""
         lists = {name: Source(getattr(self, name), self.format).read_checked(spark, _LINE) for name in CATEGORIES}
         return on_all_cores(by_category(lists))
 
+    def read_whole(self, spark: SparkSession, category: str) -> DataFrame:
+        """One list with all the columns that its format holds."""
+        schema = _LINE if self.format == "text" else schemas.LINES
+        return Source(getattr(self, category), self.format).read_checked(spark, schema)
+
     def read_since(self, spark: SparkSession, time: datetime | None) -> DataFrame:
         """Like ``read``, but only the files written after a UTC ``time``, if there is one."""
         options = {"modifiedAfter": f"{time:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"} if time else {}

@@ -1,5 +1,7 @@
 """Declared schemas of the inputs."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -80,6 +82,14 @@ BY_TABLE = {
     "store_reads": READS,
 }
 
+# Columns without which a record is still of use, so that a whole input may lack them.
+_OPTIONAL = [
+    (LEGACY_QUESTIONS, "points_name"),
+    (LEGACY_QUESTIONS, "subject"),
+    (LINES, "saved_at"),
+    (MUTATIONS, "cells"),
+]
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -106,3 +116,13 @@ def require_columns(found: StructType, declared: StructType, source: str) -> Non
     ]
     if faults:
         raise SchemaMismatch(f"{source}: {'; '.join(faults)}")
+
+
+def require_values(rows: DataFrame, declared: StructType, source: str) -> None:
+    """Raise ``SchemaMismatch`` if there are rows, but none of them has a value in some column that is needed."""
+    needed = [name for name in declared.names if (declared, name) not in _OPTIONAL]
+    # One complete row settles it, and usually stands at the start.
+    if rows.dropna(subset=needed).isEmpty():
+        n_rows, *counts = rows.agg(F.count("*"), *map(F.count, needed)).first()
+        if missing := [name for name, count in zip(needed, counts) if n_rows and not count]:
+            raise SchemaMismatch(f"{source}: no record has a readable value for {', '.join(missing)}")

@@ -8,8 +8,9 @@ stores. A table has one writer at a time.
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,17 +19,22 @@ from pyspark.sql.types import StringType, StructType
 
 from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.operators.ranking import greatest_per_key
+from drillbook.session import parallelism
 from drillbook.sources import folders
 from drillbook.sources.workspace import output_folder
 
 _COMMIT = "commit"
 _DELETED = "_deleted"
+_BUCKET = "key_bucket"
 _MARKER = "_COMMITTED"
 _DESCRIPTION = "_table.json"
 
 
 class Commit(NamedTuple):
-    """A finished write: a ``full`` one replaces what came before, a ``delta`` adds to it."""
+    """A finished write: a ``full`` one replaces what came before, a ``delta`` adds to it.
+
+    A ``part`` replaces the buckets for which it has rows.
+    """
 
     number: int
     kind: str
@@ -101,15 +107,15 @@ class Table:
             folders.write_text(self.spark, f"{folder}/{_DESCRIPTION}", self._describe(rows.schema))
             folders.write_text(self.spark, f"{folder}/{_MARKER}", "")
             written = [Commit.at(folder)]
-        return self._scan(written).drop(_COMMIT, _DELETED)
+        return self._scan(written).drop(_COMMIT, _DELETED, _BUCKET)
 
     def _describe(self, schema: StructType) -> str:
         layout = {item.name: getattr(self, item.name) for item in fields(self) if item.name not in ("spark", "path")}
         return json.dumps({"layout": layout, "schema": schema.jsonValue()})
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], subfolders: Sequence[str] = ()) -> DataFrame:
         schema = StructType.fromJson(_description(self, commits)["schema"]).add(_COMMIT, StringType())
-        paths = [commit.folder for commit in commits]
+        paths = list(subfolders) or [commit.folder for commit in commits]
         rows = self.spark.read.load(paths, self.format, schema, basePath=self.path).select(*schema.names)
         # Spark files an empty text under the same folder name as a null, and reads both back as null.
         return rows.fillna("", list(self.partition_by))
@@ -131,12 +137,14 @@ class KeyedTable(Table):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a table of some key columns, only those that it names."""
         commits = self._live()
-        rows = self._scan(commits)
-        columns = [name for name in rows.columns if name not in (_COMMIT, _DELETED)]
+        return self._current(self._scan(commits), matching, has_deltas=commits[-1].kind == "delta")
+
+    def _current(self, rows: DataFrame, matching: DataFrame | None, has_deltas: bool) -> DataFrame:
+        columns = [name for name in rows.columns if name not in (_COMMIT, _DELETED, _BUCKET)]
         if matching is not None:
             wanted = broadcast_if_small(matching.distinct(), source=matching)
             rows = lookup(rows, wanted, matching.columns, "left_semi")
-        if commits[-1].kind == "delta":
+        if has_deltas:
             order = [*self.precedence, _COMMIT, ~F.col(_DELETED)]
             rows = greatest_per_key(rows.fillna({_DELETED: False}), self.keys, order).where(~F.col(_DELETED))
         return rows.select(*columns)
@@ -152,13 +160,76 @@ class KeyedTable(Table):
         Where one merge both deletes and upserts a key, the upsert wins. Returns ``rows`` as written.
         """
         if len(self._live()) > self.max_deltas and not (label and self.has(label)):
-            self.replace(self.read())
+            self._compact()
         if isinstance(delete_if, str):
             changes = rows.withColumnRenamed(delete_if, _DELETED)
         else:
             changes = rows.withColumn(_DELETED, F.lit(False) if delete_if is None else delete_if)
         return self._write(changes, "delta", label)
 
+    def _compact(self) -> None:
+        self.replace(self.read())
+
+
+@dataclass(frozen=True, kw_only=True)
+class BucketedTable(KeyedTable):
+    """A keyed table for a long history that is changed in small batches.
+
+    Rows are filed in folders by a hash of the key column ``bucket_by``, and sorted by it. A read of some
+    keys opens only their buckets, and a bucket is rewritten only when it has had ``max_deltas`` merges itself.
+    Unless ``n_buckets`` is given, a new table gets one for each shuffle partition.
+    """
+
+    bucket_by: str
+    n_buckets: int | None = None
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, which must have the column ``bucket_by``, only those that it names."""
+        live = self._live_buckets()
+        if matching is not None:
+            touched = matching.select(self._as_written()._bucket()).distinct().collect()
+            live = {number: live[number] for (number,) in touched if number in live}
+        return self._read_buckets(live, matching)
+
+    def superseded(self) -> list[str]:
+        """The buckets' folders that a read no longer needs, for a retention rule to expire."""
+        needed = {folder for own in self._live_buckets().values() for folder in own}
+        return [folder for _, _, folder in self._bucket_folders(self.commits()) if folder not in needed]
+
+    def _as_written(self) -> "BucketedTable":
+        commits = self.commits()
+        n_buckets = _description(self, commits)["layout"]["n_buckets"] if commits else self.n_buckets
+        return replace(self, n_buckets=n_buckets or parallelism(self.spark), partition_by=[_BUCKET])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), self.n_buckets)
+
+    def _bucket_folders(self, commits: Sequence[Commit]) -> list[tuple[Commit, int, str]]:
+        finished = {commit.folder: commit for commit in commits}
+        found = folders.matching(self.spark, f"{self.path}/{_COMMIT}=*/{_BUCKET}=*")
+        places = ((*folder.rsplit(f"/{_BUCKET}=", 1), folder) for folder in found)
+        return [(finished[parent], int(number), folder) for parent, number, folder in places if parent in finished]
+
+    def _live_buckets(self) -> dict[int, list[str]]:
+        live = defaultdict(list)
+        for commit, number, folder in self._bucket_folders(self._live()):
+            live[number] = [*live[number], folder] if commit.kind == "delta" else [folder]
+        return live
+
+    def _read_buckets(self, buckets: dict[int, list[str]], matching: DataFrame | None = None) -> DataFrame:
+        commits = self._live()
+        rows = self._scan(commits[-1:], [folder for own in buckets.values() for folder in own])
+        return self._current(rows.where(F.lit(bool(buckets))), matching, has_deltas=commits[-1].kind != "full")
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+        table = self._as_written()
+        filed = rows.withColumn(_BUCKET, table._bucket()).hint("rebalance", _BUCKET)
+        return Table._write(table, filed.sortWithinPartitions(_BUCKET, self.bucket_by), kind, label)
+
+    def _compact(self) -> None:
+        if crowded := {number: own for number, own in self._live_buckets().items() if len(own) > self.max_deltas}:
+            self._write(self._read_buckets(crowded).withColumn(_DELETED, F.lit(False)), "part", "")
+
 
 def _description(table: Table, commits: Sequence[Commit]) -> dict:
     if not commits:
@@ -170,7 +241,16 @@ def open_table(spark: SparkSession, path: str) -> Table:
     """The table that a job has written at ``path``, with the format, folders and keys that it was given."""
     found = Table(spark, path)
     layout = _description(found, found.commits())["layout"]
-    return (KeyedTable if "keys" in layout else Table)(spark, path, **layout)
+    kind = BucketedTable if "bucket_by" in layout else KeyedTable if "keys" in layout else Table
+    return kind(spark, path, **layout)
+
+
+def tables_in(spark: SparkSession, path: str) -> list[Table]:
+    """The table at ``path``, or else the tables in its subfolders."""
+    if Table(spark, path).exists():
+        return [open_table(spark, path)]
+    markers = folders.matching(spark, f"{path}/*/{_COMMIT}=*/{_MARKER}")
+    return [open_table(spark, folder) for folder in sorted({marker.rsplit("/", 2)[0] for marker in markers})]
 
 
 def publish(rows: DataFrame, output: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

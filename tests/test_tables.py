@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from drillbook.sources import folders, schemas, workspace
 from drillbook.sources.exports import list_folders
 from drillbook.sources.readers import Dataset, Source
-from drillbook.sources.tables import KeyedTable, Table
+from drillbook.sources.tables import BucketedTable, KeyedTable, Table, open_table
 from tests.support import frame, line, rows, stopping_at
 
 
@@ -69,6 +69,17 @@ def test_merges_upsert_and_delete_across_compactions(spark, pairs, output):
     assert len(table.superseded()) == 3
 
 
+def test_only_touched_buckets_are_read_and_compacted(spark, pairs, output):
+    table = BucketedTable(spark, output, keys=["key"], bucket_by="key", n_buckets=8, max_deltas=2)
+    table.replace(pairs(*((str(n), 1) for n in range(100))))
+    for value in (2, 3, 0):
+        table.merge(pairs(("7", value)), delete_if=F.col("value") == 0)
+    reopened = open_table(spark, output)
+    assert rows(reopened.read()) == sorted((str(n), 1) for n in range(100) if n != 7)
+    assert len(reopened.read(matching=pairs(("7", 0)).select("key")).inputFiles()) == 2
+    assert len(reopened.read().inputFiles()) == 9 and len(table.superseded()) == 3
+
+
 def test_precedence_beats_the_order_of_writes(spark, pairs, output):
     table = KeyedTable(spark, output, keys=["key"], precedence=["value"])
     table.merge(pairs(("a", 5), ("b", None)))
@@ -94,10 +105,21 @@ def test_a_checked_read_names_the_columns_that_do_not_fit(spark, empty_dir):
         Dataset(spark, empty_dir).source("questions").read_checked(spark, schemas.LEGACY_QUESTIONS)
 
 
-def test_documents_can_come_from_json(spark, tmp_path):
-    Path(tmp_path, "documents.json").write_text(json.dumps({"question_id": 1, "points": [1, 2, 3], "stem": "x"}))
-    documents = Source(str(tmp_path), "json").read_checked(spark, schemas.QUESTIONS)
-    assert [tuple(row) for row in documents.collect()] == [(1, [1, 2, 3], None, None, None)]
+def test_documents_can_come_from_json_if_some_have_each_field(spark, tmp_path):
+    source = Source(str(tmp_path), "json")
+    Path(tmp_path, "a.json").write_text(json.dumps({"question_id": 1, "points": [1, 2, 3], "stem": "x"}))
+    with pytest.raises(schemas.SchemaMismatch, match="exam_year, area, subject"):
+        source.read_checked(spark, schemas.QUESTIONS)
+    Path(tmp_path, "b.json").write_text(json.dumps({"question_id": 2, "exam_year": 2020, "area": 4, "subject": 5}))
+    documents = source.read_checked(spark, schemas.QUESTIONS)
+    assert sorted(documents.collect()) == [(1, [1, 2, 3], None, None, None), (2, None, 2020, 4, 5)]
+
+
+def test_reading_leaves_the_session_as_it_is(spark, empty_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Dataset(session, empty_dir).source("questions").read_checked(session, schemas.QUESTIONS).count()
+    assert session.conf.getAll == before
 
 
 def test_lists_can_be_read_from_a_point_in_time(spark, tmp_path):
