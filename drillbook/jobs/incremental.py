@@ -14,7 +14,7 @@ from drillbook.analytics.mastery import PAIR, SERVED_PAIR
 from drillbook.functions.keys import point_key
 from drillbook.functions.rates import WEAK_THRESHOLD, category_counts, is_weak, sums
 from drillbook.sources.readers import ListFolders
-from drillbook.sources.tables import KeyedTable, Table
+from drillbook.sources.tables import BucketedTable, Table
 from drillbook.sources.workspace import materialize
 
 _LEDGER = pa.schema({"category": pa.string(), "day": pa.string(), "run": pa.string()})
@@ -25,8 +25,8 @@ def load_new_exports(
 ) -> DataFrame:
     """Add the daily folders not yet loaded to ``<output>/counts``; update and return ``<output>/weak_points``."""
     ledger = Table(spark, f"{output}/loaded_folders")
-    counts = KeyedTable(spark, f"{output}/counts", keys=SERVED_PAIR)
-    served = KeyedTable(spark, f"{output}/weak_points", keys=SERVED_PAIR)
+    counts = BucketedTable(spark, f"{output}/counts", keys=SERVED_PAIR, bucket_by="user_id")
+    served = BucketedTable(spark, f"{output}/weak_points", keys=SERVED_PAIR, bucket_by="user_id")
 
     def load(days: list[tuple[str, str]], label: str) -> None:
         added = materialize(_pair_totals(lists.read_days(spark, days), questions))
@@ -53,7 +53,7 @@ def _pair_totals(lines: DataFrame, questions: DataFrame) -> DataFrame:
     return pairs.select("user_id", point_key(), "n_wrong", "n_events", "last_exported_on")
 
 
-def _with_earlier(added: DataFrame, counts: KeyedTable) -> DataFrame:
+def _with_earlier(added: DataFrame, counts: BucketedTable) -> DataFrame:
     """The new totals and ``wrong_rate`` of the pairs in ``added``."""
     if counts.exists():
         added = added.unionByName(counts.read(matching=added.select(*SERVED_PAIR)).drop("wrong_rate"))

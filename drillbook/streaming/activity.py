@@ -1,9 +1,11 @@
 """Practice over time, by when a list was saved: daily counts, sessions and corrected mistakes.
 
 Lines can be weeks late and still count, so none of these jobs drops anything at a watermark.
-Sessions and corrections keep their history in tables and revisit only the span that a batch touches.
+Sessions and corrections keep their history in tables and revisit only the part that a batch touches.
+Text lists carry no time of saving, so these jobs refuse them.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,15 +15,20 @@ from drillbook.analytics import behaviour
 from drillbook.analytics.practice import ATTEMPT
 from drillbook.functions.rates import ANSWERS, category_counts, n_answers, sums
 from drillbook.functions.times import day_of, moment, slot_of
-from drillbook.operators.joins import broadcast_if_small, is_small, lookup
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.operators.running import carry_forward
 from drillbook.session import side_by_side
 from drillbook.sources.readers import ListFolders
-from drillbook.sources.tables import KeyedTable, Table
+from drillbook.sources.tables import BucketedTable, KeyedTable, Table
 from drillbook.sources.workspace import materialize
 from drillbook.streaming import runtime
 
 
+def _require_times(lists: ListFolders) -> None:
+    if "saved_at" not in lists.daily_schema().names:
+        raise ValueError(f"This job needs each line's saved_at, which {lists.format} lists do not have.")
+
+
 def count_daily_practice(
     spark: SparkSession, lists: ListFolders, questions: DataFrame, output: str, late_after_days: int = 3
 ) -> DataFrame:
@@ -30,6 +37,7 @@ def count_daily_practice(
     Events exported more than ``late_after_days`` after their day are only counted as ``n_late``, and
     kept in ``<output>/late_events``.
     """
+    _require_times(lists)
     keys = ["subject", "point_id", "saved_on"]
     daily = KeyedTable(spark, f"{output}/daily_practice", keys=keys)
     late_events = Table(spark, f"{output}/late_events")
@@ -60,7 +68,9 @@ def track_sessions(
     spark: SparkSession, lists: ListFolders, output: str, gap: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
     """Maintain and return ``<output>/sessions``: runs of a user's answers that are at most ``gap`` apart."""
-    sessions = KeyedTable(spark, f"{output}/sessions", keys=["user_id", "started_at", "ended_at"])
+    _require_times(lists)
+    keys = ["user_id", "started_at", "ended_at"]
+    sessions = BucketedTable(spark, f"{output}/sessions", keys=keys, bucket_by="user_id")
 
     def extend(lines: DataFrame, label: str) -> None:
         pieces = materialize(_session_pieces(lines, gap))
@@ -115,19 +125,24 @@ def track_corrections(
     """Maintain and return ``<output>/corrections``: mistakes, and when they were first put right in time.
 
     Joining the two streams would pair every mistake with every later answer to the question. One scan
-    back in time over ``<output>/answers`` finds just the next one.
+    back in time over ``<output>/answers`` finds just the next one. That table is filed by day, and a batch
+    reads only the days near its own.
     """
-    answers = Table(spark, f"{output}/answers")
-    corrections = KeyedTable(spark, f"{output}/corrections", keys=[*ATTEMPT, "wrong_at"])
+    _require_times(lists)
+    answers = Table(spark, f"{output}/answers", partition_by=["day_no"])
+    corrections = BucketedTable(spark, f"{output}/corrections", keys=[*ATTEMPT, "wrong_at"], bucket_by="user_id")
+    reach = math.ceil(within / timedelta(days=1))
 
     def match(events: DataFrame, label: str) -> None:
-        added = answers.append(events, label)
-        nearby = answers.read().where(F.col("saved_at").between(*_span(added, "saved_at", "saved_at", within)))
-        # Untouched pairs would only yield their corrections again; they are left out where that needs no shuffle.
-        if is_small(touched := added.select(*ATTEMPT)):
-            nearby = nearby.join(F.broadcast(touched.distinct()), ATTEMPT, "left_semi")
+        added = answers.append(events.withColumn("day_no", _day_no("saved_at")).hint("rebalance", "day_no"), label)
+        days = [row.day_no for row in added.select("day_no").distinct().collect()]
+        near_days = {day + distance for day in days for distance in range(-reach, reach + 1)}
+        touched = broadcast_if_small(added.select(*ATTEMPT).distinct(), source=added)
+        nearby = lookup(answers.read().where(F.col("day_no").isin(near_days)), touched, ATTEMPT, "left_semi")
         retries = lookup(nearby, broadcast_if_small(materialize(_retried(nearby))), ATTEMPT, "left_semi")
-        corrections.merge(_corrections(retries.distinct(), within), label)
+        # Only a correction that begins or ends on one of the batch's days is new, and has all its days at hand.
+        is_new = _day_no("wrong_at").isin(days) | _day_no("corrected_at").isin(days)
+        corrections.merge(_corrections(retries.distinct(), within).where(is_new), label)
 
     events = behaviour.events(runtime.follow_lists(spark, lists, *ANSWERS)).dropna(subset="saved_at")
     is_wrong = (F.col("category") == "wrong").alias("is_wrong")
@@ -135,6 +150,10 @@ def track_corrections(
     return corrections.read()
 
 
+def _day_no(column: str) -> Column:
+    return F.unix_date(day_of(column))
+
+
 def _retried(answers: DataFrame) -> DataFrame:
     """The few users and questions with any right answer after a wrong one."""
     is_wrong, saved_at = F.col("is_wrong"), F.col("saved_at")

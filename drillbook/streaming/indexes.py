@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillbook.analytics import catalogue, indexes
-from drillbook.functions.keys import POOL, TRACK
-from drillbook.operators.joins import broadcast_if_small, lookup
+from drillbook.analytics import catalogue
+from drillbook.functions.keys import POOL, TRACK, text_key
+from drillbook.functions.numbers import parse_integer_list
+from drillbook.operators.id_lists import whole_lists
 from drillbook.sources import schemas
-from drillbook.sources.tables import KeyedTable, Table
+from drillbook.sources.tables import BucketedTable
+from drillbook.sources.workspace import materialize
 from drillbook.store.layout import POINT_INDEX, QUESTION_INDEX, ROW
 from drillbook.streaming import runtime
 
@@ -15,21 +17,21 @@ from drillbook.streaming import runtime
 def keep_current(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Maintain and return ``<output>/indexes`` from the legacy documents that land in a folder.
 
-    The documents are kept as rows in ``<output>/entries``. A batch rebuilds from them, and upserts,
-    only the lists to which it adds.
+    A batch reads only the served lists to which it adds, merges its ids into them and upserts them.
     """
-    entries = Table(spark, f"{output}/entries")
-    served = KeyedTable(spark, f"{output}/indexes", keys=ROW)
+    served = BucketedTable(spark, f"{output}/indexes", keys=ROW, bucket_by="row_key")
 
     def update(narrowed: DataFrame, label: str) -> None:
-        added = entries.append(narrowed, label)
-        of_pools, of_tracks = (
-            lookup(entries.read(), broadcast_if_small(added.select(*keys).distinct()), keys, "left_semi")
-            for keys in (POOL, TRACK)
-        )
-        questions = indexes.question_index(of_pools).withColumn("store_table", F.lit(QUESTION_INDEX.table))
-        points = indexes.point_index(of_tracks).withColumn("store_table", F.lit(POINT_INDEX.table))
-        served.merge(questions.unionByName(points).select(*ROW, "cell_value"), label)
+        questions = narrowed.select(F.lit(QUESTION_INDEX.table), text_key(*POOL), "question_id")
+        points = narrowed.select(F.lit(POINT_INDEX.table), text_key(*TRACK), "point_id").distinct()
+        entries = materialize(questions.union(points).toDF(*ROW, "id"), spark)
+        if served.exists():
+            touched = served.read(matching=entries.select(*ROW))
+            entries = entries.union(touched.select(*ROW, F.explode(parse_integer_list(F.col("cell_value")))))
+        is_point = F.col("store_table") == POINT_INDEX.table
+        lists = whole_lists(entries.where(~is_point), ROW, "id")
+        lists = lists.union(whole_lists(entries.where(is_point), ROW, "id", distinct=True))
+        served.merge(lists.select(*ROW, F.col("ids").alias("cell_value")), label)
 
     documents = runtime.follow(spark, landing, schemas.LEGACY_QUESTIONS)
     runtime.drain(catalogue.narrow(documents), f"{output}/progress", update)

@@ -11,7 +11,7 @@ from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.rates import CATEGORIES
 from drillbook.functions.times import moment
 from drillbook.operators.joins import is_small, salted_lookup
-from drillbook.session import configure, not_yet_set, parallelism, temporary_settings
+from drillbook.session import not_yet_set, parallelism, temporary_settings
 from drillbook.sources import folders
 from drillbook.sources.readers import ListFolders, by_category
 from drillbook.sources.workspace import materialize
@@ -38,7 +38,7 @@ _STATE_SETTINGS = {
 
 def follow(spark: SparkSession, folder: str, schema: StructType, format: str = "parquet") -> DataFrame:
     """The files that arrive in a folder, as a stream."""
-    return configure(spark).readStream.load(folder, format, schema, maxFileAge=_ANY_AGE)
+    return spark.readStream.load(folder, format, schema, maxFileAge=_ANY_AGE)
 
 
 def follow_lists(spark: SparkSession, lists: ListFolders, *categories: str) -> DataFrame:
@@ -77,8 +77,6 @@ def drain(stream: DataFrame, checkpoint: str, handle: Handler, settings: Mapping
         query.stop()
     for batch in query.recentProgress:
         log.info("%s: batch %d took %d ms", checkpoint, batch.batchId, batch.batchDuration)
-        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-            log.warning("%s: batch %d holds rows that arrived out of order", checkpoint, batch.batchId)
     if not folders.matching(spark, f"{checkpoint}/commits/*"):
         # Nothing has arrived yet. An empty batch creates the job's tables.
         handle(spark.createDataFrame([], stream.schema).limit(0), "start")

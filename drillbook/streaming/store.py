@@ -1,11 +1,13 @@
 """A current-state copy of the store, kept from its stream of puts and deletes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillbook.operators.joins import lookup
 from drillbook.sources import schemas
-from drillbook.sources.tables import KeyedTable
+from drillbook.sources.tables import BucketedTable
 from drillbook.store import mutations, versions
 from drillbook.store.layout import CELL_KEY, ROW
 from drillbook.streaming import runtime
@@ -17,8 +19,9 @@ def mirror(spark: SparkSession, stored: DataFrame, landing: str, output: str) ->
     The copy starts from ``stored``. Versions decide, not arrival: deletes are remembered in
     ``<output>/row_deletes`` and also hide older puts that arrive after them.
     """
-    cells = KeyedTable(spark, f"{output}/cells", keys=CELL_KEY, precedence=["version_ts", "mutation_id"])
-    row_deletes = KeyedTable(spark, f"{output}/row_deletes", keys=ROW, precedence=["deleted_through"])
+    by_row = partial(BucketedTable, spark, bucket_by="row_key")
+    cells = by_row(f"{output}/cells", keys=CELL_KEY, precedence=["version_ts", "mutation_id"])
+    row_deletes = by_row(f"{output}/row_deletes", keys=ROW, precedence=["deleted_through"])
     if not cells.exists():
         cells.replace(versions.latest(stored).withColumn("mutation_id", F.lit(None).cast("long")))
 
@@ -29,7 +32,7 @@ def mirror(spark: SparkSession, stored: DataFrame, landing: str, output: str) ->
             .where(F.col("version_ts") <= F.col("deleted_through"))
             .drop("deleted_through")
         )
-        puts = mutations.surviving(mutations.newest_puts(batch), row_deletes.read())
+        puts = mutations.surviving(mutations.newest_puts(batch), row_deletes.read(matching=batch.select(*ROW)))
         changes = puts.withColumn("is_hidden", F.lit(False)).unionByName(hidden.withColumn("is_hidden", F.lit(True)))
         cells.merge(changes, label, "is_hidden")
 

@@ -1,16 +1,21 @@
 """Keeping weak points current as list lines arrive, without going over old lines again."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from drillbook.analytics import mastery
+from drillbook.analytics import behaviour, mastery
 from drillbook.analytics.mastery import PAIR, SERVED_PAIR
 from drillbook.functions.keys import point_key
-from drillbook.functions.rates import COUNTS, WEAK_THRESHOLD, category_counts, is_weak, wrong_rate
+from drillbook.functions.rates import COUNTS, WEAK_THRESHOLD, category_counts, is_weak, sums, wrong_rate
 from drillbook.sources.readers import ListFolders
-from drillbook.sources.tables import KeyedTable, Table
+from drillbook.sources.tables import BucketedTable, KeyedTable, Table
+from drillbook.sources.workspace import materialize
 from drillbook.streaming import runtime
 
+log = logging.getLogger(__name__)
+
 
 def keep_current(
     spark: SparkSession, lists: ListFolders, questions: DataFrame, output: str, threshold: float = WEAK_THRESHOLD
@@ -36,37 +41,44 @@ def raise_alerts(
 ) -> DataFrame:
     """Append to ``<output>/alerts`` whenever a day's export turns a pair weak or mastered; return the table.
 
-    Each event is counted under its day and under a null day, the pair's total. The watermark expires
-    the days, so only the totals stay in the state. Exports must arrive as whole days, in order. A day
-    that comes after it has expired is logged as a warning; it counts toward later rates but raises no alert.
+    Each pair's totals and the date of its last alert are kept in ``<output>/standings``. Exports should arrive
+    as whole days, in order. A late day is logged as a warning and counts when it comes; if it changes a pair's
+    state, the alert is dated after the pair's previous one, so that alerts always alternate by date.
     """
-    alerts, progress = Table(spark, f"{output}/alerts"), f"{output}/progress"
-    midnight = F.timestamp_seconds(F.unix_date("exported_on").cast("long") * 86_400)
-    counts = (
-        runtime.mapped_events(spark, lists, questions, progress)
-        .withColumn("exported_on", F.explode(F.array("exported_on", F.lit(None))))
-        .withColumn("day", midnight)
-        .withWatermark("day", "1 day")
-        .groupBy(*PAIR, "exported_on", "day")
-        .agg(*category_counts("wrong"), F.count("*").alias("n_events"))
-    )
-    runtime.drain_stateful(
-        counts, progress, lambda changed, label: alerts.append(_state_changes(changed, threshold), label)
-    )
+    alerts = Table(spark, f"{output}/alerts")
+    standings = BucketedTable(spark, f"{output}/standings", keys=PAIR, bucket_by="user_id")
+
+    def announce(lines: DataFrame, label: str) -> None:
+        by_day = behaviour.mapped_events(lines, questions).groupBy(*PAIR, "exported_on")
+        days = materialize(by_day.agg(*category_counts("wrong"), F.count("*").alias("n_events")), spark)
+        days = days.withColumns({"is_new": F.lit(True), "alerted_on": F.lit(None).cast("date")})
+        if standings.exists():
+            days = days.unionByName(standings.read(matching=days.select(*PAIR)).withColumn("is_new", F.lit(False)))
+        late = Observation()
+        days = materialize(_with_alerts(days, threshold).observe(late, F.count_if("is_late").alias("n")))
+        if late.get.get("n"):
+            log.warning("%s: %s holds days that arrived out of order", output, label)
+
+        alert = F.when(is_weak(threshold), "weak").otherwise("mastered").alias("alert")
+        raised = days.where("is_change").withColumn("exported_on", F.col("alerted_on"))
+        # The standings are written last, so a batch that is run again starts from the same ones.
+        alerts.append(raised.select("user_id", point_key(), "exported_on", alert, "wrong_rate"), label)
+        dates = [F.max(name).alias(name) for name in ("exported_on", "alerted_on")]
+        standings.merge(days.groupBy(*PAIR).agg(*sums("n_wrong", "n_events"), *dates), label)
+
+    runtime.drain(runtime.follow_lists(spark, lists), f"{output}/progress", announce)
     return alerts.read()
 
 
-def _state_changes(counts: DataFrame, threshold: float) -> DataFrame:
-    """Walk back from each pair's new total over the batch's days, and keep the days that change its state."""
-    backwards = Window.partitionBy(*PAIR).orderBy(F.desc_nulls_first("exported_on"))
-    sign = F.when(F.col("exported_on").isNull(), 1).otherwise(-1)
-    before = {f"{name}_before": F.sum(sign * F.col(name)).over(backwards) for name in ("n_wrong", "n_events")}
-    wrong_before, events_before = F.col("n_wrong_before"), F.col("n_events_before")
-    was_weak = F.coalesce(is_weak(threshold, F.try_divide(wrong_before, events_before)), F.lit(False))
+def _with_alerts(days: DataFrame, threshold: float) -> DataFrame:
+    """Go on from each pair's standing over its new days, and date those that change its state."""
+    in_order = Window.partitionBy(*PAIR).orderBy("is_new", "exported_on")
+    was_weak = F.lag(is_weak(threshold), default=False).over(in_order)
+    earliest = F.date_add(F.first("alerted_on").over(in_order), F.count_if("is_change").over(in_order).cast("int"))
+    alert_date = F.greatest("exported_on", earliest)
     return (
-        counts.withColumns(before)
-        .withColumn("wrong_rate", (wrong_before + F.col("n_wrong")) / (events_before + F.col("n_events")))
-        .where(F.col("exported_on").isNotNull() & (is_weak(threshold) != was_weak))
-        .withColumn("alert", F.when(is_weak(threshold), "weak").otherwise("mastered"))
-        .select("user_id", point_key(), "exported_on", "alert", "wrong_rate")
+        days.withColumn("wrong_rate", F.sum("n_wrong").over(in_order) / F.sum("n_events").over(in_order))
+        .withColumn("is_late", F.col("exported_on") <= F.lag("exported_on").over(in_order))
+        .withColumn("is_change", F.col("is_new") & (is_weak(threshold) != was_weak))
+        .withColumn("alerted_on", F.when(F.col("is_change"), alert_date).otherwise(F.col("alerted_on")))
     )

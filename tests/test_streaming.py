@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from drillbook.functions.rates import CATEGORIES
 from drillbook.jobs import incremental
 from drillbook.plans import streams
+from drillbook.session import temporary_settings
 from drillbook.sources import schemas
 from drillbook.sources.exports import list_folders
 from drillbook.sources.readers import Dataset
 from drillbook.sources.tables import Table
 from drillbook.streaming import activity, indexes, ingest, store, weak_points
 from tests.odd_rows import odd_tables
-from tests.support import arrow_table, assert_same, defined, line, question, rows, sql, stopping_at
+from tests.support import NOON, arrow_table, assert_same, defined, legacy, line, question, rows, sql, stopping_at
 
 SECONDS_PER_YEAR = 365 * 86_400
 
@@ -131,6 +132,18 @@ def test_a_day_out_of_order_is_reported_and_still_counts_toward_later_alerts(spa
     assert caplog.text.count("out of order") == 1
 
 
+def test_alerts_alternate_after_the_first_day_of_1970_and_after_a_late_day(spark, dataset, lists, output):
+    questions = Dataset(spark, dataset(questions=[question(1)])).questions()
+    days = [date(1970, 1, 1), date(2024, 3, 9), date(2024, 3, 1)]
+    arrivals = zip([lists.wrong, lists.finish, lists.wrong], [1, 9, 10], days)
+    for folder, n_answers, day in arrivals:
+        lines = arrow_table([line(7, [1] * n_answers, exported_on=day)], schemas.LINES)
+        pq.write_table(lines, Path(folder, f"{day}.parquet"))
+        alerts = weak_points.raise_alerts(spark, lists, questions, output)
+    expected = [(date(1970, 1, 1), "weak", 1.0), (date(2024, 3, 9), "mastered", 0.1), (date(2024, 3, 10), "weak", 0.55)]
+    assert rows(alerts.select("exported_on", "alert", "wrong_rate")) == expected
+
+
 def test_daily_practice_and_its_late_events(spark, data, lists, output):
     def job():
         return activity.count_daily_practice(spark, lists, data.questions(), output)
@@ -154,7 +167,7 @@ def test_corrections(spark, odd_dir, lists, output):
 def test_indexes(spark, odd_dir, tmp_path_factory, output):
     landing = str(tmp_path_factory.mktemp("landing"))
     deliveries = {landing: halves("legacy_questions")}
-    result = interrupted(lambda: indexes.keep_current(spark, landing, output), deliveries, "entries")
+    result = interrupted(lambda: indexes.keep_current(spark, landing, output), deliveries, "indexes")
     assert_same(result, defined(odd_dir, "stream_question_indexes"))
 
 
@@ -169,3 +182,38 @@ def test_a_backfill_refuses_to_fill_a_folder_twice(spark, empty_dir, output):
     streams.stream_question_indexes(spark, empty_dir, output)
     with pytest.raises(Exception, match="already exists"):
         streams.stream_question_indexes(spark, empty_dir, output)
+
+
+@pytest.mark.parametrize("name", ["counts", "corrections", "indexes", "mirror"])
+def test_a_batch_of_one_line_opens_a_small_part_of_a_long_history(spark, dataset, lists, output, name):
+    data = Dataset(spark, dataset(questions=[question(1)]))
+    jobs = {
+        "counts": lambda: incremental.load_new_exports(spark, lists, data.questions(), output),
+        "corrections": lambda: activity.track_corrections(spark, lists, output),
+        "indexes": lambda: indexes.keep_current(spark, lists.wrong, output),
+        "mirror": lambda: store.mirror(spark, data.cells(), lists.wrong, output),
+    }
+    entry = ("f", "q", "v")
+    schema, record, keys = {
+        "indexes": (schemas.LEGACY_QUESTIONS, lambda n: legacy(n, (1, 2, n)), ["1:-9:50", "1:-9"]),
+        "mirror": (schemas.MUTATIONS, lambda n: (n, "t", str(n), ["delete", "put"][n % 2], [entry], NOON), ["50"]),
+    }.get(name, (schemas.LINES, lambda n: line(n, [1], NOON + timedelta(days=n)), ["50"]))
+
+    def deliver(day, numbers):
+        folder = Path(lists.wrong, f"exported_on={day}" if name == "counts" else "")
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(map(record, numbers), schema), folder / f"{day}.parquet")
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+            jobs[name]()
+
+    deliver("2024-08-01", range(100))
+    buckets = spark.range(1).select(*(F.pmod(F.xxhash64(F.lit(key)), 16) for key in keys)).first()
+    day_no = (NOON.date() - date(1970, 1, 1)).days + 50
+    needed = {*(f"key_bucket={number}" for number in buckets), *(f"day_no={day_no + n}" for n in range(-7, 8))}
+    files = list(Path(output).glob("*/commit=*/*=*/*.parquet"))
+    others = [file for file in files if file.parent.name not in needed]
+    assert len(others) > 0.75 * len(files)
+    # Text made up for the test; a run that opened one of these files would fail on it.
+    for file in others:
+        file.write_text("not Parquet")
+    deliver("2024-08-02", [50])
