@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from drillbook.operators.joins import broadcast_if_small, explode_range, lookup
 from drillbook.operators.running import carry_forward, running_sum
+from drillbook.sources.workspace import materialize
 from drillbook.store.layout import CELL_KEY, ROW, Family
 from drillbook.store.versions import latest
 
@@ -35,7 +36,7 @@ def answer_scans(cells: DataFrame, reads: DataFrame) -> DataFrame:
 
     A join on ``start <= key < stop`` would compare every request with every key. Instead the stored
     keys are numbered in byte order and each range becomes a run of those numbers, so the work is
-    proportional to the result.
+    proportional to the result. Only the requested families and columns get past the scan.
     """
     family = ["store_table", "col_family"]
     scans = reads.where((F.col("op") == "scan") & F.col("col_family").isNotNull())
@@ -43,8 +44,10 @@ def answer_scans(cells: DataFrame, reads: DataFrame) -> DataFrame:
     is_open = F.coalesce(F.col("stop_key") == "", F.lit(True))
     scans = scans.withColumns({"is_open": is_open, "stop_key": F.coalesce("stop_key", F.lit(""))})
 
+    columns = broadcast_if_small(materialize(scans.select(*family, "qualifier").distinct()))
     marks = (
-        cells.select(*family, F.lit(False).alias("is_open"), "row_key", F.lit(1).alias("is_stored"))
+        lookup(cells, columns, family, "left_semi")
+        .select(*family, F.lit(False).alias("is_open"), "row_key", F.lit(1).alias("is_stored"))
         .union(scans.select(*family, F.lit(False), "row_key", F.lit(0)))
         .union(scans.select(*family, "is_open", "stop_key", F.lit(0)))
         .groupBy(*family, "is_open", "row_key")
@@ -61,7 +64,8 @@ def answer_scans(cells: DataFrame, reads: DataFrame) -> DataFrame:
     stored_keys = marks.where("is_stored = 1").select("key_no", *family, "row_key")
     numbers = explode_range(ranges, F.col("start_no"), F.col("stop_no") - 1, "key_no")
     covered = lookup(numbers, stored_keys, ["key_no", *family])
-    return lookup(covered, latest(cells), CELL_KEY, "left").select("read_id", "row_key", "cell_value")
+    values = latest(lookup(cells, columns, columns.columns, "left_semi"))
+    return lookup(covered, values, CELL_KEY, "left").select("read_id", "row_key", "cell_value")
 
 
 def answer_gets_as_of(cells: DataFrame, reads: DataFrame, column: Family) -> DataFrame:

@@ -1,11 +1,12 @@
 """Properties of the plans that matter only on large or skewed data, provoked here by small limits."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from drillbook.analytics import behaviour
+from drillbook.analytics import associations, behaviour
 from drillbook.operators import joins
 from drillbook.operators.ranking import top_n
 from drillbook.plans.registry import named_queries
@@ -20,7 +21,8 @@ QUERIES = named_queries()
 
 @pytest.fixture
 def nothing_is_small(spark):
-    with temporary_settings(spark, {joins.BROADCAST_LIMIT: "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+    limits = {joins.BROADCAST_LIMIT: "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, limits):
         yield
 
 
@@ -111,6 +113,23 @@ def test_the_main_query_parses_each_line_once_and_shuffles_only_counts(spark, sm
     assert plan.count("ReadSchema: struct<line:string>") == 3
 
 
+def test_range_scans_aggregate_only_the_requested_columns(spark, small_dir):
+    plan = executed_plan(QUERIES["cell_range_scan"](spark, small_dir))
+    assert re.search(r"partial_max_by.*\n(.*\n){0,3}.*BroadcastHashJoin.*qualifier.*LeftSemi", plan)
+
+
+def test_weak_point_rules_run_no_python(spark, small_dir):
+    plans = []
+
+    def recorded(table):
+        plans.append(executed_plan(table))
+        return table
+
+    with mock.patch.object(associations, "materialize", recorded):
+        recorded(QUERIES["weak_point_rules"](spark, small_dir))
+    assert len(plans) == 3 and not re.search("Python|Arrow|Pandas", "".join(plans))
+
+
 def test_only_a_scan_with_few_splits_is_dealt_out(spark):
     n_cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=n_cores)
