@@ -7,6 +7,7 @@ from drillbook.analytics import behaviour
 from drillbook.functions.numbers import parse_decimal, parse_integer, two_decimals
 from drillbook.functions.rates import ANSWERS, category_counts, n_answers
 from drillbook.functions.times import day_of
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.store.layout import ACCURACY
 from drillbook.store.reads import Field, typed_records
 
@@ -30,6 +31,25 @@ def records(cells: DataFrame) -> DataFrame:
     return typed_records(cells, ACCURACY, FIELDS)
 
 
+def _records_of_any_family(cells: DataFrame) -> DataFrame:
+    """``records``, with an empty one for each accuracy row that has only other families."""
+    as_unknown_fields = {"qualifier": F.when(ACCURACY.holds(), F.col("qualifier")), "col_family": F.lit(ACCURACY.name)}
+    return records(cells.withColumns(as_unknown_fields))
+
+
+def record(cells: DataFrame, row_key: str) -> DataFrame:
+    """The typed record of one row, or no row if the store does not have it."""
+    return _records_of_any_family(cells.where(F.col("row_key") == row_key))
+
+
+def answer_gets(cells: DataFrame, reads: DataFrame) -> DataFrame:
+    """For every 'get' of an accuracy row, whether the row ``is_found``, and its current typed record."""
+    gets = reads.where((F.col("op") == "get") & (F.col("store_table") == ACCURACY.table)).select("read_id", "row_key")
+    requested = broadcast_if_small(gets.select("row_key").distinct(), source=gets)
+    found = _records_of_any_family(lookup(cells, requested, "row_key", "left_semi")).withColumn("is_found", F.lit(True))
+    return lookup(gets, found, "row_key", "left").select(*gets.columns, "is_found", *FIELDS).fillna({"is_found": False})
+
+
 def problems(typed: DataFrame) -> DataFrame:
     """One row per record and way in which it is incomplete or contradicts itself."""
     n_correct, n_error, n_sum, accuracy = map(F.col, ("n_correct", "n_error", "n_sum", "accuracy"))

@@ -221,3 +221,23 @@ def weak_rule_backtest(mapped_events: DataFrame, cutoff: date, threshold: float
             F.try_divide(F.sum("n_later_wrong"), F.sum("n_later")).alias("later_wrong_share"),
         )
     )
+
+
+def cohort_retention(mapped_answers: DataFrame) -> DataFrame:
+    """For the users who began a subject in the same week: how many practise it in each week, and return from a break.
+
+    The windows see one row per week, so the calendar bounds them.
+    """
+    weeks = mapped_answers.dropna(subset="saved_at").select("user_id", "subject", week_of("saved_at").alias("week"))
+    of_user = Window.partitionBy("user_id", "subject").orderBy("week")
+    is_return = F.datediff("week", F.lag("week").over(of_user)) > 7
+    of_cohort = Window.partitionBy("subject", "cohort_week").orderBy("week_no")
+    return (
+        weeks.distinct()
+        .withColumns({"cohort_week": F.first("week").over(of_user), "is_return": is_return})
+        .groupBy("subject", "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .agg(F.count("*").alias("n_active"), F.count_if("is_return").alias("n_returned"))
+        .withColumn("n_cohort", F.first("n_active").over(of_cohort))
+        .withColumn("retention", F.col("n_active") / F.col("n_cohort"))
+        .select("subject", "cohort_week", "week_no", "n_cohort", "n_active", "n_returned", "retention")
+    )

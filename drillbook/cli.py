@@ -4,18 +4,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drillbook.analytics import accuracy
 from drillbook.functions.rates import CATEGORIES, WEAK_THRESHOLD
-from drillbook.jobs import incremental, indexes, refresh, store, weak_points
+from drillbook.jobs import erasure, incremental, indexes, migration, publishing, refresh, store, weak_points
 from drillbook.plans.registry import named_queries
-from drillbook.session import build_session
+from drillbook.session import build_session, configure
 from drillbook.sources import schemas
 from drillbook.sources.readers import ListFolders, Source
 from drillbook.sources.tables import open_table, publish
 from drillbook.store import reads
-from drillbook.store.layout import MAX_VERSIONS, Family
+from drillbook.store.layout import ACCURACY, MAX_VERSIONS, POINT_INDEX, QUESTION_INDEX, WEAK_POINTS, Family
 from drillbook.streaming import activity, ingest
 from drillbook.streaming import indexes as index_stream
 from drillbook.streaming import store as store_stream
@@ -23,6 +25,9 @@ from drillbook.streaming import weak_points as weak_point_streams
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_DOCUMENTS = ("questions", "legacy_questions")
+_STORE = ("store", "mutations")
+
 _LIST_STREAMS = {
     "ingest": ingest.ingest,
     "weak-points": weak_point_streams.keep_current,
@@ -38,8 +43,16 @@ def _takes(function: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(function).parameters
 
 
-def _source(args: argparse.Namespace, path: str) -> Source:
-    return Source(path or None, args.format, dict(args.option), dict(args.column))
+def _source(args: argparse.Namespace, name: str) -> Source:
+    """An input with its own settings; the shared ones apply too, unless it has a format of its own."""
+    path, format, options, columns = (getattr(args, f"{name}{part}") for part in ("", "_format", "_option", "_column"))
+    if format is None:
+        format, options, columns = args.format, args.option + options, args.column + columns
+    return Source(path or None, format, dict(options), dict(columns))
+
+
+def _sources(args: argparse.Namespace, *names: str) -> list[Source]:
+    return [_source(args, name) for name in names]
 
 
 def _lists(args: argparse.Namespace) -> ListFolders:
@@ -53,40 +66,70 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publish(result, args.output, "result") if args.output else result
 
 
+def _delivered(args: argparse.Namespace, family: Family, cells: DataFrame) -> DataFrame:
+    return publishing.deliver_puts(family.table, cells, args.output) if args.puts else cells
+
+
 def _weak_points(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find each user's weak points from three folders of lists."""
-    return weak_points.run(spark, _source(args, args.questions), _lists(args), args.output, args.threshold)
+    cells = weak_points.run(spark, _source(args, "questions"), _lists(args), args.output, args.threshold)
+    return _delivered(args, WEAK_POINTS, cells)
 
 
 def _question_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the index of questions per subject, area and point."""
-    return indexes.build_question_index(spark, _source(args, args.questions), args.output)
+    cells = indexes.build_question_index(spark, _source(args, "questions"), args.output)
+    return _delivered(args, QUESTION_INDEX, cells)
 
 
 def _point_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the index of points per subject and area."""
-    return indexes.build_point_index(spark, _source(args, args.questions), args.output)
+    return _delivered(args, POINT_INDEX, indexes.build_point_index(spark, _source(args, "questions"), args.output))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the weak points and both indexes as new versions of the store."""
-    questions, legacy, cells = (_source(args, path) for path in (args.questions, args.legacy_questions, args.store))
-    return refresh.run(spark, questions, legacy, _lists(args), cells, args.output, args.threshold)
+    *documents, cells = _sources(args, *_DOCUMENTS, "store")
+    return refresh.run(spark, *documents, _lists(args), cells, args.output, args.threshold, args.run_id)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the weak points and both indexes as a log of puts, and apply it with the pending mutations."""
+    documents, stored = _sources(args, *_DOCUMENTS), _sources(args, *_STORE)
+    return publishing.run(spark, *documents, _lists(args), *stored, args.output, args.threshold, args.run_id)
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the weak points that change when the current questions replace the legacy ones."""
+    return migration.run(spark, *_sources(args, *_DOCUMENTS), _lists(args), args.output, args.threshold)
 
 
 def _apply_mutations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply puts and row deletes to an export of the store."""
-    cells, mutations = _source(args, args.store), _source(args, args.mutations)
-    return store.apply_mutations(spark, cells, mutations, args.output, args.max_versions)
+    return store.apply_mutations(spark, *_sources(args, *_STORE), args.output, args.max_versions)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the store back to the values of an earlier moment."""
+    return store.restore(spark, _source(args, "store"), args.output, args.to, args.run_id)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the lists, the store and its pending mutations without the deleted accounts."""
+    return erasure.run(spark, _lists(args), *_sources(args, *_STORE), args.output, args.run_id)
 
 
 def _stored_cells(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _source(args, args.store).read_checked(spark, schemas.CELLS)
+    return _source(args, "store").read_checked(spark, schemas.CELLS)
 
 
 def _get(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show the current cells of one row of the store."""
-    return reads.get(_stored_cells(spark, args), args.table, args.row)
+    """Show the current cells of one row of the store, or an accuracy row as a typed record."""
+    if not args.typed:
+        return reads.get(_stored_cells(spark, args), args.table, args.row)
+    if args.table != ACCURACY.table:
+        raise SystemExit(f"Only the table '{ACCURACY.table}' has typed records.")
+    return accuracy.record(_stored_cells(spark, args), args.row)
 
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -102,7 +145,7 @@ def _follow_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if _takes(job, "questions"):
         if args.questions is None:
             raise SystemExit(f"The job '{args.job}' needs --questions.")
-        extras["questions"] = _source(args, args.questions).read_checked(spark, schemas.QUESTIONS)
+        extras["questions"] = _source(args, "questions").read_checked(spark, schemas.QUESTIONS)
     return job(spark, _lists(args), output=args.output, **extras)
 
 
@@ -130,16 +173,28 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+
+def _add_format(command: argparse.ArgumentParser, prefix: str, whose: str) -> None:
+    default = None if prefix else "parquet"
+    command.add_argument(f"--{prefix}format", default=default, help=f"file format or connector of {whose}")
+    command.add_argument(f"--{prefix}option", help="an option of that format or connector", **_ASSIGNMENTS)
+
+
+def _add_settings(command: argparse.ArgumentParser, prefix: str, whose: str) -> None:
+    _add_format(command, prefix, whose)
+    command.add_argument(f"--{prefix}column", help=f"a declared column and its name in {whose}", **_ASSIGNMENTS)
+
+
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("format", "columns", "lists", "threshold")}
-    repeated = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    groups["format"].add_argument("--format", default="parquet", help="file format or connector (default: parquet)")
-    groups["format"].add_argument("--option", help="an option of that format or connector", **repeated)
-    groups["columns"].add_argument("--column", help="a declared column and the input's name for it", **repeated)
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("lists", "threshold", "puts", "run")}
     groups["lists"].add_argument("--list-format", default="text", help="format of the list files (default: text)")
     for category in CATEGORIES:
         groups["lists"].add_argument(f"--{category}", required=True, metavar="PATH", help="a folder or a glob")
     groups["threshold"].add_argument("--threshold", type=float, default=WEAK_THRESHOLD, help="higher rates are weak")
+    groups["puts"].add_argument("--puts", action="store_true", help="also write the cells as mutations, to OUTPUT/puts")
+    groups["run"].add_argument("--run-id", help="the same for a run and its restarts (default: a digest of the inputs)")
     return groups
 
 
@@ -148,39 +203,52 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print; 0 for none")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
-    shared, sources = _shared_options(), ("format", "columns")
+    shared = _shared_options()
 
-    def add(name: str, run: Command, required: Sequence[str], *groups: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, required: Sequence[str], *groups: str, optional: Sequence[str] = ()):
         parents = [shared[group] for group in groups]
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         command.set_defaults(run=run)
-        for option in required:
-            command.add_argument(f"--{option}", required=True)
+        inputs = {*required, *optional} & {*_DOCUMENTS, *_STORE}
+        for option in (*required, *optional):
+            flag = option.replace("_", "-")
+            command.add_argument(f"--{flag}", required=option in required)
+            if option in inputs:
+                _add_settings(command, f"{flag}-", "this input")
+        if inputs:
+            _add_settings(command, "", "the inputs that have no format of their own")
         return command
 
     query = add("query", _query, ["data"])
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see the command 'list'")
     query.add_argument("--output", help="where to keep the result and the query's own tables")
 
-    add("weak-points", _weak_points, ["questions", "output"], *sources, "lists", "threshold")
-    add("question-index", _question_index, ["questions", "output"], *sources)
-    add("point-index", _point_index, ["questions", "output"], *sources)
-    add("refresh", _refresh, ["questions", "legacy-questions", "store", "output"], *sources, "lists", "threshold")
+    add("weak-points", _weak_points, ["questions", "output"], "lists", "threshold", "puts")
+    add("question-index", _question_index, ["questions", "output"], "puts")
+    add("point-index", _point_index, ["questions", "output"], "puts")
+    add("refresh", _refresh, [*_DOCUMENTS, "store", "output"], "lists", "threshold", "run")
+    add("publish", _publish, [*_DOCUMENTS, *_STORE, "output"], "lists", "threshold", "run")
+    add("migrate", _migrate, [*_DOCUMENTS, "output"], "lists", "threshold")
 
-    mutations = add("apply-mutations", _apply_mutations, ["store", "mutations", "output"], *sources)
+    mutations = add("apply-mutations", _apply_mutations, [*_STORE, "output"])
     mutations.add_argument("--max-versions", type=int, default=MAX_VERSIONS, help="versions to keep per cell")
-    add("get", _get, ["store", "table", "row"], *sources)
-    scan = add("scan", _scan, ["store", "table", "family", "start"], *sources)
+    restore = add("restore", _restore, ["store", "output"], "run")
+    restore.add_argument("--to", required=True, type=datetime.fromisoformat, help="the moment, as 2024-03-25T00:00:00")
+    add("erase", _erase, [*_STORE, "output"], "lists", "run")
+    get = add("get", _get, ["store", "table", "row"])
+    get.add_argument("--typed", action="store_true", help="show one typed record")
+    scan = add("scan", _scan, ["store", "table", "family", "start"])
     scan.add_argument("--stop", help="the first row key that is left out")
     scan.add_argument("--qualifier", help="show only this column")
 
-    follow = add("follow-lists", _follow_lists, ["output"], *sources, "lists", "threshold")
+    follow = add("follow-lists", _follow_lists, ["output"], "lists", "threshold", optional=["questions"])
     follow.add_argument("job", choices=_LIST_STREAMS)
-    follow.add_argument("--questions", help="for the jobs that need each question's point")
     add("follow-questions", _follow_questions, ["landing", "output"])
-    add("follow-mutations", _follow_mutations, ["store", "landing", "output"], *sources)
+    add("follow-mutations", _follow_mutations, ["store", "landing", "output"])
 
-    add("export", _export, ["table"], "format").add_argument("--to", help="the new folder, for a file format")
+    export = add("export", _export, ["table"])
+    export.add_argument("--to", help="the new folder, for a file format")
+    _add_format(export, "", "the copy")
     return parser
 
 
@@ -193,6 +261,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("drillbook").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    result = args.run(configure(SparkSession.getActiveSession() or build_session()), args)
     if args.show:
         result.show(args.show, truncate=60)

@@ -1,8 +1,8 @@
 """The nightly refresh: the main job and both index jobs, written as new versions of the serving store."""
 
 import logging
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from drillbook.analytics import catalogue, indexes, mastery
 from drillbook.functions.rates import WEAK_THRESHOLD
 from drillbook.functions.times import moment
-from drillbook.sources import schemas
+from drillbook.session import side_by_side
+from drillbook.sources import folders, schemas
 from drillbook.sources.readers import ListFolders, Source
 from drillbook.sources.tables import Table
 from drillbook.store import versions
@@ -18,7 +19,20 @@ from drillbook.store.layout import POINT_INDEX, QUESTION_INDEX, WEAK_POINTS
 
 log = logging.getLogger(__name__)
 
-_BEFORE_ANY_VERSION = datetime(1970, 1, 1)
+TABLES = (WEAK_POINTS.table, QUESTION_INDEX.table, POINT_INDEX.table)
+
+_OTHER_TABLES = "other_tables"
+_VERSION_IN_LABEL = "%Y%m%dT%H%M%S%f"
+
+
+def fresh_cells(
+    spark: SparkSession, questions: Source, legacy_questions: Source, lists: ListFolders, threshold: float
+) -> dict[str, DataFrame]:
+    """The cells of the three jobs by their store table, from inputs that have passed their checks."""
+    narrowed = catalogue.narrow(legacy_questions.read_checked(spark, schemas.LEGACY_QUESTIONS))
+    rates = mastery.pair_rates(lists.read(spark), questions.read_checked(spark, schemas.QUESTIONS))
+    cells = mastery.weak_cells(rates, threshold), indexes.question_index(narrowed), indexes.point_index(narrowed)
+    return dict(zip(TABLES, cells))
 
 
 def run(
@@ -29,32 +43,45 @@ def run(
     store: Source,
     output: str,
     threshold: float = WEAK_THRESHOLD,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write ``<output>/<table>`` for all three: the stored versions and a fresh one, at most ten per cell.
 
-    The run's version follows from the store's export, and each table records the runs that it has
-    taken in. A restart on the same export therefore skips the finished tables and adds no version
-    twice. Returns the newest version of each cell and its ``n_versions``.
+    The store's other tables are passed on, so ``output`` can be the ``store`` of the next run. If an older
+    export is given again instead, the versions that ``output`` has gained since are kept.
+
+    Each table records the runs that it has taken in, so a restart with the same ``run_id`` skips the finished
+    tables and adds no version twice. By default a run is told by its input files and its threshold.
+    Returns the newest version of each cell of the three tables and its ``n_versions``.
     """
     stored = store.read_checked(spark, schemas.CELLS)
-    narrowed = catalogue.narrow(legacy_questions.read_checked(spark, schemas.LEGACY_QUESTIONS))
-    rates = mastery.pair_rates(lists.read(spark), questions.read_checked(spark, schemas.QUESTIONS))
-    fresh_cells = {
-        WEAK_POINTS.table: mastery.weak_cells(rates, threshold),
-        QUESTION_INDEX.table: indexes.question_index(narrowed),
-        POINT_INDEX.table: indexes.point_index(narrowed),
-    }
-
-    version = (stored.agg(F.max("version_ts")).first()[0] or _BEFORE_ANY_VERSION) + timedelta(seconds=1)
-    refreshed = [_add_version(stored, name, fresh, version, output) for name, fresh in fresh_cells.items()]
+    fresh = fresh_cells(spark, questions, legacy_questions, lists, threshold)
+    paths = [questions.path, legacy_questions.path, *lists.paths(), store.path]
+    run_id = run_id or folders.run_id(spark, paths, output, threshold)
+    targets = {name: Table(spark, f"{output}/{name}") for name in (*TABLES, _OTHER_TABLES)}
+
+    version = versions.next_version(stored)
+    if earlier := [target.read() for target in targets.values() if target.exists()]:
+        is_gained = F.col("version_ts") > moment(version - versions.VERSION_STEP)
+        stored = stored.unionByName(reduce(DataFrame.unionByName, earlier).where(is_gained))
+        version = _version_of(run_id, *targets.values()) or versions.next_version(stored)
+    label = f"{run_id}-{version:{_VERSION_IN_LABEL}}"
+
+    def write(name: str) -> DataFrame:
+        if targets[name].has(label):
+            log.info("Skipping %s, which already holds the run %s", name, run_id)
+            return targets[name].read()
+        if name == _OTHER_TABLES:
+            return targets[name].replace(stored.where(~F.col("store_table").isin(*TABLES)), label)
+        added = fresh[name].withColumns({"store_table": F.lit(name), "version_ts": moment(version)})
+        combined = stored.where(F.col("store_table") == name).unionByName(added)
+        return targets[name].replace(versions.compact(combined).drop("version_no"), label)
+
+    *refreshed, _ = side_by_side(spark, *(partial(write, name) for name in targets))
     return versions.latest(reduce(DataFrame.unionByName, refreshed), F.count("*").alias("n_versions"))
 
 
-def _add_version(stored: DataFrame, name: str, fresh: DataFrame, version: datetime, output: str) -> DataFrame:
-    target, label = Table(stored.sparkSession, f"{output}/{name}"), f"refresh-{version:%Y%m%dT%H%M%S%f}"
-    if target.has(label):
-        log.info("Skipping %s, which already holds %s", name, label)
-        return target.read()
-    fresh = fresh.withColumns({"store_table": F.lit(name), "version_ts": moment(version)})
-    combined = stored.where(F.col("store_table") == name).unionByName(fresh)
-    return target.replace(versions.compact(combined).drop("version_no"), label)
+def _version_of(run_id: str, *tables: Table) -> datetime | None:
+    """The version that a run has given to the tables that it has finished, if any."""
+    labels = (commit.label.rpartition("-") for table in tables for commit in table.commits())
+    return next((datetime.strptime(version, _VERSION_IN_LABEL) for name, _, version in labels if name == run_id), None)

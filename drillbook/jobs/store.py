@@ -1,10 +1,12 @@
 """Maintenance jobs on an export of the serving store."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillbook.session import parallelism, side_by_side
-from drillbook.sources import schemas
+from drillbook.sources import folders, schemas
 from drillbook.sources.readers import Source
 from drillbook.sources.tables import KeyedTable, Table
 from drillbook.store import mutations, ranges, versions
@@ -32,6 +34,19 @@ def apply_mutations(
     return applied
 
 
+def restore(spark: SparkSession, store: Source, output: str, time: datetime, run_id: str | None = None) -> DataFrame:
+    """Write ``<output>/store`` with the values of an earlier ``time``; write and return the mutations that lead there.
+
+    They go to ``<output>/restore_log``. A rerun with the same ``run_id``, by default a digest of the store's
+    files and the time, repeats no finished write.
+    """
+    cells = store.read_checked(spark, schemas.CELLS)
+    run_id = run_id or folders.run_id(spark, [store.path], output, time)
+    written = Table(spark, f"{output}/restore_log").replace(mutations.restoring(cells, time), run_id)
+    store_at(spark, output).replace(mutations.apply(cells, written), run_id)
+    return written
+
+
 def upsert_puts(cells: DataFrame, pending: DataFrame, output: str) -> DataFrame:
     """Merge the puts into ``<output>/current_cells``, which is first set up from ``cells``, and return it.
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillbook.analytics import mastery
+from drillbook.jobs import migration
 from drillbook.jobs import weak_points as job
-from drillbook.plans.inputs import pair_rates
+from drillbook.plans.inputs import dataset, pair_rates
 from drillbook.sources.exports import write_text_lists
-from drillbook.sources.readers import Dataset
 from drillbook.sources.tables import publish
 from drillbook.sources.workspace import new_folder, output_folder
-from drillbook.store.mutations import as_puts
+from drillbook.store.mutations import as_puts, entry_list
 
 
 def user_point_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +38,13 @@ def user_weak_profile(spark: SparkSession, data_dir: str, output: str | None = N
 
 def mastery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each user at every level of the point tree, across years and areas."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return mastery.rollup(data.lines(), data.questions())
 
 
 def weak_points_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job end to end, on the lists laid out as folders of text files."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     lists = write_text_lists(data.lines(), new_folder(spark, "lists"))
     lists = replace(lists, collect=f"{lists.collect}*")
     return job.run(spark, data.source("questions"), lists, output_folder(spark, output))
@@ -53,16 +53,22 @@ def weak_points_job(spark: SparkSession, data_dir: str, output: str | None = Non
 def weak_point_puts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the weak points as the store takes them: a put per user, of at most 1,000 columns each."""
     puts = publish(as_puts(mastery.weak_cells(pair_rates(spark, data_dir))), output, "weak_point_puts")
-    entries = F.transform("cells", lambda cell: F.concat_ws("=", cell["qualifier"], cell["cell_value"]))
-    return puts.select("row_key", "put_no", F.size("cells").alias("n_cells"), F.array_join(entries, ",").alias("cells"))
+    return puts.select("row_key", "put_no", F.size("cells").alias("n_cells"), entry_list())
 
 
 def weak_points_upsert_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert today's weak points into those of earlier runs, deleting nothing, and tell what became of each."""
     fresh = mastery.weak_cells(pair_rates(spark, data_dir))
-    return job.upsert(Dataset(spark, data_dir).cells(), fresh, output_folder(spark, output))
+    return job.upsert(dataset(spark, data_dir).cells(), fresh, output_folder(spark, output))
 
 
 def stale_weak_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find and remove the served weak points that no longer hold, which upserts leave behind."""
-    return job.remove_stale(Dataset(spark, data_dir).cells(), pair_rates(spark, data_dir), output_folder(spark, output))
+    return job.remove_stale(dataset(spark, data_dir).cells(), pair_rates(spark, data_dir), output_folder(spark, output))
+
+
+def catalogue_migration_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the weak points that change when questions are retagged from the legacy collection to the current one."""
+    data = dataset(spark, data_dir)
+    questions, legacy = data.source("questions"), data.source("legacy_questions")
+    return migration.run(spark, questions, legacy, data.lists(), output_folder(spark, output))

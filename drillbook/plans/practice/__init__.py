@@ -2,39 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drillbook.analytics import catalogue, practice
+from drillbook.analytics import catalogue, evaluation, practice
 from drillbook.functions.rates import ANSWERS
-from drillbook.plans.inputs import pair_rates
-from drillbook.sources.readers import Dataset
+from drillbook.plans.inputs import HOLDOUT_START, dataset, pair_rates
 from drillbook.sources.tables import publish
 
 
 def practice_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write, for each user, ten unanswered questions on their weakest points."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     demand = practice.weak_pools(pair_rates(spark, data_dir), data.questions())
     lists = practice.practice_lists(demand, catalogue.narrow(data.legacy_questions()), practice.answered(data.lines()))
     return publish(lists, output, "practice_lists")
 
 
+def practice_list_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the practice lists against later mistakes, beside lists of the most failed questions."""
+    data = dataset(spark, data_dir)
+    narrowed = catalogue.narrow(data.legacy_questions())
+    return evaluation.against_later_mistakes(data.lines(), data.questions(), narrowed, HOLDOUT_START)
+
+
 def practice_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the demand of weak users against the question index, to show where new questions are needed."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     demand = practice.weak_pools(pair_rates(spark, data_dir), data.questions())
     return practice.supply_gaps(demand, catalogue.narrow(data.legacy_questions()), practice.answered(data.lines()))
 
 
 def mock_paper_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a mock paper for each subject and area, with three random questions on every point."""
-    return practice.mock_papers(catalogue.narrow(Dataset(spark, data_dir).legacy_questions()))
+    return practice.mock_papers(catalogue.narrow(dataset(spark, data_dir).legacy_questions()))
 
 
 def retry_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's open mistakes: questions answered wrongly and not finished since."""
-    return practice.open_mistakes(Dataset(spark, data_dir).lines())
+    return practice.open_mistakes(dataset(spark, data_dir).lines())
 
 
 def syllabus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each subject and area a user has practised, and which point comes next."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return practice.syllabus_coverage(data.lines(*ANSWERS), catalogue.narrow(data.legacy_questions()))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drillbook.analytics import behaviour, reports
 from drillbook.functions.rates import ANSWERS
-from drillbook.plans.inputs import HOLDOUT_START, mapped_events, pair_rates
-from drillbook.sources.readers import Dataset
+from drillbook.plans.inputs import HOLDOUT_START, dataset, mapped_events, pair_rates
 
 
 def peer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +24,13 @@ def point_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hardest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most often failed questions of every point."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return reports.hardest_questions(data.lines(*ANSWERS), data.questions())
 
 
 def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each question tells strong users from others, to find faulty questions and answer keys."""
-    return reports.question_discrimination(behaviour.events(Dataset(spark, data_dir).lines(*ANSWERS)))
+    return reports.question_discrimination(behaviour.events(dataset(spark, data_dir).lines(*ANSWERS)))
 
 
 def recall_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +51,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def weak_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the 0.3 rule: do points that it calls weak really go wrong more often afterwards?"""
     return reports.weak_rule_backtest(mapped_events(spark, data_dir), HOLDOUT_START)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each week's new users of a subject: how many go on practising it, and how many come back."""
+    return reports.cohort_retention(mapped_events(spark, data_dir, *ANSWERS))

@@ -1,87 +1,122 @@
 """Reading, changing and maintaining the serving store."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drillbook.analytics import accuracy
 from drillbook.functions.rates import ANSWERS
-from drillbook.jobs import refresh
+from drillbook.jobs import erasure, publishing, refresh
 from drillbook.jobs import store as jobs
-from drillbook.sources.readers import Dataset
+from drillbook.plans.inputs import dataset
 from drillbook.sources.tables import publish
 from drillbook.sources.workspace import output_folder
-from drillbook.store import reads, versions
-from drillbook.store.layout import ACCURACY, WEAK_POINTS
+from drillbook.store import mutations, reads, versions
+from drillbook.store.layout import ACCURACY, ROW, WEAK_POINTS
+
+RESTORE_TIME = datetime(2024, 3, 25)
 
 
 def cell_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of the store: the newest version of every cell."""
-    return versions.latest(Dataset(spark, data_dir).cells())
+    return versions.latest(dataset(spark, data_dir).cells())
 
 
 def cell_retain_n(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the store compacted to the ten newest versions of each cell."""
-    return publish(versions.compact(Dataset(spark, data_dir).cells()), output, "compacted_store")
+    return publish(versions.compact(dataset(spark, data_dir).cells()), output, "compacted_store")
 
 
 def cell_point_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all logged lookups with the current cells of each requested row."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return reads.answer_gets(data.cells(), data.reads())
 
 
 def cell_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all logged range scans with one column of each row that they cover."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return reads.answer_scans(data.cells(), data.reads())
 
 
 def cell_as_of_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out from the version history which accuracy each past lookup was shown."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return reads.answer_gets_as_of(data.cells(), data.reads(), accuracy.SHOWN_ACCURACY)
 
 
 def cell_typed_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of every accuracy row as one typed record."""
-    return accuracy.records(Dataset(spark, data_dir).cells())
+    return accuracy.records(dataset(spark, data_dir).cells())
+
+
+def cell_typed_get(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each logged lookup of an accuracy row with its typed record, and tell whether the row exists."""
+    data = dataset(spark, data_dir)
+    return accuracy.answer_gets(data.cells(), data.reads())
 
 
 def accuracy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served accuracy records that are incomplete or contradict themselves."""
-    return accuracy.problems(accuracy.records(Dataset(spark, data_dir).cells()))
+    return accuracy.problems(accuracy.records(dataset(spark, data_dir).cells()))
 
 
 def accuracy_records_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild every user's accuracy record from the lists and write it as text cells."""
-    return publish(accuracy.rebuilt_cells(Dataset(spark, data_dir).lines(*ANSWERS)), output, ACCURACY.table)
+    return publish(accuracy.rebuilt_cells(dataset(spark, data_dir).lines(*ANSWERS)), output, ACCURACY.table)
 
 
 def cell_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the pending puts into a table of current cells; the last one issued wins."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return jobs.upsert_puts(data.cells(), data.mutations(), output_folder(spark, output))
 
 
 def cell_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Purge whole rows from the store by key, with all their versions, and account for every row."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     return jobs.purge_rows(data.cells(), data.mutations(), output_folder(spark, output))
 
 
 def cell_store_apply_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply all pending puts and deletes to the versioned store, keeping ten versions per cell."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     store, mutation_log = data.source("store_cells"), data.source("store_mutations")
     return jobs.apply_mutations(spark, store, mutation_log, output_folder(spark, output))
 
 
 def serving_store_refresh_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job and both index jobs as one restartable refresh of the versioned store."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     questions, legacy, store = map(data.source, ("questions", "legacy_questions", "store_cells"))
     return refresh.run(spark, questions, legacy, data.lists(), store, output_folder(spark, output))
 
 
 def store_bulk_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the weak-point table as 339 balanced, sorted key ranges for bulk loading; return the split keys."""
-    return jobs.export_for_bulk_load(Dataset(spark, data_dir).cells(), WEAK_POINTS.table, output_folder(spark, output))
+    return jobs.export_for_bulk_load(dataset(spark, data_dir).cells(), WEAK_POINTS.table, output_folder(spark, output))
+
+
+def store_publish_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hand the results of the three jobs to the store as a log of puts, and apply it with the pending writes."""
+    data = dataset(spark, data_dir)
+    questions, legacy = data.source("questions"), data.source("legacy_questions")
+    store, pending = data.source("store_cells"), data.source("store_mutations")
+    puts = publishing.run(spark, questions, legacy, data.lists(), store, pending, output_folder(spark, output))
+    family = F.col("cells")[0]["col_family"].alias("col_family")
+    return puts.select(*ROW, "put_no", "mutation_id", "op", "version_ts", family, mutations.entry_list(), "n_row_cells")
+
+
+def store_restore_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the store back to an earlier moment by puts and row deletes, and list each delete and put cell."""
+    store = dataset(spark, data_dir).source("store_cells")
+    written = jobs.restore(spark, store, output_folder(spark, output), RESTORE_TIME)
+    return written.select(*ROW, "op", F.inline_outer("cells"))
+
+
+def user_erasure_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the lists, the store and its pending writes without deleted accounts, and account for every user."""
+    data = dataset(spark, data_dir)
+    store, pending = data.source("store_cells"), data.source("store_mutations")
+    return erasure.run(spark, data.lists(), store, pending, output_folder(spark, output))

@@ -4,13 +4,18 @@ A 'put' carries entries for several columns of one row; a 'delete' concerns the
 a mutation twice never changes the outcome.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drillbook.functions.numbers import quotient
+from drillbook.functions.times import moment
 from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.operators.ranking import greatest_per_key
 from drillbook.operators.running import with_position
+from drillbook.sources import schemas
+from drillbook.sources.workspace import materialize
 from drillbook.store import versions
 from drillbook.store.layout import CELL, CELL_KEY, COLUMN, MAX_VERSIONS, ROW
 
@@ -34,17 +39,48 @@ def put_entries(mutations: DataFrame) -> DataFrame:
 
 
 def as_puts(cells: DataFrame, max_entries: int = 1000) -> DataFrame:
-    """New cells of one store table as wide rows: ``row_key``, ``put_no`` from 0 and the array ``cells``.
+    """New cells as wide rows: ``store_table`` if they have it, ``row_key``, ``put_no`` from 0 and the array ``cells``.
 
     A row with more than ``max_entries`` columns is written by several puts, in column order.
     """
+    row = [name for name in ROW if name in cells.columns]
     return (
-        with_position(cells, ["row_key"], COLUMN)
-        .groupBy("row_key", quotient(F.col("position") - 1, max_entries).alias("put_no"))
+        with_position(cells, row, COLUMN)
+        .groupBy(*row, quotient(F.col("position") - 1, max_entries).alias("put_no"))
         .agg(F.sort_array(F.collect_list(F.struct(*COLUMN, "cell_value"))).alias("cells"))
     )
 
 
+def entry_list() -> Column:
+    """The entries of a put as one text, 'qualifier=value,...'."""
+    entries = F.transform("cells", lambda cell: F.concat_ws("=", cell["qualifier"], cell["cell_value"]))
+    return F.array_join(entries, ",").alias("cells")
+
+
+def numbered(writes: DataFrame, after_id: int) -> DataFrame:
+    """Rows of ``as_puts`` with an ``op`` and a ``version_ts`` as a log, with the ids that follow ``after_id``."""
+    in_order = with_position(writes, [], ["version_ts", *ROW, "put_no"])
+    return in_order.withColumn("mutation_id", F.col("position") + after_id).select(schemas.MUTATIONS.names)
+
+
+def restoring(cells: DataFrame, time: datetime) -> DataFrame:
+    """The mutations after which every cell has the value that it had at ``time``, or is gone if it had none.
+
+    Only whole rows can be deleted, so a row with a cell that must go is deleted and then put again.
+    """
+    was_there = F.when(F.col("version_ts") <= moment(time), F.col("version_ts"))
+    target, current = F.max_by("cell_value", was_there), F.max_by("cell_value", "version_ts")
+    states = materialize(cells.groupBy(*CELL_KEY).agg(target.alias("cell_value"), current.alias("current")))
+    too_new = states.where(F.col("cell_value").isNull())
+    doomed = materialize(too_new.select(*ROW, F.lit("delete").alias("op")).distinct())
+    needed = lookup(states.dropna(subset="cell_value"), broadcast_if_small(doomed), ROW, "left")
+    puts = as_puts(needed.where("op = 'delete' OR cell_value != current").select(*CELL, "cell_value"))
+
+    version = versions.next_version(cells)
+    puts = puts.withColumns({"op": F.lit("put"), "version_ts": moment(version + versions.VERSION_STEP)})
+    return numbered(puts.unionByName(doomed.withColumn("version_ts", moment(version)), allowMissingColumns=True), 0)
+
+
 def ignored(mutations: DataFrame) -> DataFrame:
     """What cannot be applied, with a ``reason``: 'incomplete_entry' or 'unknown_op'."""
     entries = _all_entries(mutations).where(~_is_complete()).withColumn("reason", F.lit("incomplete_entry"))

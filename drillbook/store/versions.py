@@ -1,11 +1,24 @@
 """Choosing among the versions of a cell. Rows equal in cell and ``version_ts`` are copies."""
 
+from datetime import datetime, timedelta
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drillbook.operators.ranking import top_n
 from drillbook.store.layout import CELL, CELL_KEY, MAX_VERSIONS
 
+VERSION_STEP = timedelta(seconds=1)
+
+_BEFORE_ANY_VERSION = datetime(1970, 1, 1)
+
+
+def next_version(*written: DataFrame) -> datetime:
+    """The version for a write that is to be newer than all the given cells and mutations."""
+    times = reduce(DataFrame.union, (rows.select("version_ts") for rows in written))
+    return (times.agg(F.max("version_ts")).first()[0] or _BEFORE_ANY_VERSION) + VERSION_STEP
+
 
 def latest(cells: DataFrame, *aggregates: Column) -> DataFrame:
     """The newest version of every cell, and any further ``aggregates`` over its versions."""

@@ -157,7 +157,10 @@ def _cells(draw):
     for row_key, values in records.items():
         for column, value in zip(COLUMNS["accuracy"], values):
             versions["accuracy", row_key, *column, _version(draw)] = value
-    return _with_copies(draw, [(*cell, value, version) for (*cell, version), value in versions.items()])
+    cells = _with_copies(draw, [(*cell, value, version) for (*cell, version), value in versions.items()])
+    late = datetime(2024, 3, 28)
+    rewritten = [(*cell[:4], value, late) for cell, value in zip(dict.fromkeys(cell[:4] for cell in cells), VALUES)]
+    return [*cells, *rewritten, (*cells[0][:3], "late", "1", late), ("grasp", "late", "base_info", "q", "1", late)]
 
 
 def _mutations(draw):

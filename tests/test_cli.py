@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from drillbook import cli
 from drillbook.functions.rates import CATEGORIES
+from drillbook.sources.schemas import SchemaMismatch
 from drillbook.sources.tables import open_table
-from tests.support import NOON, arrow_table, assert_same, defined, legacy, question, rows
+from tests.support import NOON, arrow_table, assert_same, defined, legacy, question, rows, stopping_at
 
 KEY = "1:2020:-9:3"
 
@@ -39,6 +40,15 @@ def lists(tmp_path):
     return {category: tmp_path / category for category in CATEGORIES}
 
 
+@pytest.fixture
+def documents(tmp_path):
+    """The arguments for JSON documents with their exported field names. One is deliberately cut off."""
+    document = {"_id": 1, "points": [1, 2, 3], "pointsName": ["a", "b", "c"], "year": 2020, "area": -9, "subject": 1}
+    write_files(tmp_path, {"documents/a.json": json.dumps(document) + '\n{"_id": 2, "poi'})
+    names = ["question_id=_id", "exam_year=year", "points_name=pointsName"]
+    return [f"--questions={tmp_path}/documents", "--format=json", *(f"--column={name}" for name in names)]
+
+
 def test_the_main_job_reads_plain_and_gzip_lists(dataset, tmp_path, lists, output, written, caplog):
     # List files made up for the test, one with a header line.
     files = {"finish/a": "1_x_1,1\n2_x_1\n", "wrong/a.gz": "user_tag_ids\n1_x_1\n2_x_1,1,9\n", "collect/d/a": "1_x_1\n"}
@@ -98,6 +108,75 @@ def test_the_store_of_one_run_is_the_input_of_the_next_and_can_be_looked_at(data
     assert "added" in shown and "stored" not in shown
 
 
+def test_a_missing_field_leaves_the_old_table_and_a_broken_document_is_kept(documents, output, written):
+    run("question-index", *documents, output=output)
+    with pytest.raises(SchemaMismatch, match="exam_year"):
+        run("question-index", *(word for word in documents if "exam_year" not in word), output=output)
+    assert rows(written("point_question")) == [("1:-9:3", "question_info", "questions", "1")]
+    assert json.loads(written("rejected_legacy_questions").first().document)["_corrupt_record"] == '{"_id": 2, "poi'
+
+
+def test_json_and_text_reach_a_typed_lookup_through_puts(dataset, tmp_path, documents, lists, output, written, capsys):
+    write_files(tmp_path, {"wrong/a": "7_x_1\n"})
+    data_dir = dataset(store_cells=[("accuracy", "7", "accuracy_result", "correct", " 012", NOON)])
+    run("weak-points", *documents, "--puts", **lists, output=output)
+    run("point-index", *documents, "--puts", output=output)
+    run("apply-mutations", store=f"{data_dir}/store_cells.parquet", mutations=f"{output}/puts", output=output)
+    expected = [("accuracy", "7", "correct", " 012"), ("grasp", "7", KEY, "1.0")]
+    expected.append(("subject_point", "1:-9", "points", "3"))
+    assert rows(written("store").select("store_table", "row_key", "qualifier", "cell_value")) == expected
+
+    for row, is_shown in (("7", True), ("07", False)):
+        capsys.readouterr()
+        run("get", "--typed", store=f"{output}/store", table="accuracy", row=row)
+        assert ("|7|12|NULL|" in capsys.readouterr().out.replace(" ", "")) == is_shown
+
+
+@pytest.mark.parametrize("reads_own_output", [False, True])
+def test_each_night_adds_one_version(dataset, tmp_path, documents, lists, output, written, reads_own_output):
+    def refresh(store):
+        inputs = {"legacy_questions": tmp_path / "documents", "store": store, "store_format": "parquet"}
+        run("--show=0", "refresh", *documents, **inputs, **lists, output=output)
+
+    record = ("accuracy", "7", "info", "name", "x", NOON)
+    export = f"{dataset(store_cells=[record])}/store_cells.parquet"
+    write_files(tmp_path, {"wrong/first": "7_x_1\n"})
+    refresh(export)
+    write_files(tmp_path, {"wrong/second": "8_x_1\n"})
+    with stopping_at("point_question"):
+        refresh(output if reads_own_output else export)
+    for _ in range(2):
+        refresh(output if reads_own_output else export)
+
+    def versions(table):
+        return [(key, (time - NOON).seconds) for key, time in rows(written(table).select("row_key", "version_ts"))]
+
+    assert versions("grasp") == [("7", 1), ("7", 2), ("8", 2)]
+    assert versions("point_question") == [("1:-9:3", 1), ("1:-9:3", 2)]
+    assert rows(written("other_tables")) == [record]
+
+
+def test_results_can_be_published_erased_and_undone(dataset, tmp_path, documents, lists, output, written):
+    write_files(tmp_path, {"wrong/a": "7_x_1\n8_x_1\n"})
+    data_dir = dataset(store_mutations=[(5, "accuracy", "8", "delete", None, NOON)])
+    stored = {"store": f"{data_dir}/store_cells.parquet", "mutations": f"{data_dir}/store_mutations.parquet"}
+    documents.append(f"--legacy-questions={tmp_path}/documents")
+    run("publish", *documents, **stored, store_format="parquet", mutations_format="parquet", **lists, output=output)
+    run("migrate", *documents, **lists, output=output)
+    run("erase", **{**stored, "store": f"{output}/store"}, **lists, output=output)
+    assert rows(written("store_cells").select("row_key")) == [("1:-9",), ("1:-9:3",), ("7",)]
+    assert rows(written("wrong_lines")) == [("7_x_1",)] and written("weak_point_changes").isEmpty()
+    run("restore", store=f"{output}/store", to=NOON.isoformat(), output=output)
+    assert written("store").isEmpty()
+
+
+@pytest.mark.parametrize("job", ["sessions", "corrections", "daily-practice"])
+def test_streams_that_need_times_refuse_text_lists(spark, empty_dir, lists, output, job):
+    with pytest.raises(ValueError, match="saved_at"):
+        run("follow-lists", job, questions=f"{empty_dir}/questions.parquet", **lists, output=output)
+    assert not Path(output).exists()
+
+
 @pytest.mark.parametrize("job", ["weak-points", "counts"])
 def test_weak_points_follow_daily_folders_of_text_files(dataset, tmp_path, lists, output, written, job):
     questions = f"{dataset(questions=[question(1)])}/questions.parquet"

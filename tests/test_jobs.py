@@ -11,9 +11,9 @@ from drillbook.jobs import store as store_jobs
 from drillbook.plans import indexes, lists, mastery, store
 from drillbook.sources.readers import Dataset, ListFolders
 from drillbook.sources.schemas import SchemaMismatch
-from drillbook.sources.tables import Table
+from drillbook.sources.tables import Table, open_table
 from drillbook.store import versions
-from tests.support import assert_same, defined, rows, sql, stopping_at
+from tests.support import NOON, assert_same, defined, line, raw_line, rows, sql, stopping_at
 
 
 def last_write(spark, path) -> Path:
@@ -32,6 +32,7 @@ def subfolders(spark, path):
         (indexes.subject_points_job, "subject_point"),
         (store.cell_store_apply_job, "store"),
         (store.cell_upsert, "current_cells"),
+        (store.store_restore_job, "store"),
     ],
 )
 def test_a_stop_and_reruns_leave_the_same_table(spark, odd_dir, output, job, table):
@@ -55,11 +56,11 @@ def test_upserting_weak_points_twice_changes_no_value(spark, odd_dir, output):
     assert rows(twice.select("outcome").distinct()) == [("kept",), ("unchanged",)]
 
 
-def test_a_restarted_refresh_skips_finished_tables(spark, odd_dir, output):
+@pytest.mark.parametrize("table, after_commit", [("grasp", True), ("point_question", False), ("subject_point", True)])
+def test_a_restarted_refresh_skips_finished_tables(spark, odd_dir, output, table, after_commit):
     tables = ["grasp", "point_question", "subject_point"]
-    for table in tables:
-        with stopping_at(table, after_commit=True):
-            store.serving_store_refresh_job(spark, odd_dir, output)
+    with stopping_at(table, after_commit):
+        store.serving_store_refresh_job(spark, odd_dir, output)
     assert_same(store.serving_store_refresh_job(spark, odd_dir, output), defined(odd_dir, "serving_store_refresh_job"))
     assert [len(Table(spark, f"{output}/{table}").commits()) for table in tables] == [1, 1, 1]
 
@@ -72,6 +73,45 @@ def test_the_refresh_writes_nothing_if_an_input_has_the_wrong_schema(spark, data
     assert not Path(output).exists()
 
 
+def test_published_puts_are_the_newest_versions_once_after_a_restart(spark, odd_dir, output):
+    with stopping_at("store"):
+        store.store_publish_job(spark, odd_dir, output)
+    puts = store.store_publish_job(spark, odd_dir, output)
+    ((last_id,),) = rows(sql(odd_dir, "SELECT max(mutation_id) FROM store_mutations"))
+    assert rows(puts.select("mutation_id")) == [(last_id + 1 + n,) for n in range(puts.count())]
+    weak_puts = puts.where("store_table = 'grasp'").selectExpr("row_key", "bigint(put_no) AS put_no", "cells")
+    assert_same(weak_puts, defined(odd_dir, "weak_point_puts").drop_columns("n_cells"))
+    assert [len(Table(spark, f"{output}/{table}").commits()) for table in ("put_log", "store")] == [1, 1]
+
+    fresh = versions.latest(Table(spark, f"{output}/store").read()).join(puts, "version_ts", "left_semi")
+    jobs = ["weak_points_job", "point_questions_job", "subject_points_job"]
+    expected = sql(odd_dir, " UNION ALL ".join(f"FROM {job}" for job in jobs), *jobs)
+    assert_same(fresh.select(expected.column_names), expected)
+
+
+def test_a_restored_store_has_the_values_of_the_earlier_moment(spark, odd_dir, output):
+    store.store_restore_job(spark, odd_dir, output)
+    earlier = Dataset(spark, odd_dir).cells().where(f"version_ts <= TIMESTAMP_NTZ '{store.RESTORE_TIME}'")
+    restored = open_table(spark, f"{output}/store").read()
+    assert_same(*(versions.latest(cells).drop("version_ts") for cells in (restored, earlier)))
+
+
+def test_erasure_removes_an_account_everywhere_and_reports_the_same_after_a_stop(spark, dataset, output):
+    deletes = [(1, "accuracy", "007", "delete", None, NOON), (2, "grasp", "8", "delete", None, NOON)]
+    cells = [(*row, "f", "q", "v", NOON) for row in [("grasp", " 7"), ("grasp", "8"), ("subject_point", "7")]]
+    finished = [line(7, [1]), line(7, [1]), raw_line("+7_broken"), line(8, [1]), raw_line("x_0_1")]
+    data_dir = dataset(finish_lines=finished, store_cells=cells, store_mutations=deletes)
+    with stopping_at("store_cells"):
+        store.user_erasure_job(spark, data_dir, output)
+    assert rows(store.user_erasure_job(spark, data_dir, output)) == [
+        *[("finish_lines", 7, 3, 0), ("finish_lines", 8, 0, 1), ("finish_lines", None, 0, 1)],
+        *[("store_cells", 7, 1, 0), ("store_cells", 8, 0, 1), ("store_cells", None, 0, 1)],
+        *[("store_mutations", 7, 1, 0), ("store_mutations", 8, 0, 1)],
+    ]
+    cleaned = ListFolders(*(f"{output}/{name}_lines" for name in ("finish", "wrong", "collect")), "parquet")
+    assert rows(cleaned.read(spark)) == [("finish", "8_0_1"), ("finish", "x_0_1")]
+
+
 def test_applied_mutations_are_filed_by_table_and_the_rest_set_aside(spark, odd_dir, output):
     store.cell_store_apply_job(spark, odd_dir, output)
     assert {"store_table=accuracy", "store_table=grasp"} < set(subfolders(spark, f"{output}/store"))
