@@ -133,14 +133,15 @@ class _Items:
         shared = weights @ [min(left[shingle], right[shingle]) for shingle in either]
         return float(shared / (weights @ list(either.values())))
 
-    def _candidates(self, hashes: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The first shingle, the item and the distance of each window whose fingerprint is near an item's."""
+    def _candidates(self, hashes: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The first and last shingle, the item and the distance of each window that the index puts near an item."""
         longest = max(self.sizes, default=0)
         least_share = self.search.min_similarity if self.search.skip_hopeless else 0
         weights, is_known = self._weigh(hashes)
         n_known = _running(np.pad(is_known, longest))
         in_reach = n_known[2 * longest + 1 :] > n_known[: len(hashes)]
         places = np.flatnonzero(in_reach | (least_share == 0))
+        text_sizes = np.bincount(owners)
 
         for offset in range(0, len(places), _WINDOWS_AT_ONCE):
             part = places[offset : offset + _WINDOWS_AT_ONCE + longest]
@@ -148,27 +149,28 @@ class _Items:
             total, known = _running(weights[part]), _running(weights[part] * is_known[part])
             # Two shingles are in one stretch if no gap and no end of a text lies between them.
             stretches = part - np.arange(len(part)) + owners[part]
+            room = (np.searchsorted(stretches, stretches, "right") - np.arange(len(part)))[:_WINDOWS_AT_ONCE]
+            is_whole_text = room == text_sizes[owners[part[:_WINDOWS_AT_ONCE]]]
             for size in self.sizes:
-                firsts = np.flatnonzero((known[size:] - known[:-size]) / (total[size:] - total[:-size]) >= least_share)
-                firsts = firsts[(firsts < _WINDOWS_AT_ONCE) & (stretches[firsts] == stretches[firsts + size - 1])]
-                if firsts.size:
-                    prints = from_bits(votes[firsts + size] > votes[firsts])
-                    for window, item, distance in self.index.near(prints, size):
-                        yield part[firsts[window]], item, distance
+                firsts = np.flatnonzero((room >= size) | is_whole_text)
+                stops = firsts + np.minimum(room[firsts], size)
+                has_chance = (known[stops] - known[firsts]) / (total[stops] - total[firsts]) >= least_share
+                if has_chance.any():
+                    firsts, stops = firsts[has_chance], stops[has_chance]
+                    for window, item, distance in self.index.near(from_bits(votes[stops] > votes[firsts]), size):
+                        yield part[firsts[window]], part[stops[window] - 1], item, distance
 
     def matches(self, texts: pa.StringArray) -> list[list[tuple]]:
         """For each text, the most similar window for each item that it holds."""
         words = Words(texts)
         firsts, hashes = words.shingles(self.search.shingle_words)
-        owners = words.owners[firsts]
+        owners, lasts = words.owners[firsts], firsts + self.search.shingle_words - 1
         best = [{} for _ in range(len(texts))]
-        for place, item, distance in sorted(self._candidates(hashes, owners)):
-            shingles, found = self.shingles[item], best[owners[place]]
-            similarity = self._similarity(hashes[place : place + len(shingles)], shingles)
-            item_id = self.ids[item]
+        for first, last, item, distance in sorted(self._candidates(hashes, owners)):
+            item_id, found = self.ids[item], best[owners[first]]
+            similarity = self._similarity(hashes[first : last + 1], self.shingles[item])
             if similarity >= self.search.min_similarity and (item_id not in found or similarity > found[item_id][3]):
-                start, end = words.offsets(firsts[place], firsts[place] + len(shingles) + self.search.shingle_words - 2)
-                found[item_id] = (item_id, start, end, similarity, distance)
+                found[item_id] = (item_id, *words.offsets(firsts[first], lasts[last]), similarity, distance)
         return [list(found.values()) for found in best]
 
 
@@ -200,8 +202,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     ``start`` and ``end`` (code points, end exclusive), ``similarity`` and the fingerprints' ``distance``
     describe the most similar window, and of equal ones the first. Case, punctuation and spacing do not
     matter. An item that is null or shorter than a shingle matches nothing, since a few words occur anywhere,
-    and a text has no window for an item longer than itself. Shingles are weighed within their part of the
-    benchmark.
+    and a text shorter than an item is one window. Shingles are weighed within their part of the benchmark.
+    A null or empty text holds no item, a repeated row gives its matches again, and other columns are not read.
     """
 
     def scan(part: list[Row]) -> DataFrame:
@@ -213,7 +215,10 @@ def find_items(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
 
 
 def flag(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """Whether each document is ``contaminated``, with its ``n_items`` and the best match of ``find_items``, if any."""
+    """Whether each document is ``contaminated``, with its ``n_items`` and the best match of ``find_items``, if any.
+
+    Every row gives one row, also if it is repeated or has no id. Of equally good items, the smallest id is named.
+    """
     rank = F.struct(-F.col("similarity"), "item_id", "start")
     best = F.min_by(F.struct("item_id", "start", "end", "similarity"), rank)
     per_document = find_items(documents, benchmark, search).groupBy(F.col("doc_id").alias("found_id"), "row_hash")

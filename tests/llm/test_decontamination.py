@@ -22,8 +22,8 @@ def shingles(text):
 
 def best_similarity(text, item):
     own, wanted = shingles(text), Counter(shingles(item))
-    windows = (Counter(own[start : start + wanted.total()]) for start in range(len(own) - wanted.total() + 1))
-    return max(((window & wanted).total() / (window | wanted).total() for window in windows), default=0)
+    windows = (Counter(own[start : start + wanted.total()]) for start in range(max(len(own) - wanted.total(), 0) + 1))
+    return max((window & wanted).total() / (window | wanted).total() for window in windows)
 
 
 def planted_texts():
@@ -32,6 +32,7 @@ def planted_texts():
         changed = [[*words[:middle], "other", *words[middle + 1 :]], words[1:], words[:middle], words[::-1]]
         for variant in [item, " ;\n".join(words).replace("a", "A"), *map(" ".join, changed)]:
             yield f"{prose(number, 40)} {variant} {prose(-number, 40)}"
+            yield variant
 
 
 @pytest.fixture
