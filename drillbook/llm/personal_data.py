@@ -14,6 +14,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -36,7 +37,8 @@ _SPELLED = r"[\[(](?:at|dot)[\])]"
 _MARKED_WORD = rf"(?:\S+(?: {_SPELLED} \S+)+|[^\s{_SIGNS}]*[{_SIGNS}]\S*)"
 _REGION = re.compile(rf"(?<!\S){_MARKED_WORD}(?: {_MARKED_WORD})*")
 _TOKEN = re.compile(rf"(?P<word>[A-Za-z0-9]+)|{_SPELLED}|\S")
-_CUE = re.compile(r"([A-Za-z]*)([^A-Za-z0-9]{0,4})\Z")
+_ASSIGNED_NAME = re.compile(r"""([A-Za-z]+)["']? ?[=:] ?["']?\Z""")
+_ANY_WORD = str.maketrans("9ax", "www")
 _CLASSES = str.maketrans(
     {chr(code): "9" if chr(code).isdigit() else "a" for code in range(128) if chr(code).isalnum()} | {"\n": " "}
 )
@@ -44,14 +46,15 @@ _CLASSES = str.maketrans(
 _N_SLOTS = 2**16
 _N_FEATURES = 13
 _SEGMENTS_AT_ONCE = 4096
+_REMEMBERED_FEATURES = 4096
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
 def _segments(region: re.Match) -> Iterator[tuple[int, int, int, int, list[int]]]:
     """The candidates in a region, ordered by their ends: first and stop token, start and end offset, features."""
-    text, recent = region.string, deque(maxlen=MAX_TOKENS)
+    text, recent, slots = region.string, deque(maxlen=MAX_TOKENS), lru_cache(_REMEMBERED_FEATURES)(_slot)
     for stop, token in enumerate(_TOKEN.finditer(text, *region.span()), 1):
-        word = token["word"]
+        word, end = token["word"], token.end()
         coarse = token[0] if not word else "9" if word.isdigit() else "a" if word.isalpha() else "x"
         recent.appendleft((token.start(), coarse, str(len(word)) if coarse == "9" else coarse))
         if not word:
@@ -60,34 +63,36 @@ def _segments(region: re.Match) -> Iterator[tuple[int, int, int, int, list[int]]
         for n_tokens, (start, coarse, sized) in enumerate(recent, 1):
             shape, sized_shape = coarse + shape, sized + sized_shape
             if coarse in "9ax+(":
-                yield stop - n_tokens, stop, start, token.end(), _features(text, start, token.end(), shape, sized_shape)
+                features = _features(text, start, end, shape, sized_shape)
+                yield stop - n_tokens, stop, start, end, list(map(slots, features))
             if text[start - 1 : start] == " ":
                 shape, sized_shape = " " + shape, " " + sized_shape
 
 
-def _features(text: str, start: int, end: int, shape: str, sized_shape: str) -> list[int]:
-    segment = text[start:end]
+def _slot(feature: tuple) -> int:
+    return zlib.crc32(ascii(feature).encode()) % _N_SLOTS
+
+
+def _features(text: str, start: int, end: int, shape: str, sized_shape: str) -> tuple[tuple, ...]:
+    """In a ``shape``, '9', 'a' and 'x' stand for tokens of digits, letters and both; ``sized_shape`` counts digits."""
+    segment, outline = text[start:end], shape.translate(_ANY_WORD)
     digits, has_letters = digits_of(segment), "a" in shape or "x" in shape
-    left = text[max(start - 2, 0) : start].translate(_CLASSES).rjust(2)
-    right = text[end : end + 2].translate(_CLASSES).ljust(2)
-    cue, link = _CUE.search(text, max(start - 16, 0), start).groups()
-    outline, size = re.sub("[9ax]", "w", shape), min(len(segment) // 4, 12)
-    features = (
+    assigned = outline == "w" and _ASSIGNED_NAME.search(text, max(start - 16, 0), start)
+    return (
         ("bias",),
         ("shape", shape),
         ("sized shape", sized_shape),
         ("outline", outline),
-        ("signs", sorted(set(outline)), has_letters),
+        ("signs", has_letters, *sorted(set(outline))),
         ("digits", min(len(digits), 20), has_letters),
         ("checksum", not has_letters and len(digits) >= 13 and (is_card_number(digits),)),
         ("bytes", shape == "9.9.9.9" and (all(map(fits_byte, segment.split("."))),)),
-        ("size", size, outline == "w", segment.isupper()),
+        ("size", min(len(segment) // 4, 12), outline == "w", segment.isupper()),
         ("opening", "x" in shape and re.match("[A-Za-z]{0,4}", segment)[0]),
-        ("left", left),
-        ("right", right),
-        ("cue", outline == "w" and ("=" in link or ":" in link) and cue.lower()),
+        ("left", text[max(start - 2, 0) : start].translate(_CLASSES).rjust(2)),
+        ("right", text[end : end + 2].translate(_CLASSES).ljust(2)),
+        ("assigned to", assigned[1].lower() if assigned else None),
     )
-    return [zlib.crc32(ascii(feature).encode()) % _N_SLOTS for feature in features]
 
 
 @dataclass(frozen=True)
@@ -177,7 +182,8 @@ def find_spans(documents: DataFrame, model: SegmentModel) -> DataFrame:
     """Each document's ``pattern_spans``, and its ``spans``: those, and the model's that reach beyond them.
 
     Spans are in code points with exclusive ends, ordered by kind as in ``KINDS`` and then by start.
-    A null or empty text has none.
+    Every row gives one row, also if it is repeated or has no id, and other columns are not read. A null or
+    empty text has no span, a long one is read to its end, and of equally likely segmentations the first wins.
     """
     shared = share(documents.sparkSession, model)
     columns = f"pattern_spans {_SPANS}, spans {_SPANS}"
