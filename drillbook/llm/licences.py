@@ -138,7 +138,8 @@ def scan(
     at which one starts, from 0, and their ``base_labels``. ``labels`` adds the licences of ``notices`` and tags.
     ``expression`` joins all terms, and ``score`` is its restriction under ``policy``. A tag that cannot be
     parsed counts as an unknown licence. A text that states nothing, such as a null or empty one, has no
-    labels, null positions, a null expression and the score 0.
+    labels, null positions, a null expression and the score 0. A long text is read to its end. Every row gives
+    one row, also if it is repeated or has no id, and other columns are not read.
     """
     scanner = _Scanner(notices, policy)
     columns = (

@@ -141,7 +141,8 @@ def plan_sample(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
 
     The selected tokens meet the targets in expectation. The draw is a hash of the seed and the id, or the
     text if the id is null, so it is the same in every run, and repeated rows are selected together.
-    A null or empty text adds no token and is never selected.
+    A null or empty text adds no token and is never selected, and a long one counts with all its tokens.
+    Other columns are not read, and an empty table gives an empty result.
     """
     profiles = materialize(_profiles(documents, mixture))
     drawn = _draw(profiles, rake(profiles, mixture))

@@ -137,7 +137,8 @@ def find_groups(
 
     A component is all that chains of links connect, and its id is its smallest ``doc_id``, null only if all
     are null. Null and empty texts are copies of each other. Of different texts under the smallest id, one
-    is first, always the same; repeats of that row are first too.
+    is first, always the same; repeats of that row are first too. A bit with tied votes is zero. Long texts count
+    whole, other columns are not read, and an empty table gives an empty result.
     """
     prints = materialize(fingerprints(documents, shingle_words))
     rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "row_hash")

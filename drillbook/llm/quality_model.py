@@ -119,7 +119,8 @@ def grade(documents: DataFrame, model: GradeModel, min_grade: int = 1, min_proba
     """Each document's ``expected_grade``, its ``tail_probability`` of ``min_grade`` or more, and if it is ``selected``.
 
     A probability equal to ``min_probability`` selects. A text that is null, empty or without a letter or
-    digit has grade 0 for certain.
+    digit has grade 0 for certain, and all words of a long one count alike. Every row gives one row, also if it
+    is repeated or has no id, and other columns are not read.
     """
     if not 1 <= min_grade <= len(model.thresholds):
         raise ValueError(f"min_grade must be from 1 to {len(model.thresholds)}.")

@@ -161,7 +161,8 @@ def judge(documents: DataFrame, rules: Sequence[Rule] = RULES, min_documents: in
     A text fails the base rules, whatever its group, with fewer than ``MIN_WORDS`` words or more than
     ``MAX_REPEATED_PERCENT`` of them in repeated windows. So does a null or empty text, which breaks no other
     rule. A value on a fence passes. Documents without a language or source form a group of their own,
-    and repeated rows count as often as they occur.
+    and repeated rows count as often as they occur. Long texts are measured whole, other columns are not read,
+    and an empty table gives an empty result.
     """
     measures = materialize(measure(documents))
     limits = thresholds(sketch(measures, rules), rules, min_documents)

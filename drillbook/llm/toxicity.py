@@ -208,7 +208,8 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's ``score`` from 0 to 1 and its offending ``spans``, in code points with exclusive ends.
 
     The score is a logistic function of the ``evidence``, the logarithm of one plus the sum of the squared
-    marginals, so clean text around a toxic passage does not dilute it. A null or empty text has no
-    evidence and no span.
+    marginals, so clean text around a toxic passage does not dilute it, however long. A null or empty text
+    has no evidence and no span, and a word with a marginal of one half offends. Every row gives one row, also
+    if it is repeated or has no id, and other columns are not read.
     """
     return _scored(documents, model, ["doc_id"])
