@@ -5,11 +5,13 @@ but the last return rows of their input with all its columns, whatever these are
 counts as empty, texts are read to their end, and an empty input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from drillbook.llm import decontamination, mixing, near_duplicates, quality_rules
 from drillbook.llm.queries import export_tokens
-from drillbook.session import configure
+from drillbook.session import build_session, configure
 from drillbook.sources.workspace import materialize
 
 
@@ -57,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and report what it has written."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
