@@ -136,15 +136,14 @@ class KeyedTable(Table):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a table of some key columns, only those that it names."""
-        commits = self._live()
-        return self._current(self._scan(commits), matching, has_deltas=commits[-1].kind == "delta")
+        return self._current(self._scan(self._live()), matching)
 
-    def _current(self, rows: DataFrame, matching: DataFrame | None, has_deltas: bool) -> DataFrame:
+    def _current(self, rows: DataFrame, matching: DataFrame | None = None) -> DataFrame:
         columns = [name for name in rows.columns if name not in (_COMMIT, _DELETED, _BUCKET)]
         if matching is not None:
             wanted = broadcast_if_small(matching.distinct(), source=matching)
             rows = lookup(rows, wanted, matching.columns, "left_semi")
-        if has_deltas:
+        if _DELETED in rows.columns:
             order = [*self.precedence, _COMMIT, ~F.col(_DELETED)]
             rows = greatest_per_key(rows.fillna({_DELETED: False}), self.keys, order).where(~F.col(_DELETED))
         return rows.select(*columns)
@@ -176,7 +175,8 @@ class BucketedTable(KeyedTable):
     """A keyed table for a long history that is changed in small batches.
 
     Rows are filed in folders by a hash of the key column ``bucket_by``, and sorted by it. A read of some
-    keys opens only their buckets, and a bucket is rewritten only when it has had ``max_deltas`` merges itself.
+    keys opens only their buckets, and there skips the pages outside their range. A bucket is rewritten only
+    when it has had ``max_deltas`` merges itself.
     Unless ``n_buckets`` is given, a new table gets one for each shuffle partition.
     """
 
@@ -186,10 +186,14 @@ class BucketedTable(KeyedTable):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, which must have the column ``bucket_by``, only those that it names."""
         live = self._live_buckets()
-        if matching is not None:
-            touched = matching.select(self._as_written()._bucket()).distinct().collect()
-            live = {number: live[number] for (number,) in touched if number in live}
-        return self._read_buckets(live, matching)
+        if matching is None:
+            return self._current(self._scan_buckets(live))
+        ranges = matching.dropna(subset=self.bucket_by).groupBy(self._as_written()._bucket())
+        ranges = ranges.agg(F.min(self.bucket_by), F.max(self.bucket_by)).collect()
+        ends = [end for _, *own in ranges for end in own]
+        in_range = F.col(self.bucket_by).between(F.lit(min(ends, default=None)), F.lit(max(ends, default=None)))
+        touched = self._scan_buckets({number: live[number] for number, _, _ in ranges if number in live})
+        return self._current(touched.where(in_range), matching)
 
     def superseded(self) -> list[str]:
         """The buckets' folders that a read no longer needs, for a retention rule to expire."""
@@ -216,10 +220,9 @@ class BucketedTable(KeyedTable):
             live[number] = [*live[number], folder] if commit.kind == "delta" else [folder]
         return live
 
-    def _read_buckets(self, buckets: dict[int, list[str]], matching: DataFrame | None = None) -> DataFrame:
-        commits = self._live()
-        rows = self._scan(commits[-1:], [folder for own in buckets.values() for folder in own])
-        return self._current(rows.where(F.lit(bool(buckets))), matching, has_deltas=commits[-1].kind != "full")
+    def _scan_buckets(self, buckets: dict[int, list[str]]) -> DataFrame:
+        subfolders = [folder for own in buckets.values() for folder in own]
+        return self._scan(self.commits()[-1:], subfolders).where(F.lit(bool(subfolders)))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         table = self._as_written()
@@ -228,7 +231,7 @@ class BucketedTable(KeyedTable):
 
     def _compact(self) -> None:
         if crowded := {number: own for number, own in self._live_buckets().items() if len(own) > self.max_deltas}:
-            self._write(self._read_buckets(crowded).withColumn(_DELETED, F.lit(False)), "part", "")
+            self._write(self._current(self._scan_buckets(crowded)).withColumn(_DELETED, F.lit(False)), "part", "")
 
 
 def _description(table: Table, commits: Sequence[Commit]) -> dict:
