@@ -11,7 +11,6 @@ A file holds, with all numbers little-endian:
 The two indexes let a reader decode any document without touching the other blocks.
 """
 
-import json
 import struct
 from collections.abc import Iterator
 from itertools import chain
@@ -21,12 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from drillbook.llm import patched_blocks
 from drillbook.llm.documents import row_hash, runs, share, text_slices, whole_text
 from drillbook.llm.files import open_file, write_files, written_files
 from drillbook.llm.patched_blocks import BLOCK
+from drillbook.llm.token_ids import Encoder
 from drillbook.operators.joins import spread
 
 MAGIC = b"PFORIDS1"
@@ -35,62 +34,6 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
 _FOOTER = "<qq8s"
 _IDS_AT_ONCE = 2**18
 
-# Ways of splitting under which white space only separates, and steps that never look across it.
-_SPLITS_AT_SPACES = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
-_WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
-_LOCAL_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "BertNormalizer"}
-_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_BYTES = 24
-
-
-def encodes_words_apart(definition: dict) -> bool:
-    """Whether a tokenizer is known to give a text the ids of its words, each encoded on its own."""
-    normalizer, splitter = definition.get("normalizer"), definition.get("pre_tokenizer") or {}
-    steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first, *later = splitter.get("pretokenizers") or [splitter]
-    keeps_words = (first.get("pattern"), first.get("behavior"), first.get("invert")) == (_WORD_PATTERN, "Removed", True)
-    return (
-        (keeps_words or first.get("type") in _SPLITS_AT_SPACES)
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(step["type"] in _LOCAL_NORMALIZERS or step == _SQUEEZE_SPACES for step in steps)
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
-        and not definition["model"].get("dropout")
-    )
-
-
-class Encoder:
-    """Turns UTF-8 texts into their ids, as little-endian uint32, without special tokens, padding or truncation.
-
-    Most words of a corpus are repeats. If the tokenizer ``encodes_words_apart``, the ids of a bounded
-    number of words are remembered, which gives the same ids several times as fast.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = encodes_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return self._encode(texts)
-        words, known = [text.split() for text in texts], self._known
-        is_full = len(known) >= _REMEMBERED_WORDS
-        new = list(set().union(*words).difference(known))
-        known.update(zip(new, self._encode(new)))
-        encoded = [b"".join(map(known.__getitem__, own)) for own in words]
-        for word in new:
-            if is_full or len(word) > _REMEMBERED_WORD_BYTES:
-                del known[word]
-        return encoded
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in found]
-
 
 def write_tokens(
     documents: DataFrame,
@@ -112,7 +55,7 @@ def write_tokens(
     def write(stream: pa.NativeFile, first: pa.RecordBatch, further: Iterator[pa.RecordBatch]) -> tuple[int, int]:
         file = _FileWriter(stream, percentile)
         for batch in chain([first], further):
-            file.add(batch["doc_id"], [ids + end for ids in encoder.value(batch["text"].cast(pa.binary()).to_pylist())])
+            file.add(batch["doc_id"], [ids + end for ids in encoder.value(batch["text"])])
             if file.n_tokens >= file_tokens:
                 break
         return file.finish()
@@ -180,6 +123,7 @@ def read_tokens(spark: SparkSession, folder: str, as_bytes: bool = False) -> Dat
 
     The ids are an array, or ``as_bytes`` a string of little-endian unsigned 32-bit integers.
     """
+    # This window sees one row per file.
     earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     files = written_files(spark, folder).select("path", F.zeroifnull(F.sum("size").over(earlier)).alias("start"))
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
-from drillbook.llm import patched_blocks, queries, token_files
+from drillbook.llm import patched_blocks, queries, token_files, token_ids
 from drillbook.llm.files import written_files
 from tests.llm.corpus import documents, numbered, prose
 from tests.support import rows
@@ -29,7 +29,7 @@ def plain_ids():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return token_files.Encoder(Path(tokenizer_path()).read_text())
+    return token_ids.Encoder(Path(tokenizer_path()).read_text())
 
 
 @pytest.mark.parametrize("percentile", [0.1, 50, 90, 100])
@@ -49,20 +49,25 @@ def test_outliers_do_not_widen_a_block():
     assert len(data) == 7 + 256 * 3 // 8 + 2 * 3
 
 
-PIECES = [*"aAé1.,' \t\n\x0b\x1c\x00 ́Σİ漢😀", "'s", "'ll", "the", "<|endoftext|>"]
+PIECES = [*"aAéÉßÿ1.,!$_' \t\n\x0b\x1c\x00 ́Σİ漢😀", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @settings(database=None, deadline=None, max_examples=500)
 @given(strategies.lists(strategies.lists(strategies.sampled_from(PIECES), max_size=12).map("".join), max_size=4))
 def test_remembered_words_give_the_ids_of_the_whole_text(encoder, plain_ids, texts):
-    encoded = encoder([text.encode() for text in texts])
+    encoded = encoder(pa.array(texts, pa.string()))
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [plain_ids(text)[:-1] for text in texts]
 
 
+def test_every_letter_and_sign_of_latin_1_is_encoded_as_in_a_whole_text(encoder, plain_ids):
+    text = " ".join(f"{sign} a{sign} {sign}b Ab{sign}c{sign}{sign} the{sign}'s" for sign in map(chr, range(256)))
+    assert np.frombuffer(encoder(pa.array([text]))[0], "<u4").tolist() == plain_ids(text)[:-1]
+
+
 def test_a_tokenizer_that_encodes_spaces_sees_whole_texts():
     definition, text = Path(tokenizer_path("byte_bpe_50k.json")).read_text(), "two  words\n"
-    assert not token_files.encodes_words_apart(json.loads(definition))
-    (encoded,) = token_files.Encoder(definition)([text.encode()])
+    assert not token_ids.encodes_words_apart(json.loads(definition))
+    (encoded,) = token_ids.Encoder(definition)(pa.array([text]))
     assert np.frombuffer(encoded, "<u4").tolist() == Tokenizer.from_str(definition).encode(text).ids
 
 
