@@ -50,7 +50,7 @@ def run(
     The store's other tables are passed on, so ``output`` can be the ``store`` of the next run. If an older
     export is given again instead, the versions that ``output`` has gained since are kept.
 
-    Each table records the runs that it has taken in, so a restart with the same ``run_id`` skips the finished
+    Each table records the run that wrote it last, so a restart with the same ``run_id`` skips the finished
     tables and adds no version twice. By default a run is told by its input files and its threshold.
     Returns the newest version of each cell of the three tables and its ``n_versions``.
     """
@@ -83,5 +83,5 @@ def run(
 
 def _version_of(run_id: str, *tables: Table) -> datetime | None:
     """The version that a run has given to the tables that it has finished, if any."""
-    labels = (commit.label.rpartition("-") for table in tables for commit in table.commits())
+    labels = (commit.label.rpartition("-") for table in tables for commit in table.commits()[-1:])
     return next((datetime.strptime(version, _VERSION_IN_LABEL) for name, _, version in labels if name == run_id), None)

@@ -35,7 +35,7 @@ def last_change(spark: SparkSession, pattern: str) -> datetime | None:
 def run_id(spark: SparkSession, inputs: Sequence[str | None], output: str, *settings: object) -> str:
     """An id for a run, which changes with its settings and with the name, size or time of any input file.
 
-    Inputs that lie within ``output`` do not count, since the run itself changes them.
+    Written tables within ``output`` do not count, since the run itself changes them.
     """
     if not all(inputs):
         raise ValueError("A run needs an id of its own if one of its inputs is not made of files.")
@@ -44,8 +44,12 @@ def run_id(spark: SparkSession, inputs: Sequence[str | None], output: str, *sett
         file_system, folder = _resolve(spark, path)
         return f"{file_system.makeQualified(folder).toString()}/"
 
+    def is_own_table(path: str) -> bool:
+        has_writes = matching(spark, f"{path}/commit=*") or matching(spark, f"{path}/*/commit=*")
+        return bool(has_writes) and in_full(path).startswith(in_full(output))
+
     state = None
-    if outside := [path for path in inputs if not in_full(path).startswith(in_full(output))]:
+    if outside := [path for path in inputs if not is_own_table(path)]:
         files = spark.read.load(outside, "binaryFile", recursiveFileLookup=True)
         (state,) = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
     return hashlib.sha256(repr((state, *settings)).encode()).hexdigest()[:16]

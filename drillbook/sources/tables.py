@@ -83,7 +83,7 @@ class Table:
         return self._scan(self._live()).drop(_COMMIT)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the whole content, and return them as written."""
+        """Make ``rows`` the whole content, unless the present content has that label, and return it."""
         return self._write(rows, "full", label)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -98,7 +98,7 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        commits = self.commits()
+        commits = self._live() if kind == "full" else self.commits()
         written = [commit for commit in commits if label and commit.label == label]
         if not written:
             number = commits[-1].number + 1 if commits else 0
@@ -176,8 +176,8 @@ class BucketedTable(KeyedTable):
 
     Rows are filed in folders by a hash of the key column ``bucket_by``, and sorted by it. A read of some
     keys opens only their buckets, and there skips the pages outside their range. A bucket is rewritten only
-    when it has had ``max_deltas`` merges itself.
-    Unless ``n_buckets`` is given, a new table gets one for each shuffle partition.
+    when it has had ``max_deltas`` merges itself. Unless ``n_buckets`` is given, a new table gets one for each
+    shuffle partition.
     """
 
     bucket_by: str

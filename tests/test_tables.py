@@ -37,6 +37,25 @@ def test_a_label_is_written_only_once(spark, pairs, output):
         table.append(pairs(), "../elsewhere")
 
 
+def test_content_that_has_been_replaced_can_be_written_again(spark, pairs, output):
+    table = Table(spark, output)
+    for value, label in enumerate(["a", "b", "a", "a"]):
+        table.replace(pairs((label, value)), label)
+    assert rows(table.read()) == [("a", 2)]
+
+
+def test_a_run_is_told_by_its_inputs_and_settings_but_not_by_its_own_tables(spark, pairs, tmp_path):
+    def run_id(*settings):
+        Table(spark, f"{tmp_path}/store").replace(pairs(("a", 1)))
+        return folders.run_id(spark, [f"{tmp_path}/list", f"{tmp_path}/store"], str(tmp_path), *settings)
+
+    (tmp_path / "list").write_text("1")
+    first = run_id()
+    assert first == run_id() != run_id(0.4)
+    (tmp_path / "list").write_text("12")
+    assert run_id() != first
+
+
 def test_a_stopped_write_leaves_the_old_rows(spark, pairs, output):
     table = Table(spark, f"{output}/pairs")
     table.replace(pairs(("a", 1)))
