@@ -13,9 +13,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from drillbook.operators.joins import broadcast_if_small
+from drillbook.session import configure, not_yet_set
 
 _SLICE_BYTES = 2**19
 
+# Both the executor and its Python workers hold a batch outside the heap, and keep the memory afterwards.
+_TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def configure_for_texts(spark: SparkSession) -> SparkSession:
+    """``session.configure``, and small Arrow batches unless the session's owner has chosen their size."""
+    for name, value in not_yet_set(spark, _TEXT_SETTINGS).items():
+        spark.conf.set(name, value)
+    return configure(spark)
+
 
 def text_or_empty(name: str) -> Column:
     """A column as text, with the empty text for null."""

@@ -22,10 +22,10 @@ from drillbook.llm import (
     toxicity,
     warc,
 )
+from drillbook.llm.documents import configure_for_texts
 from drillbook.llm.fitting import is_held_out
 from drillbook.llm.personal_examples import corpus_examples, generated_examples
 from drillbook.operators.joins import on_all_cores
-from drillbook.session import configure
 from drillbook.sources.workspace import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -36,7 +36,7 @@ ARCHIVED_PAGES_SQL = resources.files(__package__).joinpath("archived_pages.sql")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return configure_for_texts(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
