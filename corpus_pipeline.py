@@ -10,33 +10,39 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from drillbook.llm import decontamination, mixing, near_duplicates, quality_rules
+from drillbook.llm.documents import configure_for_texts
 from drillbook.llm.queries import export_tokens
-from drillbook.session import build_session, configure
+from drillbook.session import build_session
 from drillbook.sources.workspace import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are empty, short, repetitive, or far from usual for their language and source."""
+    configure_for_texts(spark)
     return quality_rules.keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies, once even if its row is repeated."""
+    configure_for_texts(spark)
     return near_duplicates.keep_one_of_each(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark."""
+    configure_for_texts(spark)
     return decontamination.keep_clean(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw a sample in which no source, language or topic dominates; a null value is a group of its own."""
+    configure_for_texts(spark)
     return mixing.sample(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the token files, and return each row's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
+    configure_for_texts(spark)
     return export_tokens(docs, output)
 
 
@@ -54,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     The token files go to ``output``, or else to a new folder in the shared workspace.
     """
-    docs = configure(spark).read.parquet(f"{sf_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *filters, last = (stage for _, stage in STAGES)
     for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
