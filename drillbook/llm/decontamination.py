@@ -9,7 +9,10 @@ A window's similarity to any item is at most the share of its weight that occurs
 benchmark. Windows in which that share is below the threshold would fail the final check for every item,
 so they are not fingerprinted. This saves most of the time and changes no result.
 
-The corpus is not shuffled. The benchmark is broadcast in parts of bounded size, with one scan per part.
+Wording that many items share, such as an instruction, says little about any one of them. An item's shingle
+therefore weighs less the more items of the whole benchmark have it, and one that the item lacks counts in full.
+
+The corpus is not shuffled. The weighed items are broadcast in parts of bounded size, with one scan per part.
 """
 
 from collections import Counter
@@ -23,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from drillbook.llm.documents import annotate, filter_rows, row_hash, runs, share, whole_text
+from drillbook.llm.documents import annotate, filter_rows, per_text, row_hash, runs, share
 from drillbook.llm.hamming import bits_of, flip_masks, from_bits
 from drillbook.llm.words import Words
-from drillbook.operators.joins import broadcast_if_small
+from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.sources.workspace import materialize
 
 _MATCHES = "matches array<struct<item_id: long, start: long, end: long, similarity: double, distance: int>>"
@@ -35,6 +38,7 @@ _MATCHES = "matches array<struct<item_id: long, start: long, end: long, similari
 _FULL_WEIGHT = 16
 _BLOCK_RADIUS = 2
 _SIEVE_BITS = 22
+_BYTES_PER_SHINGLE = 200
 _WINDOWS_AT_ONCE = 2**15
 _PAIRS_AT_ONCE = 2**20
 
@@ -101,16 +105,13 @@ class _Items:
 
     def __init__(self, items: list[Row], search: Search):
         self.search, self.ids = search, [item.item_id for item in items]
-        words = Words(pa.array([item.text for item in items], pa.string()))
-        firsts, hashes = words.shingles(search.shingle_words)
-        sizes = np.bincount(words.owners[firsts], minlength=len(items))
-        self.sizes = np.unique(sizes[sizes > 0]).tolist()
-        self.shingles = np.split(hashes, np.cumsum(sizes))[:-1]
-
-        # Wording that many items share, such as an instruction, says little about any one of them.
-        sets = {np.unique(own).tobytes() for own in self.shingles}
-        self.known, n_items = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_counts=True)
-        self.weights = np.ceil(_FULL_WEIGHT / n_items).astype(np.int32)
+        self.shingles = [np.array(item.shingles, np.int64).view(np.uint64) for item in items]
+        sizes = np.array([len(own) for own in self.shingles], np.int64)
+        self.sizes = np.unique(sizes).tolist()
+
+        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]))
+        lighter = {shingle: weight for item in items for shingle, weight in item.lighter or []}
+        self.weights = np.array([lighter.get(key, _FULL_WEIGHT) for key in self.known.view(np.int64)], np.int32)
         self.sieve = np.zeros(2**_SIEVE_BITS, bool)
         self.sieve[self.known >> (64 - _SIEVE_BITS)] = True
 
@@ -129,7 +130,8 @@ class _Items:
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
         left, right = Counter(window.tolist()), Counter(item.tolist())
         either = left | right
-        weights = self._weigh(np.fromiter(either, np.uint64))[0]
+        is_own = [shingle in right for shingle in either]
+        weights = np.where(is_own, self._weigh(np.fromiter(either, np.uint64))[0], _FULL_WEIGHT)
         shared = weights @ [min(left[shingle], right[shingle]) for shingle in either]
         return float(shared / (weights @ list(either.values())))
 
@@ -182,17 +184,37 @@ def _running(values: np.ndarray) -> np.ndarray:
     return np.cumulative_sum(values, axis=0, dtype=np.int32, include_initial=True)
 
 
+def _weighed_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each item that has ``shingles``, with the ``lighter`` weights of those that other items have too.
+
+    Items with the same set of shingles count as one.
+    """
+
+    def describe(texts: pa.StringArray) -> list:
+        words = Words(texts)
+        firsts, hashes = words.shingles(shingle_words)
+        return [per_text(hashes.view(np.int64), words.owners[firsts], len(texts))]
+
+    items = annotate(benchmark, describe, "shingles array<long>", ["item_id"]).where("size(shingles) > 0")
+    items = materialize(items.withColumn("set_key", F.xxhash64(F.sort_array(F.array_distinct("shingles")))))
+    members = items.select("set_key", F.explode("shingles").alias("shingle")).distinct()
+    shared = members.groupBy("shingle").count().where("count > 1")
+    weighed = F.struct("shingle", F.ceil(_FULL_WEIGHT / F.col("count")).alias("weight"))
+    lighter = lookup(members, shared, "shingle").groupBy("set_key").agg(F.collect_list(weighed).alias("lighter"))
+    return materialize(lookup(items, lighter, "set_key", "left").drop("set_key"))
+
+
 def _parts(benchmark: DataFrame, search: Search) -> Iterator[list[Row]]:
     """The items in one or more lists whose indexes take about ``part_bytes`` at most."""
     blocks = HammingIndex.blocks(search.radius)
     index_bytes = 12 * sum(len(flip_masks(block, search.radius // len(blocks))) for block in blocks)
     part, n_bytes = [], 0
-    for item in benchmark.select("item_id", whole_text()).toLocalIterator():
+    for item in _weighed_items(benchmark, search.shingle_words).toLocalIterator():
         if n_bytes >= search.part_bytes:
             yield part
             part, n_bytes = [], 0
         part.append(item)
-        n_bytes += index_bytes + 32 * len(item.text)
+        n_bytes += index_bytes + _BYTES_PER_SHINGLE * len(item.shingles)
     yield part
 
 
@@ -202,7 +224,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     ``start`` and ``end`` (code points, end exclusive), ``similarity`` and the fingerprints' ``distance``
     describe the most similar window, and of equal ones the first. Case, punctuation and spacing do not
     matter. An item that is null or shorter than a shingle matches nothing, since a few words occur anywhere,
-    and a text shorter than an item is one window. Shingles are weighed within their part of the benchmark.
+    and a text shorter than an item is one window. No similarity depends on how the benchmark is cut into parts.
     A null or empty text holds no item, a repeated row gives its matches again, and other columns are not read.
     """
 

@@ -87,6 +87,18 @@ def test_wording_that_all_items_share_does_not_make_a_match(spark):
     assert rows(decontamination.find_items(table, benchmark).select("doc_id", "item_id")) == [(1, 7)]
 
 
+def test_shared_wording_weighs_the_same_however_the_benchmark_is_cut(spark):
+    instruction = prose("instruction", 60)
+    items = [(n, f"{instruction} {prose(n, 5)}") for n in range(4)]
+    benchmark = frame(spark, [*items, items[0]], SCHEMAS["benchmark"])
+    table = documents(spark, numbered([f"{instruction} {prose('own')}", f"other {items[2][1].split(maxsplit=1)[1]}"]))
+    # The instruction's 56 shingles weigh 4, and the item's own five 16. So does the one that replaces the first.
+    expected = [(1, 2, (55 * 4 + 5 * 16) / (56 * 4 + 6 * 16))]
+    for search in (Search(), Search(part_bytes=1)):
+        found = decontamination.find_items(table, benchmark, search)
+        assert rows(found.select("doc_id", "item_id", "similarity")) == expected
+
+
 def test_odd_items_match_nothing_and_odd_rows_stay(spark):
     items = [(None, ITEMS[1][1]), ITEMS[2], ITEMS[2], (8, None), (9, ""), (10, "Two words")]
     clean = [*numbered(ODD_TEXTS), (3, "one", "en", "web"), (None, prose(1), None, None)]
