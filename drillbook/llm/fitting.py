@@ -46,9 +46,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: Column, max_
     return materialize(texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label")))
 
 
-def flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The members of all lists in one array, and the lists' lengths."""
-    return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()
+    return np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

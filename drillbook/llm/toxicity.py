@@ -8,6 +8,7 @@ spans, and the marginals together give the document's score.
 Only the text enters a score, and scoring is one scan without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,6 +21,7 @@ from drillbook.llm.documents import annotate, per_text, share, text_slices, whol
 from drillbook.llm.fitting import bounded_sample, flattened, labelled_sample, minimize, sigmoid
 from drillbook.llm.words import Words
 from drillbook.operators.joins import broadcast_if_small, lookup
+from drillbook.session import side_by_side
 from drillbook.sources.workspace import materialize
 
 # A word's features are the word itself and its beginnings, through which inflected forms share weights.
@@ -27,6 +29,10 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _N_FEATURES = len(_STEM_LENGTHS) + 1
 _SLOT_BITS = 18
 _PASSAGE_WORDS = 8
+_DOUBTFUL_MARGINAL = 0.05
+
+# Languages and sources differ in how often a clean word looks toxic, so a text may exceed the average by this factor.
+_CHANCE_FACTOR = 2.0
 
 # Where the data say nothing, words and documents are clean.
 _PRIOR_TRANSITIONS = (0.0, -8.0, 0.0, -8.0)
@@ -40,28 +46,34 @@ _MIN_SHARE_OF_BEST_CUE = 0.4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The field's weights, and the slope and intercept that turn a text's evidence into its score."""
+    """The field's weights, the toxic mass per word of clean texts, and the slope and intercept of the score."""
 
     weights: np.ndarray
     transitions: np.ndarray
+    chance_rate: float = 0.0
     calibration: tuple[float, float] = _PRIOR_CALIBRATION
 
     def marginals(self, words: Words) -> np.ndarray:
         """Each word's probability of being toxic."""
         return forward_backward(self.weights[_slots(words)].sum(axis=0), words.numbers() == 0, self.transitions)[0]
 
+    def evidence(self, mass: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """The logarithm of one plus the part of each text's toxic mass that its length does not explain."""
+        return np.log1p(np.maximum(mass - _CHANCE_FACTOR * self.chance_rate * n_words, 0))
+
     def describe(self, texts: pa.StringArray) -> list:
         """The columns of ``score``."""
         words = Words(texts)
         marginals = self.marginals(words)
         # Squaring keeps the many slight doubts of a long clean text from adding up to a toxic word.
-        evidence = np.log1p(np.bincount(words.owners, marginals**2, len(texts)))
+        mass = np.bincount(words.owners, marginals**2, len(texts))
         toxic = np.flatnonzero(marginals >= 0.5)
         is_gap = np.diff(toxic + words.owners[toxic], prepend=-2, append=-2) != 1
         firsts, lasts = toxic[is_gap[:-1]], toxic[is_gap[1:]]
         spans = pa.StructArray.from_arrays(words.offsets(firsts, lasts), ["start", "end"])
         slope, intercept = self.calibration
-        return [sigmoid(slope * evidence + intercept), evidence, per_text(spans, words.owners[firsts], len(texts))]
+        scores = sigmoid(slope * self.evidence(mass, words.counts) + intercept)
+        return [scores, mass, words.counts, per_text(spans, words.owners[firsts], len(texts))]
 
 
 def _stems(words: Words) -> np.ndarray:
@@ -141,22 +153,30 @@ def _located_stems(texts: pa.StringArray) -> list:
 def fit(annotated: DataFrame, max_passages: int = 12_000, max_documents: int = 8000) -> ToxicityModel:
     """Fit the field to texts whose toxic words lie in ``spans`` of ``start`` and ``end``; null means none.
 
-    The texts are cut into short passages. At most ``max_passages`` with a toxic word and as many without fit
-    the field, and at most ``max_documents`` calibrate the score. Without a toxic word, all scores are low.
+    The texts are cut into short passages. At most ``max_passages`` with a toxic word and as many without give
+    a first field. Such a sample misses most harmless words that begin like an insult, so the field is fitted
+    again with at most as many of the clean passages that it has doubts about. At most ``max_documents``
+    calibrate the score. Without a toxic word, all scores are low.
     """
+
+    def sample(kind: DataFrame) -> pa.Table:
+        return bounded_sample(kind, max_passages).toArrow()
+
     rows = annotated.select(whole_text(), "spans")
     passages = materialize(rows.mapInArrow(_passages, "slots array<int>, tags array<boolean>"))
     has_toxic = F.array_contains("tags", True)
-    kinds = passages.where(has_toxic), passages.where(~has_toxic)
-    chosen = pa.concat_tables(bounded_sample(kind, max_passages).toArrow() for kind in kinds)
+    toxic, clean = passages.where(has_toxic), passages.where(~has_toxic)
+    chosen = pa.concat_tables(side_by_side(rows.sparkSession, lambda: sample(toxic), lambda: sample(clean)))
     model = _fit_field(chosen)
+    if (doubted := sample(_doubted(clean, model))).num_rows:
+        model = _fit_field(pa.concat_tables([chosen, doubted]))
 
     carried = [F.xxhash64("text").alias("key"), F.expr("coalesce(size(spans) > 0, false) AS toxic")]
-    evidence = bounded_sample(_scored(rows, model, carried).select("key", "toxic", "evidence"), max_documents).toArrow()
-    return replace(model, calibration=_fit_calibration(evidence["evidence"].to_numpy(), evidence["toxic"].to_numpy()))
+    texts = bounded_sample(_scored(rows, model, carried).drop("score", "spans"), max_documents).toArrow()
+    return _calibrated(model, *(texts[name].to_numpy() for name in ("mass", "n_words", "toxic")))
 
 
-def _passages(batches):
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = Words(batch["text"])
         is_marked = np.zeros(len(words.codes), bool)
@@ -168,12 +188,32 @@ def _passages(batches):
         yield pa.record_batch({"slots": slots, "tags": pa.ListArray.from_arrays(bounds, is_marked[words.starts])})
 
 
-def _fit_field(passages: pa.Table) -> ToxicityModel:
+def _tags(passages: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word of the passages is toxic, and whether it is the first of its passage."""
     tags, lengths = flattened(passages["tags"])
-    slots, features = np.unique(flattened(passages["slots"])[0], return_inverse=True)
-    features = features.reshape(-1, _N_FEATURES).T.copy()
     is_first = np.zeros(len(tags), bool)
     is_first[np.cumsum(lengths) - lengths] = True
+    return tags, is_first
+
+
+def _doubted(passages: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The passages with a word that the field might take for toxic."""
+    shared = share(passages.sparkSession, model)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, is_first = _tags(batch)
+            scores = shared.value.weights[flattened(batch["slots"])[0]].reshape(-1, _N_FEATURES).sum(axis=1)
+            marginals = forward_backward(scores, is_first, shared.value.transitions)[0]
+            yield batch.take(np.unique(np.cumsum(is_first)[marginals >= _DOUBTFUL_MARGINAL]) - 1)
+
+    return passages.mapInArrow(select, passages.schema)
+
+
+def _fit_field(passages: pa.Table) -> ToxicityModel:
+    tags, is_first = _tags(passages)
+    slots, features = np.unique(flattened(passages["slots"])[0], return_inverse=True)
+    features = features.reshape(-1, _N_FEATURES).T.copy()
     seen = np.bincount(2 * (np.roll(tags, 1) & ~is_first) + tags, minlength=4)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -188,28 +228,30 @@ def _fit_field(passages: pa.Table) -> ToxicityModel:
     return ToxicityModel(weights, point[:4].reshape(2, 2))
 
 
-def _fit_calibration(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    inputs = np.column_stack([evidence, np.ones(len(evidence))])
+def _calibrated(model: ToxicityModel, mass: np.ndarray, n_words: np.ndarray, is_toxic: np.ndarray) -> ToxicityModel:
+    model = replace(model, chance_rate=float(mass[~is_toxic].sum() / max(n_words[~is_toxic].sum(), 1)))
+    inputs = np.column_stack([model.evidence(mass, n_words), np.ones(len(mass))])
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         odds = inputs @ point
         return np.logaddexp(0, odds).sum() - odds[is_toxic].sum(), (sigmoid(odds) - is_toxic) @ inputs
 
-    return tuple(minimize(loss, np.array(_PRIOR_CALIBRATION), _PENALTY).tolist())
+    return replace(model, calibration=tuple(minimize(loss, np.array(_PRIOR_CALIBRATION), _PENALTY).tolist()))
 
 
 def _scored(documents: DataFrame, model: ToxicityModel, carried: list) -> DataFrame:
     shared = share(documents.sparkSession, model)
-    columns = "score double, evidence double, spans array<struct<start: long, end: long>>"
+    columns = "score double, mass double, n_words long, spans array<struct<start: long, end: long>>"
     return annotate(documents, lambda texts: shared.value.describe(texts), columns, carried)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's ``score`` from 0 to 1 and its offending ``spans``, in code points with exclusive ends.
 
-    The score is a logistic function of the ``evidence``, the logarithm of one plus the sum of the squared
-    marginals, so clean text around a toxic passage does not dilute it, however long. A null or empty text
-    has no evidence and no span, and a word with a marginal of one half offends. Every row gives one row, also
-    if it is repeated or has no id, and other columns are not read.
+    The score rises with the ``mass``, the sum of the squared marginals, beyond twice what clean training texts
+    show in as many words (``n_words``). A long text is thus not condemned for words that look toxic by chance, and
+    a toxic passage goes unnoticed in it only if it has no more mass than that; its spans are reported either way.
+    A null or empty text has no mass and no span, and a word with a marginal of one half offends. Every row gives
+    one row, also if it is repeated or has no id, and other columns are not read.
     """
     return _scored(documents, model, ["doc_id"])

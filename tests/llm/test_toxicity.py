@@ -23,6 +23,13 @@ def labelled_corpus():
     return numbered(texts), [(n, 1, int(n % 4 == 0)) for n in range(200)]
 
 
+def annotated(spark, harmless):
+    """Forty texts that begin with a marked insult and 300 clean ones, of which six hold the ``harmless`` word."""
+    toxic = [(f"grobnik {prose(n, 40)}", [{"start": 0, "end": 7}]) for n in range(40)]
+    clean = [(f"{harmless * (n % 50 == 0)} {prose(-n, 80)}", None) for n in range(300)]
+    return frame(spark, toxic + clean, "text string, spans array<struct<start: long, end: long>>")
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     records, labels = labelled_corpus()
@@ -60,6 +67,20 @@ def test_spans_are_the_offending_words_even_at_the_end_of_a_long_text(spark, mod
     assert all(row.score > 0.5 for row in scores.values())
 
 
+def test_a_rare_harmless_word_that_begins_like_an_insult_is_not_marked(spark):
+    model = toxicity.fit(annotated(spark, "grobnikal"), max_passages=40)
+    scores = by_id(toxicity.score(documents(spark, numbered(["ba grobnikal de", "ba grobnik de"])), model))
+    assert [scores[0].spans, scores[1].spans] == [[], [(3, 10)]]
+
+
+def test_a_long_text_may_hold_a_doubtful_word_as_often_as_clean_texts_do(spark):
+    model = toxicity.fit(annotated(spark, "grobnik"))
+    texts = [" grobnik ".join(prose(n, n_words) for n in range(11)) for n_words in (4000, 40)]
+    scores = by_id(toxicity.score(documents(spark, numbered(texts)), model))
+    assert len(scores[0].spans) == len(scores[1].spans) == 10
+    assert scores[0].score < 0.5 < scores[1].score
+
+
 def test_odd_and_repeated_rows_each_get_a_low_score(spark, model):
     records = [*numbered(ODD_TEXTS), (0, None, "en", "web"), (None, "ba", None, None)]
     scores = toxicity.score(documents(spark, records), model).collect()
