@@ -113,6 +113,25 @@ def test_the_main_query_parses_each_line_once_and_shuffles_only_counts(spark, sm
     assert plan.count("ReadSchema: struct<line:string>") == 3
 
 
+@pytest.mark.parametrize(
+    "name, first_keys",
+    [
+        ("behaviour_events", []),
+        ("question_narrow", []),
+        ("question_point_map", ["question_id"]),
+        ("list_rate", ["user_id"]),
+        ("user_point_rates", ["user_id", "question_id"]),
+        ("record_point_counts", ["category", "question_id"]),
+        ("cell_latest", ["row_key"]),
+        ("cell_typed_record", ["row_key"]),
+        ("cell_point_get", ["row_key", "store_table"]),
+    ],
+)
+def test_a_query_shuffles_by_key_only_once_for_each_grouping(spark, small_dir, name, first_keys):
+    plan = executed_plan(QUERIES[name](spark, small_dir))
+    assert re.findall(r"Exchange (?:hash|range)partitioning\((\w+)", plan) == first_keys
+
+
 def test_range_scans_aggregate_only_the_requested_columns(spark, small_dir):
     plan = executed_plan(QUERIES["cell_range_scan"](spark, small_dir))
     assert re.search(r"partial_max_by.*\n(.*\n){0,3}.*BroadcastHashJoin.*qualifier.*LeftSemi", plan)
