@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def in_full(spark: SparkSession, path: str) -> str:
+    """A path with the file system and the parent folders that Spark assumes for it, valid on any machine."""
+    file_system, given = _resolve(spark, path)
+    return file_system.makeQualified(given).toString()
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, folder = _resolve(spark, path)
@@ -40,13 +46,9 @@ def run_id(spark: SparkSession, inputs: Sequence[str | None], output: str, *sett
     if not all(inputs):
         raise ValueError("A run needs an id of its own if one of its inputs is not made of files.")
 
-    def in_full(path: str) -> str:
-        file_system, folder = _resolve(spark, path)
-        return f"{file_system.makeQualified(folder).toString()}/"
-
     def is_own_table(path: str) -> bool:
         has_writes = matching(spark, f"{path}/commit=*") or matching(spark, f"{path}/*/commit=*")
-        return bool(has_writes) and in_full(path).startswith(in_full(output))
+        return bool(has_writes) and f"{in_full(spark, path)}/".startswith(f"{in_full(spark, output)}/")
 
     state = None
     if outside := [path for path in inputs if not is_own_table(path)]:

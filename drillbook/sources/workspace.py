@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drillbook.sources import folders
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -36,6 +39,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     measured size instead of an estimate when it decides what to broadcast.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "step")
+    return _written(spark, rows, new_folder(spark, "step"))
+
+
+def resume(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier attempt has written within ``folder``, or else those of ``compute``, written there.
+
+    Each attempt has a subfolder of its own, and one that was stopped before its end is passed over.
+    """
+    if markers := folders.matching(spark, f"{folder}/attempt-*/_SUCCESS"):
+        return spark.read.parquet(markers[0].rpartition("/")[0])
+    return _written(spark, compute(), f"{folder}/attempt-{uuid.uuid4().hex}")
+
+
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -153,3 +153,17 @@ def test_lists_can_be_read_from_a_point_in_time(spark, tmp_path):
 def test_equal_lines_have_different_ids(spark, dataset):
     data = Dataset(spark, dataset(finish_lines=[line(1, [1])] * 2, wrong_lines=[line(1, [1])]))
     assert data.numbered_lines().drop("category").distinct().count() == 3
+
+
+def test_a_finished_result_is_taken_up_and_a_stopped_attempt_is_not(spark, pairs, output):
+    # Made up for the test: what a stopped write leaves behind.
+    Path(output, "attempt-0").mkdir(parents=True)
+    Path(output, "attempt-0", "part-0.parquet").write_bytes(b"unfinished")
+    compute = mock.Mock(return_value=pairs(("a", 1)))
+    assert [rows(workspace.resume(spark, output, compute)) for _ in range(2)] == [[("a", 1)]] * 2
+    assert compute.call_count == 1
+
+
+def test_a_path_is_spelled_out_with_its_file_system(spark):
+    assert folders.in_full(spark, "/shared/two words/") == "file:/shared/two words"
+    assert folders.in_full(spark, "relative") == f"file:{Path.cwd()}/relative"
