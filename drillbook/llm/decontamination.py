@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from drillbook.llm.documents import annotate, filter_rows, per_text, row_hash, runs, share
 from drillbook.llm.hamming import bits_of, flip_masks, from_bits
-from drillbook.llm.words import Words
+from drillbook.llm.words import hashed_words
 from drillbook.operators.joins import broadcast_if_small, lookup
 from drillbook.sources.workspace import materialize
 
@@ -164,7 +164,7 @@ class _Items:
 
     def matches(self, texts: pa.StringArray) -> list[list[tuple]]:
         """For each text, the most similar window for each item that it holds."""
-        words = Words(texts)
+        words = hashed_words(texts)
         firsts, hashes = words.shingles(self.search.shingle_words)
         owners, lasts = words.owners[firsts], firsts + self.search.shingle_words - 1
         best = [{} for _ in range(len(texts))]
@@ -191,7 +191,7 @@ def _weighed_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """
 
     def describe(texts: pa.StringArray) -> list:
-        words = Words(texts)
+        words = hashed_words(texts)
         firsts, hashes = words.shingles(shingle_words)
         return [per_text(hashes.view(np.int64), words.owners[firsts], len(texts))]
 

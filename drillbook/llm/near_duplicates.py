@@ -11,6 +11,7 @@ lengthened until its group is small, so that neither a large corpus nor a large
 overloads a task, and nothing is dropped.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import repeat
 from math import comb
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from drillbook.llm.documents import annotate, filter_rows, row_hash
 from drillbook.llm.hamming import bits_of, flip_masks, from_bits
+from drillbook.llm.words import stretches
 from drillbook.operators.graphs import connected_components, spanning_forest
 from drillbook.operators.joins import broadcast_if_small, lookup, spread
 from drillbook.sources.workspace import materialize
@@ -43,10 +45,12 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     """
 
     def fingerprint(text: bytes) -> int:
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[place:] for place in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-        return from_bits(bits_of(hashes).sum(axis=0, dtype=np.uint32) > len(hashes) // 2).view(np.int64)[0]
+        votes, n_shingles = np.zeros(64, np.uint32), 0
+        for shingles in _shingles(text, shingle_words):
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64)
+            votes += bits_of(hashes).sum(axis=0, dtype=np.uint32)
+            n_shingles += len(hashes)
+        return from_bits(votes > n_shingles // 2).view(np.int64)[0]
 
     def describe(texts: pa.StringArray) -> list:
         return [[fingerprint(text) for text in texts.cast(pa.binary()).to_pylist()]]
@@ -54,6 +58,17 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     return annotate(documents, describe, "fingerprint long", ["doc_id", row_hash("text")])
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, a stretch at a time; the last words of a stretch begin the next one's shingles."""
+    words, is_short = [], True
+    for stretch in stretches(text):
+        words = words[max(len(words) - size + 1, 0) :] + stretch.lower().split()
+        is_short = is_short and len(words) < size
+        yield zip(*(words[place:] for place in range(size)))
+    if is_short and words:
+        yield [words]
+
+
 def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, group_variants: int = 2**22) -> DataFrame:
     """Pairs ``source``, ``target`` of distinct values of ``fingerprint`` that differ in at most ``max_distance`` bits.
 

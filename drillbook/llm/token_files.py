@@ -32,7 +32,7 @@ MAGIC = b"PFORIDS1"
 
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
 _FOOTER = "<qq8s"
-_IDS_AT_ONCE = 2**18
+_IDS_AT_ONCE = 1024 * BLOCK
 
 
 def write_tokens(
@@ -83,9 +83,10 @@ class _FileWriter:
         self.pending = ids[n_whole:].tobytes()
 
     def _write_blocks(self, ids: np.ndarray) -> None:
-        data, starts = patched_blocks.encode(ids, self.percentile)
-        self.block_starts.append(starts + self.n_bytes)
-        self.n_bytes += self.stream.write(data.tobytes())
+        for first in range(0, len(ids), _IDS_AT_ONCE):
+            data, starts = patched_blocks.encode(ids[first : first + _IDS_AT_ONCE], self.percentile)
+            self.block_starts.append(starts + self.n_bytes)
+            self.n_bytes += self.stream.write(data.tobytes())
 
     def finish(self) -> tuple[int, int]:
         self._write_blocks(np.frombuffer(self.pending, "<u4"))
@@ -113,6 +114,12 @@ class TokenFile:
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids from position ``start`` up to ``stop``; only the blocks that hold them are read."""
+        ids = np.empty(stop - start, "<u4")
+        for first in range(start, stop, _IDS_AT_ONCE):
+            ids[first - start :][:_IDS_AT_ONCE] = self._decode(first, min(first + _IDS_AT_ONCE, stop))
+        return ids
+
+    def _decode(self, start: int, stop: int) -> np.ndarray:
         starts = self._block_starts[start // BLOCK : -(-stop // BLOCK) + 1]
         data = np.frombuffer(self._stream.read_at(starts[-1] - starts[0], starts[0]), np.uint8)
         return patched_blocks.decode(data, starts[:-1] - starts[0])[start % BLOCK :][: stop - start]

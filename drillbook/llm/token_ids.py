@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from drillbook.llm.words import stretches
+
 # Ways of splitting under which white space only separates, and steps that never look across it.
 _SPLITS_AT_SPACES = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
 _WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
@@ -60,6 +62,12 @@ class Encoder:
     def __call__(self, texts: pa.StringArray) -> list[bytes]:
         if not self._by_word:
             return list(map(self._encode, texts.to_pylist()))
+        if len(texts) != 1:
+            return self._encode_by_word(texts)
+        parts = (pa.array([part], pa.string()) for part in stretches(texts.cast(pa.binary())[0].as_py()))
+        return [b"".join(self._encode_by_word(part)[0] for part in parts)]
+
+    def _encode_by_word(self, texts: pa.StringArray) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
         spelled = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()

@@ -1,5 +1,8 @@
 """The words of many texts at once, as arrays of positions and hashes."""
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +14,9 @@ _SCRAMBLERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # Kana and Chinese characters, which are written without spaces; each counts as a word.
 _UNSPACED = slice(0x3040, 0xA000)
 
+_WHITE_SPACE = re.compile(rb"\s")
+_STRETCH_BYTES = 2**19
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit numbers one to one onto numbers whose bits look independent."""
@@ -24,41 +30,31 @@ def code_points(texts: pa.StringArray) -> np.ndarray:
     return np.frombuffer("\n".join([*texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
 
 
-class Words:
-    """The runs of letters and digits in some texts, in lower case.
+def stretches(text: bytes) -> Iterator[bytes]:
+    """Cut a long text before ASCII white space, so that the arrays made from a part stay small; no word is cut."""
+    start = 0
+    while gap := _WHITE_SPACE.search(text, start + _STRETCH_BYTES):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
 
-    ``starts`` and ``ends`` are positions in ``codes``, the characters of all texts, and ``owners``
-    holds the number of each word's text.
-    """
 
-    def __init__(self, texts: pa.StringArray):
-        self.n_texts = len(texts)
-        self.codes = code_points(pc.utf8_lower(texts))
-        self.text_starts = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy() + 1)])
+class HashedWords:
+    """The places and the ``hashes`` of the words of some texts.
 
-        alphabet = np.arange(self.codes.max(initial=0) + 1, dtype=np.uint32)
-        kinds = np.strings.isalnum(alphabet.view("U1")).astype(np.uint8)
-        kinds[_UNSPACED] *= 2
-        kinds = np.pad(kinds.take(self.codes), 1)
-        is_gap = (kinds[:-1] & kinds[1:]) != 1
-        self.starts = np.flatnonzero(is_gap & (kinds[1:] > 0))
-        self.ends = np.flatnonzero(is_gap & (kinds[:-1] > 0))
-        self.counts = np.diff(np.searchsorted(self.starts, self.text_starts))
-        self.owners = np.repeat(np.arange(self.n_texts), self.counts)
+    ``starts`` and ``ends`` are positions in the ``code_points`` of all texts, and ``owners`` holds the
+    number of each word's text.
+    """
 
-        self._powers = np.full(len(self.codes) + 1, _BASE, np.uint64).cumprod()
-        self._sums = np.zeros_like(self._powers)
-        np.cumsum(self._powers[:-1] * self.codes, out=self._sums[1:])
-        self.hashes = self.hash_between(self.starts, self.ends)
+    def __init__(self, texts: pa.StringArray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray):
+        self.starts, self.ends, self.hashes = starts, ends, hashes
+        self.text_starts = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy() + 1)])
+        self.counts = np.diff(np.searchsorted(starts, self.text_starts))
+        self.owners = np.repeat(np.arange(len(texts)), self.counts)
 
     def __len__(self) -> int:
         return len(self.starts)
 
-    def hash_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each stretch of characters, the same wherever the stretch stands."""
-        aligned = (self._sums[ends] - self._sums[starts]) * self._powers[len(self.codes) - starts]
-        return scramble(aligned * pow(_BASE, -len(self.codes), 2**64))
-
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``size`` words within one text."""
         n_runs = max(len(self) - size + 1, 0)
@@ -76,3 +72,38 @@ class Words:
         """Where runs of words start and end in their own texts, in code points."""
         origins = self.text_starts[self.owners[firsts]]
         return self.starts[firsts] - origins, self.ends[lasts] - origins
+
+
+class Words(HashedWords):
+    """The runs of letters and digits in some texts, in lower case, beside the texts' characters, ``codes``."""
+
+    def __init__(self, texts: pa.StringArray):
+        self.codes = code_points(pc.utf8_lower(texts))
+        alphabet = np.arange(self.codes.max(initial=0) + 1, dtype=np.uint32)
+        kinds = np.strings.isalnum(alphabet.view("U1")).astype(np.uint8)
+        kinds[_UNSPACED] *= 2
+        kinds = np.pad(kinds.take(self.codes), 1)
+        is_gap = (kinds[:-1] & kinds[1:]) != 1
+        starts, ends = np.flatnonzero(is_gap & (kinds[1:] > 0)), np.flatnonzero(is_gap & (kinds[:-1] > 0))
+
+        self._powers = np.full(len(self.codes) + 1, _BASE, np.uint64).cumprod()
+        self._sums = np.zeros_like(self._powers)
+        np.cumsum(self._powers[:-1] * self.codes, out=self._sums[1:])
+        super().__init__(texts, starts, ends, self.hash_between(starts, ends))
+
+    def hash_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each stretch of characters, the same wherever the stretch stands."""
+        aligned = (self._sums[ends] - self._sums[starts]) * self._powers[len(self.codes) - starts]
+        return scramble(aligned * pow(_BASE, -len(self.codes), 2**64))
+
+
+def hashed_words(texts: pa.StringArray) -> HashedWords:
+    """The places and hashes of ``Words``. A single text, which may be very long, is read in ``stretches``."""
+    if len(texts) != 1:
+        return Words(texts)
+    found, offset = [], 0
+    for stretch in stretches(texts.cast(pa.binary())[0].as_py()):
+        words = Words(pa.array([stretch], pa.string()))
+        found.append((words.starts + offset, words.ends + offset, words.hashes))
+        offset += len(words.codes) - 1
+    return HashedWords(texts, *map(np.concatenate, zip(*found)))

@@ -107,3 +107,10 @@ def test_odd_items_match_nothing_and_odd_rows_stay(spark):
     for benchmark, expected in ((items, clean), ([], clean + leaking)):
         kept = decontamination.keep_clean(table, frame(spark, benchmark, SCHEMAS["benchmark"]))
         assert kept_records(kept) == sorted(expected, key=repr)
+
+
+def test_an_item_is_found_across_the_stretches_in_which_a_long_text_is_read(spark, benchmark):
+    before, (item_id, item) = "é " * (2**19 // 3 - 20), ITEMS[3]
+    found = decontamination.find_items(documents(spark, numbered([f"{before}{item} {before}"])), benchmark)
+    end = len(before) + len(item.rstrip("."))
+    assert rows(found.select("item_id", "start", "end", "similarity")) == [(item_id, len(before), end, 1.0)]

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from drillbook.llm import near_duplicates, queries
-from tests.llm.corpus import by_id, documents, kept_records, prose
+from tests.llm.corpus import by_id, documents, kept_records, numbered, prose
 from tests.support import frame
 
 
@@ -40,6 +40,13 @@ def test_groups_match_a_comparison_of_all_pairs(spark, mixed_dir, mixed_texts):
     assert found == {n: (n, f"{prints[n]:016x}", expected[n]) for n in ids}
 
 
+def test_shingles_reach_across_the_stretches_in_which_a_long_text_is_read(spark):
+    gap = " " * 600_000
+    texts = [f"a{gap}", f"a{gap}B", f"a{gap}b{gap * 2}c", f"a b c{gap}", f"a b c{gap}d e", f"{'x' * 600_000} y z w"]
+    found = by_id(near_duplicates.fingerprints(documents(spark, numbered(texts))))
+    assert [found[n].fingerprint % 2**64 for n in range(len(texts))] == list(map(plain_fingerprint, texts))
+
+
 @pytest.mark.parametrize("max_distance, group_variants", [(1, 2**22), (3, 2**22), (4, 2**22), (3, 5000), (2, 1)])
 def test_links_connect_exactly_what_all_near_pairs_connect(spark, max_distance, group_variants):
     draw = random.Random(0)

@@ -1,6 +1,7 @@
 """Word positions and hashes, slices of bounded size, samples and the optimizer."""
 
 import re
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from drillbook.llm.documents import runs
 from drillbook.llm.fitting import bounded_sample, minimize
-from drillbook.llm.words import Words
+from drillbook.llm.words import Words, hashed_words, stretches
 
 
 @settings(database=None, deadline=None)
@@ -24,6 +25,17 @@ def test_words_are_found_and_equal_ones_share_a_hash(texts):
     assert len(set(zip(spellings, words.hashes))) == len(set(spellings)) == len(set(words.hashes))
 
 
+@settings(database=None, deadline=None)
+@given(strategies.text("aAé1  ,\n\x00😀漢", max_size=60))
+def test_a_text_read_in_stretches_has_the_words_of_the_whole(text):
+    texts = pa.array([text], pa.string())
+    with mock.patch("drillbook.llm.words._STRETCH_BYTES", 3):
+        assert b"".join(stretches(text.encode())) == text.encode()
+        in_stretches = hashed_words(texts)
+    for name, values in vars(in_stretches).items():
+        assert np.array_equal(values, getattr(Words(texts), name))
+
+
 def test_a_shingle_has_one_hash_everywhere_and_stays_within_its_text():
     firsts, hashes = Words(pa.array(["x a b", "c A, B"])).shingles(2)
     assert firsts.tolist() == [0, 1, 3, 4]
