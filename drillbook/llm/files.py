@@ -1,8 +1,9 @@
 """Folders of binary files that tasks write and read themselves.
 
 Every attempt of a task writes under new names, and a file counts only if the folder's manifest lists it.
-Spark commits the manifest like any table, so the files of lost and speculative attempts are never read.
-The folder must be shared by all executors, on a file system that PyArrow supports.
+The manifest is committed like any table, so the files of lost and speculative attempts are never read,
+and a stopped job can be run again on the same folder. A path means what it means to Spark. It must be
+shared by all executors, on a file system that PyArrow supports.
 """
 
 import re
@@ -16,6 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drillbook.sources import folders
+from drillbook.sources.tables import Table
+
 _MANIFEST = "name string, task long, number long, n_rows long, size long"
 
 FileWriter = Callable[[pa.NativeFile, pa.RecordBatch, Iterator[pa.RecordBatch]], tuple[int, int]]
@@ -33,6 +37,16 @@ def open_file(path: str) -> pa.NativeFile:
     return file_system.open_input_file(file)
 
 
+def _manifest(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/manifest")
+
+
+def require_unwritten(spark: SparkSession, folder: str) -> None:
+    """Raise if a job has finished writing its files to the folder."""
+    if _manifest(spark, folder).exists():
+        raise FileExistsError(f"A finished set of files already exists in {folder}.")
+
+
 def write_files(
     rows: DataFrame,
     folder: str,
@@ -45,6 +59,9 @@ def write_files(
     ``write`` fills one file with a first batch and as many further ones as it likes, and returns the
     file's number of rows and its size, in a unit of its own.
     """
+    # To a task, a path without a file system would be one on its own machine.
+    folder = folders.in_full(rows.sparkSession, folder)
+    require_unwritten(rows.sparkSession, folder)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _resolve(folder)
@@ -57,10 +74,13 @@ def write_files(
             entry = {"name": name, "task": task, "number": number, "n_rows": n_rows, "size": size}
             yield pa.RecordBatch.from_pylist([entry])
 
-    rows.mapInArrow(written, _MANIFEST).write.parquet(f"{folder}/manifest")
+    _manifest(rows.sparkSession, folder).replace(rows.mapInArrow(written, _MANIFEST))
 
 
 def written_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest of a folder, with each file's ``path``; ``task`` and ``number`` give the order of the files."""
-    manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    return manifest.withColumn("path", F.concat(F.lit(f"{folder}/"), "name"))
+    """The manifest of a folder, with each file's ``path``; ``task`` and ``number`` give the order of the files.
+
+    A folder whose job has not finished is an error.
+    """
+    folder = folders.in_full(spark, folder)
+    return _manifest(spark, folder).read().withColumn("path", F.concat(F.lit(f"{folder}/"), "name"))

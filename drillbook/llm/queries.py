@@ -99,14 +99,18 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_model.grade(_documents(spark, data_dir), model).withColumn("held_out", is_held_out())
 
 
-def export_tokens(documents: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents' token files, and return each document's place, length and checksum as read from them.
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's file, which must lie in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder or not os.path.isfile(path := os.path.join(folder, TOKENIZER_FILE)):
+        raise FileNotFoundError(f"No {TOKENIZER_FILE} in {folder!r}; set TOKENIZER_DIR to the folder that holds it.")
+    return path
+
 
-    The tokenizer is looked for in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
-    """
+def export_tokens(documents: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents' token files, and return each document's place, length and checksum as read from them."""
     folder = output_folder(documents.sparkSession, output)
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    token_files.write_tokens(documents, folder, tokenizer, END_ID)
+    token_files.write_tokens(documents, folder, tokenizer_path(tokenizer_dir), END_ID)
     written = token_files.read_tokens(documents.sparkSession, folder, as_bytes=True)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

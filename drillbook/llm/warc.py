@@ -89,8 +89,8 @@ def _headers(date: str, record_id: str, refers_to: str | None, url: str) -> dict
 
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path`` of each archive in a folder or glob that another program has written."""
-    return spark.read.load(pattern, "binaryFile", pathGlobFilter="*.warc.zst").select("path")
+    """The ``path`` of each archive that another program has written in a folder or glob, at any depth."""
+    return spark.read.load(pattern, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True).select("path")
 
 
 def read_records(files: DataFrame, with_payload: bool = True) -> DataFrame:

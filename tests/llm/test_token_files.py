@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from drillbook.llm import patched_blocks, queries, token_files, token_ids
 from drillbook.llm.files import written_files
 from tests.llm.corpus import documents, numbered, prose
-from tests.support import rows
+from tests.support import rows, stopping_at
 
 
 def tokenizer_path(name=queries.TOKENIZER_FILE):
@@ -101,3 +101,14 @@ def test_any_stretch_of_a_file_can_be_read_and_a_cut_file_is_refused(spark, outp
         assert file.ids(start, stop).tolist() == ids[start:stop]
     with pytest.raises(ValueError, match="complete"):
         token_files.TokenFile(pa.BufferReader(data[:-1]))
+
+
+def test_a_stopped_export_cannot_be_read_and_can_be_run_again(spark, output, plain_ids):
+    table, folder = documents(spark, numbered(["ba de"])), f"{output}/two words"
+    with stopping_at("manifest"):
+        token_files.write_tokens(table, folder, tokenizer_path(), 2)
+    with pytest.raises(FileNotFoundError, match="No finished write"):
+        token_files.read_tokens(spark, folder)
+    token_files.write_tokens(table, os.path.relpath(folder), tokenizer_path(), 2)
+    assert [row.ids for row in token_files.read_tokens(spark, folder).collect()] == [plain_ids("ba de")]
+    assert written_files(spark, os.path.relpath(folder)).first().path.startswith(f"file:{folder}/part-")
