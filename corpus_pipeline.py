@@ -6,14 +6,20 @@ counts as empty, texts are read to their end, and an empty input gives an empty
 """
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from drillbook.llm import decontamination, mixing, near_duplicates, quality_rules
 from drillbook.llm.documents import configure_for_texts
-from drillbook.llm.queries import export_tokens
+from drillbook.llm.files import require_unwritten
+from drillbook.llm.queries import export_tokens, tokenizer_path
 from drillbook.session import build_session
-from drillbook.sources.workspace import materialize
+from drillbook.sources import folders
+from drillbook.sources.workspace import new_folder, output_folder, resume
+
+log = logging.getLogger(__name__)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,15 +61,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet for the next stage to read.
 
-    The token files go to ``output``, or else to a new folder in the shared workspace.
+    The token files go to ``output`` and the stages' results to ``work_dir``; each is by default a new folder in
+    the shared workspace. With the same ``work_dir`` and unchanged input files, a stopped run goes on after its
+    last finished stage. A missing input or tokenizer and a finished ``output`` are errors before any work is done.
     """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    *filters, last = (stage for _, stage in STAGES)
-    for stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+    output, work_dir = output_folder(spark, output), work_dir or new_folder(spark, "stages")
+    tokenizer_path()
+    require_unwritten(spark, output)
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")]
+    results = f"{work_dir}/{folders.run_id(spark, inputs, work_dir)}"
+
+    docs = spark.read.parquet(inputs[0])
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
+        docs = resume(spark, f"{results}/{name}", partial(stage, spark, docs, sf_dir))
+        log.info("%d documents are left after the stage %s.", docs.count(), name)
     return last(spark, docs, sf_dir, output)
 
 
@@ -72,8 +87,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token files")
+    parser.add_argument("--work-dir", help="a shared folder for the stages' results, from which a stopped run resumes")
     args = parser.parse_args()
-    run(build_session(), args.data, args.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    written = run(build_session(), args.data, args.output, args.work_dir)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
 if __name__ == "__main__":
