@@ -1,5 +1,8 @@
 """The stages one after the other, on planted cases and on odd tables."""
 
+from pathlib import Path
+from unittest import mock
+
 import pytest
 
 import corpus_pipeline
@@ -7,8 +10,8 @@ from drillbook.llm import queries
 from drillbook.operators.joins import BROADCAST_LIMIT
 from drillbook.session import temporary_settings
 from drillbook.sources.workspace import materialize
-from tests.llm.corpus import documents, kept_records, prose
-from tests.support import rows
+from tests.llm.corpus import documents, kept_records, prose, write_corpus
+from tests.support import rows, stopping_at
 
 ITEM = prose("item", 30)
 CLEAN = [(n, prose(n, 400), "en", "web" if n % 4 else None) for n in range(80)] + [(None, prose(80), None, "web")]
@@ -34,3 +37,36 @@ def test_each_stage_removes_its_own_cases_also_without_broadcasts(spark, corpus)
 @pytest.mark.parametrize("query", [corpus_pipeline.run, queries.benchmark_leaks, queries.source_mixture])
 def test_empty_tables_give_an_empty_result(spark, corpus, query):
     assert query(spark, corpus()).isEmpty()
+
+
+@pytest.fixture
+def first_stage():
+    """A pipeline of the last stage and one that keeps everything, whose calls are counted."""
+    stage = mock.Mock(side_effect=lambda spark, docs, sf_dir: docs)
+    with mock.patch.object(corpus_pipeline, "STAGES", [("keep_all", stage), corpus_pipeline.STAGES[-1]]):
+        yield stage
+
+
+def test_a_stopped_run_repeats_no_finished_stage_unless_the_input_has_changed(spark, corpus, tmp_path, first_stage):
+    data_dir, work_dir = corpus(documents=CLEAN[:3]), str(tmp_path / "work")
+
+    def exported(folder):
+        return rows(corpus_pipeline.run(spark, data_dir, str(tmp_path / folder), work_dir).select("doc_id"))
+
+    with stopping_at("manifest"):
+        exported("tokens")
+    assert (exported("tokens"), first_stage.call_count) == ([(0,), (1,), (2,)], 1)
+    write_corpus(Path(data_dir), documents=CLEAN[3:4])
+    assert (exported("newer"), first_stage.call_count) == ([(3,)], 2)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path / "tokens"))
+    assert first_stage.call_count == 2
+
+
+def test_a_missing_tokenizer_or_benchmark_is_noticed_before_the_first_stage(spark, corpus, tmp_path, first_stage):
+    with mock.patch.dict("os.environ", TOKENIZER_DIR=str(tmp_path)), pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, corpus())
+    documents(spark, CLEAN[:1]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(Exception, match="benchmark.parquet"):
+        corpus_pipeline.run(spark, str(tmp_path))
+    assert not first_stage.called
