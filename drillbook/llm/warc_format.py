@@ -26,6 +26,12 @@ _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _TYPES_WITH_TARGET = ("response", "resource", "request", "revisit", "conversion", "continuation")
 _BLANK_LINE = b"\r\n\r\n"
+
+# The forms of a record's id, a URI in angle brackets, and of its date, a UTC time of any precision.
+_HEADER_FORMS = {
+    "warc-record-id": re.compile(r"<[^\s<>]+>"),
+    "warc-date": re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|\+00:00))?)?)?", re.ASCII),
+}
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 _DICTIONARY_BYTES = 2**16
@@ -139,6 +145,9 @@ def _parse(content: bytes) -> dict:
     for name in [*_REQUIRED_HEADERS, *["warc-target-uri"] * (kind in _TYPES_WITH_TARGET)]:
         if not headers.get(name):
             raise ValueError(f"missing header {name}")
+    for name, form in _HEADER_FORMS.items():
+        if not form.fullmatch(headers[name]):
+            raise ValueError(f"malformed header {name}")
     if _length(headers) != len(rest) - len(_BLANK_LINE) or not rest.endswith(_BLANK_LINE):
         raise ValueError("content-length differs from the length of the block")
 

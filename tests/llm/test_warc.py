@@ -93,6 +93,8 @@ def test_a_plain_dictionary_and_other_skippable_frames_are_understood():
         (compressed(record(version="WARC/9")), "version"),
         (compressed(record(WARC_Date=None)), "missing header warc-date"),
         (compressed(record(WARC_Target_URI=None)), "missing header warc-target-uri"),
+        (compressed(record(WARC_Date="1 January 2024")), "malformed header warc-date"),
+        (compressed(record(WARC_Record_ID="record 1")), "malformed header warc-record-id"),
         (compressed(record(Content_Length=3)), "content-length"),
         (compressed(record(Content_Length="four")), "content-length"),
         (compressed(record() * 2), "content-length"),
@@ -111,6 +113,11 @@ def test_a_faulty_record_is_reported_and_its_neighbours_are_read(damaged, error)
     assert error in faulty.error and (faulty.offset, faulty.length) == (len(good), len(damaged))
 
 
+@pytest.mark.parametrize("date", ["2024", "2024-01-31", "2024-01-31T08:15Z", "2024-01-31T08:15:00.123456789Z"])
+def test_a_date_may_have_any_precision(date):
+    assert read(compressed(record(WARC_Date=date)))[0].date == date
+
+
 def test_a_file_may_be_empty_or_cut_off():
     assert read(b"") == []
     assert "ends within" in read(compressed(record())[:-1])[0].error
