@@ -61,7 +61,9 @@ def write_tokens(
         return file.finish()
 
     rows = documents.select(F.col("doc_id").cast("long"), row_hash("text"), whole_text())
-    write_files(rows.orderBy("doc_id", "row_hash"), folder, ".ids", text_slices, write)
+    # Equal rows may stand in any order, so the partition that they come from can divide them among the tasks.
+    ordered = rows.withColumn("origin", F.spark_partition_id()).orderBy("doc_id", "row_hash", "origin")
+    write_files(ordered.select("doc_id", "text"), folder, ".ids", text_slices, write)
 
 
 class _FileWriter:

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from drillbook.llm import patched_blocks, queries, token_files, token_ids
 from drillbook.llm.files import written_files
+from drillbook.session import temporary_settings
 from tests.llm.corpus import documents, numbered, prose
 from tests.support import rows, stopping_at
 
@@ -112,3 +113,12 @@ def test_a_stopped_export_cannot_be_read_and_can_be_run_again(spark, output, pla
     token_files.write_tokens(table, os.path.relpath(folder), tokenizer_path(), 2)
     assert [row.ids for row in token_files.read_tokens(spark, folder).collect()] == [plain_ids("ba de")]
     assert written_files(spark, os.path.relpath(folder)).first().path.startswith(f"file:{folder}/part-")
+
+
+def test_the_repeats_of_one_row_are_divided_among_the_tasks(spark, output, plain_ids):
+    table = spark.range(400, numPartitions=8).selectExpr("7 AS doc_id", "'ba de' AS text")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        token_files.write_tokens(table, output, tokenizer_path(), 2)
+    assert max(file.n_rows for file in written_files(spark, output).collect()) <= 200
+    starts = rows(token_files.read_tokens(spark, output).select("start"))
+    assert starts == [(number * len(plain_ids("ba de")),) for number in range(400)]
