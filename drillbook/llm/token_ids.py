@@ -16,7 +16,7 @@ _WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p
 _LOCAL_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "BertNormalizer"}
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 170_000
 _REMEMBERED_WORD_LENGTH = 24
 
 # Letters that no normalizer treats differently beside each other, and signs that often follow a word.
