@@ -7,14 +7,17 @@ everything. The users of a subject and area form a wider circle, and all users t
 
 In a circle, a question scores the share of members who have practised it, times the part of the user's
 practice that the circle stands for. Its best score counts, so every candidate has one.
+
+Most circles of similar users are *close*: they have so few votes that one task ranks their questions as an
+array. The *wide* ones are ranked across tasks, and read only as far as they can better a user's list.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drillbook.analytics.practice import ATTEMPT
 from drillbook.functions.keys import TRACK
-from drillbook.operators.joins import broadcast_if_small, explode_range, lookup
+from drillbook.operators.joins import broadcast_if_small, explode_range, lookup, spread
 from drillbook.operators.ranking import top_n
 from drillbook.operators.running import with_position
 from drillbook.sources.workspace import materialize
@@ -24,6 +27,10 @@ _PRIOR_MEMBERS = 10
 _FIRST_VOTE = 0.1
 _WEIGHT_OF_ALL_USERS = 0.01
 
+# These two bound the length of arrays, and have no effect on the result.
+_MAX_CLOSE_VOTES = 100_000
+_PIECE_BITS = 16
+
 
 def recommend(
     mapped_events: DataFrame, length: int = 10, n_hashes: int = 3, max_audience: float = 0.5, min_questions: int = 1000
@@ -33,44 +40,142 @@ def recommend(
     If there are ``min_questions`` to choose from, none goes to more than ``max_audience`` of the users.
     Whoever loses a question that way gets their next best, and keeps it only if they have no other.
     """
-    history = materialize(mapped_events.select(*ATTEMPT, *TRACK).distinct())
-    n_users, n_questions = history.agg(*map(F.count_distinct, ATTEMPT)).first()
+    history = materialize(_history(mapped_events))
+    popularity = materialize(_practised(history).groupBy(*TRACK, "question_id").count())
+    members = materialize(_members(history, n_hashes))
+    n_users, n_questions = members.where("kind = 0").count(), popularity.select("question_id").distinct().count()
     audience = max(1, int(max_audience * n_users) if n_questions >= min_questions else n_users)
     # All lists together can fill no more than this many audiences, so nobody can lose more questions.
     most_lost = length * n_users // audience
-    lists = _within_audience(materialize(_best_offers(history, n_hashes, length + most_lost)), audience, length)
+    offers = materialize(_best_offers(history, popularity, members, length + most_lost))
+    lists = _within_audience(offers, audience, length)
     return top_n(lists, ["user_id"], ["choice"], length).select("user_id", "place", "question_id", "score")
 
 
-def _circle_votes(history: DataFrame, n_hashes: int) -> DataFrame:
-    """Each practised question once for every ``circle`` in which it counts, with its ``part`` in the user's weight."""
-    minima = [F.min(F.xxhash64(F.lit(seed), "question_id")) for seed in range(n_hashes)]
-    users = history.groupBy("user_id").agg(F.count("*").alias("n_practised"), F.array(*minima).alias("minima"))
-    circles = F.concat(F.array(F.lit(0).cast("long"), F.xxhash64(*TRACK)), "minima")
-    votes = lookup(history, users, "user_id").select("*", F.posexplode(circles).alias("kind", "circle"))
-    weight = F.when(F.col("kind") == 0, _WEIGHT_OF_ALL_USERS).otherwise(1.0)
-    return materialize(votes.select(*ATTEMPT, "circle", (weight / F.col("n_practised")).alias("part")))
+def _history(mapped_events: DataFrame) -> DataFrame:
+    """The distinct questions of each user and track, in arrays ``seen`` of bounded length."""
+    pieces = mapped_events.groupBy("user_id", *TRACK, F.shiftright("question_id", _PIECE_BITS).alias("piece"))
+    return pieces.agg(F.sort_array(F.collect_set("question_id")).alias("seen")).drop("piece")
+
+
+def _practised(history: DataFrame) -> DataFrame:
+    return history.withColumn("question_id", F.explode("seen")).drop("seen")
+
+
+def _general_circles() -> Column:
+    """The circle of all users and that of a row's track."""
+    return F.array(F.lit(0).cast("long"), F.xxhash64(*TRACK))
+
 
+def _score(n_votes: Column) -> Column:
+    return F.col("weight") * (n_votes - 1 + _FIRST_VOTE) / (F.col("n_members") + _PRIOR_MEMBERS)
 
-def _best_offers(history: DataFrame, n_hashes: int, n: int) -> DataFrame:
+
+def _members(history: DataFrame, n_hashes: int) -> DataFrame:
+    """One row per user and ``circle``, whose ``kind`` is 0 for all users, 1 for a track and more for a MinHash."""
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "question_id") for seed in range(n_hashes)}
+    of_user = Window.partitionBy("user_id")
+    minima = F.array(*(F.min(name).over(of_user) for name in hashes))
+    part = F.when(F.col("kind") == 0, _WEIGHT_OF_ALL_USERS).otherwise(1.0) / F.col("n_practised")
+    members = materialize(
+        _practised(history)
+        .groupBy("user_id", *TRACK)
+        .agg(F.count("*").alias("n_seen"), *(F.min(value).alias(name) for name, value in hashes.items()))
+        .withColumns({"n_practised": F.sum("n_seen").over(of_user), "minima": minima})
+        .select("*", F.posexplode(F.concat(_general_circles(), "minima")).alias("kind", "circle"))
+        .groupBy("user_id", "kind", "circle")
+        .agg(F.sum("n_seen").alias("n_seen"), (F.sum("n_seen") * F.max(part)).alias("weight"))
+    )
+    sizes = members.groupBy("circle").agg(F.count("*").alias("n_members"), F.sum("n_seen").alias("n_votes"))
+    is_close = (F.col("kind") > 1) & (F.col("n_votes") <= _MAX_CLOSE_VOTES)
+    return lookup(members, sizes, "circle").withColumn("is_close", is_close).drop("n_votes")
+
+
+def _best_offers(history: DataFrame, popularity: DataFrame, members: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` best of all candidates, numbered by ``choice``.
 
-    A user who has practised k of a circle's questions finds n new ones among its first n + k.
+    A user who has practised k of a circle's questions finds n new ones among its first n + k. A circle of
+    one has nothing new for its member.
     """
-    votes = _circle_votes(history, n_hashes)
-    weight = (F.count("*") * F.max("part")).alias("weight")
-    members = materialize(votes.groupBy("user_id", "circle").agg(F.count("*").alias("n_seen"), weight))
-    sizes = members.groupBy("circle").agg(F.count("*").alias("n_members"))
-    ranked = with_position(votes.groupBy("circle", "question_id").count(), ["circle"], [F.desc("count"), "question_id"])
-
-    wanted = explode_range(lookup(members, sizes, "circle"), F.lit(1), F.col("n_seen") + n, "position")
-    score = F.col("weight") * (F.col("count") - 1 + _FIRST_VOTE) / (F.col("n_members") + _PRIOR_MEMBERS)
-    offers = lookup(wanted, broadcast_if_small(ranked), ["position", "circle"]).groupBy(*ATTEMPT)
-    offers = offers.agg(F.max(score).alias("score")).join(history, ATTEMPT, "left_anti")
-    best = top_n(offers, ["user_id"], [F.desc("score"), "question_id"], n, "choice")
+    heavy = members.where((F.col("kind") == 0) & (F.col("n_seen") > _MAX_CLOSE_VOTES)).select("user_id")
+    light_history = lookup(history, broadcast_if_small(heavy), "user_id", "left_anti")
+    members = members.where("n_members > 1")
+    close = materialize(_close_offers(light_history, members.where("is_close"), n))
+    bars = close.where(F.col("offer_no") == n - 1).groupBy("user_id").agg(F.max("score").alias("bar"))
+    wide = _wide_offers(history, popularity, members.where("NOT is_close"), bars, n)
+
+    # By now a user has at most n offers from each close circle, and n from all wide ones.
+    offers = close.drop("offer_no").unionByName(_first_choices(wide, n).drop("choice"))
+    best = _first_choices(offers.repartition("user_id"), n)
     return best.withColumn("n_choices", F.max("choice").over(Window.partitionBy("user_id")))
 
 
+def _first_choices(offers: DataFrame, n: int) -> DataFrame:
+    best = offers.groupBy(*ATTEMPT).agg(F.max("score").alias("score"))
+    return top_n(best, ["user_id"], [F.desc("score"), "question_id"], n, "choice")
+
+
+def _close_offers(history: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` new questions for each member of a close circle, with their ``offer_no`` from 0."""
+    seen = history.groupBy("user_id").agg(F.flatten(F.collect_list("seen")).alias("seen"))
+    n_votes = members.agg(F.sum("n_seen")).first()[0] or 0
+    voters = materialize(members.join(seen, "user_id").select("circle", "user_id", "weight", "n_members", "seen"))
+    rankings = (
+        _practised(spread(voters, "circle", n_rows=n_votes))
+        .groupBy("circle", "question_id")
+        .agg((-F.count("*")).alias("rank"))
+        .groupBy("circle")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "question_id"))).alias("ranking"))
+    )
+    head = F.slice("ranking", 1, F.size("seen") + n)
+    rank = F.element_at("ranks", F.array_position("ids", F.col("question_id")).cast("int"))
+    return (
+        spread(voters, "circle", n_rows=n_votes)
+        .join(rankings.hint("merge"), "circle")
+        .withColumns({"ids": head["question_id"], "ranks": head["rank"]})
+        .select("*", F.posexplode(F.slice(F.array_except("ids", "seen"), 1, n)).alias("offer_no", "question_id"))
+        .select(*ATTEMPT, _score(-rank).alias("score"), "offer_no")
+    )
+
+
+def _wide_offers(history: DataFrame, popularity: DataFrame, members: DataFrame, bars: DataFrame, n: int) -> DataFrame:
+    """The new questions from wide circles that can be among a member's best ``n``."""
+    similar = broadcast_if_small(members.where("kind > 1").select("user_id", "circle"))
+    votes = _practised(lookup(history, similar, "user_id")).select("circle", "question_id", F.lit(1).alias("count"))
+    votes = votes.union(popularity.select(F.explode(_general_circles()), "question_id", "count"))
+    counts = votes.groupBy("circle", "question_id").agg(F.sum("count").alias("count"))
+    ranked = with_position(counts, ["circle"], [F.desc("count"), "question_id"])
+
+    wanted = explode_range(_with_depths(members, ranked, bars, n), F.lit(1), F.col("depth"), "position")
+    return (
+        lookup(wanted, broadcast_if_small(ranked), ["position", "circle"])
+        .withColumn("score", _score(F.col("count")))
+        .where("score >= bar")
+        .select(*ATTEMPT, "score")
+        .join(_practised(history), ATTEMPT, "left_anti")
+    )
+
+
+def _with_depths(members: DataFrame, ranked: DataFrame, bars: DataFrame, n: int) -> DataFrame:
+    """Members with the ``bar`` that ``n`` of their offers are sure to reach, and the ``depth`` to read down to.
+
+    The votes at positions 1, 2, 4, 8 and so on tell where a circle has fallen below the bar at the latest,
+    and raise the bar if the circle has ``n`` better offers itself.
+    """
+    at_marks = ranked.where(F.bit_count("position") == 1)
+    marks = at_marks.groupBy("circle").agg(F.sort_array(F.collect_list("count"), asc=False).alias("marks"))
+    enough = F.col("n_seen") + n
+    own_bar = _score(F.get("marks", F.length(F.bin(enough - 1))))
+    n_reaching = F.size(F.filter("marks", lambda n_votes: _score(n_votes) >= F.col("bar")))
+    return (
+        lookup(members, marks, "circle")
+        .join(bars, "user_id", "left")
+        .withColumn("bar", F.greatest("bar", F.max(own_bar).over(Window.partitionBy("user_id")), F.lit(0.0)))
+        .withColumn("depth", F.least(enough, F.pow(2, n_reaching).cast("long") - 1))
+        .select("user_id", "circle", "weight", "n_members", "bar", "depth")
+    )
+
+
 def _within_audience(offers: DataFrame, audience: int, length: int) -> DataFrame:
     """Let all users pick, give each overrun question to those who need it most, and let the others pick again."""
     offers = offers.withColumn("is_lost", F.lit(False))

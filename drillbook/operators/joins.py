@@ -1,8 +1,9 @@
 """Joins and row expansions that do not leave a hot key to one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -16,7 +17,11 @@ _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _BYTES_PER_ROW = 24
 _BYTES_PER_COLUMN = 8
 
+ROWS_PER_TASK = "spark.drillbook.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 1_000_000
+
 _STRETCH = 4096
+_ID_BLOCK_BITS = 7
 
 
 def fits_broadcast(table: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
@@ -80,9 +85,18 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, sample: DataFrame
     return salted.join(copies.drop("_n_salts"), [key, "_salt"]).drop("_salt")
 
 
-def spread(rows: DataFrame, *columns: str | Column) -> DataFrame:
-    """Shuffle rows that are small but about to cause much work, so that Spark does not merge their tasks."""
-    return rows.repartition(parallelism(rows.sparkSession), *columns)
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """The session's ``parallelism``, or as many more tasks as it takes to give each at most ``ROWS_PER_TASK``."""
+    limit = int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+    return max(parallelism(spark), math.ceil(n_rows / limit))
+
+
+def spread(rows: DataFrame, *columns: str | Column, n_rows: float = 0) -> DataFrame:
+    """Shuffle rows that are small but about to cause much work, so that Spark does not merge their tasks.
+
+    If the tasks will hold ``n_rows`` in memory between them, their number grows with that.
+    """
+    return rows.repartition(tasks_for(rows.sparkSession, n_rows), *columns)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
