@@ -3,16 +3,21 @@
 An answer is wrong with probability ``1 / (1 + exp(ability - difficulty))``. The scores minimise the
 log loss plus half the sum of their squares. Given the difficulties, each user is a one-dimensional
 problem, and the other way about, so the fit alternates Newton steps that are plain aggregations.
+
+The answers are dealt into *tiles* once and stay there. In a step, each score is sent to the tiles that
+hold an answer of its own, and their sums come back. Only totals reach the driver.
 """
 
 from itertools import cycle
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drillbook.functions.rates import category_counts, sums
-from drillbook.operators.joins import fits_broadcast, lookup
+from drillbook.operators.joins import id_block, tasks_for
+from drillbook.session import temporary_settings
 from drillbook.sources.workspace import materialize
 
 # How a wrong answer moves a score: a question gets harder, a user less able.
@@ -27,6 +32,12 @@ _PLAIN_STEPS = 8
 _MAX_OVERSHOOT_SHARE = 0.9
 _MAX_OVERSHOOT = 0.05
 
+# A task holds the scores of its tile, while the answers only pass through it.
+_ANSWERS_PER_SCORE = 8
+
+# Lets a join on tile and id use two sides that are divided by the tile alone.
+_JOIN_WITHIN_TILES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 class _Scores(NamedTuple):
     """The written scores of all users or all questions, and an ``offset`` that is still to be added."""
@@ -37,7 +48,7 @@ class _Scores(NamedTuple):
     offset: float = 0.0
 
     def rows(self) -> DataFrame:
-        return self.table.select("entity_id", "n_answers", (F.col("score") + self.offset).alias("score"))
+        return self.table.select("entity_id", "n_answers", (F.col("score") + self.offset).alias("score"), "tiles")
 
 
 def fit(answer_events: DataFrame, tolerance: float = 0.001, max_steps: int = 400) -> DataFrame:
@@ -48,13 +59,37 @@ def fit(answer_events: DataFrame, tolerance: float = 0.001, max_steps: int = 400
     counts = [F.count("*").alias("n_answers"), *category_counts("wrong")]
     answers = answer_events.groupBy("user_id", "question_id").agg(*counts)
     answers = materialize(answers.sortWithinPartitions("question_id"))
+    n_rows = answers.count()
+    n_tiles = tasks_for(answers.sparkSession, n_rows / _ANSWERS_PER_SCORE)
+    tiled = _in_tiles(answers, n_rows, n_tiles).persist(StorageLevel.DISK_ONLY)
+    try:
+        with temporary_settings(answers.sparkSession, _JOIN_WITHIN_TILES):
+            return _settled(tiled, n_tiles, tolerance, max_steps).drop("tiles")
+    finally:
+        tiled.unpersist()
+
+
+def _in_tiles(answers: DataFrame, n_rows: int, n_tiles: int) -> DataFrame:
+    """One partition per ``tile``. A block of questions shares one, unless it would fill over an eighth of it."""
+    answers = answers.withColumn("block", id_block("question_id"))
+    sizes = answers.groupBy("block").agg(F.ceil(F.count("*") * 8 * n_tiles / max(n_rows, 1)).alias("n_pieces"))
+    piece = F.pmod(F.xxhash64("user_id"), F.coalesce("n_pieces", F.lit(1)))
+    return (
+        answers.join(F.broadcast(sizes.where("n_pieces > 1")), "block", "left")
+        .withColumn("tile", F.pmod(F.hash("block") + piece, F.lit(n_tiles)).cast("int"))
+        .drop("block", "n_pieces")
+        .repartitionById(n_tiles, "tile")
+    )
+
+
+def _settled(answers: DataFrame, n_tiles: int, tolerance: float, max_steps: int) -> DataFrame:
     scores = {entity: _written(_first_guess(answers, entity))[0] for entity in _DIRECTION}
 
     # A side that is within the tolerance is left as it is, so two such sides in a row prove the result.
     n_settled = 0
     for step_no, entity in zip(range(1, max_steps + 1), cycle(_DIRECTION)):
         overshoot = min(max(1 - _PLAIN_STEPS / step_no, 0), _MAX_OVERSHOOT_SHARE)
-        stepped, error = _written(_newton_step(answers, scores, entity, overshoot))
+        stepped, error = _written(_newton_step(answers, n_tiles, scores, entity, overshoot))
         if error >= tolerance:
             scores, n_settled = _centred({**scores, entity: stepped}), 0
         elif (n_settled := n_settled + 1) == len(scores):
@@ -71,7 +106,8 @@ def _written(rows: DataFrame) -> tuple[_Scores, float]:
 
 def _first_guess(answers: DataFrame, entity: str) -> DataFrame:
     log_odds = F.log((F.col("n_wrong") + 2) / (F.col("n_answers") - F.col("n_wrong") + 2))
-    totals = answers.groupBy(F.col(f"{entity}_id").alias("entity_id")).agg(*sums("n_answers", "n_wrong"))
+    totals = answers.groupBy(F.col(f"{entity}_id").alias("entity_id"), "tile").agg(*sums("n_answers", "n_wrong"))
+    totals = totals.groupBy("entity_id").agg(*sums("n_answers", "n_wrong"), F.collect_list("tile").alias("tiles"))
     return totals.withColumns({"score": _DIRECTION[entity] * log_odds, "error": F.lit(float("inf"))})
 
 
@@ -79,13 +115,14 @@ def _within(value: Column, limit: float) -> Column:
     return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
 
 
-def _newton_step(answers: DataFrame, scores: dict[str, _Scores], entity: str, overshoot: float) -> DataFrame:
+def _newton_step(
+    answers: DataFrame, n_tiles: int, scores: dict[str, _Scores], entity: str, overshoot: float
+) -> DataFrame:
     """One side's improved scores, and the ``error`` that each had before."""
-    for name in sorted(scores, key=lambda name: name == entity):
-        side = scores[name].rows().drop("n_answers").toDF(f"{name}_id", name)
-        side = F.broadcast(side) if fits_broadcast(side, scores[name].size) else side
-        answers = lookup(answers, side, f"{name}_id")
-    p_wrong, n_answers, score = F.col("p_wrong"), F.col("n_answers"), F.col(entity)
+    for name, side in scores.items():
+        sent = side.rows().select(F.explode("tiles"), "entity_id", "score").toDF("tile", f"{name}_id", name)
+        answers = answers.join(sent.repartitionById(n_tiles, "tile").hint("shuffle_hash"), ["tile", f"{name}_id"])
+    p_wrong, n_answers, score = F.col("p_wrong"), F.col("n_answers"), F.col("score")
     slope = _DIRECTION[entity] * F.col("surprise") - score
     step = _within(slope / F.col("curvature"), _MAX_STEP)
     step += _within(overshoot * step, _MAX_OVERSHOOT)
@@ -94,12 +131,11 @@ def _newton_step(answers: DataFrame, scores: dict[str, _Scores], entity: str, ov
         answers.withColumn("p_wrong", 1 / (1 + F.exp(F.col("user") - F.col("question"))))
         .groupBy(F.col(f"{entity}_id").alias("entity_id"))
         .agg(
-            *sums("n_answers"),
-            F.max(entity).alias(entity),
             F.sum(F.col("n_wrong") - n_answers * p_wrong).alias("surprise"),
             (1 + F.sum(n_answers * p_wrong * (1 - p_wrong))).alias("curvature"),
         )
-        .select("entity_id", "n_answers", (score + step).alias("score"), error.alias("error"))
+        .join(scores[entity].rows().hint("shuffle_hash"), "entity_id")
+        .select("entity_id", "n_answers", (score + step).alias("score"), "tiles", error.alias("error"))
     )
 
 

@@ -65,6 +65,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def id_block(key: str) -> Column:
+    """The number of the block of 128 neighbouring integers that holds an id."""
+    return F.shiftright(key, _ID_BLOCK_BITS)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, sample: DataFrame) -> DataFrame:
     """An inner ``lookup`` for rows that come straight from files in a plan without adaptive execution.
 

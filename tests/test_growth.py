@@ -1,13 +1,17 @@
 """What keeps the work, the shuffles and the memory of a task in proportion as the tables grow."""
 
 import random
+import re
 from contextlib import contextmanager
 from unittest import mock
 
 from pyspark.sql import functions as F
 
-from drillbook.models import recommender
-from tests.support import frame, rows
+from drillbook.models import ability, recommender
+from drillbook.plans.registry import named_queries
+from tests.support import executed_plan, frame, rows
+
+QUERIES = named_queries()
 
 
 @contextmanager
@@ -35,3 +39,24 @@ def test_circles_are_read_only_as_far_as_they_can_better_a_list(spark):
     with mock.patch.object(recommender, "_MAX_CLOSE_VOTES", 0):
         assert rows(recommender.recommend(events)) == offers
     assert [offer for offer in rows(recommender.recommend(events, length=600)) if offer[1] <= 10] == offers
+
+
+def test_a_fitting_step_broadcasts_no_scores_and_moves_no_answers(spark, small_dir):
+    written, plans = ability._written, []
+
+    def recorded(scores):
+        if len(plans) < 3:
+            plans.append(executed_plan(scores))
+        return written(scores)
+
+    with mock.patch.object(ability, "_written", recorded):
+        QUERIES["ability_and_difficulty"](spark, small_dir)
+    above_answers = plans[-1].partition("InMemoryTableScan")[0]
+    assert "Broadcast" not in above_answers
+    assert re.findall(r"Exchange \w+\((\w+)", above_answers) == ["question_id"]
+
+
+def test_the_answers_to_a_hot_question_are_dealt_over_the_tiles(spark):
+    answers = spark.range(8000).select(F.col("id").alias("user_id"), F.lit(7).alias("question_id"))
+    sizes = [size for _, size in ability._in_tiles(answers, 8000, 8).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 1500
