@@ -16,6 +16,7 @@ from drillbook.sources.workspace import materialize
 
 _PAIR = ["set_id", "size", "other_set_id", "other_size"]
 _BITMAP = [f"bits_{number}" for number in range(4)]
+_ITEMS_PER_PIECE = 4096
 
 
 def similar_sets(
@@ -64,13 +65,20 @@ def band_buckets(members: DataFrame, bands: int, band_width: int) -> DataFrame:
         F.expr(f"bit_or(IF({place} DIV 64 = {number}, shiftleft(1L, {place} % 64), 0)) AS {name}")
         for number, name in enumerate(_BITMAP)
     ]
-    # Sorted, a set's rows follow each other, and combine before the shuffle whatever the number of sets.
-    banded = members.sortWithinPartitions("set_id").withColumn("band", F.explode(F.lit(list(range(bands)))))
+    banded = _gathered(members, bands).withColumn("band", F.explode(F.lit(list(range(bands)))))
     bucket = F.xxhash64(*minima).alias("bucket")
     buckets = banded.groupBy("set_id", "band").agg(F.count("*").alias("size"), bucket, *bitmap)
     return materialize(buckets.drop("band"))
 
 
+def _gathered(members: DataFrame, bands: int) -> DataFrame:
+    """Bring each set, or each piece of a large one, into one task, where its rows combine to one per band."""
+    sizes = materialize(members.groupBy("set_id").agg(F.ceil(F.count("*") / _ITEMS_PER_PIECE).alias("n_pieces")))
+    sized = lookup(members, broadcast_if_small(sizes.where("n_pieces > 1")), "set_id", "left")
+    piece = F.pmod(F.xxhash64("item"), F.coalesce("n_pieces", F.lit(1)))
+    return spread(sized, "set_id", piece, n_rows=sizes.count() * bands).drop("n_pieces")
+
+
 def candidates(buckets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
     """The pairs that share one of the ``band_buckets`` and may reach the threshold, the smaller set first."""
     shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))

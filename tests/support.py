@@ -95,6 +95,15 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def last_shuffle_rows(result: DataFrame) -> int:
+    """Run a query and tell how many rows passed through its last shuffle."""
+    result.collect()
+    node = result._jdf.queryExecution().executedPlan().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return node.metrics().apply("shuffleRecordsWritten").value()
+
+
 @contextmanager
 def stopping_at(table: str, after_commit: bool = False):
     """Expect the job inside to die when it has written files to ``table``, just before or after they count."""

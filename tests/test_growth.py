@@ -8,8 +8,9 @@ from unittest import mock
 from pyspark.sql import functions as F
 
 from drillbook.models import ability, recommender
+from drillbook.operators import similarity
 from drillbook.plans.registry import named_queries
-from tests.support import executed_plan, frame, rows
+from tests.support import executed_plan, frame, last_shuffle_rows, rows
 
 QUERIES = named_queries()
 
@@ -60,3 +61,10 @@ def test_the_answers_to_a_hot_question_are_dealt_over_the_tiles(spark):
     answers = spark.range(8000).select(F.col("id").alias("user_id"), F.lit(7).alias("question_id"))
     sizes = [size for _, size in ability._in_tiles(answers, 8000, 8).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000 and max(sizes) < 1500
+
+
+def test_a_set_is_hashed_in_one_task_however_its_rows_lie(spark):
+    members = spark.range(1600, numPartitions=16).select((F.col("id") % 10).alias("set_id"), F.col("id").alias("item"))
+    with mock.patch.object(similarity, "materialize", wraps=similarity.materialize) as written:
+        similarity.band_buckets(members, 40, 5)
+    assert last_shuffle_rows(written.call_args.args[0]) == 10 * 40
