@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from drillbook.functions.times import day_of
 from drillbook.operators.graphs import page_rank
 from drillbook.operators.joins import spread
+from drillbook.sources.workspace import materialize
 
 
 def transitions(mapped_answers: DataFrame) -> DataFrame:
@@ -13,20 +14,23 @@ def transitions(mapped_answers: DataFrame) -> DataFrame:
 
     Events are first reduced to the points of each day, which the syllabus bounds however active a
     user is. The work is then spread by user and starting point, and the steps are counted in the
-    task that finds them: only totals per pair of points are shuffled.
+    task that finds them: only totals per pair of points are shuffled. The more steps there are, the
+    more tasks share them.
     """
     in_time = Window.partitionBy("user_id").orderBy("day")
-    departures = (
+    days = materialize(
         mapped_answers.where(F.col("saved_at").isNotNull())
         .groupBy("user_id", day_of("saved_at").alias("day"))
         .agg(F.collect_set("point_id").alias("points"))
         .withColumn("next_points", F.lead("points").over(in_time))
         .where(F.col("next_points").isNotNull())
-        .select("user_id", F.explode("points").alias("from_point_id"), "next_points")
+        .drop("day")
     )
+    n_steps = days.agg(F.sum(F.size("points").cast("long") * F.size("next_points"))).first()[0] or 0
+    departures = days.select("user_id", F.explode("points").alias("from_point_id"), "next_points")
     leaving = F.sum("n_transitions").over(Window.partitionBy("from_point_id"))
     return (
-        spread(departures, "user_id", "from_point_id")
+        spread(departures, "user_id", "from_point_id", n_rows=n_steps)
         .withColumn("to_point_id", F.explode(F.array_remove("next_points", F.col("from_point_id"))))
         .groupBy("user_id", "from_point_id", "to_point_id")
         .count()

@@ -5,12 +5,15 @@ import re
 from contextlib import contextmanager
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
+from drillbook.analytics import paths
 from drillbook.models import ability, recommender
-from drillbook.operators import similarity
+from drillbook.operators import joins, similarity
 from drillbook.plans.registry import named_queries
-from tests.support import executed_plan, frame, last_shuffle_rows, rows
+from drillbook.session import parallelism, temporary_settings
+from tests.support import assert_same, defined, executed_plan, frame, last_shuffle_rows, rows
 
 QUERIES = named_queries()
 
@@ -68,3 +71,10 @@ def test_a_set_is_hashed_in_one_task_however_its_rows_lie(spark):
     with mock.patch.object(similarity, "materialize", wraps=similarity.materialize) as written:
         similarity.band_buckets(members, 40, 5)
     assert last_shuffle_rows(written.call_args.args[0]) == 10 * 40
+
+
+@pytest.mark.parametrize("name", ["point_flow_rank"])
+def test_more_steps_between_points_are_counted_by_more_tasks(spark, small_dir, name):
+    with temporary_settings(spark, {joins.ROWS_PER_TASK: "200"}), results_of(paths, "spread") as departures:
+        assert_same(QUERIES[name](spark, small_dir), defined(small_dir, name))
+    assert departures[0].rdd.getNumPartitions() > parallelism(spark)
