@@ -73,7 +73,7 @@ def test_a_set_is_hashed_in_one_task_however_its_rows_lie(spark):
     assert last_shuffle_rows(written.call_args.args[0]) == 10 * 40
 
 
-@pytest.mark.parametrize("name", ["point_flow_rank"])
+@pytest.mark.parametrize("name", ["point_flow_rank", "point_transitions"])
 def test_more_steps_between_points_are_counted_by_more_tasks(spark, small_dir, name):
     with temporary_settings(spark, {joins.ROWS_PER_TASK: "200"}), results_of(paths, "spread") as departures:
         assert_same(QUERIES[name](spark, small_dir), defined(small_dir, name))
