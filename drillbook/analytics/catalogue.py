@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from drillbook.functions.keys import POINT, point_key
 from drillbook.functions.numbers import truncate
 from drillbook.operators.graphs import shortest_hops
-from drillbook.operators.joins import broadcast_if_small, lookup
+from drillbook.operators.joins import broadcast_if_small, lookup, lookup_by_id
 from drillbook.operators.ranking import greatest_per_key
 
 MIN_PATH_LENGTH = 3
@@ -63,7 +63,7 @@ def with_points(rows: DataFrame, questions: DataFrame, how: str = "inner") -> Da
 def with_roots(rows: DataFrame, questions: DataFrame, how: str = "inner") -> DataFrame:
     """Add to rows with a ``question_id`` its ``root_id``, the smallest among its usable documents."""
     roots = valid_questions(questions).groupBy("question_id").agg(F.min("root_id").alias("root_id"))
-    return lookup(rows, broadcast_if_small(roots, source=questions), "question_id", how)
+    return lookup_by_id(rows, roots, "question_id", how, source=questions)
 
 
 def question_ancestry(questions: DataFrame) -> DataFrame:

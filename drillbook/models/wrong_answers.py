@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.rates import ANSWERS, category_counts
 from drillbook.functions.times import moment
-from drillbook.operators.joins import broadcast_if_small, lookup
+from drillbook.operators.joins import broadcast_if_small, lookup, lookup_by_id
 from drillbook.session import side_by_side
 from drillbook.sources.tables import Table, publish
 from drillbook.sources.workspace import materialize
@@ -44,7 +44,7 @@ class WrongAnswerModel:
     @classmethod
     def fit(cls, training: DataFrame) -> "WrongAnswerModel":
         """Learn from ``attempts``. A row's own answers are left out of its features, as they will be in use."""
-        training = materialize(training)
+        training = materialize(training.sortWithinPartitions("user_id", "question_id"))
         writes = [partial(materialize, _history(training, name)) for name in _FEATURES]
         histories = dict(zip(_FEATURES, side_by_side(training.sparkSession, *writes)))
         regression = _regression(_with_histories(training, histories))
@@ -85,9 +85,13 @@ def _history(training: DataFrame, feature: str) -> DataFrame:
 
 
 def _with_histories(rows: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
-    for name, keys in _FEATURES.items():
-        rows = lookup(rows, broadcast_if_small(histories[name]), keys, "left")
-    return rows
+    """Add the counts of all features. A user's two histories are joined as one, which saves moving the rows again."""
+    counts = F.struct(*(f"user_root_{category}" for category in ANSWERS))
+    by_root = F.map_from_entries(F.collect_list(F.struct("root_id", counts))).alias("by_root")
+    roots = histories["user_root"].dropna(subset="root_id").groupBy("user_id").agg(by_root)
+    users = broadcast_if_small(histories["user"].join(roots, "user_id", "left"), source=histories["user_root"])
+    rows = lookup(lookup_by_id(rows, histories["question"], "question_id", "left"), users, "user_id", "left")
+    return rows.withColumn("in_root", F.try_element_at("by_root", F.col("root_id"))).select("*", "in_root.*")
 
 
 def _log_odds(feature: str, without_own: bool = False) -> Column:

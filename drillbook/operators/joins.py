@@ -70,6 +70,30 @@ def id_block(key: str) -> Column:
     return F.shiftright(key, _ID_BLOCK_BITS)
 
 
+def lookup_by_id(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left ``lookup`` in a table that has a few rows at most for each integer ``key``.
+
+    A table that ``is_small`` is broadcast. A larger one is joined by ``id_block``, so that rows with neighbouring
+    ids stay together: they compress in the shuffle, and combine in an aggregation that follows. Ids that are
+    far apart just have a block each.
+    """
+    if is_small(table, source):
+        return lookup(rows, F.broadcast(table), key, how)
+    blocks = (
+        table.dropna(subset=key)
+        .groupBy(key)
+        .agg(F.collect_list(F.struct(*table.drop(key).columns)).alias("_matches"))
+        .groupBy(id_block(key).alias("_block"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(key, "_matches"))).alias("_by_id"))
+    )
+    # As in ``lookup``, the join needs a shuffle of its own for a hot block to be split.
+    joined = rows.join(blocks, F.bitwise_not(id_block(key)) == F.bitwise_not("_block"), how)
+    unpack = {"inner": F.inline, "left": F.inline_outer}[how]
+    return joined.select(*rows.columns, unpack(F.try_element_at("_by_id", F.col(key))))
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, sample: DataFrame) -> DataFrame:
     """An inner ``lookup`` for rows that come straight from files in a plan without adaptive execution.
 

@@ -78,3 +78,23 @@ def test_more_steps_between_points_are_counted_by_more_tasks(spark, small_dir, n
     with temporary_settings(spark, {joins.ROWS_PER_TASK: "200"}), results_of(paths, "spread") as departures:
         assert_same(QUERIES[name](spark, small_dir), defined(small_dir, name))
     assert departures[0].rdd.getNumPartitions() > parallelism(spark)
+
+
+@pytest.fixture
+def large_tables(spark):
+    limits = {joins.BROADCAST_LIMIT: "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, limits):
+        yield
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_by_blocks_of_ids_equals_a_plain_join(spark, large_tables, how):
+    ids = [None, -(2**63), -129, -1, 0, 1, 1, 127, 128, 2**63 - 1]
+    table = frame(spark, [(key, number or None) for number, key in enumerate(reversed(ids))], "id long, value int")
+    wanted = frame(spark, [(key,) for key in (*ids, 2, 1000)], "id long")
+    assert_same(joins.lookup_by_id(wanted, table, "id", how), wanted.join(table, "id", how))
+
+
+def test_answers_meet_both_histories_of_their_user_in_one_join(spark, odd_dir, large_tables):
+    scored = QUERIES["wrong_answer_model"](spark, odd_dir)
+    assert len(re.findall(r"Join \[~user_id", executed_plan(scored))) == 1
