@@ -15,7 +15,7 @@ from drillbook.analytics import behaviour
 from drillbook.analytics.practice import ATTEMPT
 from drillbook.functions.rates import ANSWERS, category_counts, n_answers, sums
 from drillbook.functions.times import day_of, moment, slot_of
-from drillbook.operators.joins import broadcast_if_small, lookup
+from drillbook.operators.joins import broadcast_if_small, is_small, lookup
 from drillbook.operators.running import carry_forward
 from drillbook.session import side_by_side
 from drillbook.sources.readers import ListFolders
@@ -137,8 +137,10 @@ def track_corrections(
         added = answers.append(events.withColumn("day_no", _day_no("saved_at")).hint("rebalance", "day_no"), label)
         days = [row.day_no for row in added.select("day_no").distinct().collect()]
         near_days = {day + distance for day in days for distance in range(-reach, reach + 1)}
-        touched = broadcast_if_small(added.select(*ATTEMPT).distinct(), source=added)
-        nearby = lookup(answers.read().where(F.col("day_no").isin(near_days)), touched, ATTEMPT, "left_semi")
+        nearby, touched = answers.read().where(F.col("day_no").isin(near_days)), added.select(*ATTEMPT)
+        # Untouched questions only yield their stored corrections again. Leaving them out is not worth a shuffle.
+        if is_small(touched):
+            nearby = lookup(nearby, F.broadcast(touched.distinct()), ATTEMPT, "left_semi")
         retries = lookup(nearby, broadcast_if_small(materialize(_retried(nearby))), ATTEMPT, "left_semi")
         # Only a correction that begins or ends on one of the batch's days is new, and has all its days at hand.
         is_new = _day_no("wrong_at").isin(days) | _day_no("corrected_at").isin(days)

@@ -13,6 +13,7 @@ from drillbook.models import ability, recommender
 from drillbook.operators import joins, similarity
 from drillbook.plans.registry import named_queries
 from drillbook.session import parallelism, temporary_settings
+from drillbook.streaming import activity
 from tests.support import assert_same, defined, executed_plan, frame, last_shuffle_rows, rows
 
 QUERIES = named_queries()
@@ -98,3 +99,9 @@ def test_a_lookup_by_blocks_of_ids_equals_a_plain_join(spark, large_tables, how)
 def test_answers_meet_both_histories_of_their_user_in_one_join(spark, odd_dir, large_tables):
     scored = QUERIES["wrong_answer_model"](spark, odd_dir)
     assert len(re.findall(r"Join \[~user_id", executed_plan(scored))) == 1
+
+
+def test_a_large_batch_finds_its_retries_without_a_join(spark, odd_dir, large_tables):
+    with results_of(activity, "_retried") as retried:
+        QUERIES["stream_corrected_mistakes"](spark, odd_dir)
+    assert "Join" not in executed_plan(retried[-1])
