@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from drillbook.functions.keys import POINT, point_key
 from drillbook.functions.numbers import truncate
 from drillbook.operators.graphs import shortest_hops
-from drillbook.operators.joins import broadcast_if_small, lookup, lookup_by_id
+from drillbook.operators.joins import lookup_by_id
 from drillbook.operators.ranking import greatest_per_key
 
 MIN_PATH_LENGTH = 3
@@ -57,7 +57,7 @@ def question_points(questions: DataFrame) -> DataFrame:
 def with_points(rows: DataFrame, questions: DataFrame, how: str = "inner") -> DataFrame:
     """Add to rows with a ``question_id`` the parts of that question's point key."""
     points = question_points(questions).drop("point_key")
-    return lookup(rows, broadcast_if_small(points, source=questions), "question_id", how)
+    return lookup_by_id(rows, points, "question_id", how, source=questions)
 
 
 def with_roots(rows: DataFrame, questions: DataFrame, how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.keys import POINT, POOL, TRACK
 from drillbook.functions.rates import ANSWERS, WEAK_THRESHOLD, category_counts, is_weak
-from drillbook.operators.joins import broadcast_if_small, explode_range, lookup
+from drillbook.operators.joins import broadcast_if_small, explode_range, lookup, lookup_by_id
 from drillbook.operators.ranking import top_n
 from drillbook.operators.running import with_position
 
@@ -52,13 +52,13 @@ def best_unseen(
     ``position``. A user who has seen k questions of a pool finds n new ones among its first n + k, so
     no pool is read any further, and nothing worse than the last of those is needed from the others.
     """
+    seen_in_pool = lookup_by_id(seen, ranked.select("question_id", *pool), "question_id")
     ranked = broadcast_if_small(ranked)
     priority = F.struct(merit.alias("merit"), F.bitwise_not("question_id").alias("low_id"))
 
     def with_questions(positions: DataFrame, how: str = "inner") -> DataFrame:
         return lookup(positions, ranked, ["position", *pool], how)
 
-    seen_in_pool = lookup(seen, ranked.select("question_id", *pool), "question_id")
     n_seen = seen_in_pool.groupBy("user_id", *pool).agg(F.count("*").alias("n_seen"))
     depths = demand.join(n_seen, ["user_id", *pool], "left").withColumn("position", F.zeroifnull("n_seen") + n)
     # This window sees one row per pool. The bar is null if none of the user's pools has n new questions.

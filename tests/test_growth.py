@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from drillbook.analytics import paths
 from drillbook.models import ability, recommender
 from drillbook.operators import joins, similarity
-from drillbook.plans.registry import named_queries
+from drillbook.plans.registry import named_queries, sql_definitions
 from drillbook.session import parallelism, temporary_settings
 from drillbook.streaming import activity
-from tests.support import assert_same, defined, executed_plan, frame, last_shuffle_rows, rows
+from tests.support import assert_same, defined, executed_plan, frame, last_shuffle_rows, line, question, rows
 
 QUERIES = named_queries()
 
@@ -105,3 +105,24 @@ def test_a_large_batch_finds_its_retries_without_a_join(spark, odd_dir, large_ta
     with results_of(activity, "_retried") as retried:
         QUERIES["stream_corrected_mistakes"](spark, odd_dir)
     assert "Join" not in executed_plan(retried[-1])
+
+
+def test_neighbouring_questions_still_combine_after_a_large_catalogue_is_joined(spark, dataset, large_tables):
+    lines = [line(user, range(100)) for user in range(20)]
+    data_dir = dataset(questions=[question(number) for number in range(100)], wrong_lines=lines)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert last_shuffle_rows(QUERIES["user_point_rates"](spark, data_dir)) == 20
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "practice_list_evaluation",
+    ],
+)
+def test_a_large_catalogue_is_joined_by_blocks_of_ids(spark, odd_dir, large_tables, name):
+    # A new session has the usual limits, and broadcasts the catalogue.
+    expected = defined(odd_dir, name) if name in sql_definitions() else QUERIES[name](spark.newSession(), odd_dir)
+    with results_of(joins, "id_block") as blocks:
+        assert_same(QUERIES[name](spark, odd_dir), expected)
+    assert blocks
