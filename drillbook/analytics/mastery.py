@@ -10,7 +10,7 @@ from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.keys import POINT, point_key
 from drillbook.functions.numbers import rate_text
 from drillbook.functions.rates import COUNTS, WEAK_THRESHOLD, category_counts, is_weak, n_answers, wrong_rate
-from drillbook.operators.joins import broadcast_if_small, lookup
+from drillbook.operators.joins import lookup_by_id
 from drillbook.sources.workspace import materialize
 from drillbook.store.layout import WEAK_POINTS
 
@@ -68,7 +68,7 @@ def weak_profiles(rates: DataFrame, threshold: float = WEAK_THRESHOLD) -> DataFr
 def rollup(lines: DataFrame, questions: DataFrame, threshold: float = WEAK_THRESHOLD) -> DataFrame:
     """Counts, rate and label of each user at every level of the point tree, across years and areas."""
     ancestry = materialize(catalogue.question_ancestry(questions))
-    filed = lookup(behaviour.events(lines), broadcast_if_small(ancestry), "question_id")
+    filed = lookup_by_id(behaviour.events(lines), ancestry, "question_id")
     counts = filed.groupBy("user_id", "point_id").agg(*category_counts())
     return rated(counts).withColumn("is_weak", is_weak(threshold).cast("int"))
 
