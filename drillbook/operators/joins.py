@@ -94,16 +94,17 @@ def lookup_by_id(
     return joined.select(*rows.columns, unpack(F.try_element_at("_by_id", F.col(key))))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, sample: DataFrame) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, sample: DataFrame, share: float = 1.0) -> DataFrame:
     """An inner ``lookup`` for rows that come straight from files in a plan without adaptive execution.
 
-    Each key gets a share of the tasks like its share of a ``sample`` of the rows. The sample affects
-    only the balance, not the result. The salt is the number of the file split, which spreads equal
-    rows too and is the same when a task is run again.
+    Each key gets a part of the tasks like its part of a ``sample``, which holds a ``share`` of the rows. The
+    sample affects only the balance, not the result. The salt is the number of the file split, which spreads
+    equal rows too and is the same when a task is run again.
     """
     counts = materialize(sample.groupBy(key).count())
     n_sampled = counts.agg(F.sum("count")).first()[0] or 1
-    shares = counts.select(key, F.ceil(F.col("count") * parallelism(rows.sparkSession) / n_sampled).alias("_n_salts"))
+    n_tasks = tasks_for(rows.sparkSession, n_sampled / share)
+    shares = counts.select(key, F.ceil(F.col("count") * n_tasks / n_sampled).alias("_n_salts"))
     # There are fewer keys with more than one task's share than there are tasks.
     hot = F.broadcast(shares.where(F.col("_n_salts") > 1))
 

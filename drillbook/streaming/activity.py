@@ -58,7 +58,7 @@ def count_daily_practice(
 
     side_by_side(
         spark,
-        lambda: runtime.drain_stateful(counts, progress, daily.merge),
+        lambda: runtime.drain_stateful(counts, progress, daily.merge, lists),
         lambda: runtime.drain(late_lines, f"{output}/progress/late_events", set_aside),
     )
     return daily.read()

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.rates import CATEGORIES
 from drillbook.functions.times import moment
-from drillbook.operators.joins import is_small, salted_lookup
-from drillbook.session import not_yet_set, parallelism, temporary_settings
+from drillbook.operators.joins import is_small, salted_lookup, tasks_for
+from drillbook.session import not_yet_set, temporary_settings
 from drillbook.sources import folders
 from drillbook.sources.readers import ListFolders, by_category
 from drillbook.sources.workspace import materialize
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 Handler = Callable[[DataFrame, str], object]
 
-# The share of lines that is parsed beforehand to find the hot questions.
+# The share of lines that is parsed beforehand to find the hot questions and to size the state.
 _SAMPLE_SHARE = 0.01
 
 # By default a stream skips files that are dated a week before its newest, as moved-in folders may be.
@@ -31,6 +31,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The parts of the state on one executor share their memory, however many they are.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -61,8 +63,13 @@ def mapped_events(spark: SparkSession, lists: ListFolders, questions: DataFrame,
     points = catalogue.question_points(questions).drop("point_key")
     if is_small(points, source=questions):
         return events.join(F.broadcast(points), "question_id")
+    return salted_lookup(events, points, "question_id", _waiting_sample(spark, lists, checkpoint), _SAMPLE_SHARE)
+
+
+def _waiting_sample(spark: SparkSession, lists: ListFolders, checkpoint: str) -> DataFrame:
+    """A sample of the events that have arrived since the last finished batch."""
     new_lines = lists.read_since(spark, folders.last_change(spark, f"{checkpoint}/commits/*"))
-    return salted_lookup(events, points, "question_id", behaviour.events(new_lines.sample(_SAMPLE_SHARE, seed=0)))
+    return behaviour.events(new_lines.sample(_SAMPLE_SHARE, seed=0))
 
 
 def drain(stream: DataFrame, checkpoint: str, handle: Handler, settings: Mapping[str, str] | None = None) -> None:
@@ -82,14 +89,16 @@ def drain(stream: DataFrame, checkpoint: str, handle: Handler, settings: Mapping
         handle(spark.createDataFrame([], stream.schema).limit(0), "start")
 
 
-def drain_stateful(stream: DataFrame, checkpoint: str, handle: Handler) -> None:
+def drain_stateful(stream: DataFrame, checkpoint: str, handle: Handler, lists: ListFolders | None = None) -> None:
     """``drain`` for a stream with state, which is kept on disk; a batch holds the rows that it changed.
 
     The batch is computed exactly once beforehand. State therefore advances even if ``handle`` finds
     its writes already done, and ``handle`` works on a plain table, with adaptive execution.
+    A stream that reads ``lists`` gets the more tasks, the more events are waiting when it first runs.
     """
     spark = stream.sparkSession
     # State is split into as many parts as there are shuffle partitions when a job first runs.
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    settings = not_yet_set(spark, defaults)
+    is_first = not folders.matching(spark, f"{checkpoint}/commits/*")
+    n_events = _waiting_sample(spark, lists, checkpoint).count() / _SAMPLE_SHARE if lists and is_first else 0
+    settings = {**not_yet_set(spark, _STATE_SETTINGS), "spark.sql.shuffle.partitions": str(tasks_for(spark, n_events))}
     drain(stream, checkpoint, lambda batch, label: handle(materialize(batch, spark), label), settings)

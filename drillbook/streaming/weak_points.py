@@ -32,7 +32,7 @@ def keep_current(
 
     progress = f"{output}/progress"
     events = runtime.mapped_events(spark, lists, questions, progress)
-    runtime.drain_stateful(mastery.pair_counts(events), progress, serve)
+    runtime.drain_stateful(mastery.pair_counts(events), progress, serve, lists)
     return served.read()
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -131,3 +132,11 @@ def test_a_large_catalogue_is_joined_by_blocks_of_ids(spark, odd_dir, large_tabl
     with results_of(joins, "id_block") as blocks:
         assert_same(QUERIES[name](spark, odd_dir), expected)
     assert blocks
+
+
+def test_the_state_of_a_stream_is_divided_by_the_events_that_wait(spark, dataset, output):
+    lines = [line(user, range(10)) for user in range(3000)]
+    data_dir = dataset(questions=[question(number) for number in range(10)], wrong_lines=lines)
+    with temporary_settings(spark, {joins.ROWS_PER_TASK: "3000"}):
+        assert_same(QUERIES["stream_weak_points"](spark, data_dir, output), defined(data_dir, "stream_weak_points"))
+    assert len(list(Path(output).glob("progress/state/0/[0-9]*"))) > parallelism(spark)
