@@ -126,6 +126,7 @@ def test_neighbouring_questions_still_combine_after_a_large_catalogue_is_joined(
         "weak_points_incremental",
         "record_point_counts",
         "untagged_question_points",
+        "weak_rule_backtest",
     ],
 )
 def test_a_large_catalogue_is_joined_by_blocks_of_ids(spark, odd_dir, large_tables, name):
