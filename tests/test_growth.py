@@ -128,6 +128,7 @@ def test_neighbouring_questions_still_combine_after_a_large_catalogue_is_joined(
         "untagged_question_points",
         "weak_rule_backtest",
         "stream_mastery_alerts",
+        "store_publish_job",
     ],
 )
 def test_a_large_catalogue_is_joined_by_blocks_of_ids(spark, odd_dir, large_tables, name):
