@@ -14,8 +14,8 @@ def transitions(mapped_answers: DataFrame) -> DataFrame:
 
     Events are first reduced to the points of each day, which the syllabus bounds however active a
     user is. The work is then spread by user and starting point, and the steps are counted in the
-    task that finds them: only totals per pair of points are shuffled. The more steps there are, the
-    more tasks share them.
+    task that finds them: only totals per pair of points are kept and shuffled, no count per user and
+    pair. The more steps there are, the more tasks share them.
     """
     in_time = Window.partitionBy("user_id").orderBy("day")
     days = materialize(
@@ -28,14 +28,16 @@ def transitions(mapped_answers: DataFrame) -> DataFrame:
     )
     n_steps = days.agg(F.sum(F.size("points").cast("long") * F.size("next_points"))).first()[0] or 0
     departures = days.select("user_id", F.explode("points").alias("from_point_id"), "next_points")
+    is_repeat = F.col("to_point_id").eqNullSafe(F.get("arrivals", F.col("position") - 1))
     leaving = F.sum("n_transitions").over(Window.partitionBy("from_point_id"))
     return (
         spread(departures, "user_id", "from_point_id", n_rows=n_steps)
-        .withColumn("to_point_id", F.explode(F.array_remove("next_points", F.col("from_point_id"))))
-        .groupBy("user_id", "from_point_id", "to_point_id")
-        .count()
+        .groupBy("user_id", "from_point_id")
+        .agg(F.sort_array(F.flatten(F.collect_list("next_points"))).alias("arrivals"))
+        .select("from_point_id", "arrivals", F.posexplode_outer("arrivals").alias("position", "to_point_id"))
+        .where(F.col("to_point_id") != F.col("from_point_id"))
         .groupBy("from_point_id", "to_point_id")
-        .agg(F.sum("count").alias("n_transitions"), F.count("*").alias("n_users"))
+        .agg(F.count("*").alias("n_transitions"), F.count_if(~is_repeat).alias("n_users"))
         .withColumn("out_share", F.col("n_transitions") / leaving)
     )
 
