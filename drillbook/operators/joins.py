@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from drillbook.operators.running import with_position
 from drillbook.session import parallelism
 from drillbook.sources.workspace import materialize
 
@@ -17,6 +18,10 @@ _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _BYTES_PER_ROW = 24
 _BYTES_PER_COLUMN = 8
 
+# What a packed table takes there: a byte and an integer for each id, in one map for each block of ids.
+_BYTES_PER_PACKED_ID = 5
+_BYTES_PER_PACKED_BLOCK = 112
+
 ROWS_PER_TASK = "spark.drillbook.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 1_000_000
 
@@ -36,9 +41,13 @@ def is_small(table: DataFrame, source: DataFrame | None = None) -> bool:
     If the table reduces a ``source`` (it has no more rows, and no other texts), that is measured in
     its place, which saves computing the table twice.
     """
+    return fits_broadcast(table, *_measured(table, source))
+
+
+def _measured(table: DataFrame, source: DataFrame | None = None) -> tuple[int, int]:
     texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
     n_rows, *text_bytes = (table if source is None else source).agg(F.count("*"), *texts).first()
-    return fits_broadcast(table, n_rows, sum(filter(None, text_bytes)))
+    return n_rows, sum(filter(None, text_bytes))
 
 
 def broadcast_if_small(table: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -75,23 +84,53 @@ def lookup_by_id(
 ) -> DataFrame:
     """An inner or left ``lookup`` in a table that has a few rows at most for each integer ``key``.
 
-    A table that ``is_small`` is broadcast. A larger one is joined by ``id_block``, so that rows with neighbouring
-    ids stay together: they compress in the shuffle, and combine in an aggregation that follows. Ids that are
-    far apart just have a block each.
+    A table that ``is_small`` is broadcast, and so is one that meets the same limit when packed: then ``rows`` are
+    not shuffled. Any other is joined by ``id_block``, so that rows with neighbouring ids stay together: they
+    compress in the shuffle, and combine in an aggregation that follows. Ids that are far apart just have a block each.
     """
     if is_small(table, source):
         return lookup(rows, F.broadcast(table), key, how)
-    blocks = (
-        table.dropna(subset=key)
-        .groupBy(key)
-        .agg(F.collect_list(F.struct(*table.drop(key).columns)).alias("_matches"))
-        .groupBy(id_block(key).alias("_block"))
-        .agg(F.map_from_entries(F.collect_list(F.struct(key, "_matches"))).alias("_by_id"))
-    )
-    # As in ``lookup``, the join needs a shuffle of its own for a hot block to be split.
-    joined = rows.join(blocks, F.bitwise_not(id_block(key)) == F.bitwise_not("_block"), how)
+    matches = F.sort_array(F.collect_list(F.struct(*table.drop(key).columns)))
+    by_id = materialize(table.dropna(subset=key).groupBy(key).agg(matches.alias("_matches")))
     unpack = {"inner": F.inline, "left": F.inline_outer}[how]
-    return joined.select(*rows.columns, unpack(F.try_element_at("_by_id", F.col(key))))
+
+    if packed := _packed(by_id, key):
+        codes, meanings = map(F.broadcast, packed)
+        coded = rows.join(codes, id_block(key) == F.col("_block"), how)
+        coded = coded.select(*rows.columns, F.try_element_at("_by_id", _place_in_block(key)).alias("_code"))
+        return coded.join(meanings, "_code", how).select(*rows.columns, unpack("_matches"))
+
+    # As in ``lookup``, the join needs a shuffle of its own for a hot block to be split.
+    joined = rows.join(_in_blocks(by_id, key, "_matches"), F.bitwise_not(id_block(key)) == F.bitwise_not("_block"), how)
+    return joined.select(*rows.columns, unpack(F.try_element_at("_by_id", _place_in_block(key))))
+
+
+def _place_in_block(key: str) -> Column:
+    return F.col(key).bitwiseAND(2**_ID_BLOCK_BITS - 1).cast("byte")
+
+
+def _in_blocks(by_id: DataFrame, key: str, value: str) -> DataFrame:
+    entries = F.collect_list(F.struct(_place_in_block(key), value))
+    return by_id.groupBy(id_block(key).alias("_block")).agg(F.map_from_entries(entries).alias("_by_id"))
+
+
+def _packed(by_id: DataFrame, key: str) -> tuple[DataFrame, DataFrame] | None:
+    """A ``_code`` for each id, in blocks, and the ``_matches`` of each code; None if they are too large to broadcast.
+
+    Ids with equal matches, like the questions on one point, share a code, so each takes only a few bytes.
+    """
+    n_ids, n_blocks = by_id.agg(F.count("*"), F.count_distinct(id_block(key))).first()
+    code_bytes = n_ids * _BYTES_PER_PACKED_ID + n_blocks * _BYTES_PER_PACKED_BLOCK
+    if not fits_broadcast(by_id, 0, code_bytes):
+        return None
+    distinct = materialize(by_id.select("_matches").distinct())
+    values = distinct.select(F.inline("_matches"))
+    n_values, text_bytes = _measured(values)
+    # Within an array, a row takes up to twice its usual room.
+    if not fits_broadcast(values, 2 * n_values, text_bytes + code_bytes):
+        return None
+    meanings = with_position(distinct, [], ["_matches"], "_code").withColumn("_code", F.col("_code").cast("int"))
+    return _in_blocks(by_id.join(F.broadcast(meanings), "_matches"), key, "_code"), meanings
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, sample: DataFrame, share: float = 1.0) -> DataFrame:

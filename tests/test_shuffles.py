@@ -1,14 +1,60 @@
 """What the queries leave out of their shuffles and their tasks' memory, with unchanged results."""
 
 import re
+from datetime import timedelta
 
+import pytest
+
+from drillbook.operators import joins
 from drillbook.plans.registry import named_queries
-from tests.support import assert_same, defined, executed_plan
+from drillbook.session import temporary_settings
+from tests.support import NOON, assert_same, defined, executed_plan, frame, legacy, line, question
 
 QUERIES = named_queries()
 
+SHUFFLED_JOIN = "SortMergeJoin|ShuffledHashJoin"
+
+
+def broadcast_limit(spark, n_bytes):
+    limits = {joins.BROADCAST_LIMIT: str(n_bytes), "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    return temporary_settings(spark, limits)
+
+
+@pytest.fixture
+def packed_dir(spark, dataset):
+    """Tables whose catalogue can be broadcast only when it is packed."""
+    paths = {number: (1, 2, 3 + number % 7) for number in range(-200, 1800) if number % 11}
+    lists = {
+        f"{category}_lines": [
+            line(number % 9, [*range(step * number - 220, step * number - 200), 5, 5], NOON + timedelta(days=number))
+            for number in range(60)
+        ]
+        for category, step in (("finish", 35), ("wrong", 13), ("collect", 90))
+    }
+    questions, older = ([document(*entry) for entry in paths.items()] for document in (question, legacy))
+    with broadcast_limit(spark, 30_000):
+        yield dataset(questions=questions, legacy_questions=older, **lists)
+
 
 def test_steps_between_points_are_counted_without_a_total_for_each_user(spark, small_dir):
     steps = QUERIES["point_transitions"](spark, small_dir)
     assert not re.search(r"keys=\[user_id\S+ from_point_id\S+ to_point_id", executed_plan(steps))
     assert_same(steps, defined(small_dir, "point_transitions"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("gap, n_values, is_packed", [(1, 3, True), (1000, 3, False), (1, 2000, False)])
+def test_a_table_is_packed_only_within_the_broadcast_limit(spark, how, gap, n_values, is_packed):
+    ids = [None, -(2**63), 2**63 - 1, 0, 0, 0, *range(-1000 * gap, 1000 * gap, gap)]
+    table = frame(spark, [(key, number % n_values or None) for number, key in enumerate(ids)], "id long, value int")
+    wanted = frame(spark, [(key,) for key in (*ids, 1001, 2**40)], "id long")
+    with broadcast_limit(spark, 30_000):
+        joined = joins.lookup_by_id(wanted, table, "id", how)
+        assert bool(re.search(SHUFFLED_JOIN, executed_plan(joined))) != is_packed
+        assert_same(joined, wanted.join(table, "id", how))
+
+
+def test_control_totals_shuffle_no_events_to_meet_a_packed_catalogue(spark, packed_dir):
+    totals = QUERIES["behaviour_volume"](spark, packed_dir)
+    assert not re.search(SHUFFLED_JOIN, executed_plan(totals))
+    assert_same(totals, defined(packed_dir, "behaviour_volume"))
