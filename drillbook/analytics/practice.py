@@ -17,6 +17,8 @@ from drillbook.operators.running import with_position
 
 ATTEMPT = ["user_id", "question_id"]
 
+_IDS_PER_MASK = 64
+
 
 def answered(lines: DataFrame) -> DataFrame:
     """The distinct questions that each user has answered, rightly or wrongly."""
@@ -43,6 +45,23 @@ def weak_pools(rates: DataFrame, questions: DataFrame, threshold: float = WEAK_T
     )
 
 
+def _with_bit(rows: DataFrame) -> DataFrame:
+    bit = F.col("question_id").bitwiseAND(_IDS_PER_MASK - 1).cast("int")
+    return rows.withColumns({"first_id": F.col("question_id") - bit, "bit": bit})
+
+
+def _masks(seen: DataFrame) -> DataFrame:
+    """Each user's questions as the bits of a ``mask``, counted from ``first_id``, so that neighbours share a row."""
+    marked = _with_bit(seen).where(F.col("user_id").isNotNull() & F.col("first_id").isNotNull())
+    return marked.groupBy("user_id", "first_id").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
+
+
+def _unmasked(masks: DataFrame) -> DataFrame:
+    bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_IDS_PER_MASK - 1))))
+    question_id = (F.col("first_id") + F.col("bit")).alias("question_id")
+    return bits.where(F.bit_get("mask", "bit") == 1).select("user_id", question_id)
+
+
 def best_unseen(
     demand: DataFrame, ranked: DataFrame, seen: DataFrame, pool: Sequence[str], merit: Column, n: int
 ) -> DataFrame:
@@ -52,7 +71,8 @@ def best_unseen(
     ``position``. A user who has seen k questions of a pool finds n new ones among its first n + k, so
     no pool is read any further, and nothing worse than the last of those is needed from the others.
     """
-    seen_in_pool = lookup_by_id(seen, ranked.select("question_id", *pool), "question_id")
+    masks = _masks(seen)
+    seen_in_pool = lookup_by_id(_unmasked(masks), ranked.select("question_id", *pool), "question_id")
     ranked = broadcast_if_small(ranked)
     priority = F.struct(merit.alias("merit"), F.bitwise_not("question_id").alias("low_id"))
 
@@ -68,7 +88,8 @@ def best_unseen(
     reaches_bar = F.col("bar").isNull() | (priority >= F.col("bar"))
     useful = with_questions(wanted.withColumn("position", F.lit(1))).where(reaches_bar).select(wanted.columns)
     offers = with_questions(explode_range(useful, F.lit(1), F.col("depth"), "position")).where(reaches_bar)
-    return offers.join(seen, ATTEMPT, "left_anti")
+    is_new = F.col("mask").isNull() | (F.bit_get("mask", "bit") == 0)
+    return _with_bit(offers).join(masks, ["user_id", "first_id"], "left").where(is_new).select(offers.columns)
 
 
 def practice_lists(demand: DataFrame, narrowed: DataFrame, seen: DataFrame, length: int = 10) -> DataFrame:

@@ -5,10 +5,11 @@ from datetime import timedelta
 
 import pytest
 
+from drillbook.analytics import practice
 from drillbook.operators import joins
 from drillbook.plans.registry import named_queries
 from drillbook.session import temporary_settings
-from tests.support import NOON, assert_same, defined, executed_plan, frame, legacy, line, question
+from tests.support import NOON, assert_same, defined, executed_plan, frame, legacy, line, question, rows
 
 QUERIES = named_queries()
 
@@ -20,6 +21,12 @@ def broadcast_limit(spark, n_bytes):
     return temporary_settings(spark, limits)
 
 
+def shuffle_keys(result):
+    """The keys of each shuffle by hash that a query runs, as in 'user_id, day'."""
+    plan = re.sub(r"#\d+L?|ReusedExchange.*", "", executed_plan(result))
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\), [A-Z_]+,", plan)
+
+
 @pytest.fixture
 def packed_dir(spark, dataset):
     """Tables whose catalogue can be broadcast only when it is packed."""
@@ -58,3 +65,20 @@ def test_control_totals_shuffle_no_events_to_meet_a_packed_catalogue(spark, pack
     totals = QUERIES["behaviour_volume"](spark, packed_dir)
     assert not re.search(SHUFFLED_JOIN, executed_plan(totals))
     assert_same(totals, defined(packed_dir, "behaviour_volume"))
+
+
+def test_answered_questions_are_shuffled_as_masks_and_never_offered(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    pool = "subject int, area int, point_id long"
+    narrowed = frame(spark, [(1, 1, 1, number) for number in ids], f"{pool}, question_id long")
+    demand = frame(spark, [(user, 1, 1, 1, 0.5) for user in range(3)], f"user_id long, {pool}, wrong_rate double")
+    seen = [(user, number) for user in range(2) for number in ids[user::2]]
+    with broadcast_limit(spark, -1):
+        answered = frame(spark, seen * 2, "user_id long, question_id long").distinct()
+        lists = practice.practice_lists(demand, narrowed, answered).select(*practice.ATTEMPT)
+        assert "user_id, first_id" in shuffle_keys(lists)
+        assert rows(lists) == [(user, number) for user in range(3) for number in ids if (user, number) not in seen]
+
+
+def test_practice_lists_are_the_same_with_a_packed_catalogue(spark, packed_dir):
+    assert_same(QUERIES["practice_lists"](spark, packed_dir), defined(packed_dir, "practice_lists"))
