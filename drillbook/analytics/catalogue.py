@@ -56,7 +56,8 @@ def question_points(questions: DataFrame) -> DataFrame:
 
 def with_points(rows: DataFrame, questions: DataFrame, how: str = "inner") -> DataFrame:
     """Add to rows with a ``question_id`` the parts of that question's point key."""
-    points = question_points(questions).drop("point_key")
+    candidates = valid_questions(questions).select("question_id", *POINT)
+    points = greatest_per_key(candidates, ["question_id"], [point_key()])
     return lookup_by_id(rows, points, "question_id", how, source=questions)
 
 

@@ -2,6 +2,7 @@
 
 import re
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
@@ -82,3 +83,11 @@ def test_answered_questions_are_shuffled_as_masks_and_never_offered(spark):
 
 def test_practice_lists_are_the_same_with_a_packed_catalogue(spark, packed_dir):
     assert_same(QUERIES["practice_lists"](spark, packed_dir), defined(packed_dir, "practice_lists"))
+
+
+def test_weekly_progress_shuffles_no_events_and_no_spare_point_keys(spark, packed_dir):
+    with mock.patch.object(joins, "materialize", wraps=joins.materialize) as written:
+        progress = QUERIES["weekly_progress"](spark, packed_dir)
+    assert not re.search(r"max_by\(struct\([^)]*point_key", executed_plan(written.call_args_list[0].args[0]))
+    assert not re.search(SHUFFLED_JOIN, executed_plan(progress))
+    assert_same(progress, defined(packed_dir, "weekly_progress"))
