@@ -142,7 +142,11 @@ class KeyedTable(Table):
         columns = [name for name in rows.columns if name not in (_COMMIT, _DELETED, _BUCKET)]
         if matching is not None:
             wanted = broadcast_if_small(matching.distinct(), source=matching)
-            rows = lookup(rows, wanted, matching.columns, "left_semi")
+            if set(matching.columns) == set(self.keys):
+                # A whole key has only a row or so per write, so the join can share its shuffle with the next step.
+                rows = rows.join(wanted, matching.columns, "left_semi")
+            else:
+                rows = lookup(rows, wanted, matching.columns, "left_semi")
         if _DELETED in rows.columns:
             order = [*self.precedence, _COMMIT, ~F.col(_DELETED)]
             rows = greatest_per_key(rows.fillna({_DELETED: False}), self.keys, order).where(~F.col(_DELETED))

@@ -10,6 +10,7 @@ from drillbook.analytics import practice
 from drillbook.operators import joins
 from drillbook.plans.registry import named_queries
 from drillbook.session import temporary_settings
+from drillbook.sources.tables import KeyedTable
 from tests.support import NOON, assert_same, defined, executed_plan, frame, legacy, line, question, rows
 
 QUERIES = named_queries()
@@ -91,3 +92,14 @@ def test_weekly_progress_shuffles_no_events_and_no_spare_point_keys(spark, packe
     assert not re.search(r"max_by\(struct\([^)]*point_key", executed_plan(written.call_args_list[0].args[0]))
     assert not re.search(SHUFFLED_JOIN, executed_plan(progress))
     assert_same(progress, defined(packed_dir, "weekly_progress"))
+
+
+def test_a_read_of_many_whole_keys_shuffles_each_side_once(spark, output):
+    counts = KeyedTable(spark, output, keys=["user_id", "point"])
+    keys = "user_id long, point string"
+    counts.merge(frame(spark, [(1, "a", 1), (1, "b", 2), (2, "a", 3), (3, None, 4)], f"{keys}, n long"))
+    counts.merge(frame(spark, [(1, "a", 5, False), (2, "a", 6, True)], f"{keys}, n long, gone boolean"), "", "gone")
+    with broadcast_limit(spark, -1):
+        found = counts.read(matching=frame(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None)], keys))
+        assert shuffle_keys(found) == ["user_id, point"] * 2
+        assert rows(found) == [(1, "a", 5)]
