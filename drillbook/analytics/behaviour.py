@@ -12,7 +12,7 @@ from drillbook.functions.keys import POINT, point_key
 from drillbook.functions.numbers import list_length, parse_integer, parse_integer_list, without_controls
 from drillbook.functions.rates import ANSWERS, CATEGORIES, category_counts, n_answers, sums
 from drillbook.operators.id_lists import paged_arrays, paged_lists
-from drillbook.operators.joins import broadcast_if_small, lookup
+from drillbook.operators.joins import broadcast_if_small, lookup, spread
 from drillbook.sources.readers import LINE_ID
 from drillbook.sources.workspace import materialize
 
@@ -103,13 +103,21 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.select("category", "line", line_fault().alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _counts_within_lines(lines: DataFrame, questions: DataFrame, how: str) -> DataFrame:
+    """The ``count`` of each line's events on each point.
+
+    A line's events cross the shuffle together, where they compress well; the more there are, the more tasks count them.
+    """
+    n_ids = lines.agg(F.sum(F.size(F.split("line", ",")))).first()[0] or 0
+    by_line = spread(catalogue.with_points(events(lines), questions, how), "category", *LINE_ID, n_rows=n_ids)
+    return by_line.groupBy("category", "user_id", *LINE_ID, *POINT).count()
+
+
 def volume(lines: DataFrame, questions: DataFrame) -> DataFrame:
     """Control totals of each list. A record is a line's events on one point, or all its unmapped ones."""
     is_mapped = F.col("point_id").isNotNull()
     of_events = (
-        catalogue.with_points(events(lines), questions, "left")
-        .groupBy("category", "user_id", *LINE_ID, *POINT)
-        .count()
+        _counts_within_lines(lines, questions, "left")
         .groupBy("category")
         .agg(
             F.sum("count").alias("n_events"),
@@ -144,12 +152,8 @@ def unmapped_questions(lines: DataFrame, questions: DataFrame) -> DataFrame:
 
 def line_records(lines: DataFrame, questions: DataFrame) -> DataFrame:
     """Events per point within each single line; equal lines stay apart."""
-    return (
-        mapped_events(lines, questions)
-        .groupBy("category", "user_id", *LINE_ID, *POINT)
-        .agg(F.count("*").alias("n_events"))
-        .select("category", "user_id", point_key(), "n_events")
-    )
+    counts = _counts_within_lines(lines, questions, "inner")
+    return counts.select("category", "user_id", point_key(), F.col("count").alias("n_events"))
 
 
 def record_pairs(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from drillbook.analytics import practice
 from drillbook.operators import joins
 from drillbook.plans.registry import named_queries
-from drillbook.session import temporary_settings
+from drillbook.session import parallelism, temporary_settings
 from drillbook.sources.tables import KeyedTable
 from tests.support import NOON, assert_same, defined, executed_plan, frame, legacy, line, question, rows
 
@@ -103,3 +103,11 @@ def test_a_read_of_many_whole_keys_shuffles_each_side_once(spark, output):
         found = counts.read(matching=frame(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None)], keys))
         assert shuffle_keys(found) == ["user_id, point"] * 2
         assert rows(found) == [(1, "a", 5)]
+
+
+def test_lines_are_shuffled_whole_and_more_events_are_counted_by_more_tasks(spark, packed_dir):
+    with temporary_settings(spark, {joins.ROWS_PER_TASK: "400"}):
+        records = QUERIES["record_point_counts"](spark, packed_dir)
+    assert shuffle_keys(records)[0] == "category, file_id, line_no"
+    assert records.rdd.getNumPartitions() > parallelism(spark)
+    assert_same(records, defined(packed_dir, "record_point_counts"))
