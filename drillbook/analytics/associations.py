@@ -145,7 +145,9 @@ def proposed_points(lines: DataFrame, questions: DataFrame, iterations: int = 3)
 
 
 def _tallies(members: DataFrame) -> DataFrame:
-    return members.where(F.col("point_id").isNotNull()).groupBy(*LINE_ID, "point_id").agg(F.count("*").alias("n_votes"))
+    """The votes of each line, counted in the same shuffle that a join by line needs."""
+    voters = spread(members.where(F.col("point_id").isNotNull()), *LINE_ID, n_rows=members.count())
+    return voters.groupBy(*LINE_ID, "point_id").agg(F.count("*").alias("n_votes"))
 
 
 def _totals(votes: DataFrame) -> DataFrame:

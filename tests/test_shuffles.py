@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from drillbook.analytics import practice
+from drillbook.analytics import associations, practice
 from drillbook.operators import joins
 from drillbook.plans.registry import named_queries
 from drillbook.session import parallelism, temporary_settings
@@ -111,3 +111,11 @@ def test_lines_are_shuffled_whole_and_more_events_are_counted_by_more_tasks(spar
     assert shuffle_keys(records)[0] == "category, file_id, line_no"
     assert records.rdd.getNumPartitions() > parallelism(spark)
     assert_same(records, defined(packed_dir, "record_point_counts"))
+
+
+def test_the_votes_of_a_line_are_tallied_in_the_shuffle_of_their_join(spark, packed_dir):
+    with mock.patch.object(associations, "materialize", wraps=associations.materialize) as written:
+        proposals = QUERIES["untagged_question_points"](spark, packed_dir)
+    fixed_votes = written.call_args_list[1].args[0]
+    assert shuffle_keys(fixed_votes) == ["question_id, point_id", "file_id, line_no", "file_id, line_no"]
+    assert_same(proposals, defined(packed_dir, "untagged_question_points"))
