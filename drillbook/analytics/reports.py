@@ -205,7 +205,8 @@ def weak_rule_backtest(mapped_events: DataFrame, cutoff: date, threshold: float
     is_answer, is_wrong = F.col("category").isin(*ANSWERS), F.col("category") == "wrong"
     early_rate = F.try_divide(F.count_if(is_early & is_wrong), F.count_if(is_early))
     return (
-        mapped_events.groupBy(*PAIR)
+        mapped_events.where(is_early | (~is_early & is_answer))
+        .groupBy(*PAIR)
         .agg(
             F.bool_or(is_early & is_answer).alias("is_labelled"),
             is_weak(threshold, early_rate).cast("int").alias("is_weak"),

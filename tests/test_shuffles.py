@@ -119,3 +119,12 @@ def test_the_votes_of_a_line_are_tallied_in_the_shuffle_of_their_join(spark, pac
     fixed_votes = written.call_args_list[1].args[0]
     assert shuffle_keys(fixed_votes) == ["question_id, point_id", "file_id, line_no", "file_id, line_no"]
     assert_same(proposals, defined(packed_dir, "untagged_question_points"))
+
+
+def test_the_backtest_reads_no_later_bookmarks_and_shuffles_no_events(spark, packed_dir):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        report = QUERIES["weak_rule_backtest"](spark, packed_dir)
+        plan = executed_plan(report)
+    assert re.search(r"collect_lines.*PushedFilters: \[IsNotNull\(saved_at\), LessThan\(saved_at", plan)
+    assert not re.search(SHUFFLED_JOIN, plan)
+    assert_same(report, defined(packed_dir, "weak_rule_backtest"))
