@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from drillbook.analytics import behaviour, mastery
 from drillbook.analytics.mastery import PAIR, SERVED_PAIR
 from drillbook.functions.keys import point_key
-from drillbook.functions.rates import COUNTS, WEAK_THRESHOLD, category_counts, is_weak, sums, wrong_rate
+from drillbook.functions.rates import COUNTS, WEAK_THRESHOLD, category_counts, is_weak, wrong_rate
 from drillbook.sources.readers import ListFolders
 from drillbook.sources.tables import BucketedTable, Table
 from drillbook.sources.workspace import materialize
@@ -55,7 +55,8 @@ def raise_alerts(
         if standings.exists():
             days = days.unionByName(standings.read(matching=days.select(*PAIR)).withColumn("is_new", F.lit(False)))
         late = Observation()
-        days = materialize(_with_alerts(days, threshold).observe(late, F.count_if("is_late").alias("n")))
+        days = _with_alerts(days, threshold).observe(late, F.count_if("is_late").alias("n"))
+        days = materialize(days.where(F.col("is_change") | F.col("standing").isNotNull()).drop("n_wrong", "n_events"))
         if late.get.get("n"):
             log.warning("%s: %s holds days that arrived out of order", output, label)
 
@@ -63,22 +64,27 @@ def raise_alerts(
         raised = days.where("is_change").withColumn("exported_on", F.col("alerted_on"))
         # The standings are written last, so a batch that is run again starts from the same ones.
         alerts.append(raised.select("user_id", point_key(), "exported_on", alert, "wrong_rate"), label)
-        dates = [F.max(name).alias(name) for name in ("exported_on", "alerted_on")]
-        standings.merge(days.groupBy(*PAIR).agg(*sums("n_wrong", "n_events"), *dates), label)
+        standings.merge(days.where(F.col("standing").isNotNull()).select(*PAIR, "standing.*"), label)
 
     runtime.drain(runtime.follow_lists(spark, lists), f"{output}/progress", announce)
     return alerts.read()
 
 
 def _with_alerts(days: DataFrame, threshold: float) -> DataFrame:
-    """Go on from each pair's standing over its new days, and date those that change its state."""
+    """Go on from each pair's standing over its new days, and date those that change its state.
+
+    The last day of each pair carries its new ``standing``, so that this takes no shuffle of its own.
+    """
     in_order = Window.partitionBy(*PAIR).orderBy("is_new", "exported_on")
     was_weak = F.lag(is_weak(threshold), default=False).over(in_order)
     earliest = F.date_add(F.first("alerted_on").over(in_order), F.count_if("is_change").over(in_order).cast("int"))
     alert_date = F.greatest("exported_on", earliest)
+    totals = [F.sum(name).over(in_order).alias(name) for name in ("n_wrong", "n_events")]
+    dates = [F.max(name).over(in_order).alias(name) for name in ("exported_on", "alerted_on")]
     return (
         days.withColumn("wrong_rate", F.sum("n_wrong").over(in_order) / F.sum("n_events").over(in_order))
         .withColumn("is_late", F.col("exported_on") <= F.lag("exported_on").over(in_order))
         .withColumn("is_change", F.col("is_new") & (is_weak(threshold) != was_weak))
         .withColumn("alerted_on", F.when(F.col("is_change"), alert_date).otherwise(F.col("alerted_on")))
+        .withColumn("standing", F.when(F.lead("is_new").over(in_order).isNull(), F.struct(*totals, *dates)))
     )

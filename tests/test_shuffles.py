@@ -128,3 +128,10 @@ def test_the_backtest_reads_no_later_bookmarks_and_shuffles_no_events(spark, pac
     assert re.search(r"collect_lines.*PushedFilters: \[IsNotNull\(saved_at\), LessThan\(saved_at", plan)
     assert not re.search(SHUFFLED_JOIN, plan)
     assert_same(report, defined(packed_dir, "weak_rule_backtest"))
+
+
+def test_new_standings_are_found_without_a_shuffle_of_their_own(spark, packed_dir):
+    with mock.patch.object(KeyedTable, "merge", autospec=True, side_effect=KeyedTable.merge) as merged:
+        alerts = QUERIES["stream_mastery_alerts"](spark, packed_dir)
+    assert shuffle_keys(merged.call_args.args[1]) == []
+    assert_same(alerts, defined(packed_dir, "stream_mastery_alerts"))
