@@ -11,7 +11,6 @@ from drillbook.functions.rates import WEAK_THRESHOLD
 from drillbook.functions.times import moment
 from drillbook.jobs.refresh import fresh_cells
 from drillbook.jobs.store import store_at
-from drillbook.operators.joins import lookup
 from drillbook.sources import folders, schemas
 from drillbook.sources.readers import ListFolders, Source
 from drillbook.sources.tables import Table
@@ -62,4 +61,5 @@ def run(
 
     sizes = applied.groupBy(*ROW).agg(F.count_distinct(*COLUMN).alias("n_row_cells"))
     put_no = F.row_number().over(Window.partitionBy(*ROW).orderBy("mutation_id")) - 1
-    return lookup(puts.withColumn("put_no", put_no), sizes, ROW)
+    # Both sides are already divided by row, so a plain join moves neither again.
+    return puts.withColumn("put_no", put_no).join(sizes, ROW).select(*puts.columns, "put_no", "n_row_cells")

@@ -135,3 +135,10 @@ def test_new_standings_are_found_without_a_shuffle_of_their_own(spark, packed_di
         alerts = QUERIES["stream_mastery_alerts"](spark, packed_dir)
     assert shuffle_keys(merged.call_args.args[1]) == []
     assert_same(alerts, defined(packed_dir, "stream_mastery_alerts"))
+
+
+def test_published_puts_are_shuffled_once_to_be_numbered_and_sized(spark, packed_dir):
+    puts = QUERIES["store_publish_job"](spark, packed_dir)
+    assert sorted(shuffle_keys(puts)) == [*["store_table, row_key"] * 2, "store_table, row_key, col_family, qualifier"]
+    # A new session has the usual limits, and broadcasts the catalogue as it is.
+    assert_same(puts, QUERIES["store_publish_job"](spark.newSession(), packed_dir))
