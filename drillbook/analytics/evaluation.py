@@ -1,7 +1,9 @@
 """How well practice lists foresee the mistakes that users go on to make."""
 
 import math
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from drillbook.analytics import behaviour, mastery, practice
 from drillbook.analytics.practice import ATTEMPT
 from drillbook.functions.times import moment
+from drillbook.operators.joins import lookup
 from drillbook.operators.ranking import top_n
 from drillbook.operators.running import with_position
 from drillbook.sources.workspace import materialize
@@ -25,19 +28,23 @@ def against_later_mistakes(
     """
     is_early, is_wrong = F.col("saved_at") < moment(cutoff), F.col("category") == "wrong"
     early = lines.where(is_early)
-    seen = materialize(practice.answered(early))
-    targets = materialize(practice.answered(lines.where(~is_early & is_wrong)).join(seen, ATTEMPT, "left_anti"))
-    demand = practice.weak_pools(mastery.pair_rates(early, questions), questions)
-    by_weakness = materialize(practice.practice_lists(demand, narrowed, seen, length))
+    failed_later = materialize(practice.answered(lines.where(~is_early & is_wrong)))
+    # Users without a later mistake cannot be judged, so they need no lists.
+    history = materialize(_lines_of(failed_later.select("user_id").distinct(), early))
+    seen = practice.materialize_seen(practice.answered(history))
+    demand = practice.weak_pools(mastery.pair_rates(history, questions), questions)
+    by_weakness = materialize(practice.practice_lists(demand, narrowed, seen, length).drop("wrong_rate"))
 
-    judged = targets.groupBy("user_id").agg(F.count("*").alias("n_targets")).join(by_weakness, "user_id", "left_semi")
-    judged = materialize(judged)
+    n_targets = practice.unseen(failed_later, seen).groupBy("user_id").agg(F.count("*").alias("n_targets"))
+    judged = materialize(n_targets.join(by_weakness.where(F.col("place") == 1), "user_id", "left_semi"))
     by_failures = most_failed_lists(judged, behaviour.events(early.where(is_wrong)), seen, length)
-    first, second = (
-        _scores(offers.join(targets, ATTEMPT), judged, length).select(F.lit(method).alias("method"), "*")
-        for method, offers in (("weak_points", by_weakness), ("most_failed", by_failures))
-    )
-    return first.union(second)
+    return _scores({"weak_points": by_weakness, "most_failed": by_failures}, failed_later, judged, length)
+
+
+def _lines_of(users: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of some users. They come sorted by user, so that their events combine before any later shuffle."""
+    owned = lines.withColumn("user_id", behaviour.line_user())
+    return lookup(owned, users.hint("merge"), "user_id", "left_semi").select("category", "line")
 
 
 def most_failed_lists(users: DataFrame, mistakes: DataFrame, seen: DataFrame, length: int) -> DataFrame:
@@ -48,13 +55,18 @@ def most_failed_lists(users: DataFrame, mistakes: DataFrame, seen: DataFrame, le
     return top_n(offers, ["user_id"], order, length).select("user_id", "place", "question_id")
 
 
-def _scores(hits: DataFrame, judged: DataFrame, length: int) -> DataFrame:
-    n_users = judged.count()
+def _scores(lists: Mapping[str, DataFrame], failed_later: DataFrame, judged: DataFrame, length: int) -> DataFrame:
+    spark, n_users = judged.sparkSession, judged.count()
+    offers = reduce(DataFrame.unionByName, (rows.withColumn("method", F.lit(name)) for name, rows in lists.items()))
+    # Only new questions are offered, so an offer that its user fails later is one of their targets.
+    hits = offers.join(failed_later, ATTEMPT)
+
     best_gains = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, length + 1))))
     gain = 1 / F.log2(F.col("place") + 1) / F.element_at(best_gains, F.least("k", "n_targets").cast("int"))
     counted = hits.join(judged, "user_id").withColumn("k", F.explode(F.sequence("place", F.lit(length))))
-    parts = counted.select("k", (1 / F.col("n_targets")).alias("recall"), gain.alias("ndcg"))
-    depths = hits.sparkSession.range(1, length + 1 if n_users else 1).select(F.col("id").cast("int").alias("k"))
+    parts = counted.select("method", "k", (1 / F.col("n_targets")).alias("recall"), gain.alias("ndcg"))
+    methods = F.explode(F.lit(list(lists))).alias("method")
+    depths = spark.range(1, length + 1 if n_users else 1).select(methods, F.col("id").cast("int").alias("k"))
     means = [(F.zeroifnull(F.sum(name)) / max(n_users, 1)).alias(name) for name in ("recall", "ndcg")]
     totals = F.lit(n_users).cast("long").alias("n_users"), F.count("recall").alias("n_hits")
-    return parts.unionByName(depths, allowMissingColumns=True).groupBy("k").agg(*totals, *means)
+    return parts.unionByName(depths, allowMissingColumns=True).groupBy("method", "k").agg(*totals, *means)

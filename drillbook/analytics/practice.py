practice_list_evaluation: work out each needed history once

Symptom: Lists were built for all users, though only those with a later mistake are judged, and each method went through all early answers again.
Evidence: At 10 times sf0.1, three scans of the 6.6 million answered questions made 19.8 of the 34.3 million rows read, and the same 63 MB shuffle of them ran twice.
Fix: Keep the early lines of users with a later mistake first, write their answered questions and each ranking once for all uses, and score both methods in one join.
Effect: at 1 GB of input CPU 1863 -> 1248 s, shuffle 7.15 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.32 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9586 -> 4093 s, shuffle 45.31 -> 24.35 GB, spill 12.40 -> 0.18 GB, read 25.39 -> 15.97 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 1141 -> 940 MB; with hot keys, at 1 GB of input CPU 1920 -> 1180 s, shuffle 7.15 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.32 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from drillbook.analytics import behaviour, catalogue
 from drillbook.functions.keys import POINT, POOL, TRACK
 from drillbook.functions.rates import ANSWERS, WEAK_THRESHOLD, category_counts, is_weak
-from drillbook.operators.joins import broadcast_if_small, explode_range, lookup, lookup_by_id
+from drillbook.operators.joins import broadcast_if_small, explode_range, lookup, lookup_by_id, spread
 from drillbook.operators.ranking import top_n
 from drillbook.operators.running import with_position
+from drillbook.sources.workspace import materialize
 
 ATTEMPT = ["user_id", "question_id"]
 
@@ -62,6 +63,26 @@ def _unmasked(masks: DataFrame) -> DataFrame:
     return bits.where(F.bit_get("mask", "bit") == 1).select("user_id", question_id)
 
 
+def materialize_seen(seen: DataFrame) -> DataFrame:
+    """Write ``seen`` once, for several calls of ``unseen``, ``best_unseen`` or ``practice_lists`` to share."""
+    masks = materialize(_masks(seen))
+    # Each use would add some of these filters. With all of them, the uses in a query share one scan and shuffle.
+    filled = masks.where("user_id IS NOT NULL AND first_id IS NOT NULL AND mask IS NOT NULL")
+    return spread(filled, "user_id", "first_id", n_rows=masks.count())
+
+
+def _is_materialized(seen: DataFrame) -> bool:
+    return seen.columns == ["user_id", "first_id", "mask"]
+
+
+def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows whose user has not ``seen`` their question."""
+    is_new = F.col("mask").isNull() | (F.bit_get("mask", "bit") == 0)
+    # Masks grow with the number of users. Written ones come in parts of bounded size, and a task holds only its own.
+    masks = seen.hint("shuffle_hash") if _is_materialized(seen) else _masks(seen)
+    return _with_bit(rows).join(masks, ["user_id", "first_id"], "left").where(is_new).select(rows.columns)
+
+
 def best_unseen(
     demand: DataFrame, ranked: DataFrame, seen: DataFrame, pool: Sequence[str], merit: Column, n: int
 ) -> DataFrame:
@@ -71,7 +92,8 @@ def best_unseen(
     ``position``. A user who has seen k questions of a pool finds n new ones among its first n + k, so
     no pool is read any further, and nothing worse than the last of those is needed from the others.
     """
-    masks = _masks(seen)
+    masks = seen if _is_materialized(seen) else _masks(seen)
+    ranked = materialize(ranked)
     seen_in_pool = lookup_by_id(_unmasked(masks), ranked.select("question_id", *pool), "question_id")
     ranked = broadcast_if_small(ranked)
     priority = F.struct(merit.alias("merit"), F.bitwise_not("question_id").alias("low_id"))
@@ -88,8 +110,7 @@ def best_unseen(
     reaches_bar = F.col("bar").isNull() | (priority >= F.col("bar"))
     useful = with_questions(wanted.withColumn("position", F.lit(1))).where(reaches_bar).select(wanted.columns)
     offers = with_questions(explode_range(useful, F.lit(1), F.col("depth"), "position")).where(reaches_bar)
-    is_new = F.col("mask").isNull() | (F.bit_get("mask", "bit") == 0)
-    return _with_bit(offers).join(masks, ["user_id", "first_id"], "left").where(is_new).select(offers.columns)
+    return unseen(offers, seen)
 
 
 def practice_lists(demand: DataFrame, narrowed: DataFrame, seen: DataFrame, length: int = 10) -> DataFrame:
