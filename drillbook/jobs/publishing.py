store_publish_job: shuffle cells once into puts and once into the store

Symptom: Every new cell crossed five shuffles on its way into a numbered put, and every stored version two more when the log was applied.
Evidence: At 10 times sf0.1, 0.09 GB of input caused 620 MB of shuffle: 275 MB to apply the log and 174 MB to build and number the puts. Sampling for the range sorts read another 109 MB.
Fix: Sort only the rows that need several puts, and number puts by their keys alone. Settle versions in one shuffle by cell, keeping two where a version has very many copies, and count row sizes only in the published tables.
Effect: at 1 GB of input CPU 1623 -> 1537 s, shuffle 6.65 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 2.04 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 6696 -> 6518 s, shuffle 39.58 -> 21.88 GB, spill 4.35 -> 5.68 GB, read 9.29 -> 12.23 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 1007 -> 973 MB; with hot keys, at 1 GB of input CPU 1576 -> 1514 s, shuffle 6.57 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 2.03 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -22,7 +22,7 @@ def put_log(cells: Mapping[str, DataFrame], version: datetime, after_id: int) ->
     """The new ``cells`` of some store tables as mutations of one ``version``, numbered from ``after_id`` + 1."""
     tagged = reduce(DataFrame.union, (rows.withColumn("store_table", F.lit(name)) for name, rows in cells.items()))
     puts = mutations.as_puts(tagged).withColumns({"op": F.lit("put"), "version_ts": moment(version)})
-    return mutations.numbered(puts, after_id)
+    return mutations.numbered(puts, after_id, key=[*ROW, "put_no"])
 
 
 def deliver_puts(table: str, cells: DataFrame, output: str) -> DataFrame:
@@ -59,7 +59,8 @@ def run(
     puts = Table(spark, f"{output}/put_log").replace(put_log(fresh, version, last_id), run_id)
     applied = store_at(spark, output).replace(mutations.apply(stored, pending.unionByName(puts)), run_id)
 
-    sizes = applied.groupBy(*ROW).agg(F.count_distinct(*COLUMN).alias("n_row_cells"))
+    published = applied.where(F.col("store_table").isin(*fresh))
+    sizes = published.groupBy(*ROW).agg(F.count_distinct(*COLUMN).alias("n_row_cells"))
     put_no = F.row_number().over(Window.partitionBy(*ROW).orderBy("mutation_id")) - 1
     # Both sides are already divided by row, so a plain join moves neither again.
     return puts.withColumn("put_no", put_no).join(sizes, ROW).select(*puts.columns, "put_no", "n_row_cells")

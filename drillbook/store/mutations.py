@@ -4,6 +4,7 @@ A 'put' carries entries for several columns of one row; a 'delete' concerns the
 a mutation twice never changes the outcome.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -41,12 +42,21 @@ def put_entries(mutations: DataFrame) -> DataFrame:
 def as_puts(cells: DataFrame, max_entries: int = 1000) -> DataFrame:
     """New cells as wide rows: ``store_table`` if they have it, ``row_key``, ``put_no`` from 0 and the array ``cells``.
 
-    A row with more than ``max_entries`` columns is written by several puts, in column order.
+    A row with more than ``max_entries`` columns is written by several puts, in column order. Only the
+    cells of such rows are sorted over the cluster; the others are shuffled once, straight into their put.
     """
     row = [name for name in ROW if name in cells.columns]
+    # A narrow row that shares its hash with others may be sorted needlessly, but still gets one put.
+    cells = materialize(cells).withColumn("row_hash", F.xxhash64(*row))
+    widths = cells.groupBy("row_hash").count()
+    wide = broadcast_if_small(materialize(widths.where(F.col("count") > max_entries).select("row_hash")))
+
+    whole = lookup(cells, wide, "row_hash", "left_anti").withColumn("put_no", F.lit(0))
+    ordered = with_position(materialize(lookup(cells, wide, "row_hash", "left_semi")), row, COLUMN)
+    split = ordered.withColumn("put_no", quotient(F.col("position") - 1, max_entries)).drop("position")
     return (
-        with_position(cells, row, COLUMN)
-        .groupBy(*row, quotient(F.col("position") - 1, max_entries).alias("put_no"))
+        whole.unionByName(split)
+        .groupBy(*row, "put_no")
         .agg(F.sort_array(F.collect_list(F.struct(*COLUMN, "cell_value"))).alias("cells"))
     )
 
@@ -57,9 +67,17 @@ def entry_list() -> Column:
     return F.array_join(entries, ",").alias("cells")
 
 
-def numbered(writes: DataFrame, after_id: int) -> DataFrame:
-    """Rows of ``as_puts`` with an ``op`` and a ``version_ts`` as a log, with the ids that follow ``after_id``."""
-    in_order = with_position(writes, [], ["version_ts", *ROW, "put_no"])
+def numbered(writes: DataFrame, after_id: int, key: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``as_puts`` with an ``op`` and a ``version_ts`` as a log, with the ids that follow ``after_id``.
+
+    Ids follow version, row and ``put_no``. If some of these are a ``key`` without nulls, the entries are left out
+    of that sort, and the ids are joined to them.
+    """
+    order = ["version_ts", *ROW, "put_no"]
+    if key:
+        in_order = writes.join(with_position(writes.select(order), [], order).select(*key, "position"), list(key))
+    else:
+        in_order = with_position(writes, [], order)
     return in_order.withColumn("mutation_id", F.col("position") + after_id).select(schemas.MUTATIONS.names)
 
 
@@ -118,8 +136,7 @@ def surviving(cells: DataFrame, row_deletes: DataFrame) -> DataFrame:
 def apply(cells: DataFrame, mutations: DataFrame, max_versions: int = MAX_VERSIONS) -> DataFrame:
     """The versioned store after all mutations. At an equal version, a put beats the stored value."""
     written = cells.unionByName(put_entries(mutations), allowMissingColumns=True)
-    settled = greatest_per_key(surviving(written, deletes(mutations)), [*CELL_KEY, "version_ts"], WRITE_ORDER)
-    return versions.newest(settled, max_versions).drop("version_no")
+    return versions.settle(surviving(written, deletes(mutations)), WRITE_ORDER, max_versions).drop("version_no")
 
 
 def _deleted_rows(mutations: DataFrame) -> DataFrame:

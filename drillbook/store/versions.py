@@ -1,18 +1,24 @@
 """Choosing among the versions of a cell. Rows equal in cell and ``version_ts`` are copies."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drillbook.operators.ranking import top_n
+from drillbook.functions.times import moment
+from drillbook.operators.ranking import greatest_per_key, top_n
+from drillbook.session import parallelism
 from drillbook.store.layout import CELL, CELL_KEY, MAX_VERSIONS
 
 VERSION_STEP = timedelta(seconds=1)
 
 _BEFORE_ANY_VERSION = datetime(1970, 1, 1)
 
+# So few rows hold up no task, whatever their share.
+_HARMLESS_ROWS = 1000
+
 
 def next_version(*written: DataFrame) -> datetime:
     """The version for a write that is to be newer than all the given cells and mutations."""
@@ -27,12 +33,41 @@ def latest(cells: DataFrame, *aggregates: Column) -> DataFrame:
     return current.select(*CELL, *current.columns[len(CELL) :])
 
 
-def newest(versions: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
-    """Of ``versions`` without copies, the ``n`` newest of every cell; the newest has ``version_no`` 1."""
-    kept = top_n(versions, CELL_KEY, [F.desc("version_ts")], n, "version_no")
+def newest(versions: DataFrame, n: int = MAX_VERSIONS, newest_first: Sequence[str] = ()) -> DataFrame:
+    """Of ``versions`` without copies, the ``n`` newest of every cell; the newest has ``version_no`` 1.
+
+    If other columns already sort each cell's versions ``newest_first``, naming them saves a sort.
+    """
+    kept = top_n(versions, CELL_KEY, newest_first or [F.desc("version_ts")], n, "version_no")
     return kept.select(*CELL, "version_ts", "version_no", "cell_value")
 
 
+def settle(writes: DataFrame, precedence: Sequence[str], n: int = MAX_VERSIONS) -> DataFrame:
+    """The ``newest`` versions among ``writes``; of several writes of a version, the greatest ``precedence`` wins.
+
+    One shuffle by cell serves both steps, and each task sends on only its ``n`` newest versions of a cell. It sends
+    all writes of those, though, so where one version has very many, they are combined in a shuffle of their own.
+    """
+    # An aggregation can only sort its keys in ascending order. By age, all the steps share one sort.
+    origin, newest_first = moment(_BEFORE_ANY_VERSION), ["is_undated", "age"]
+    aged = writes.withColumns({"is_undated": F.isnull("version_ts"), "age": origin - F.col("version_ts")})
+    if not _has_crowded_version(writes, n):
+        rank = F.dense_rank().over(Window.partitionBy(*CELL_KEY).orderBy(*newest_first))
+        aged = aged.withColumn("rank", rank).where(F.col("rank") <= n).drop("rank")
+    winners = greatest_per_key(aged.drop("version_ts"), [*CELL_KEY, *newest_first], precedence)
+    return newest(winners.withColumn("version_ts", origin - F.col("age")), n, newest_first)
+
+
+def _has_crowded_version(writes: DataFrame, n: int) -> bool:
+    """Whether a version is written so often that ``n`` like it would double the rows of a task.
+
+    The writes are counted in ``n`` hash slots per task, which fill evenly unless there is such a version.
+    """
+    slot = F.pmod(F.xxhash64(*CELL_KEY, "version_ts"), max(n, 1) * parallelism(writes.sparkSession))
+    fullest, mean = writes.groupBy(slot).count().agg(F.max("count"), F.avg("count")).first()
+    return fullest is not None and fullest > 2 * mean + _HARMLESS_ROWS
+
+
 def compact(cells: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
     """The store without copies and with at most ``n`` versions of every cell."""
     return newest(cells.select(*CELL, "version_ts", "cell_value").distinct(), n)
